@@ -114,6 +114,8 @@ REPORTS = {
     ),
 }
 
+DASHBOARD_REPORTS = tuple(name for name in REPORTS if not name.startswith("lubricants_"))
+
 
 def order_report(df: DataFrame, report: str) -> DataFrame:
     """Sort a report's rows as its readers expect them.

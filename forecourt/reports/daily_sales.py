@@ -10,7 +10,7 @@ date, while cash and swipe sales have no upper end.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import sale_day
@@ -26,9 +26,9 @@ REDEEMED_TOKEN = "SUCCESS"
 SWIPE_TOKEN = "SWIPE"
 
 
-def card_debits(card: DataFrame) -> DataFrame:
-    """The card postings that charge an account and have not been withdrawn."""
-    return filter_equals(card, deleted=0, debit_txn=1)
+def is_card_debit() -> Column:
+    """Whether a card posting charges an account and has not been withdrawn."""
+    return (F.col("deleted") == 0) & (F.col("debit_txn") == 1)
 
 
 def coupon_lines(
@@ -53,10 +53,10 @@ def coupon_lines(
 def card_lines(card: DataFrame, as_of: date, days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """Fuel-card debits of any product and transaction type."""
     return (
-        filter_trailing(card_debits(card), "created_at", as_of, days)
+        filter_trailing(card.where(is_card_debit()), "created_at", as_of, days)
         .withColumn("sale_date", sale_day("created_at"))
         .withColumnRenamed("service_station", "service_station_name")
-        .select(*STATION_DAY, "litres", "amount", "unit_price")
+        .select(*STATION_DAY, "litres", "amount", "unit_price", "created_at")
     )
 
 
@@ -92,12 +92,12 @@ def coupon_sales(
     coupon_txn: DataFrame, as_of: date, days: int | None = LOOKBACK_DAYS, word_start: bool = False
 ) -> DataFrame:
     """Daily litres, takings and plain mean price of coupon redemptions."""
-    return _station_report(coupon_lines(coupon_txn, as_of, days, word_start))
+    return station_report(coupon_lines(coupon_txn, as_of, days, word_start))
 
 
 def card_sales(card: DataFrame, as_of: date, days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """Daily litres, takings and plain mean price of fuel-card debits."""
-    return _station_report(card_lines(card, as_of, days))
+    return station_report(card_lines(card, as_of, days))
 
 
 def cash_sales(
@@ -107,12 +107,14 @@ def cash_sales(
 
     Takings are whole currency units, but the price is in cents unless ``price_in_cents`` is off.
     """
-    return site_figures(site_sums(cash_lines(cash, as_of, days)), price_in_cents)
+    sums = site_sums(cash_lines(cash, as_of, days))
+    return sums.select(*SITE_DAY, *site_figures(price_in_cents))
 
 
 def swipe_sales(swipe: DataFrame, as_of: date, days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """Daily litres, takings and price per litre of bank-card payments, in the site's currency."""
-    return site_figures(site_sums(swipe_lines(swipe, as_of, days)), price_in_cents=False)
+    sums = site_sums(swipe_lines(swipe, as_of, days))
+    return sums.select(*SITE_DAY, *site_figures(price_in_cents=False))
 
 
 def site_sums(lines: DataFrame) -> DataFrame:
@@ -122,20 +124,21 @@ def site_sums(lines: DataFrame) -> DataFrame:
     )
 
 
-def site_figures(sums: DataFrame, price_in_cents: bool) -> DataFrame:
-    """Replace the exact sums of ``site_sums`` with the three figures that the reports show."""
+def site_figures(price_in_cents: bool) -> list[Column]:
+    """The three figures that the reports show for a row of ``site_sums``."""
     priced_amount = F.col("amount") if price_in_cents else whole_units("amount")
-    figures = {
-        "total_litres": F.col("litres").cast("double"),
-        "total_amount": from_hundredths("amount"),
-        "avg_price": price_per_litre(priced_amount, "litres"),
-    }
-    return sums.withColumns(figures).drop("litres", "amount")
+    return [
+        F.col("litres").cast("double").alias("total_litres"),
+        from_hundredths("amount").alias("total_amount"),
+        price_per_litre(priced_amount, "litres").alias("avg_price"),
+    ]
 
 
-def _station_report(lines: DataFrame) -> DataFrame:
+def station_report(lines: DataFrame, *further: Column) -> DataFrame:
+    """The three figures of coupon or card lines per day, station and product, and any further."""
     return lines.groupBy(*STATION_DAY).agg(
         F.sum("litres").cast("double").alias("total_litres"),
         from_hundredths(F.sum("amount")).alias("total_amount"),
         (mean("unit_price") / 100).alias("avg_price"),
+        *further,
     )

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +24,9 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 12
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(
     app_name: str = "forecourt", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -57,19 +62,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """Run independent Spark actions side by side and return their results in order.
 
     The cluster stays busy while one action is in a narrow stage. The actions inherit the
     caller's job group, and a failure is raised only after all of them have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run one action for each item, as ``run_concurrently`` does."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

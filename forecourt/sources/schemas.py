@@ -1,5 +1,7 @@
 """Declared schemas of the source tables. Any column may be null unless a comment says otherwise."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -109,6 +111,27 @@ SOURCE_SCHEMAS = {
 }
 
 
+class SiteColumns(NamedTuple):
+    """What a table calls the time, the site's name and, if it has one, the station id."""
+
+    time: str
+    site_name: str
+    station_id: str | None = None
+
+
+SALES_TABLES = {
+    "coupon_transaction": SiteColumns("created_at", "service_station_name", "service_station_id"),
+    "card_transaction": SiteColumns("created_at", "service_station", "service_station_id"),
+    "cash_sale": SiteColumns("transacted_at", "service_station", "service_stationid"),
+    "swipe_transaction": SiteColumns("created_at", "site"),
+}
+
+SITE_TABLES = SALES_TABLES | {
+    "site_stock": SiteColumns("date", "service_station"),
+    "price_comparisons": SiteColumns("date", "site"),
+}
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 

@@ -8,7 +8,7 @@ from forecourt.sources.files import join_path
 from forecourt.sources.schemas import SOURCE_SCHEMAS
 
 # Jobs that read several sources take them by table name, wherever they were loaded from.
-type Tables = Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def table_path(data_dir: str, table: str) -> str:
