@@ -112,9 +112,10 @@ def train_forest(
 ) -> FraudModel:
     """Fit a random forest on unscaled features.
 
-    Fraud is rare and noisy, so deep trees memorise single payments and rank new ones worse. MLlib
-    draws its samples per partition; the rows are therefore laid out by their ids alone, which
-    gives the same forest on any cluster, for any file layout and after a lost executor.
+    Each level of depth costs another pass over the rows and doubles the size of the model.
+
+    MLlib draws its samples per partition. The rows are therefore laid out by their ids alone,
+    which gives the same forest on any cluster, for any file layout and after a lost executor.
     """
     partitions = max(_MIN_FOREST_PARTITIONS, math.ceil(train.count() / _ROWS_PER_FOREST_PARTITION))
     examples = (

@@ -5,14 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.fraud import evaluation, features, models, profile, rules, selection
+from forecourt.fraud import evaluation, features, models, profile, rules, selection, synthetic
 from forecourt.fraud.features import FEATURES, KEY, LABEL
 from forecourt.fraud.scoring import score_new_payments
 from forecourt.functions.columns import named
 from forecourt.operators import profiling
 from forecourt.operators.scaling import fit_scaling, save_scaling, z_scores
+from forecourt.settings import SEED
 from forecourt.sources.files import join_path
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, table_path
 from forecourt.sources.text_files import write_csv, write_text
 from forecourt.sources.workspace import materialize, new_folder, output_folder
 
@@ -67,6 +68,25 @@ def risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.risk_threshold_curve(_payments(spark, data_dir))
 
 
+def draw_labels(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """All payments with labels drawn from the risk rules: a training set whose truth is known."""
+    return synthetic.draw_labels(_payments(spark, data_dir), seed=seed)
+
+
+def generate_payments(
+    spark: SparkSession, out_dir: str, rows: int = 2000, seed: int = SEED
+) -> DataFrame:
+    """Write made-up labelled payments into a new data folder, to try the fraud job on."""
+    payments = synthetic.draw_labels(synthetic.generate_transactions(spark, rows, seed), seed=seed)
+    payments.write.parquet(table_path(out_dir, "fraud_transaction"), mode="errorifexists")
+    return _payments(spark, out_dir)
+
+
+def screen_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the rule-based screen is right, and how much of the fraud it catches."""
+    return evaluation.accuracy(rules.screen(_payments(spark, data_dir)))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits and misses of the rule-based screen."""
     return evaluation.confusion_matrix(rules.screen(_payments(spark, data_dir)))

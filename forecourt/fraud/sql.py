@@ -105,6 +105,13 @@ JOIN rated ON risk_percent >= threshold_percent
 GROUP BY threshold_percent
 """
 
+SCREEN_ACCURACY_SQL = f"""
+SELECT count(*) AS test_rows, count(*) FILTER (is_fraud = prediction) AS correct,
+    correct / greatest(test_rows, 1) AS accuracy,
+    coalesce(avg(prediction) FILTER (is_fraud = 1), 0) AS fraud_recall
+FROM {_RULES} WHERE is_fraud IN (0, 1)
+"""
+
 CONFUSION_MATRIX_SQL = f"""
 SELECT true_label, predicted_label, count(txn_id) AS transactions
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(true_label, predicted_label)

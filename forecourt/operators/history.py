@@ -64,8 +64,10 @@ def _running_by_hour(instants: DataFrame, key: str, time: str) -> DataFrame:
         F.sum("_rows").alias("_rows"),
         F.sum("_total").alias("_total"),
     )
-    carried = _running(hours, [key], time, until="_until").select(
-        key, "_hour", F.struct(*HISTORY_COLUMNS).alias("_before")
+    carried = (
+        _running(hours, [key], time, until="_until")
+        .withColumn("rows_today", F.col("rows_today") - F.col("_rows"))
+        .select(key, "_hour", F.struct(*HISTORY_COLUMNS).alias("_before"))
     )
     additive = ("earlier_rows", "earlier_total", "rows_today")
     return (

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.reports.daily_sales import SITE_DAY, cash_lines, site_figures, site_sums
+from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.stored_table import StoredTable, read_stored
+from forecourt.sources.tables import read_table
 
 _EXACT_SUMS = ("litres", "amount")
 
@@ -30,6 +32,25 @@ def read_cash_report(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).drop(*_EXACT_SUMS)
 
 
+def load_cash_records(
+    spark: SparkSession,
+    load_dir: str,
+    report_dir: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    load: str | None = None,
+) -> DataFrame:
+    """Add the till records in ``load_dir`` to the stored cash report, and return the report.
+
+    The first load has no name and builds the report. Every later one needs a name of its own.
+    """
+    cash = read_table(spark, load_dir, "cash_sale")
+    if load is None:
+        build_cash_report(cash, report_dir, as_of)
+    else:
+        upsert_cash_load(cash, report_dir, as_of, load)
+    return read_cash_report(spark, report_dir)
+
+
 def _add(cash: DataFrame, path: str, as_of: date, load: str, change: str) -> None:
     sums = site_sums(cash_lines(cash, as_of)).withColumn("change", F.lit(change))
     StoredTable.by_month(cash.sparkSession, path, "sale_date").merge(load, sums, _add_up)

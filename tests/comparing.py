@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from forecourt.sources.schemas import SOURCE_SCHEMAS
@@ -47,6 +48,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     return len(expected)
 
 
+def assert_near_rank(estimate: float, values: np.ndarray, share: float) -> None:
+    """Assert that an estimated quantile is one of the values, within 0.1% of its true rank."""
+    slack = 0.001 * len(values) + 1
+    assert estimate in values
+    assert (values < estimate).sum() <= share * len(values) + slack
+    assert (values <= estimate).sum() >= share * len(values) - slack
+
+
 def _same(value: object, wanted: object) -> bool:
     if isinstance(value, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(value) and math.isnan(wanted)
