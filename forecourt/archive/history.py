@@ -23,6 +23,30 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     )
 
 
+def restated_figures(lines: DataFrame) -> DataFrame:
+    """The figures whose litres or takings now differ from those first exported, with both."""
+    version = F.struct(*_PRECEDENCE, F.struct("total_litres", "total_amount").alias("figures"))
+    shown = {
+        "exported_on": "exported_on",
+        "litres": "figures.total_litres",
+        "amount": "figures.total_amount",
+    }
+    return (
+        filter_present(lines, "sale_date")
+        .groupBy(*HISTORY_KEY)
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+        .where(F.col("first.figures") != F.col("latest.figures"))
+        .select(
+            *HISTORY_KEY,
+            *(
+                F.col(f"{end}.{field}").alias(f"{end}_{name}")
+                for end in ("first", "latest")
+                for name, field in shown.items()
+            ),
+        )
+    )
+
+
 def merge_exports(lines: DataFrame, path: str, load: str) -> None:
     """Upsert good lines into the history table at ``path``.
 

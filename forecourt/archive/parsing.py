@@ -38,7 +38,8 @@ def inspect_lines(archive: DataFrame) -> DataFrame:
         reason = reason.when(~F.col(name).rlike(_NUMBER), fault)
     return (
         archive.where(F.col("line_no") != 1)
-        .withColumn("cells", split)
+        # Behind a generator the line is split once, however many later filters use its cells.
+        .withColumn("cells", F.explode(F.array(split)))
         .withColumns({name: _unquote(F.get(cells, index)) for index, name in enumerate(FIELDS)})
         .select(*LINE_COLUMNS, "csv_line", *FIELDS, reason.alias("reason"))
     )

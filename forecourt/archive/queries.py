@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.archive.history import merge_exports
+from forecourt.archive.history import merge_exports, restated_figures
 from forecourt.archive.parsing import bad_lines, good_lines, inspect_lines
 from forecourt.operators.filters import filter_date_range
 from forecourt.sources.files import join_path
@@ -43,3 +43,9 @@ def merge_archived_exports(
         exports = filter_date_range(lines, "exported_on", part[0], part[-1])
         merge_exports(exports, path, load=f"{part[0]}-{run}")
     return read_stored(spark, path)
+
+
+def restated_archive_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily figures that a later export or correction has changed."""
+    lines = good_lines(inspect_lines(read_table(spark, data_dir, "export_archive")))
+    return restated_figures(lines)

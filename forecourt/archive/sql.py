@@ -30,3 +30,20 @@ QUALIFY row_number() OVER (
     PARTITION BY report, sale_date, site_id, site_name, product
     ORDER BY exported_on DESC, file_name DESC, line_no DESC) = 1
 """
+
+RESTATED_ARCHIVE_FIGURES_SQL = f"""
+SELECT DISTINCT report, sale_date, site_id, site_name, product,
+    first(exported_on) OVER versions AS first_exported_on,
+    first(total_litres) OVER versions AS first_litres,
+    first(total_amount) OVER versions AS first_amount,
+    last(exported_on) OVER versions AS latest_exported_on,
+    last(total_litres) OVER versions AS latest_litres,
+    last(total_amount) OVER versions AS latest_amount
+FROM ({PARSE_ARCHIVED_EXPORTS_SQL})
+WHERE sale_date IS NOT NULL
+WINDOW versions AS (
+    PARTITION BY report, sale_date, site_id, site_name, product
+    ORDER BY exported_on, file_name, line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+QUALIFY first_litres IS DISTINCT FROM latest_litres OR first_amount IS DISTINCT FROM latest_amount
+"""

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.fraud.features import CATEGORY
+from forecourt.fraud.features import CATEGORY, with_merchant_code
 from forecourt.fraud.models import FraudModel
 from forecourt.fraud.rules import fraud_risk, rules_fired
 from forecourt.fraud.scoring import score_transactions
 from forecourt.functions.columns import named
 from forecourt.functions.dates import MICROS_PER_HOUR, clock_micros, is_weekend, sale_day
 from forecourt.functions.measures import from_hundredths, ratio
-from forecourt.operators.encoding import encode_category
 from forecourt.operators.filters import filter_present
 from forecourt.operators.history import with_history
 from forecourt.operators.joins import join_company_name
@@ -64,6 +63,6 @@ def fuel_card_risk_alerts(features: DataFrame, company: DataFrame) -> DataFrame:
 def score_fuel_card_sales(features: DataFrame, model: FraudModel) -> DataFrame:
     """Score purchases as payments at a fuel merchant. A card's first has no history to score."""
     at_the_pump = features.withColumn(CATEGORY, F.lit(FUEL_MERCHANT_CATEGORY))
-    return score_transactions(model, encode_category(at_the_pump, CATEGORY, model.codes)).select(
+    return score_transactions(model, with_merchant_code(at_the_pump, model.codes)).select(
         "pan", "created_at", "transaction_amount", "scored", "fraud_probability", "status"
     )

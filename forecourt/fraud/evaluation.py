@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.fraud.features import LABEL
 from forecourt.fraud.models import FOREST
 from forecourt.functions.columns import as_rows, named
-from forecourt.functions.measures import ratio_or_zero
+from forecourt.functions.measures import finite, ratio_or_zero, total
 
 CLASSES = (0, 1)
 SCORES = ("precision", "recall", "f1_score")
@@ -93,6 +93,37 @@ def format_report(report: DataFrame) -> str:
     return "\n\n".join("\n".join(block) for block in blocks)
 
 
+def threshold_curve(labelled: DataFrame, percent: Column) -> DataFrame:
+    """What reviewing all payments at or above each risk, in whole percent, costs and catches."""
+    fraud = F.col(LABEL) == 1
+    sums = {
+        "flagged": F.count("*"),
+        "frauds_caught": F.count_if(fraud),
+        "false_alarms": F.count_if(~fraud),
+        "amount_caught": total(finite("transaction_amount"), fraud),
+    }
+    # These windows hold one row per whole percent, so at most 101.
+    from_the_top = Window.orderBy(F.desc("threshold_percent"))
+
+    def share_of_all(name: str) -> Column:
+        return ratio_or_zero(name, F.max(name).over(Window.partitionBy()))
+
+    return (
+        labelled.groupBy(percent.alias("threshold_percent"))
+        .agg(*named(sums))
+        .withColumns({name: F.sum(name).over(from_the_top) for name in sums})
+        .select(
+            "threshold_percent",
+            "flagged",
+            "frauds_caught",
+            ratio_or_zero("frauds_caught", "flagged").alias("precision"),
+            share_of_all("frauds_caught").alias("recall"),
+            share_of_all("false_alarms").alias("false_positive_rate"),
+            "amount_caught",
+        )
+    )
+
+
 def _support(label: int) -> Column:
     return sum(F.col(OUTCOMES[label, predicted]) for predicted in CLASSES)
 

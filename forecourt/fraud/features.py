@@ -48,10 +48,16 @@ def clean_payments(payments: DataFrame) -> DataFrame:
 
 
 def feature_table(payments: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each payment's id, seven features and label. An unknown category has the code -1."""
-    return encode_category(clean_payments(payments), CATEGORY, codes).select(KEY, *FEATURES, LABEL)
+    """Each payment's id, seven features and label."""
+    return with_merchant_code(clean_payments(payments), codes).select(KEY, *FEATURES, LABEL)
 
 
-def usable_rows(payments: DataFrame, codes: DataFrame) -> DataFrame:
-    """The rows of the feature table that have a label and every feature."""
-    return feature_table(payments.where(is_labelled()), codes).where(is_complete())
+def usable_payments(payments: DataFrame) -> DataFrame:
+    """The raw payments behind the usable rows. Any category will do, since all have a code."""
+    measured = all_of(finite(name).isNotNull() for name in FEATURES if name in payments.columns)
+    return payments.where(is_labelled() & measured)
+
+
+def with_merchant_code(payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the one feature that raw payments lack. An unknown category has the code -1."""
+    return encode_category(payments, CATEGORY, codes)

@@ -18,7 +18,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.fraud.features import FEATURES, KEY, LABEL, is_complete, merchant_codes, usable_rows
+from forecourt.fraud.features import (
+    FEATURES,
+    KEY,
+    LABEL,
+    is_complete,
+    merchant_codes,
+    usable_payments,
+    with_merchant_code,
+)
 from forecourt.operators.encoding import CODES_SCHEMA
 from forecourt.operators.ranks import per_class
 from forecourt.operators.scaling import Scaling, fit_scaling, load_scaling, save_scaling, z_scores
@@ -99,7 +107,7 @@ def train_logistic(train: DataFrame, codes: DataFrame, balanced: bool = False) -
 def train_on_all(payments: DataFrame) -> FraudModel:
     """Fit the logistic regression on all usable raw payments, holding none back."""
     codes = merchant_codes(payments)
-    return train_logistic(usable_rows(payments, codes), codes)
+    return train_logistic(with_merchant_code(usable_payments(payments), codes), codes)
 
 
 def train_forest(

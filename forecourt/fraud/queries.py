@@ -145,6 +145,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_importance(models.train_forest(holdout.train, holdout.codes))
 
 
+def forest_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review load and the fraud caught on the test rows, at every cut-off on the forest."""
+    holdout = selection.Holdout.of(_payments(spark, data_dir))
+    forest = models.train_forest(holdout.train, holdout.codes)
+    return selection.model_threshold_curve(forest, holdout.test)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the odds of fraud, fitted on all usable payments."""
     return models.logistic_coefficients(models.train_on_all(_payments(spark, data_dir)))

@@ -2,12 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.fraud.features import LABEL, is_labelled
-from forecourt.functions.columns import named
-from forecourt.functions.measures import finite, ratio_or_zero, total
+from forecourt.fraud.evaluation import threshold_curve
+from forecourt.fraud.features import is_labelled
 
 
 class RiskRule(NamedTuple):
@@ -57,31 +56,4 @@ def screen(payments: DataFrame) -> DataFrame:
 
 def risk_threshold_curve(payments: DataFrame) -> DataFrame:
     """For each level of risk: what reviewing all payments at or above it costs and catches."""
-    fraud = F.col(LABEL) == 1
-    sums = {
-        "flagged": F.count("*"),
-        "frauds_caught": F.count_if(fraud),
-        "false_alarms": F.count_if(~fraud),
-        "amount_caught": total(finite("transaction_amount"), fraud),
-    }
-    # Three rules make at most eight levels, so these windows hold at most eight rows.
-    from_the_top = Window.orderBy(F.desc("threshold_percent"))
-
-    def share_of_all(name: str) -> Column:
-        return ratio_or_zero(name, F.max(name).over(Window.partitionBy()))
-
-    return (
-        payments.where(is_labelled())
-        .groupBy(risk_percent().alias("threshold_percent"))
-        .agg(*named(sums))
-        .withColumns({name: F.sum(name).over(from_the_top) for name in sums})
-        .select(
-            "threshold_percent",
-            "flagged",
-            "frauds_caught",
-            ratio_or_zero("frauds_caught", "flagged").alias("precision"),
-            share_of_all("frauds_caught").alias("recall"),
-            share_of_all("false_alarms").alias("false_positive_rate"),
-            "amount_caught",
-        )
-    )
+    return threshold_curve(payments.where(is_labelled()), risk_percent())

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.fraud.evaluation import accuracy, select_best_model
-from forecourt.fraud.features import KEY, LABEL, merchant_codes, usable_rows
+from forecourt.fraud.evaluation import accuracy, select_best_model, threshold_curve
+from forecourt.fraud.features import KEY, LABEL, merchant_codes, usable_payments, with_merchant_code
 from forecourt.fraud.models import (
     FOREST,
     LOGISTIC,
@@ -36,7 +36,8 @@ class Holdout:
     def of(cls, payments: DataFrame) -> "Holdout":
         """Encode and split raw payments."""
         codes = merchant_codes(payments)
-        return cls(stratified_split(usable_rows(payments, codes), LABEL, KEY), codes)
+        split = stratified_split(usable_payments(payments), LABEL, KEY)
+        return cls(with_merchant_code(split, codes), codes)
 
     @property
     def train(self) -> DataFrame:
@@ -72,10 +73,20 @@ def compare_models(holdout: Holdout) -> Comparison:
     )
 
 
+def model_threshold_curve(model: FraudModel, test: DataFrame) -> DataFrame:
+    """The review load and the fraud caught at every whole percent of a model's probability.
+
+    Fraud is so rare that few payments ever pass one half, so a lower cut-off is usually better.
+    """
+    percent = F.floor(100 * F.col("fraud_probability")).cast("int")
+    return threshold_curve(model.with_probability(test), percent)
+
+
 def cross_validate(payments: DataFrame, folds: int = 5) -> DataFrame:
     """Score every usable payment with both models as fitted, scaling too, on the other folds."""
     codes = merchant_codes(payments)
-    rows = materialize(stratified_folds(usable_rows(payments, codes), LABEL, KEY, folds))
+    folded = stratified_folds(usable_payments(payments), LABEL, KEY, folds)
+    rows = materialize(with_merchant_code(folded, codes))
 
     def score_fold(fold: int) -> DataFrame:
         models = _train_both(rows.where(F.col("fold") != fold), codes)

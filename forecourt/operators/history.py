@@ -41,17 +41,20 @@ def _running(df: DataFrame, keys: list[str], time: str, until: str | None = None
     """
     in_order = Window.partitionBy(*keys).orderBy("_micros")
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    today = Window.partitionBy(*keys, sale_day(time)).orderBy("_micros")
     facts = {
         "first_at": F.min(time).over(in_order),
         "previous_at": F.max(until or time).over(earlier),
         "earlier_rows": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
         "earlier_total": F.coalesce(F.sum("_total").over(earlier), F.lit(0)),
+        "_rows_so_far": F.sum("_rows").over(in_order),
     }
+    # Counting from the day's first entry spares a second sort, by key and day.
+    opens_day = sale_day("previous_at") < sale_day(time)
+    before_today = F.max(F.when(opens_day, F.col("earlier_rows")).otherwise(0)).over(in_order)
     return (
         df.withColumn("_micros", clock_micros(time))
         .withColumns(facts)
-        .withColumn("rows_today", F.sum("_rows").over(today))
+        .withColumn("rows_today", F.col("_rows_so_far") - before_today)
     )
 
 

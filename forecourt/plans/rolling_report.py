@@ -23,7 +23,7 @@ _RUN_DATE_PROPERTY = "forecourt.run_date"
 
 def create_card_report(card: DataFrame, table: str, path: str, as_of: date) -> None:
     """Store the card report for a run date at ``path``, as the catalog table ``table``."""
-    writer = card_sales(card, as_of).hint("rebalance", "sale_date").write
+    writer = _one_file_per_day(card_sales(card, as_of)).write
     # The option stays with the table: an overwrite replaces only the days that it brings.
     writer.options(path=path, partitionOverwriteMode="dynamic").saveAsTable(
         table, format="parquet", mode="errorifexists", partitionBy="sale_date"
@@ -53,7 +53,7 @@ def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
     rows = materialize(station_report(recent, change.alias("change")).unionByName(expired))
 
     new_days = filter_date_range(rows, "sale_date", first_day, None).select(*stored.columns)
-    new_days.hint("rebalance", "sale_date").write.insertInto(table, overwrite=True)
+    _one_file_per_day(new_days).write.insertInto(table, overwrite=True)
     _drop_days_before(spark, table, first_day)
     _set_run_date(spark, table, as_of)
     return filter_present(rows, "change")
@@ -86,6 +86,11 @@ def roll_report_window(
     return advance_card_report(card, table, as_of)
 
 
+def _one_file_per_day(report: DataFrame) -> DataFrame:
+    """Deal the days out to all cores. A day has one row per station and product, so none is large."""
+    return report.repartition(report.sparkSession.sparkContext.defaultParallelism, "sale_date")
+
+
 def _drop_days_before(spark: SparkSession, table: str, first_day: date) -> None:
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [table]).collect()
     days = [date.fromisoformat(name.removeprefix("sale_date=")) for (name,) in partitions]

@@ -9,7 +9,7 @@ from forecourt.functions.columns import any_of, named
 from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import EXACT_MONEY, reads_as_zero, total, whole_units
 from forecourt.functions.text import FUEL_BUCKETS, has_token, in_fuel_bucket
-from forecourt.operators.filters import filter_trailing
+from forecourt.operators.filters import filter_present, filter_trailing
 from forecourt.operators.joins import union_all
 from forecourt.reports.customers import ACTIVE_TOKEN, is_company_sale
 from forecourt.reports.daily_sales import REDEEMED_TOKEN, SWIPE_TOKEN, is_card_debit
@@ -41,6 +41,26 @@ def orphan_references(tables: Tables) -> DataFrame:
     )
 
 
+def reused_coupon_barcodes(coupon: DataFrame) -> DataFrame:
+    """Barcodes that stand on more than one coupon, and so could be redeemed more than once.
+
+    Rows that are equal in every column are one coupon that was sent twice.
+    """
+    still_active = has_token("status", ACTIVE_TOKEN, ignore_case=True, word_start=True)
+    return (
+        filter_present(coupon, "barcode")
+        .distinct()
+        .groupBy("barcode")
+        .agg(
+            F.count("*").alias("coupons"),
+            F.count_if(still_active).alias("active_coupons"),
+            F.min("coupon_booklet_id").alias("first_booklet_id"),
+            F.max("coupon_booklet_id").alias("last_booklet_id"),
+        )
+        .where(F.col("coupons") > 1)
+    )
+
+
 def text_rule_audit(tables: Tables) -> DataFrame:
     """The values that the reports' loose text rules probably misjudge, with their row counts."""
     discount = F.col("discount_litre")

@@ -13,7 +13,7 @@ Only the first aggregation sees the transactions, and names are never compared i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import as_rows
+from forecourt.functions.columns import as_rows, named
 from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import ratio
 from forecourt.functions.spelling import spelling_key, typo_patterns
@@ -98,15 +98,14 @@ def _usage(tables: Tables) -> DataFrame:
         {"kind": "site", "spelling": F.col("site"), "station_id": F.col("station_id")},
         {"kind": "product", "spelling": F.col("product"), "station_id": no_id},
     ]
+    tallies = {"rows": F.count("*"), "dated_rows": F.count("day"), "day_sum": F.sum("day")}
     return (
-        rows.select("day", as_rows(spellings))
+        rows.groupBy("site", "station_id", "product")
+        .agg(*named(tallies))
+        .select(*tallies, as_rows(spellings))
         .transform(filter_present, "spelling")
         .groupBy("kind", "spelling", "station_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("day").alias("dated_rows"),
-            F.sum("day").alias("day_sum"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in tallies))
         .withColumn("key", spelling_key("spelling"))
     )
 

@@ -12,7 +12,7 @@ from forecourt.quality.validation import validate_sales
 from forecourt.session import map_concurrently
 from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.schemas import SALES_TABLES, SOURCE_SCHEMAS, require_schema
-from forecourt.sources.tables import ParquetTables, read_table_as_stored
+from forecourt.sources.tables import ParquetTables, read_table, read_table_as_stored
 from forecourt.sources.workspace import output_folder
 
 PROFILED_TABLES = tuple(table for table in SOURCE_SCHEMAS if table != "export_archive")
@@ -49,6 +49,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_references(ParquetTables(spark, data_dir))
 
 
+def reused_coupon_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The barcodes that several coupons share."""
+    return audits.reused_coupon_barcodes(read_table(spark, data_dir, "coupon"))
+
+
 def text_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses, products and discounts that the reports probably misjudge."""
     return audits.text_rule_audit(ParquetTables(spark, data_dir))

@@ -53,6 +53,14 @@ FROM {table} WHERE {column} IS NULL OR {column} NOT IN (SELECT id FROM {target})
     )
 )
 
+REUSED_COUPON_BARCODES_SQL = r"""
+SELECT barcode, count(*) AS coupons,
+    count(*) FILTER (regexp_matches(upper(status), '(^|[^\pL\p{Nd}_])ACTIVE')) AS active_coupons,
+    min(coupon_booklet_id) AS first_booklet_id, max(coupon_booklet_id) AS last_booklet_id
+FROM (SELECT DISTINCT * FROM coupon WHERE barcode IS NOT NULL)
+GROUP BY barcode HAVING coupons > 1
+"""
+
 TEXT_RULE_AUDIT_SQL = r"""
 WITH doubtful(rule, value) AS (
     SELECT 'coupon_success', response_description FROM coupon_transaction

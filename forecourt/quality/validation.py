@@ -9,7 +9,6 @@ from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import from_hundredths, total
 from forecourt.operators.joins import union_all
 from forecourt.operators.skew import repeat_rows
-from forecourt.session import cached
 from forecourt.sources.files import join_path
 from forecourt.sources.schemas import SALES_TABLES
 from forecourt.sources.tables import table_path
@@ -30,26 +29,22 @@ def first_fault(table: str, as_of: date) -> Column:
 def validate_sales(rows: DataFrame, table: str, as_of: date, out_dir: str) -> DataFrame:
     """Sort a sales table into sound and faulty rows, and return totals per verdict.
 
-    One copy of each sound row goes to ``<out_dir>/clean``, laid out as a data folder. Further
-    copies, and every copy of a faulty row, go to ``<out_dir>/quarantine`` with their verdict.
-    Copies are counted rather than ranked, so a row that was sent a billion times is shuffled once
-    per input partition.
+    Each sound row goes once to ``<out_dir>/clean``, laid out as a data folder, with the number
+    of ``repeats`` that it had. The repeats, and every copy of a faulty row, go to
+    ``<out_dir>/quarantine`` with their verdict. Copies are counted rather than ranked, so a row
+    that was sent a billion times is shuffled once per input partition.
     """
-    sound = F.col("fault").isNull()
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    with cached(counted.withColumn("fault", first_fault(table, as_of))) as judged:
-        rejected = judged.select(
-            *rows.columns,
-            F.coalesce("fault", F.lit("repeated")).alias("verdict"),
-            (F.col("copies") - sound.cast("int")).alias("copies"),
-        )
-        clean = write_table(
-            judged.where(sound).select(*rows.columns),
-            table_path(join_path(out_dir, "clean"), table),
-        )
-        quarantine = write_table(
-            repeat_rows(rejected, "copies"), table_path(join_path(out_dir, "quarantine"), table)
-        )
+    judged = rows.withColumn("verdict", first_fault(table, as_of))
+    sound = F.col("verdict").isNull()
+    clean = write_table(
+        judged.where(sound).groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats")),
+        table_path(join_path(out_dir, "clean"), table),
+    )
+    repeats = repeat_rows(clean, "repeats").withColumn("verdict", F.lit("repeated"))
+    quarantine = write_table(
+        judged.where(~sound).unionByName(repeats),
+        table_path(join_path(out_dir, "quarantine"), table),
+    )
     return (
         union_all([clean.withColumn("verdict", F.lit("ok")), quarantine])
         .groupBy(F.lit(table).alias("source_table"), "verdict")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import total
+from forecourt.functions.measures import from_hundredths, total
 from forecourt.operators.filters import filter_date_range
 from forecourt.operators.joins import union_all
 from forecourt.reports import daily_sales
@@ -98,6 +98,14 @@ def report_lines(reports: ChannelReports) -> DataFrame:
     return union_channels(reports).withColumns(exact).select(*_LINE_COLUMNS)
 
 
+def line_totals() -> list[Column]:
+    """Aggregates over lines: ``total_litres``, and ``total_amount`` in whole currency units."""
+    return [
+        total("litres").cast("double").alias("total_litres"),
+        from_hundredths(total("amount")).alias("total_amount"),
+    ]
+
+
 def channel_litres() -> dict[str, Column]:
     """Aggregates over lines: ``coupon_litres``, ``card_litres`` and so on."""
     return {

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.filters import filter_date_range
+from forecourt.quality.names import match_site_and_product_names
 from forecourt.reports.catalog import REPORTS
 from forecourt.sales import channels, currency, figures, forecast, trends
 from forecourt.settings import DEFAULT_RANGE_END, DEFAULT_RANGE_START, DEFAULT_RUN_DATE
@@ -112,6 +113,14 @@ def sales_subtotals(
     return trends.sales_subtotals(_until(_ledger(spark, data_dir, as_of), as_of))
 
 
+def sales_by_standard_name(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Monthly sales per site and product up to the run date, with all spellings merged."""
+    matches = materialize(match_site_and_product_names(ParquetTables(spark, data_dir)))
+    return trends.sales_by_standard_name(_until(_lines(spark, data_dir, as_of), as_of), matches)
+
+
 def litres_moving_average(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

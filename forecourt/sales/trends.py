@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
 from forecourt.functions.dates import month_start
-from forecourt.functions.measures import from_hundredths, ratio, total
+from forecourt.functions.measures import ratio, total
 from forecourt.functions.text import tidy_name
 from forecourt.operators.filters import filter_present
 from forecourt.operators.joins import union_all
 from forecourt.operators.profiling import approx_quantiles
 from forecourt.operators.series import carry_forward
-from forecourt.sales.channels import channel_litres
+from forecourt.quality.names import standardize_names
+from forecourt.sales.channels import channel_litres, line_totals
 from forecourt.sources.workspace import materialize
 
 FILL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -54,10 +55,7 @@ def year_on_year_growth(lines: DataFrame) -> DataFrame:
     """Each month's litres and takings per product against the same month a year earlier."""
     monthly = lines.groupBy(
         month_start("sale_date").alias("month"), tidy_name("product").alias("product")
-    ).agg(
-        total("litres").cast("double").alias("total_litres"),
-        from_hundredths(total("amount")).alias("total_amount"),
-    )
+    ).agg(*line_totals())
     month_number = 12 * F.year("month") + F.month("month")
     year_before = Window.partitionBy("product").orderBy(month_number).rangeBetween(-12, -12)
     prior = F.first(F.struct("total_litres", "total_amount")).over(year_before)
@@ -70,6 +68,24 @@ def year_on_year_growth(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_standard_name(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """Monthly litres and takings per site and product, under their standard names.
+
+    ``matches`` come from ``match_site_and_product_names``. Lines are added up by spelling first,
+    so that names are looked up once per group rather than once per sale.
+    """
+    key = ("month", "site_name", "product")
+    return (
+        lines.withColumn("month", month_start("sale_date"))
+        .groupBy(*key)
+        .agg(F.sum("litres").alias("litres"), F.sum("amount").alias("amount"))
+        .transform(standardize_names, "site_name", matches, "site")
+        .transform(standardize_names, "product", matches, "product")
+        .groupBy(*key)
+        .agg(*line_totals())
+    )
+
+
 def site_litres_series(lines: DataFrame, end: date) -> DataFrame:
     """Litres per site for every day from its first sale to ``end``, with 0 on days without any.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import month_start
-from forecourt.session import cached
 from forecourt.sources.files import exists, join_path, list_names, read_record, write_record
 from forecourt.sources.workspace import staging_folder, write_table
 
@@ -95,12 +94,14 @@ class StoredTable:
         if exists(self.spark, self._receipt(load)):
             return False
         with staging_folder(self.spark) as folder:
-            with cached(changes):
-                schema = _stored_schema(self.spark, self.path) or changes.schema
-                touched = changes.select(self.partition.alias(self.partition_by))
-                stored = read_partitions(self.spark, self.path, schema, touched)
-                merged = write_table(combine(stored, changes), folder)
-            write_record(self.spark, self._pending, {"load": load, "staged": folder})
+            # Written rather than cached: a stream's stateful batch must run exactly once.
+            changes = write_table(changes, join_path(folder, "changes"))
+            schema = _stored_schema(self.spark, self.path) or changes.schema
+            touched = changes.select(self.partition.alias(self.partition_by))
+            stored = read_partitions(self.spark, self.path, schema, touched)
+            staged = join_path(folder, "merged")
+            merged = write_table(combine(stored, changes), staged)
+            write_record(self.spark, self._pending, {"load": load, "staged": staged})
             self._publish(load, merged)
         return True
 

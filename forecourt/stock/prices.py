@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import sale_day
-from forecourt.functions.measures import from_hundredths, mean, ratio, whole_units
+from forecourt.functions.measures import from_hundredths, mean, ratio, total, whole_units
 from forecourt.functions.text import fuel_of
 from forecourt.operators.filters import filter_present
 from forecourt.operators.series import join_latest
 from forecourt.reports.daily_sales import STATION_DAY, is_card_debit
+from forecourt.sources.workspace import materialize
 from forecourt.stock.site_fuel import SITE_FUEL, with_site_and_fuel
 
+_PUMP_DAY = ["service_station_id", "fuel", "day"]
+
 
 def competitor_price_gap(card_lines: DataFrame, comparisons: DataFrame) -> DataFrame:
     """Each site's daily card price against the latest competitor price seen there, however old.
@@ -39,32 +42,20 @@ def competitor_price_gap(card_lines: DataFrame, comparisons: DataFrame) -> DataF
     )
 
 
-def daily_pump_prices(card: DataFrame) -> DataFrame:
-    """The most frequent ``unit_price`` per station, fuel and ``day``; the lowest on a tie.
+def pump_price_periods(card: DataFrame) -> DataFrame:
+    """Each station's price history as periods. Days without sales do not break a period.
 
-    Taking the most frequent ignores the odd terminal that still charges an old price.
+    A day's price is the one charged most often, which ignores a terminal with an old price.
     """
-    keys = ("service_station_id", "fuel", "day")
-    return (
-        _fuel_debits(card)
-        .groupBy(*keys, "unit_price")
-        .count()
-        .groupBy(*keys)
-        .agg(F.min(F.struct(-F.col("count"), "unit_price"))["unit_price"].alias("unit_price"))
-    )
-
-
-def pump_price_periods(card: DataFrame) -> DataFrame:
-    """Each station's price history as periods. Days without sales do not break a period."""
     keys = ("service_station_id", "fuel")
     pump = Window.partitionBy(*keys)
     by_day, by_period = pump.orderBy("day"), pump.orderBy("valid_from")
-    changed = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(by_day))
+    changed = ~F.col("pump_price").eqNullSafe(F.lag("pump_price").over(by_day))
     return (
-        daily_pump_prices(card)
+        _pump_prices(_fuel_debits(card).withColumn("sales", F.lit(1)))
         .withColumn("change_day", F.when(changed, F.col("day")))
         .withColumn("valid_from", F.max("change_day").over(by_day))
-        .groupBy(*keys, "valid_from", from_hundredths("unit_price").alias("price"))
+        .groupBy(*keys, "valid_from", from_hundredths("pump_price").alias("price"))
         .agg(F.count("*").alias("sale_days"))
         .select(
             *keys,
@@ -77,6 +68,41 @@ def pump_price_periods(card: DataFrame) -> DataFrame:
     )
 
 
+def off_price_terminals(card: DataFrame) -> DataFrame:
+    """The terminals that sold fuel at another price than their station's that day, and the cost.
+
+    ``undercharged`` and ``overcharged`` are the price differences times the litres sold.
+    """
+    charges = materialize(
+        _fuel_debits(card)
+        .groupBy(*_PUMP_DAY, "unit_price", "tid")
+        .agg(F.count("*").alias("sales"), total("litres").cast("double").alias("litres"))
+    )
+    excess = from_hundredths(F.col("unit_price") - F.col("pump_price"))
+    return (
+        charges.join(_pump_prices(charges), _PUMP_DAY)
+        .groupBy("service_station_id", "tid")
+        .agg(
+            F.sum("sales").alias("fuel_sales"),
+            total("sales", excess != 0).alias("off_price_sales"),
+            F.max(F.when(excess != 0, F.col("day"))).alias("last_off_price"),
+            total(-excess * F.col("litres"), excess < 0).alias("undercharged"),
+            total(excess * F.col("litres"), excess > 0).alias("overcharged"),
+        )
+        .where(F.col("off_price_sales") > 0)
+    )
+
+
+def _pump_prices(charges: DataFrame) -> DataFrame:
+    """The ``unit_price`` with the most ``sales`` per station, fuel and day; the lowest on a tie."""
+    return (
+        charges.groupBy(*_PUMP_DAY, "unit_price")
+        .agg(F.sum("sales").alias("sales"))
+        .groupBy(*_PUMP_DAY)
+        .agg(F.min_by("unit_price", F.struct(-F.col("sales"), "unit_price")).alias("pump_price"))
+    )
+
+
 def _fuel_debits(card: DataFrame) -> DataFrame:
     return (
         card.where(is_card_debit())

@@ -28,6 +28,13 @@ def stock_reconciliation(
     return levels.stock_reconciliation(*_readings_and_lines(spark, data_dir, as_of))
 
 
+def suspected_tank_leaks(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The last 300 days' fuel losses per site and fuel, with the steady ones marked."""
+    return levels.suspected_tank_leaks(stock_reconciliation(spark, data_dir, as_of))
+
+
 def stock_days_of_cover(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -49,6 +56,14 @@ def pump_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.pump_price_periods(read_table(spark, data_dir, "card_transaction"))
 
 
+def off_price_terminals(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The card terminals that charged another price than their station in the last 300 days."""
+    card = read_table(spark, data_dir, "card_transaction")
+    return prices.off_price_terminals(filter_trailing(card, "created_at", as_of, LOOKBACK_DAYS))
+
+
 def _readings_and_lines(
     spark: SparkSession, data_dir: str, as_of: date
 ) -> tuple[DataFrame, DataFrame]:

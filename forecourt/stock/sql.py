@@ -58,6 +58,17 @@ explained AS (
 SELECT *, closing_litres - opening_litres + sold_litres AS net_inflow FROM explained
 """
 
+SUSPECTED_TANK_LEAKS_SQL = f"""
+WITH periods AS (
+    SELECT site, fuel, sold_litres::DOUBLE AS sold, -net_inflow::DOUBLE AS lost
+    FROM ({STOCK_RECONCILIATION_SQL}) WHERE 4 * abs(net_inflow) < sold_litres)
+SELECT site, fuel, count(*) AS quiet_periods, sum(sold) AS sold_litres, sum(lost) AS lost_litres,
+    lost_litres / sold_litres AS loss_share,
+    quiet_periods >= 10 AND loss_share >= 0.015
+        AND avg(lost) >= 3 * stddev_samp(lost) / sqrt(quiet_periods) AS leak_suspected
+FROM periods GROUP BY site, fuel
+"""
+
 STOCK_DAYS_OF_COVER_SQL = f"""
 WITH {_READINGS_AND_SALES},
 latest AS (
@@ -117,3 +128,16 @@ SELECT service_station_id, fuel, valid_from, lead(valid_from) OVER pump AS valid
     lag(price) OVER pump AS previous_price, sale_days
 FROM periods WINDOW pump AS (PARTITION BY service_station_id, fuel ORDER BY valid_from)
 """
+
+OFF_PRICE_TERMINALS_SQL = f"""
+WITH {_DAILY_PUMP_PRICES.replace("created_at IS NOT NULL", f"created_at {IN_WINDOW}")},
+charged AS (
+    SELECT *, (unit_price - pump_price)::DOUBLE / 100 AS excess
+    FROM debits JOIN daily USING (service_station_id, fuel, sale_date))
+SELECT service_station_id, tid, count(*) AS fuel_sales,
+    count(*) FILTER (excess <> 0) AS off_price_sales,
+    max(sale_date) FILTER (excess <> 0) AS last_off_price,
+    coalesce(sum(greatest(-excess, 0) * litres), 0) AS undercharged,
+    coalesce(sum(greatest(excess, 0) * litres), 0) AS overcharged
+FROM charged GROUP BY ALL HAVING off_price_sales > 0
+"""

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import hour_start
-from forecourt.functions.measures import from_hundredths, total
+from forecourt.functions.measures import total
 from forecourt.functions.text import has_token
 from forecourt.operators.filters import filter_date_range, filter_equals, filter_present
 from forecourt.reports.customers import company_fuel, discounted_transactions
 from forecourt.reports.daily_sales import REDEEMED_TOKEN
-from forecourt.sales.channels import daily_channel_lines, sale_lines
+from forecourt.sales.channels import line_totals, sale_lines
 from forecourt.session import session_settings
 from forecourt.sources.tables import Tables
 from forecourt.streaming.feeds import Destination
@@ -23,19 +23,15 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start_channel_litres(feeds: Tables, as_of: date, destination: Destination) -> StreamingQuery:
     """Keep litres and takings per day and channel current, for the 300 days up to ``as_of``."""
     lines = filter_date_range(sale_lines(feeds, as_of), "sale_date", None, as_of)
-    totals = daily_channel_lines(lines).select(
-        "sale_date",
-        "channel",
-        F.col("litres").cast("double").alias("total_litres"),
-        from_hundredths("amount").alias("total_amount"),
-    )
-    return destination.upsert(totals, key=("sale_date", "channel"))
+    key = ("sale_date", "channel")
+    return destination.upsert(lines.groupBy(*key).agg(*line_totals()), key)
 
 
 def hourly_redemptions(coupon_txn: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parsing and merging archived exports. The damaged lines are made up for the tests."""
 
-from forecourt.archive.history import merge_exports
+from forecourt.archive.history import merge_exports, restated_figures
 from forecourt.archive.parsing import LINE_COLUMNS, bad_lines, good_lines, inspect_lines
 from forecourt.archive.queries import parse_archived_exports
 from forecourt.sources.stored_table import read_stored
@@ -63,3 +63,11 @@ def test_an_older_or_repeated_load_overwrites_no_newer_figure(spark, tmp_path):
         merge_exports(lines, str(tmp_path), load=str(number))
     history = read_stored(spark, str(tmp_path))["site_id", "total_litres", "total_amount", "line_no"]
     assert_rows(history, [(None, None, 3, 3), ("2", 5, 5, 3)])
+
+
+def test_a_figure_is_restated_only_if_it_ends_up_different(spark):
+    versions = {"same": ["1,", "1,"], "undone": ["1,1", "2,2", "1,1"], "filled": [",4", "3,4"]}
+    lines = [f"2019-01-01,,{site},x,{v},1" for site in versions for v in versions[site]]
+    parsed = good_lines(inspect_lines(table(spark, "export_archive", csv_line=lines)))
+    restated = restated_figures(parsed)["site_name", "first_litres", "latest_litres"]
+    assert_rows(restated, [("filled", None, 3)])

@@ -149,6 +149,16 @@ def test_saved_models_score_as_before_and_replace_one_another(spark, tmp_path, l
         assert tuple(incomplete) == (3, model.name, False, None, None, None)
 
 
+def test_the_forest_beats_the_rules_and_its_curve_counts_its_test_rows(spark, data_dir, usable):
+    rows = to_pandas(queries.train_forest(spark, data_dir).where("split = 'test'")).merge(usable)
+    by_forest = area_under_roc(rows.is_fraud, rows.fraud_probability)
+    assert by_forest > area_under_roc(rows.is_fraud, rows.risk)
+    percent = (100 * rows.fraud_probability).astype(int)
+    expected = [(t, (percent >= t).sum(), rows.is_fraud[percent >= t].sum()) for t in set(percent)]
+    curve = queries.forest_threshold_curve(spark, data_dir)
+    assert_rows(curve["threshold_percent", "flagged", "frauds_caught"], expected)
+
+
 def test_cross_validation_scores_each_fold_from_the_others(spark, data_dir, tmp_path, usable):
     validated = queries.cross_validate_models(spark, data_dir, str(tmp_path))
     rows = to_pandas(validated).merge(usable, how="outer", validate="1:1")

@@ -57,6 +57,17 @@ def test_each_foreign_key_is_judged_alone_and_null_is_an_orphan(spark):
     assert_rows(audits.orphan_references(sources), expected)
 
 
+def test_a_resent_coupon_is_no_reuse_of_its_barcode(spark):
+    coupons = table(
+        spark,
+        "coupon",
+        barcode=["07", "07", "7", "7", "7", None, None],
+        coupon_booklet_id=[1, 1, 1, 1, 2, 1, 2],
+        status=["ACTIVE"] * 4 + ["INACTIVE"] * 3,
+    )
+    assert_rows(audits.reused_coupon_barcodes(coupons), [("7", 2, 1, 1, 2)])
+
+
 def test_the_text_audit_lists_only_what_the_rules_misjudge(spark):
     def values(name, *texts):
         return [{name: text} for text in (*texts, None)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.quality.names import match_site_and_product_names
 from forecourt.sales import channels, figures, queries, trends
 from forecourt.sales.currency import revenue_in_one_currency
 from forecourt.sales.forecast import forecast_site_litres
@@ -77,6 +78,19 @@ def test_growth_looks_back_exactly_twelve_months_also_for_a_null_product(spark):
     assert_rows(growth["product", "total_litres", "prior_litres", "litres_ratio"], expected)
 
 
+def test_standard_names_merge_spellings_and_keep_unnamed_sales(spark):
+    sales = [{}] * 5 + [{"service_station": "NORHT ", "product": "Deisel"}, {"product": None}]
+    sources = tables(spark, cash_sale=sales, swipe_transaction=[{"litres": 500}])
+    matches = match_site_and_product_names(sources)
+    merged = trends.sales_by_standard_name(channels.sale_lines(sources, AS_OF), matches)
+    assert_rows(merged.drop("month"), [("North", "DIESEL", 125, 210), ("North", None, 20, 30)])
+
+
+def test_standard_names_lose_no_litres(spark, data_dir):
+    merged = queries.sales_by_standard_name(spark, data_dir).agg(F.sum("total_litres"))
+    assert_rows(merged, queries.daily_litres(spark, data_dir).agg(F.sum("total_litres")).collect())
+
+
 def test_moving_average_counts_silent_days_and_waits_for_a_full_week(spark):
     sales = [("2025-05-24", "côte ", "X", 70), ("2025-05-29", "CÔTE", "X", 7), (MAY_5, None, "X", 1)]
     series = trends.litres_moving_average(till_lines(spark, *sales), AS_OF).orderBy("sale_date")

@@ -3,6 +3,7 @@
 from forecourt.reports.daily_sales import card_lines
 from forecourt.reports.sites import closing_stock
 from forecourt.sales.channels import sale_lines
+from forecourt.session import local_frame
 from forecourt.stock import levels, prices
 from tests.building import AS_OF, day, table, tables
 from tests.comparing import assert_rows
@@ -87,3 +88,27 @@ def test_a_price_that_returns_starts_a_new_period(spark):
         (1, "DIESEL", may(9), None, 1.5, 1.6, 1),
     ]
     assert_rows(prices.pump_price_periods(table(spark, "card_transaction", *sales)), expected)
+
+
+def test_a_steady_loss_is_a_leak_but_noise_and_deliveries_are_not(spark):
+    inflows = {
+        "LEAKS": [-3, -4] * 6 + [5000],
+        "NOISY": [-24, 20] * 6,
+        "SOUND": [-1] * 12 + [-900],
+        "NEW": [-5] * 3,
+    }
+    rows = [(site, "DIESEL", 100, inflow) for site in inflows for inflow in inflows[site]]
+    periods = local_frame(spark, rows, "site string, fuel string, sold_litres int, net_inflow int")
+    expected = [
+        ("LEAKS", 12, 1200, 42, 0.035, True),
+        ("NOISY", 12, 1200, 24, 0.02, False),
+        ("SOUND", 12, 1200, 12, 0.01, False),
+        ("NEW", 3, 300, 15, 0.05, False),
+    ]
+    assert_rows(levels.suspected_tank_leaks(periods).drop("fuel"), expected)
+
+
+def test_only_terminals_that_left_the_price_of_the_day_are_listed(spark):
+    charged = {"tid": ["T1", "T1", "T2", "T2", None], "unit_price": [150, 150, 150, 140, 155]}
+    expected = [(1, "T2", 2, 1, may(5), 2, 0), (1, None, 1, 1, may(5), 0, 1)]
+    assert_rows(prices.off_price_terminals(table(spark, "card_transaction", **charged)), expected)
