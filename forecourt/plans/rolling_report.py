@@ -87,7 +87,7 @@ def roll_report_window(
 
 
 def _one_file_per_day(report: DataFrame) -> DataFrame:
-    """Deal the days out to all cores. A day has one row per station and product, so none is large."""
+    """Deal the days out to all cores. A day has only one row per station and product."""
     return report.repartition(report.sparkSession.sparkContext.defaultParallelism, "sale_date")
 
 

@@ -1,4 +1,4 @@
-"""The sales analytics for the default dates in DuckDB SQL, as an independent statement to test by."""
+"""The sales analytics in DuckDB SQL, as an independent statement to test by."""
 
 from forecourt.reports.sql import (
     CARD_SALES_SQL,

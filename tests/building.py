@@ -73,7 +73,8 @@ def table(spark: SparkSession, name: str, /, *rows: dict, **varying: list) -> Da
     schema = SOURCE_SCHEMAS[name]
     assert all(set(row) <= set(schema.names) for row in rows), f"not all columns of {name}"
     full = [ORDINARY | {"txn_id": n + 1, "line_no": n + 2} | row for n, row in enumerate(rows)]
-    return local_frame(spark, ([_typed(r[f.name], f.dataType) for f in schema] for r in full), schema)
+    typed = ([_typed(row[f.name], f.dataType) for f in schema] for row in full)
+    return local_frame(spark, typed, schema)
 
 
 def tables(spark: SparkSession, **rows: list[dict]) -> dict[str, DataFrame]:

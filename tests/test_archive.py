@@ -1,7 +1,7 @@
 """Parsing and merging archived exports. The damaged lines are made up for the tests."""
 
 from forecourt.archive.history import merge_exports, restated_figures
-from forecourt.archive.parsing import LINE_COLUMNS, bad_lines, good_lines, inspect_lines
+from forecourt.archive.parsing import FIELDS, LINE_COLUMNS, bad_lines, good_lines, inspect_lines
 from forecourt.archive.queries import parse_archived_exports
 from forecourt.sources.stored_table import read_stored
 from forecourt.sources.tables import read_table
@@ -12,11 +12,11 @@ NEW_YEAR = day("2019-01-01")
 
 
 def test_good_lines_keep_their_text_and_lose_only_unreadable_dates(spark):
-    long_name = 'a"' * 20_000
+    long_name, escaped = 'a"' * 20_000, 'a""' * 20_000
     lines = {
-        '2019-01-01,07,"Mill, ""Old""", OIL ,1,-2.5,+.5e1': (NEW_YEAR, "07", 'Mill, "Old"', " OIL "),
+        '2019-01-01,07,"Mill, ""Old""", x ,1,-2.5,+.5e1': (NEW_YEAR, "07", 'Mill, "Old"', " x "),
         '"2019-01-01 23:59:59","",,"""","1.",-25E-1,5': (NEW_YEAR, None, None, '"'),
-        '2019-02-30,1,"' + long_name.replace('"', '""') + '",x,1,-2.5,5': (None, "1", long_name, "x"),
+        f'2019-02-30,1,"{escaped}",x,1,-2.5,5': (None, "1", long_name, "x"),
     }
     for text in ("2019-1-1", " 2019-01-01", "2019-01-01T00:00:00", "2019-01-01 24:00:00", ""):
         lines[f"{text},1,a,b,1,-2.5,5"] = (None, "1", "a", "b")
@@ -33,7 +33,7 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
         '2019-01-01,1,a,b,1,2,3,"': "broken_quotes",
         "2019-01-01,1,a,b,1,2": "wrong_field_count",
         "2019-01-01,1,a,b,1,2,3,": "wrong_field_count",
-        "sale_date,site_id,site_name,product,total_litres,total_amount,avg_price": "repeated_header",
+        ",".join(FIELDS): "repeated_header",
         "2019-01-01,1,a,b,NaN,2,3": "total_litres_not_a_number",
         '2019-01-01,1,a,b,1,"1,204.50",3': "total_amount_not_a_number",
         "2019-01-01,1,a,b,,2, 3": "avg_price_not_a_number",
@@ -57,12 +57,13 @@ def test_an_older_or_repeated_load_overwrites_no_newer_figure(spark, tmp_path):
         rows = [{"exported_on": exported_on, "csv_line": line} for line in lines]
         return good_lines(inspect_lines(table(spark, "export_archive", *rows)))
 
-    older = load("2019-03-31", "2019-01-01,,a,x,1,1,1", "2019-01-01,2,b,x,5,5,5", "junk,3,c,x,1,1,1")
+    older = load("2019-03-31", "2019-01-01,,a,x,1,1,1", "2019-01-01,2,b,x,5,5,5", "junk,,,,,,")
     newer = load("2019-06-30", "2019-01-01,,a,x,2,2,2", "2019-01-01,,a,x,,3,3")
     for number, lines in enumerate([newer, older, newer, older]):
         merge_exports(lines, str(tmp_path), load=str(number))
-    history = read_stored(spark, str(tmp_path))["site_id", "total_litres", "total_amount", "line_no"]
-    assert_rows(history, [(None, None, 3, 3), ("2", 5, 5, 3)])
+    history = read_stored(spark, str(tmp_path))
+    figures = history["site_id", "total_litres", "total_amount", "line_no"]
+    assert_rows(figures, [(None, None, 3, 3), ("2", 5, 5, 3)])
 
 
 def test_a_figure_is_restated_only_if_it_ends_up_different(spark):

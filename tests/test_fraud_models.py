@@ -11,7 +11,7 @@ from forecourt.fraud.scoring import score_new_payments
 from forecourt.fraud.selection import Holdout
 from forecourt.fraud.synthetic import generate_transactions
 from forecourt.plans.fraud_run import PROFILES, fraud_model_run
-from tests.building import csv_records, table
+from tests.building import column, csv_records, table
 from tests.comparing import assert_rows
 
 
@@ -92,7 +92,7 @@ def test_coefficients_are_those_of_the_optimum_on_all_rows(spark, data_dir, usab
 
 def test_fuel_card_sales_are_scored_as_payments_for_gas(spark, data_dir, usable):
     order = ["pan", "created_at", "transaction_amount"]
-    categories = sorted(to_pandas(queries.fraud_rate_by_merchant(spark, data_dir)).merchant_category)
+    categories = column(queries.fraud_rate_by_merchant(spark, data_dir), "merchant_category")
     sales = to_pandas(card_queries.fuel_card_features(spark, data_dir)).sort_values(order)
     scores = to_pandas(card_queries.score_fuel_card_sales(spark, data_dir)).sort_values(order)
     sales["merchant_category_encoded"] = categories.index("gas")
@@ -144,8 +144,9 @@ def test_saved_models_score_as_before_and_replace_one_another(spark, tmp_path, l
         scores = sorted(score_new_payments(model, payments).collect())
         assert_rows(score_new_payments(models.load_model(spark, str(tmp_path)), payments), scores)
         dear, cheap, incomplete = scores
-        assert (dear.status, dear.confidence) == ("FRAUD", 100 * dear.fraud_probability)
-        assert (cheap.status, cheap.confidence) == ("LEGITIMATE", 100 * (1 - cheap.fraud_probability))
+        assert (dear.status, cheap.status) == ("FRAUD", "LEGITIMATE")
+        assert dear.confidence == 100 * dear.fraud_probability
+        assert cheap.confidence == 100 * (1 - cheap.fraud_probability)
         assert tuple(incomplete) == (3, model.name, False, None, None, None)
 
 
@@ -174,7 +175,8 @@ def test_cross_validation_scores_each_fold_from_the_others(spark, data_dir, tmp_
 
 def test_the_whole_job_agrees_with_its_steps_and_writes_everything(spark, data_dir, tmp_path):
     summary = fraud_model_run(spark, data_dir, str(tmp_path)).first()
-    trainer = queries.train_forest if summary.model_used == models.FOREST else queries.train_logistic
+    forest_won = summary.model_used == models.FOREST
+    trainer = queries.train_forest if forest_won else queries.train_logistic
     rows = to_pandas(trainer(spark, data_dir))
     tested = rows[rows.split == "test"]
     best = queries.select_best_model(spark, data_dir).where("is_best").first()
@@ -189,7 +191,7 @@ def test_the_whole_job_agrees_with_its_steps_and_writes_everything(spark, data_d
         "model_scores": 2,
         "confusion_matrix": 4,
         "classification_report": 5,
-        "feature_importance": 7 if summary.model_used == models.FOREST else 0,
+        "feature_importance": 7 if forest_won else 0,
     }
     (text,) = (path.read_text() for path in (tmp_path / "summary").glob("*.txt"))
     assert f"Accuracy: {summary.accuracy:.4f}\n" in text and "weighted avg" in text

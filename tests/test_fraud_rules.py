@@ -75,7 +75,8 @@ def test_the_report_on_no_rows_is_all_zeros(spark):
 
 @pytest.mark.parametrize(("logistic", "winner"), [(0.8, FOREST), (0.9, FOREST), (0.91, LOGISTIC)])
 def test_the_more_accurate_model_wins_and_the_forest_takes_a_tie(spark, logistic, winner):
-    scores = local_frame(spark, [(LOGISTIC, logistic), (FOREST, 0.9)], "model string, accuracy double")
+    rows = [(LOGISTIC, logistic), (FOREST, 0.9)]
+    scores = local_frame(spark, rows, "model string, accuracy double")
     assert column(evaluation.select_best_model(scores).where("is_best"), "model") == [winner]
 
 
@@ -85,7 +86,8 @@ def test_approximate_quartiles_lie_near_their_true_ranks(spark, large_data_dir):
     assert len(estimates) == 2 * len(features.NUMERIC_FEATURES)
     for row in estimates:
         values = payments.loc[payments.is_fraud == row.is_fraud, row.feature].dropna().to_numpy()
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
         for name, share in QUARTILES.items():
             assert_near_rank(row[name], values, share)
 

@@ -156,7 +156,8 @@ def test_products_follow_a_chain_of_slips_but_sizes_stay_apart(spark, matches):
 def test_matched_site_names_recover_the_station_ids(spark, data_dir):
     matched = queries.match_site_and_product_names(spark, data_dir)
     card = read_table(spark, data_dir, "card_transaction")["service_station_id", "service_station"]
-    pairs = standardize_names(card.dropna(), "service_station", matched, "site").distinct().collect()
+    renamed = standardize_names(card.dropna(), "service_station", matched, "site")
+    pairs = renamed.distinct().collect()
     ids, names = map(set, zip(*pairs))
     assert len(pairs) == len(ids) == len(names)
     assert set(column(matched.where("kind = 'site'"), "standard_name")) == names

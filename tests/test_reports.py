@@ -144,7 +144,8 @@ def test_the_lubricant_reports_differ_in_batteries_case_and_unit(spark):
 
 
 def test_company_fuel_buckets_overlap_and_namesakes_merge(spark):
-    company = table(spark, "company", id=[1, 2, 3, 4, 5], name=["Twin", "Twin", "Oil", None, "Idle"])
+    names = ["Twin", "Twin", "Oil", None, "Idle"]
+    company = table(spark, "company", id=[1, 2, 3, 4, 5], name=names)
     card = table(
         spark,
         "card_transaction",

@@ -92,8 +92,9 @@ def test_standard_names_lose_no_litres(spark, data_dir):
 
 
 def test_moving_average_counts_silent_days_and_waits_for_a_full_week(spark):
-    sales = [("2025-05-24", "côte ", "X", 70), ("2025-05-29", "CÔTE", "X", 7), (MAY_5, None, "X", 1)]
-    series = trends.litres_moving_average(till_lines(spark, *sales), AS_OF).orderBy("sale_date")
+    sales = [("2025-05-24", "côte ", "X", 70), ("2025-05-29", "CÔTE", "X", 7)]
+    lines = till_lines(spark, *sales, (MAY_5, None, "X", 1))
+    series = trends.litres_moving_average(lines, AS_OF).orderBy("sale_date")
     site, _, litres, week, month, silent = map(list, zip(*series.collect()))
     assert (site, month) == (["CÔTE"] * 8, [None] * 8)
     assert litres == [70, 0, 0, 0, 0, 7, 0, 0]

@@ -86,10 +86,10 @@ def test_a_record_cut_short_counts_as_absent(spark, tmp_path):
 
 
 def test_concurrent_actions_inherit_the_job_properties_of_their_caller(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.scheduler.pool", "nightly")
-    seen = run_concurrently(spark, lambda: 1, lambda: context.getLocalProperty("spark.scheduler.pool"))
-    context.setLocalProperty("spark.scheduler.pool", None)
+    context, pool = spark.sparkContext, "spark.scheduler.pool"
+    context.setLocalProperty(pool, "nightly")
+    seen = run_concurrently(spark, lambda: 1, lambda: context.getLocalProperty(pool))
+    context.setLocalProperty(pool, None)
     assert seen == [1, "nightly"]
 
 

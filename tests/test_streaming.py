@@ -62,11 +62,11 @@ def test_channel_totals_survive_a_replayed_batch(feeds):
 def test_a_resent_redemption_counts_once_however_late_it_comes(feeds):
     old = {"created_at": "2020-01-01 10:59:59", "service_station_id": None, "product": None}
     feeds.deliver("coupon_transaction", old, old, {"created_at": "2031-01-01"}, {"deleted": 1})
-    future = (at("2031-01-01"), 1, 1, 1, 0, 20)
-    assert_rows(feeds.run("coupon_redemptions"), [(at("2020-01-01 10:00"), None, 1, 1, 0, 20), future])
+    hour, future = at("2020-01-01 10:00"), (at("2031-01-01"), 1, 1, 1, 0, 20)
+    assert_rows(feeds.run("coupon_redemptions"), [(hour, None, 1, 1, 0, 20), future])
     feeds.deliver("coupon_transaction", old, old | {"response_description": None})
     feeds.fail_after_writing("coupon_redemptions")
-    assert_rows(feeds.run("coupon_redemptions"), [(at("2020-01-01 10:00"), None, 2, 1, 1, 20), future])
+    assert_rows(feeds.run("coupon_redemptions"), [(hour, None, 2, 1, 1, 20), future])
 
 
 def test_discounts_are_appended_once_per_source_row(feeds):
