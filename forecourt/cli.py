@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -65,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         command.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
         )
     return parser
 
@@ -74,7 +75,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result as Parquet or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     name, save, settings = (arguments.pop(key) for key in ("job", "save", "conf"))
-    spark = build_session(f"forecourt {name}", conf=dict(pair.split("=", 1) for pair in settings))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
+    spark = build_session(f"forecourt {name}", conf=dict(settings))
     result = jobs()[name](spark, **arguments)
     if save:
         result.write.parquet(save, mode="errorifexists")
@@ -94,3 +97,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         default=default,
         help=None if required or default is None else "default: %(default)s",
     )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value

@@ -1,5 +1,6 @@
 """Choosing between the two classifiers on payments that they were not fitted on."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from forecourt.operators.splits import stratified_folds, stratified_split
 from forecourt.session import local_frame, map_concurrently
 from forecourt.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 PROBABILITY_COLUMNS = {LOGISTIC: "logistic_probability", FOREST: "forest_probability"}
 
 
@@ -66,6 +69,7 @@ def compare_models(holdout: Holdout) -> Comparison:
     ranked = select_best_model(accuracy(predictions, "model"))
     scores = ranked.collect()
     best = next(score.model for score in scores if score.is_best)
+    log.info("Chose %s from the accuracies %s", best, {s.model: s.accuracy for s in scores})
     return Comparison(
         scores=local_frame(ranked.sparkSession, scores, ranked.schema),
         winner=next(model for model in models if model.name == best),

@@ -2,7 +2,7 @@
 
 One class usually holds nearly all rows, so a window or ``percentile`` per class would put nearly
 the whole table in one task. Here each pass counts the values in equal-width bins and narrows the
-search to the bin that holds the wanted rank. Only bin counts leave the executors, and four passes
+search to the bin that holds the wanted rank. Only bin counts leave the executors, and five passes
 are enough for a trillion evenly spread values.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 32
-BINS = 4096
+BINS = 1024
 
 
 class Span(NamedTuple):

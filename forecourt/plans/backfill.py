@@ -1,5 +1,6 @@
 """Building the sales ledger for all of history, a number of months at a time."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +16,8 @@ from forecourt.sources.stored_table import StoredTable, declare_table, read_stor
 from forecourt.sources.tables import ParquetTables, Tables
 from forecourt.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 MONTHS_PER_STEP = 48
 
 
@@ -24,14 +27,24 @@ def sale_months(tables: Tables, as_of: date) -> list[date]:
     return sorted(month for (month,) in months.collect())
 
 
-def complete_months(spark: SparkSession, path: str) -> set[date]:
-    """The months that the history table at ``path`` has recorded as complete."""
+def complete_months(spark: SparkSession, path: str, as_of: date) -> set[date]:
+    """The months that the history table at ``path`` has recorded as complete.
+
+    A month that was written for another run date counts only if it had ended by both dates.
+    """
     folder = join_path(path, "_complete")
     records = (read_record(spark, join_path(folder, name)) for name in list_names(spark, folder))
-    return {date.fromisoformat(month) for record in records if record for month in record["months"]}
+    complete = set()
+    for record in filter(None, records):
+        written_for = date.fromisoformat(record["as_of"])
+        first_open = date.max if written_for == as_of else min(written_for, as_of).replace(day=1)
+        complete |= {m for m in map(date.fromisoformat, record["months"]) if m < first_open}
+    return complete
 
 
-def backfill_step(ledger: DataFrame, months: Sequence[date], path: str, limit: int) -> int:
+def backfill_step(
+    tables: Tables, as_of: date, months: Sequence[date], path: str, limit: int
+) -> int:
     """Write the oldest ``limit`` of the months that are not complete; return how many remain.
 
     Months are recorded only once they are written, and writing replaces them whole. A step
@@ -39,17 +52,19 @@ def backfill_step(ledger: DataFrame, months: Sequence[date], path: str, limit: i
     """
     if limit < 1:
         raise ValueError("a step must write at least one month")
+    ledger = sales_ledger(channel_reports(tables, as_of, days=None))
     spark = ledger.sparkSession
     history = StoredTable.by_month(spark, path, "sale_date")
     declare_table(spark, path, ledger.schema)
-    pending = sorted(set(months) - complete_months(spark, path))
+    pending = sorted(set(months) - complete_months(spark, path, as_of))
     step = pending[:limit]
     if step:
         # The plain range is what reaches the source scans.
         in_range = F.col("sale_date").between(step[0], F.last_day(F.lit(step[-1])))
         history.replace_partitions(ledger.where(in_range & month_start("sale_date").isin(step)))
-        record = {"months": [month.isoformat() for month in step]}
+        record = {"as_of": as_of.isoformat(), "months": [month.isoformat() for month in step]}
         write_record(spark, join_path(path, "_complete", f"from-{step[0]}"), record)
+        log.info("Wrote %d of %d pending months to %s", len(step), len(pending), path)
     return len(pending) - len(step)
 
 
@@ -67,8 +82,7 @@ def backfill_sales_history(
     """
     tables = ParquetTables(spark, data_dir)
     path = join_path(output_folder(spark, out_dir), "sales_history")
-    ledger = sales_ledger(channel_reports(tables, as_of, days=None))
     months = sale_months(tables, as_of)
-    while backfill_step(ledger, months, path, months_per_step):
+    while backfill_step(tables, as_of, months, path, months_per_step):
         continue
     return monthly_ledger_totals(read_stored(spark, path), "channel")

@@ -32,7 +32,10 @@ def refresh_pages(
     """
     if start and end and start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
-    exports = {name: read_report_csv(spark, exports_dir, name) for name in DASHBOARD_REPORTS}
+    exports = {
+        name: read_report_csv(spark, join_path(exports_dir, name), name)
+        for name in DASHBOARD_REPORTS
+    }
     sales = {name: exports[channel.report] for name, channel in CHANNELS.items()}
     # The range and four of the datasets share one pass over the sales files.
     lines = materialize(daily_channel_lines(report_lines(sales)))

@@ -1,5 +1,6 @@
 """The export job: all standing reports for one run date, as CSV."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ from forecourt.sources.schemas import TEXT
 from forecourt.sources.tables import ParquetTables, Tables
 from forecourt.sources.workspace import output_folder, staging_folder, write_table
 
+log = logging.getLogger(__name__)
+
 
 def run_reports(
     spark: SparkSession,
@@ -37,9 +40,10 @@ def run_reports(
             return report, write_table(rows, join_path(staging, report))
 
         staged = dict(map_concurrently(spark, compute, reports))
+        log.info("Computed %d reports for %s; publishing them to %s", len(staged), as_of, out_dir)
 
         def publish(report: str) -> tuple[str, int]:
-            write_report_csv(staged[report], out_dir, report)
+            write_report_csv(staged[report], join_path(out_dir, report), report)
             return report, staged[report].count()
 
         manifest = map_concurrently(spark, publish, reports)
@@ -52,7 +56,7 @@ def describe_exports(spark: SparkSession, exports_dir: str, reports: Sequence[st
     def measures(report: str) -> DataFrame:
         layout = REPORTS[report]
         text = F.concat_ws("", *(f.name for f in layout.schema if f.dataType == TEXT))
-        return read_report_csv(spark, exports_dir, report).select(
+        return read_report_csv(spark, join_path(exports_dir, report), report).select(
             F.lit(report).alias("report"),
             sale_day(layout.date_column).alias("day"),
             F.length(text).alias("length"),

@@ -5,7 +5,9 @@ days and drops the expired partitions from the table; the days in between are ne
 written. The files of dropped days are left to the storage's own retention rules.
 """
 
+import logging
 import uuid
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +16,33 @@ from pyspark.sql import functions as F
 from forecourt.operators.filters import filter_date_range, filter_present
 from forecourt.reports.daily_sales import card_lines, card_sales, station_report
 from forecourt.settings import DEFAULT_RUN_DATE, LOOKBACK_DAYS
-from forecourt.sources.files import join_path
+from forecourt.sources.files import absolute_path, join_path
+from forecourt.sources.stored_table import overwrite_partitions
 from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
+_PATH_PROPERTY = "forecourt.path"
 _RUN_DATE_PROPERTY = "forecourt.run_date"
 
 
 def create_card_report(card: DataFrame, table: str, path: str, as_of: date) -> None:
     """Store the card report for a run date at ``path``, as the catalog table ``table``."""
-    writer = _one_file_per_day(card_sales(card, as_of)).write
-    # The option stays with the table: an overwrite replaces only the days that it brings.
-    writer.options(path=path, partitionOverwriteMode="dynamic").saveAsTable(
-        table, format="parquet", mode="errorifexists", partitionBy="sale_date"
+    # The catalog would take a relative path to lie in its warehouse.
+    path = absolute_path(card.sparkSession, path)
+    (
+        card_sales(card, as_of)
+        # A day has only one row per station and product, so each is written as one file.
+        .repartition(card.sparkSession.sparkContext.defaultParallelism, "sale_date")
+        .writeTo(table)
+        .using("parquet")
+        .partitionedBy("sale_date")
+        .option("path", path)
+        .tableProperty(_PATH_PROPERTY, path)
+        .tableProperty(_RUN_DATE_PROPERTY, as_of.isoformat())
+        .create()
     )
-    _set_run_date(card.sparkSession, table, as_of)
 
 
 def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
@@ -39,7 +53,7 @@ def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
     recorded last, so an advance that stops partway can be repeated.
     """
     spark = card.sparkSession
-    previous = stored_run_date(spark, table)
+    path, previous = _path_and_run_date(spark, table)
     if as_of < previous:
         raise ValueError(f"{table} is already at {previous} and cannot go back to {as_of}")
     stored = spark.table(table)
@@ -53,20 +67,12 @@ def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
     rows = materialize(station_report(recent, change.alias("change")).unionByName(expired))
 
     new_days = filter_date_range(rows, "sale_date", first_day, None).select(*stored.columns)
-    _one_file_per_day(new_days).write.insertInto(table, overwrite=True)
-    _drop_days_before(spark, table, first_day)
-    _set_run_date(spark, table, as_of)
+    overwrite_partitions(new_days, path, "sale_date")
+    days = [day for (day,) in rows.select("sale_date").distinct().collect()]
+    _commit_window(spark, table, days, first_day, as_of)
     return filter_present(rows, "change")
 
 
-def stored_run_date(spark: SparkSession, table: str) -> date:
-    """The run date that the stored report stands at."""
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
-    if _RUN_DATE_PROPERTY not in properties:
-        raise ValueError(f"{table} is not a stored card report")
-    return date.fromisoformat(properties[_RUN_DATE_PROPERTY])
-
-
 def roll_report_window(
     spark: SparkSession,
     data_dir: str,
@@ -86,19 +92,27 @@ def roll_report_window(
     return advance_card_report(card, table, as_of)
 
 
-def _one_file_per_day(report: DataFrame) -> DataFrame:
-    """Deal the days out to all cores. A day has only one row per station and product."""
-    return report.repartition(report.sparkSession.sparkContext.defaultParallelism, "sale_date")
+def _path_and_run_date(spark: SparkSession, table: str) -> tuple[str, date]:
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
+    if _RUN_DATE_PROPERTY not in properties:
+        raise ValueError(f"{table} is not a stored card report")
+    return properties[_PATH_PROPERTY], date.fromisoformat(properties[_RUN_DATE_PROPERTY])
 
 
-def _drop_days_before(spark: SparkSession, table: str, first_day: date) -> None:
-    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [table]).collect()
-    days = [date.fromisoformat(name.removeprefix("sale_date=")) for (name,) in partitions]
-    expired = ", ".join(f"PARTITION (sale_date = '{day}')" for day in days if day < first_day)
-    if expired:
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS {expired}", [table])
+def _commit_window(
+    spark: SparkSession, table: str, days: Sequence[date], first_day: date, as_of: date
+) -> None:
+    """Add the changed days from ``first_day`` on to the table, and drop the earlier ones."""
+    added = [f"PARTITION (sale_date = '{day}')" for day in days if day >= first_day]
+    expired = [f"PARTITION (sale_date = '{day}')" for day in days if day < first_day]
 
+    def alter(clause: str) -> None:
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) {clause}", [table])
 
-def _set_run_date(spark: SparkSession, table: str, as_of: date) -> None:
-    setting = f"'{_RUN_DATE_PROPERTY}' = '{as_of.isoformat()}'"
-    spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ({setting})", [table])
+    if added:
+        alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+    if expired:
+        alter(f"DROP IF EXISTS {', '.join(expired)}")
+    alter(f"SET TBLPROPERTIES ('{_RUN_DATE_PROPERTY}' = '{as_of}')")
+    spark.catalog.refreshTable(table)
+    log.info("Advanced %s to %s: wrote %d days, dropped %d", table, as_of, len(added), len(expired))

@@ -116,8 +116,12 @@ def card_report_reconciliation(
         .withColumn("in_card_sales", is_card_debit().eqNullSafe(True))
         .withColumn("in_company_fuel", is_company_sale() & F.col("id").isNotNull())
         .where(in_card_sales | in_company_fuel)
+        .withColumn("sale_date", sale_day("created_at"))
+        # Added up first, so that a product is matched once a day rather than once a posting.
+        .groupBy("sale_date", "product", in_card_sales, in_company_fuel)
+        .agg(F.sum(amount).alias("amount"))
         .withColumn("hits", F.when(in_company_fuel, buckets).otherwise(0))
-        .groupBy(sale_day("created_at").alias("sale_date"))
+        .groupBy("sale_date")
         .agg(*named({name: whole_units(value).cast(EXACT_MONEY) for name, value in cents.items()}))
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.text import FUEL_BUCKETS
 from forecourt.reports import customers, daily_sales, lubricants, sites
-from forecourt.sources.files import join_path
 from forecourt.sources.schemas import BIGINT, DATE, DOUBLE, LOCAL_TIME, TEXT, schema_of
 from forecourt.sources.tables import Tables
 from forecourt.sources.text_files import read_csv, write_csv
@@ -129,11 +128,11 @@ def order_report(df: DataFrame, report: str) -> DataFrame:
     return df.orderBy(*map(direction, layout.order_by), F.xxhash64(*df.columns))
 
 
-def write_report_csv(df: DataFrame, exports_dir: str, report: str) -> None:
-    """Write a report, in its order, to ``<exports_dir>/<report>`` in place of the last export."""
-    write_csv(order_report(df, report), join_path(exports_dir, report))
+def write_report_csv(df: DataFrame, path: str, report: str) -> None:
+    """Write a report, in its order, as a folder of CSV files in place of the last export."""
+    write_csv(order_report(df, report), path)
 
 
-def read_report_csv(spark: SparkSession, exports_dir: str, report: str) -> DataFrame:
-    """Read an export with the report's declared schema. A bare header is an empty report."""
-    return read_csv(spark, join_path(exports_dir, report), REPORTS[report].schema)
+def read_report_csv(spark: SparkSession, path: str, report: str, line_end: str = "\n") -> DataFrame:
+    """Read a file or folder with the report's declared schema. A bare header is an empty report."""
+    return read_csv(spark, path, REPORTS[report].schema, line_end)

@@ -94,7 +94,7 @@ def yearly_product_totals(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Write the ledger's totals as CSV to ``<out_dir>/yearly_product_totals`` and return them."""
-    totals = trends.yearly_product_totals(_ledger(spark, data_dir, as_of))
+    totals = trends.yearly_product_totals(_lines(spark, data_dir, as_of))
     return _export(totals, out_dir, "yearly_product_totals")
 
 

@@ -20,9 +20,9 @@ from forecourt.sources.workspace import materialize
 FILL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def yearly_product_totals(ledger: DataFrame) -> DataFrame:
+def yearly_product_totals(lines: DataFrame) -> DataFrame:
     """Litres and takings per year and product, with product names as recorded."""
-    return ledger.groupBy("year", "product").agg(*_ledger_sums())
+    return lines.groupBy(F.year("sale_date").alias("year"), "product").agg(*line_totals())
 
 
 def monthly_ledger_totals(ledger: DataFrame, *keys: str) -> DataFrame:

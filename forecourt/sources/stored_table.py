@@ -5,6 +5,7 @@ folder and noted in the table before any partition is replaced, so a load that s
 finished by the next one and is never counted twice. A table takes one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -17,6 +18,8 @@ from forecourt.functions.dates import month_start
 from forecourt.sources.files import exists, join_path, list_names, read_record, write_record
 from forecourt.sources.workspace import staging_folder, write_table
 
+log = logging.getLogger(__name__)
+
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,6 +95,7 @@ class StoredTable:
         """
         self._finish_pending_load()
         if exists(self.spark, self._receipt(load)):
+            log.info("Load %r is already in %s", load, self.path)
             return False
         with staging_folder(self.spark) as folder:
             # Written rather than cached: a stream's stateful batch must run exactly once.
@@ -124,10 +128,12 @@ class StoredTable:
     def _publish(self, load: str, merged: DataFrame) -> None:
         self.replace_partitions(merged)
         write_record(self.spark, self._receipt(load), {"load": load})
+        log.info("Applied load %r to %s", load, self.path)
 
     def _finish_pending_load(self) -> None:
         pending = read_record(self.spark, self._pending)
         if pending and not exists(self.spark, self._receipt(pending["load"])):
+            log.warning("Finishing the interrupted load %r of %s", pending["load"], self.path)
             self._publish(pending["load"], self.spark.read.parquet(pending["staged"]))
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.schemas import SALES_TABLES
 from forecourt.sources.tables import ParquetTables
 from forecourt.streaming import fraud, sales, stock
@@ -16,15 +15,19 @@ def run_stream(
     name: str,
     data_dir: str,
     out_dir: str,
-    as_of: date = DEFAULT_RUN_DATE,
     interval: str | None = None,
     model_dir: str | None = None,
+    until: date = date.max,
+    days: int | None = None,
 ) -> DataFrame:
     """Start or resume a stream in ``out_dir``, wait until it ends and return its result.
 
     ``name`` is channel_litres, coupon_redemptions, discounted_transactions, company_fuel,
     latest_stock, card_velocity or fraud_scoring; the last needs ``model_dir``. With an
     ``interval`` such as "1 minute" the stream keeps running; without, it catches up and ends.
+
+    The streams that follow a report cover all dates, or only the ``days`` up to the run date
+    ``until``. Give the same values whenever the stream is resumed.
     """
     fixed = ParquetTables(spark, data_dir)
     to = Destination(out_dir, interval)
@@ -34,17 +37,18 @@ def run_stream(
 
     match name:
         case "channel_litres":
-            query = sales.start_channel_litres({t: feed(t) for t in SALES_TABLES}, as_of, to)
+            query = sales.start_channel_litres({t: feed(t) for t in SALES_TABLES}, until, to, days)
         case "coupon_redemptions":
             query = sales.start_coupon_redemptions(feed("coupon_transaction"), to)
         case "discounted_transactions":
             query = sales.start_discounted_transactions(
-                feed("card_transaction"), fixed["company"], fixed["card_holder"], as_of, to
+                feed("card_transaction"), fixed["company"], fixed["card_holder"], until, to, days
             )
         case "company_fuel":
-            query = sales.start_company_fuel(feed("card_transaction"), fixed["company"], as_of, to)
+            card = feed("card_transaction")
+            query = sales.start_company_fuel(card, fixed["company"], until, to, days)
         case "latest_stock":
-            query = stock.start_latest_stock(feed("site_stock"), as_of, to)
+            query = stock.start_latest_stock(feed("site_stock"), until, to)
         case "card_velocity":
             query = fraud.start_card_velocity(feed("card_transaction"), to)
         case "fraud_scoring" if model_dir:

@@ -14,6 +14,7 @@ from forecourt.reports.customers import company_fuel, discounted_transactions
 from forecourt.reports.daily_sales import REDEEMED_TOKEN
 from forecourt.sales.channels import line_totals, sale_lines
 from forecourt.session import session_settings
+from forecourt.settings import LOOKBACK_DAYS
 from forecourt.sources.tables import Tables
 from forecourt.streaming.feeds import Destination
 
@@ -27,9 +28,11 @@ _STATE_ON_DISK = {
 }
 
 
-def start_channel_litres(feeds: Tables, as_of: date, destination: Destination) -> StreamingQuery:
-    """Keep litres and takings per day and channel current, for the 300 days up to ``as_of``."""
-    lines = filter_date_range(sale_lines(feeds, as_of), "sale_date", None, as_of)
+def start_channel_litres(
+    feeds: Tables, as_of: date, destination: Destination, days: int | None = LOOKBACK_DAYS
+) -> StreamingQuery:
+    """Keep litres and takings per day and channel current, for the ``days`` up to ``as_of``."""
+    lines = filter_date_range(sale_lines(feeds, as_of, days), "sale_date", None, as_of)
     key = ("sale_date", "channel")
     return destination.upsert(lines.groupBy(*key).agg(*line_totals()), key)
 
@@ -66,13 +69,19 @@ def start_discounted_transactions(
     card_holder: DataFrame,
     as_of: date,
     destination: Destination,
+    days: int | None = LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Append discounted card postings to the discount report, with names from the fixed tables."""
-    return destination.append(discounted_transactions(card, company, card_holder, as_of))
+    return destination.append(discounted_transactions(card, company, card_holder, as_of, days))
 
 
 def start_company_fuel(
-    card: DataFrame, company: DataFrame, as_of: date, destination: Destination
+    card: DataFrame,
+    company: DataFrame,
+    as_of: date,
+    destination: Destination,
+    days: int | None = LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Keep the company fuel report current. Its state is one row per day and company."""
-    return destination.upsert(company_fuel(company, card, as_of), key=("date", "company_name"))
+    report = company_fuel(company, card, as_of, days)
+    return destination.upsert(report, key=("date", "company_name"))

@@ -21,6 +21,7 @@ from forecourt.sales import sql as sales_sql
 from forecourt.stock import queries as stock
 from forecourt.stock import sql as stock_sql
 from tests.comparing import assert_matches_sql
+from tests.scrambled import add_awkward_rows
 
 STATEMENTS = {
     export.export_all_reports: plans_sql.EXPORT_ALL_REPORTS_SQL,
@@ -96,6 +97,13 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    add_awkward_rows(spark, data_dir, folder)
+    return folder
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir) > 0
+def test_job_matches_its_sql(spark, awkward_dir, job):
+    assert assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir) > 0

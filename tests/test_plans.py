@@ -22,7 +22,7 @@ def test_exports_read_back_as_their_reports(spark, data_dir, tmp_path):
     counts = dict(run_reports(spark, sources, AS_OF, str(tmp_path)).collect())
     for name, report in REPORTS.items():
         rows = report.compute(sources, AS_OF).replace("", None).collect()
-        assert_rows(read_report_csv(spark, str(tmp_path), name), rows)
+        assert_rows(read_report_csv(spark, str(tmp_path / name), name), rows)
         header, records = csv_records(tmp_path / name)
         assert (header, len(records), counts[name]) == (report.schema.names, len(rows), len(rows))
 
@@ -145,7 +145,7 @@ def test_a_stopped_backfill_resumes_without_rewriting_complete_months(spark, tmp
     months = backfill.sale_months(sources, AS_OF)
 
     def step():
-        return backfill.backfill_step(ledger, months, str(tmp_path), limit=2)
+        return backfill.backfill_step(sources, AS_OF, months, str(tmp_path), limit=2)
 
     def stop(*_):
         raise InterruptedError
@@ -155,7 +155,18 @@ def test_a_stopped_backfill_resumes_without_rewriting_complete_months(spark, tmp
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(backfill, "write_record", stop)
         step()
-    assert backfill.complete_months(spark, str(tmp_path)) == set(months[:2])
+    assert backfill.complete_months(spark, str(tmp_path), AS_OF) == set(months[:2])
     assert (step(), step()) == (0, 0)
     assert_rows(read_stored(spark, str(tmp_path)), ledger.collect())
     assert complete.items() < data_files(tmp_path).items()
+
+
+def test_a_later_backfill_rewrites_only_the_month_that_was_still_open(spark, tmp_path):
+    days = ["2025-04-05", "2025-05-05", "2025-05-31 09:00"]
+    sources = tables(spark, card_transaction=[{"created_at": time} for time in days])
+    months = backfill.sale_months(sources, AS_OF)
+    backfill.backfill_step(sources, AS_OF, months, str(tmp_path), limit=9)
+    april = data_files(tmp_path / "month=2025-04-01")
+    backfill.backfill_step(sources, AS_OF + timedelta(1), months, str(tmp_path), limit=9)
+    assert read_stored(spark, str(tmp_path)).count() == 3
+    assert april and data_files(tmp_path / "month=2025-04-01") == april

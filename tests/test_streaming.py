@@ -1,5 +1,7 @@
 """Streams, restarted for every delivery, with late and resent rows and a failure in between."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,8 +10,10 @@ from forecourt.fraud.scoring import score_new_payments
 from forecourt.session import session_settings
 from forecourt.sources.stored_table import StoredTable
 from forecourt.sources.tables import read_table, table_path
+from forecourt.streaming.feeds import Destination, read_feed
 from forecourt.streaming.queries import run_stream
-from tests.building import at, day, table
+from forecourt.streaming.sales import start_company_fuel
+from tests.building import AS_OF, at, column, day, table
 from tests.comparing import assert_rows
 
 MAY_5 = day("2025-05-05")
@@ -25,8 +29,8 @@ class Feeds:
         files = table(self.spark, name, *rows).coalesce(1).write
         files.parquet(table_path(self.data_dir, name), mode="append")
 
-    def run(self, stream, **options):
-        return run_stream(self.spark, stream, self.data_dir, self.out_dir, **options)
+    def run(self, stream, until=AS_OF, **options):
+        return run_stream(self.spark, stream, self.data_dir, self.out_dir, until=until, **options)
 
     def fail_after_writing(self, stream):
         """Let a batch reach the result table, then fail before Spark records it as done."""
@@ -91,6 +95,20 @@ def test_a_null_sum_of_a_nameless_company_takes_later_values(feeds):
     assert_rows(report(), [(None, 60, 20)])
 
 
+def test_a_running_stream_without_a_run_date_picks_up_new_files_of_any_date(spark, feeds):
+    feeds.deliver("card_transaction", {"created_at": "2000-01-01"})
+    card = read_feed(spark, feeds.data_dir, "card_transaction")
+    destination = Destination(feeds.out_dir, interval="100 milliseconds")
+    query = start_company_fuel(card, table(spark, "company", {}), date.max, destination, days=None)
+    try:
+        query.processAllAvailable()
+        feeds.deliver("card_transaction", {"created_at": "2031-01-01 09:00"})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(destination.read(spark), "date") == [day("2000-01-01"), day("2031-01-01")]
+
+
 def test_latest_stock_adds_to_its_day_and_ignores_older_ones(feeds):
     feeds.deliver("site_stock", {"amount": 100}, {"product": "PETROL", "amount": 1})
     feeds.run("latest_stock")
