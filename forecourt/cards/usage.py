@@ -27,6 +27,7 @@ def linked_card_holders(card: DataFrame) -> DataFrame:
         filter_present(filter_equals(card, deleted=0), "customer_id", "pan")
         .select("customer_id", "pan")
         .distinct()
+        .transform(materialize)
         .transform(with_group_totals, "pan", "customer_id", first_holder=(F.min, "customer_id"))
     )
     # Counting each card for its first holder alone counts it once in its group.

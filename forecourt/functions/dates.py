@@ -33,10 +33,16 @@ def is_weekend(time: ColumnOrName) -> Column:
 
 def clock_micros(time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since 1970, for ordering and subtracting times."""
-    elapsed = as_column(time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    elapsed = as_column(time) - _epoch()
     return (elapsed.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
+def wall_clock(instant: ColumnOrName, zone: str) -> Column:
+    """What the clocks of a time zone showed at an instant."""
+    in_utc = _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def lookback_start(as_of: date, days: int = 0, months: int = 0, years: int = 0) -> Column:
     """The date an interval before ``as_of``. Month ends clamp: 31 May less 3 months is 28 Feb."""
     return F.date_sub(F.add_months(F.lit(as_of), -(12 * years + months)), days)
@@ -45,3 +51,7 @@ def lookback_start(as_of: date, days: int = 0, months: int = 0, years: int = 0)
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read ISO text as a time; unreadable text becomes null."""
     return as_column(text).try_cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -40,7 +40,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
         with_group_totals(_from_both_ends(edges), "node", "peer", smallest=(F.min, "peer"))
         .where(F.col("peer") > F.col("node"))
         .select(F.col("peer").alias("high"), F.least("node", "smallest").alias("low"))
-        .distinct()
     )
 
 

@@ -8,7 +8,7 @@ splits a hot company, holder or booklet over several tasks.
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from forecourt.operators.filters import project_columns
 
@@ -18,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> list[Column]:
+    """A join condition under which nulls match each other, as they do in a grouping."""
+    return [left[name].eqNullSafe(right[name]) for name in key]
+
+
 def join_company_name(df: DataFrame, company: DataFrame, how: str = "left") -> DataFrame:
     """Add ``company_name`` to rows that have a ``company_id``."""
     names = project_columns(company, {"company_id": "id", "company_name": "name"})

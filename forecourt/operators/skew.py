@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import ColumnOrName
 from forecourt.sources.workspace import materialize
 
-SALTS = 1024
+SALT_BITS = 10
 HOT_KEY_ROWS = 20_000
 COPIES_PER_CHUNK = 10_000
 
@@ -25,7 +25,8 @@ def with_group_totals(
     by ``spread_by``: only one partial result per salt meets in a task, and the totals return to
     the rows through a join on key and salt.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    # A salt that cannot be null adds no filter, so both sides share the work behind ``df``.
+    salted = df.withColumn("_salt", F.shiftright(F.xxhash64(spread_by), 64 - SALT_BITS))
     partials = salted.groupBy(key, "_salt").agg(
         *(function(column).alias(name) for name, (function, column) in totals.items())
     )

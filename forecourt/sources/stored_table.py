@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import month_start
+from forecourt.operators.joins import same_key
+from forecourt.session import local_frame
 from forecourt.sources.files import exists, join_path, list_names, read_record, write_record
 from forecourt.sources.workspace import staging_folder, write_table
 
@@ -40,6 +42,8 @@ def read_partitions(
     (name,) = wanted.columns
     values = (_NULL_PARTITION if v is None else v for (v,) in wanted.distinct().collect())
     folders = {f"{name}={value}" for value in values}.intersection(list_names(spark, path))
+    if not folders:
+        return local_frame(spark, [], schema)
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(*(join_path(path, folder) for folder in sorted(folders)))
 
@@ -113,8 +117,7 @@ class StoredTable:
         """Merge a load whose rows take the place of stored rows with their key. Nulls match."""
 
         def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
+            return stored.join(new, same_key(stored, new, key), "left_anti").unionByName(new)
 
         return self.merge(load, changes, replace_rows)
 

@@ -4,12 +4,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forecourt.functions.dates import month_start
+from forecourt.operators.joins import same_key
+from forecourt.session import run_concurrently
 from forecourt.sources.files import join_path
 from forecourt.sources.schemas import SOURCE_SCHEMAS
-from forecourt.sources.stored_table import StoredTable, declare_table, read_stored
+from forecourt.sources.stored_table import (
+    StoredTable,
+    declare_table,
+    overwrite_partitions,
+    read_partitions,
+    read_stored,
+)
 from forecourt.sources.tables import table_path
+from forecourt.sources.workspace import staging_folder, write_table
 
 FILES_PER_BATCH = 1000
 
@@ -60,6 +71,45 @@ class Destination:
 
         return self.for_each_batch(totals, apply)
 
+    def regroup(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+        distinct: bool = False,
+    ) -> StreamingQuery:
+        """Upsert ``summarize`` of all rows so far, for the groups that a batch touches.
+
+        This is for summaries that need a group's earlier rows. Since no group is ever closed,
+        they are logged by month on shared storage rather than held as state on the executors.
+        A batch reads back the months that it touches. ``key`` starts with a date.
+
+        With ``distinct`` equal rows count once. Unlike a streaming ``dropDuplicates``, this folds
+        a flood of copies before they are shuffled.
+        """
+        spark = rows.sparkSession
+        month = month_start(key[0]).alias("month")
+        log_path = join_path(self.folder, "rows")
+        table = StoredTable.by_month(spark, self.result_path, key[0])
+        declare_table(spark, self.result_path, summarize(rows).schema)
+
+        def counted(df: DataFrame) -> DataFrame:
+            return df.distinct() if distinct else df
+
+        def apply(batch: DataFrame, load: str) -> None:
+            entries = counted(batch).select("*", month, F.lit(load).alias("load"))
+            with staging_folder(spark) as folder:
+                _, touched = run_concurrently(
+                    spark,
+                    lambda: overwrite_partitions(entries, log_path, "month", "load"),
+                    lambda: write_table(batch.select(*key).distinct(), folder),
+                )
+                logged = read_partitions(spark, log_path, rows.schema, touched.select(month))
+                affected = logged.join(touched, same_key(logged, touched, key), "left_semi")
+                table.upsert(load, summarize(counted(affected)), key)
+
+        return self.for_each_batch(rows, apply)
+
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Fraud alerts and scores from the live card and payment feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,16 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.cards.behaviour import card_purchases
 from forecourt.fraud.models import load_model
 from forecourt.fraud.scoring import score_new_payments
-from forecourt.functions.dates import month_start, sale_day
+from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import from_hundredths
-from forecourt.sources.files import join_path
-from forecourt.sources.stored_table import (
-    StoredTable,
-    declare_table,
-    overwrite_partitions,
-    read_partitions,
-)
-from forecourt.sources.workspace import staging_folder, write_table
 from forecourt.streaming.feeds import Destination
 
 DAILY_SALES_LIMIT = 10
@@ -46,32 +40,13 @@ def velocity_alerts(sales: DataFrame, limit: int = DAILY_SALES_LIMIT) -> DataFra
 def start_card_velocity(
     card: DataFrame, destination: Destination, limit: int = DAILY_SALES_LIMIT
 ) -> StreamingQuery:
-    """Raise an alert in the batch in which a card passes its daily limit, and keep it up to date.
-
-    A late sale can complete any earlier day, so no day is ever closed. Rather than hold them all
-    as state, the job logs each sale by month and re-examines the card days that a batch touches.
-    """
-    spark = card.sparkSession
+    """Raise an alert in the batch in which a card passes its daily limit, and keep it current."""
     sales = (
         card_purchases(card)
         .withColumn("sale_date", sale_day("created_at"))
         .select(*_CARD_DAY, "created_at", "service_station_id", "amount")
     )
-    month = month_start("sale_date").alias("month")
-    log_path = join_path(destination.folder, "sales")
-    alerts = StoredTable.by_month(spark, destination.result_path, "sale_date")
-    declare_table(spark, alerts.path, velocity_alerts(sales, limit).schema)
-
-    def apply(batch: DataFrame, load: str) -> None:
-        entries = batch.select("*", month, F.lit(load).alias("load"))
-        overwrite_partitions(entries, log_path, "month", "load")
-        with staging_folder(spark) as folder:
-            touched = write_table(batch.select(*_CARD_DAY).distinct(), folder)
-            logged = read_partitions(spark, log_path, sales.schema, touched.select(month))
-            raised = velocity_alerts(logged.join(touched, _CARD_DAY, "left_semi"), limit)
-            alerts.upsert(load, raised, _CARD_DAY)
-
-    return destination.for_each_batch(sales, apply)
+    return destination.regroup(sales, ("sale_date", "pan"), partial(velocity_alerts, limit=limit))
 
 
 def start_fraud_scoring(

@@ -13,19 +13,11 @@ from forecourt.operators.filters import filter_date_range, filter_equals, filter
 from forecourt.reports.customers import company_fuel, discounted_transactions
 from forecourt.reports.daily_sales import REDEEMED_TOKEN
 from forecourt.sales.channels import line_totals, sale_lines
-from forecourt.session import session_settings
 from forecourt.settings import LOOKBACK_DAYS
 from forecourt.sources.tables import Tables
 from forecourt.streaming.feeds import Destination
 
-# State that grows with the rows belongs on disk, with only its changes saved after each batch.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATION_HOUR = ("hour_start", "service_station_id")
 
 
 def start_channel_litres(
@@ -37,30 +29,14 @@ def start_channel_litres(
     return destination.upsert(lines.groupBy(*key).agg(*line_totals()), key)
 
 
-def hourly_redemptions(coupon_txn: DataFrame) -> DataFrame:
-    """Coupon attempts, successes and failures per hour and station. Resent rows count once."""
-    redeemed = has_token("response_description", REDEEMED_TOKEN, ignore_case=True)
-    return (
-        filter_present(filter_equals(coupon_txn, deleted=0), "created_at")
-        .dropDuplicates()
-        .groupBy(hour_start("created_at").alias("hour_start"), "service_station_id")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(redeemed).alias("successes"),
-            (F.count("*") - F.count_if(redeemed)).alias("failures"),
-            total("litres", redeemed).cast("double").alias("litres"),
-        )
-    )
-
-
 def start_coupon_redemptions(coupon_txn: DataFrame, destination: Destination) -> StreamingQuery:
-    """Keep ``hourly_redemptions`` current.
+    """Keep coupon attempts, successes and failures per hour and station current.
 
-    A row may be resent at any later time, so every distinct row is remembered, in RocksDB.
+    A resent row counts once, however long after the original it arrives.
     """
-    with session_settings(coupon_txn.sparkSession, _STATE_ON_DISK):
-        totals = hourly_redemptions(coupon_txn)
-        return destination.upsert(totals, key=("hour_start", "service_station_id"))
+    attempts = filter_present(filter_equals(coupon_txn, deleted=0), "created_at")
+    by_hour = attempts.withColumn("hour_start", hour_start("created_at"))
+    return destination.regroup(by_hour, _STATION_HOUR, _hourly_redemptions, distinct=True)
 
 
 def start_discounted_transactions(
@@ -85,3 +61,13 @@ def start_company_fuel(
     """Keep the company fuel report current. Its state is one row per day and company."""
     report = company_fuel(company, card, as_of, days)
     return destination.upsert(report, key=("date", "company_name"))
+
+
+def _hourly_redemptions(attempts: DataFrame) -> DataFrame:
+    redeemed = has_token("response_description", REDEEMED_TOKEN, ignore_case=True)
+    return attempts.groupBy(*_STATION_HOUR).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(redeemed).alias("successes"),
+        (F.count("*") - F.count_if(redeemed)).alias("failures"),
+        total("litres", redeemed).cast("double").alias("litres"),
+    )
