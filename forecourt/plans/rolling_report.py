@@ -49,8 +49,9 @@ def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
     """Move the stored report on to ``as_of`` and return the rows that changed.
 
     ``change`` is ``deleted``, ``inserted`` or ``updated``. Only the last run date can be updated,
-    since the report then held no more of that day than its first instant. The run date is
-    recorded last, so an advance that stops partway can be repeated.
+    since the report then held no more of that day than its first instant. Postings that arrive
+    late for earlier days are not picked up. The run date is recorded last, so an advance that
+    stops partway can be repeated.
     """
     spark = card.sparkSession
     path, previous = _path_and_run_date(spark, table)
