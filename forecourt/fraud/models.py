@@ -30,7 +30,7 @@ from forecourt.fraud.features import (
 from forecourt.operators.encoding import CODES_SCHEMA
 from forecourt.operators.ranks import per_class
 from forecourt.operators.scaling import Scaling, fit_scaling, load_scaling, save_scaling, z_scores
-from forecourt.session import cached, local_frame
+from forecourt.session import cached, local_frame, run_concurrently
 from forecourt.settings import SEED
 from forecourt.sources.files import join_path
 
@@ -86,12 +86,15 @@ def train_logistic(train: DataFrame, codes: DataFrame, balanced: bool = False) -
     It minimises the summed log loss plus half the sum of the squared weights. With ``balanced``
     both classes carry the same total weight, so that rare fraud is not simply ignored.
     """
-    sizes = dict(train.groupBy(LABEL).count().collect())
+    sizes, scaling = run_concurrently(
+        train.sparkSession,
+        lambda: dict(train.groupBy(LABEL).count().collect()),
+        lambda: fit_scaling(train, FEATURES),
+    )
     if set(sizes) != {0, 1}:
         raise ValueError("the training rows must include both legitimate and fraudulent payments")
     rows = sum(sizes.values())
     weights = {label: rows / (2 * size) if balanced else 1.0 for label, size in sizes.items()}
-    scaling = fit_scaling(train, FEATURES)
     examples = train.select(
         F.col(LABEL).alias("label"),
         per_class(LABEL, weights).alias("weight"),

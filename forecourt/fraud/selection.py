@@ -20,7 +20,7 @@ from forecourt.functions.columns import as_rows
 from forecourt.operators.filters import filter_equals
 from forecourt.operators.joins import union_all
 from forecourt.operators.splits import stratified_folds, stratified_split
-from forecourt.session import local_frame, map_concurrently
+from forecourt.session import local_frame, map_concurrently, run_concurrently
 from forecourt.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,11 @@ class Holdout:
     @classmethod
     def of(cls, payments: DataFrame) -> "Holdout":
         """Encode and split raw payments."""
-        codes = merchant_codes(payments)
-        split = stratified_split(usable_payments(payments), LABEL, KEY)
+        codes, split = run_concurrently(
+            payments.sparkSession,
+            lambda: merchant_codes(payments),
+            lambda: stratified_split(usable_payments(payments), LABEL, KEY),
+        )
         return cls(with_merchant_code(split, codes), codes)
 
     @property

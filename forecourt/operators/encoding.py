@@ -40,6 +40,7 @@ def _number_in_parallel(categories: DataFrame) -> DataFrame:
     ranged = materialize(
         categories.repartitionByRange("category").withColumn("range", F.spark_partition_id())
     )
+    # This window holds one row per range.
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offset_per_range = ranged.groupBy("range").count().select("range", before.alias("offset"))
     place = F.row_number().over(Window.partitionBy("range").orderBy("category"))

@@ -55,6 +55,7 @@ def preview_rows(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
 def class_balance(df: DataFrame, label: str) -> DataFrame:
     """The number and percentage of rows in each non-null class."""
     counts = filter_present(df, label).groupBy(label).agg(F.count("*").alias("transactions"))
+    # This window holds one row per class.
     all_classes = F.sum("transactions").over(Window.partitionBy())
     return counts.withColumn("percentage", 100 * F.col("transactions") / all_classes)
 

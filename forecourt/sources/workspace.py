@@ -3,6 +3,7 @@
 What is written there outlives any executor, so it is where jobs cut their lineage.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import join_path, locate
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +40,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a new one if the caller named none."""
-    return out_dir or new_folder(spark, "output")
+    folder = out_dir or new_folder(spark, "output")
+    log.info("Writing to %s", folder)
+    return folder
 
 
 @contextmanager

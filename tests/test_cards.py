@@ -86,6 +86,24 @@ def test_without_shared_cards_nobody_is_linked(spark):
     assert_rows(usage.linked_card_holders(table(spark, "card_transaction", {})), [])
 
 
+def assert_close_to_exact_counts(estimates, debits):
+    exact = debits.cube("service_station_id", F.trunc("created_at", "MM")).agg(
+        F.count("*"), F.count_distinct("pan")
+    )
+    truth = {(station, month): counts for station, month, *counts in exact.collect()}
+    assert len(estimates) == len(truth)
+    for level, station, month, transactions, cards in estimates:
+        parts = ["station"] * (station is not None) + ["month"] * (month is not None)
+        assert level == ("_".join(parts) or "all")
+        assert truth[station, month] == [transactions, pytest.approx(cards, rel=0.04)]
+
+
+def test_card_estimates_count_only_complete_debits(spark, data_dir):
+    debits = read_table(spark, data_dir, "card_transaction").where("deleted = 0 AND debit_txn = 1")
+    complete = debits["pan", "created_at", "service_station_id"].dropna()
+    assert_close_to_exact_counts(queries.approx_active_cards(spark, data_dir).collect(), complete)
+
+
 def test_card_estimates_are_close_and_ignore_repeats(spark):
     card = spark.range(120_000).selectExpr(
         "0 AS deleted",
@@ -94,15 +112,7 @@ def test_card_estimates_are_close_and_ignore_repeats(spark):
         "make_timestamp_ntz(2025, 1 + id % 3, 1, 0, 0, 0) AS created_at",
         "if(id = 0, '', string(id % 70001)) AS pan",
     )
-    exact = card.cube("service_station_id", F.trunc("created_at", "MM")).agg(
-        F.count("*"), F.count_distinct("pan")
-    )
-    truth = {(station, month): counts for station, month, *counts in exact.collect()}
     estimates = usage.approx_active_cards(card).collect()
-    assert len(estimates) == len(truth)
-    for level, station, month, transactions, cards in estimates:
-        parts = ["station"] * (station is not None) + ["month"] * (month is not None)
-        assert level == ("_".join(parts) or "all")
-        assert truth[station, month] == [transactions, pytest.approx(cards, rel=0.04)]
+    assert_close_to_exact_counts(estimates, card)
     doubled = usage.approx_active_cards(card.union(card).repartition(5))
     assert_rows(doubled.withColumn("transactions", F.col("transactions") / 2), estimates)

@@ -72,6 +72,13 @@ def logistic(separable):
     return models.train_logistic(separable.train, separable.codes)
 
 
+def test_the_split_covers_the_usable_payments_and_keeps_the_fraud_share(spark, data_dir, usable):
+    split = to_pandas(queries.stratified_split(spark, data_dir))
+    tested = split[split.split == "test"]
+    assert sorted(split.txn_id) == sorted(usable.txn_id)
+    assert tested.is_fraud.sum() == round(len(tested) * usable.is_fraud.mean())
+
+
 @pytest.mark.parametrize("balanced", [False, True])
 def test_logistic_model_reaches_the_optimum_of_its_training_rows(spark, data_dir, usable, balanced):
     job = queries.train_balanced_logistic if balanced else queries.train_logistic
