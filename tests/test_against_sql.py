@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the columns, types and rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.accounts import queries as accounts
@@ -104,6 +106,19 @@ def awkward_dir(spark, data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The comparisons of the selected tests, started side by side because each is small."""
+
+    def compare(job):
+        return assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+    selected = [t.callspec.params["job"] for t in request.session.items if t.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, awkward_dir, job):
-    assert assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir) > 0
+def test_job_matches_its_sql(comparisons, job):
+    matching_rows = comparisons[job].result()
+    assert matching_rows > 0
