@@ -1,10 +1,10 @@
 """Helpers for building column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -37,3 +37,17 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once a row even if a lambda refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(hint: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{hint}"
+    while name in taken:
+        name += "_"
+    return name

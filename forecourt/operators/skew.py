@@ -1,16 +1,18 @@
 """Ways to keep one very large group from landing in one task. None of them drops a row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ColumnOrName
+from forecourt.functions.columns import ColumnOrName, any_of, unused_name
 from forecourt.sources.workspace import materialize
 
 SALT_BITS = 10
 HOT_KEY_ROWS = 20_000
 COPIES_PER_CHUNK = 10_000
+ROWS_PER_SALT = 200
+SALTED_KEYS = 10_000
 
 
 def with_group_totals(
@@ -37,6 +39,69 @@ def with_group_totals(
     return salted.join(combined, [key, "_salt"]).drop("_salt")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the optimizer's size for ``df`` is within the session's limit for a broadcast."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[ColumnOrName],
+) -> DataFrame:
+    """An inner or left join in which no key, null included, brings all its facts to one task.
+
+    A small ``lookup`` is broadcast. Otherwise the facts of the ``SALTED_KEYS`` busiest keys are
+    dealt out by ``spread_by``, and their lookup rows are copied to each share. Any other key
+    holds less than one in ``SALTED_KEYS`` of the facts. ``facts`` is then read twice.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    salts, salt = (unused_name(name, facts, lookup) for name in ("salts", "salt"))
+    busiest = F.broadcast(
+        facts.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts), *keys)
+        .limit(SALTED_KEYS)
+        .withColumn(salts, F.least(salts, F.lit(SALTED_KEYS)))
+    )
+    shares, draw = F.coalesce(salts, F.lit(1)), F.xxhash64(*spread_by)
+    matches_nothing = any_of(F.col(key).isNull() for key in keys)
+    salted = facts.join(busiest, keys, "left").withColumn(
+        salt, F.when(matches_nothing, draw).otherwise(F.pmod(draw, shares))
+    )
+    copies = lookup.join(busiest, keys, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), shares - 1))
+    )
+    return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
+
+
+def number_rows(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number each non-null ``key``'s rows from zero in ``order``, however many it has.
+
+    A range sort spreads a large key over many partitions. Only the sizes of those stretches meet
+    in a window, which gives each stretch its first number.
+    """
+    laid_out = materialize(
+        df.repartitionByRange(key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumns({"_stretch": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy("_stretch")) - F.col("_rows")
+    shifts = (
+        laid_out.groupBy(key, "_stretch")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select(key, "_stretch", (rows_before - F.col("_first")).alias("_shift"))
+    )
+    numbered = laid_out.join(shifts, [key, "_stretch"])
+    return numbered.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
 def split_hot_keys(
     df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -2,6 +2,8 @@
 
 import json
 import posixpath
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -39,25 +41,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a small JSON object to a file."""
+@contextmanager
+def create_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Open a file for the length of a block, which gets the function that appends to it."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record).encode())
+        yield stream.write
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a small JSON object to a file."""
+    with create_file(spark, path) as write:
+        write(json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read what ``write_record`` wrote. A record that a crash cut short counts as absent."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return None
-    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_file(spark, path))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import join_path, locate
+from forecourt.sources.files import absolute_path, join_path, locate
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that is removed when the application ends."""
+    folder = absolute_path(spark, new_folder(spark, "scratch"))
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a new one if the caller named none."""
     folder = out_dir or new_folder(spark, "output")
@@ -66,7 +74,4 @@ def materialize(df: DataFrame) -> DataFrame:
     Later steps neither repeat the work nor lose it with an executor, and the optimizer learns
     the true size of the result before it decides whether to broadcast it.
     """
-    folder = new_folder(df.sparkSession, "scratch")
-    file_system, location = locate(df.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return write_table(df, join_path(folder, "rows"))
+    return write_table(df, join_path(scratch_folder(df.sparkSession), "rows"))

@@ -8,19 +8,15 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from forecourt.sources.schemas import SOURCE_SCHEMAS
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def open_duckdb(data_dir: str):
-    """A DuckDB connection with a view for each source table in a data folder."""
+    """A DuckDB connection with a view for each table in a data folder."""
     connection = duckdb.connect()
-    for table in SOURCE_SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
