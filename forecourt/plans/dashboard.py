@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.plans.export import run_reports
 from forecourt.reports.catalog import DASHBOARD_REPORTS, read_report_csv
@@ -12,7 +13,7 @@ from forecourt.session import local_frame, map_concurrently
 from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.files import join_path
 from forecourt.sources.tables import ParquetTables
-from forecourt.sources.workspace import materialize, output_folder, write_table
+from forecourt.sources.workspace import materialize, output_folder, publishing
 
 UNFILTERED_PAGES = ("discounted_transactions", "expired_coupons")
 
@@ -27,6 +28,9 @@ def refresh_pages(
 ) -> DataFrame:
     """Write the nine page datasets as Parquet, from the exports alone, and list them.
 
+    Each export is the folder ``<report>`` or the file ``<report>.csv``. If one is damaged, the job
+    fails and the last pages stay.
+
     ``start`` defaults to the earliest sale and ``end`` to the run date. The range limits the
     sales and company pages; the discount and coupon pages show their whole reports.
     """
@@ -52,12 +56,18 @@ def refresh_pages(
         **{name: exports[name] for name in UNFILTERED_PAGES},
     }
 
-    def publish(name: str) -> tuple[str, int, date | None, date | None]:
-        rows = write_table(datasets[name], join_path(pages_dir, name)).count()
-        return (name, rows, None, None) if name in UNFILTERED_PAGES else (name, rows, *period)
+    with publishing(spark, pages_dir) as staged:
+
+        def write(name: str) -> tuple[str, int, date | None, date | None]:
+            written = Observation()
+            rows = datasets[name].observe(written, F.count("*").alias("rows"))
+            rows.write.parquet(join_path(staged, name))
+            shown = (None, None) if name in UNFILTERED_PAGES else period
+            return name, written.get["rows"], *shown
 
+        manifest = map_concurrently(spark, write, datasets)
     schema = "dataset string, row_count bigint, start_date date, end_date date"
-    return local_frame(spark, map_concurrently(spark, publish, datasets), schema)
+    return local_frame(spark, manifest, schema)
 
 
 def dashboard_refresh(

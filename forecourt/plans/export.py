@@ -16,7 +16,7 @@ from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.files import join_path
 from forecourt.sources.schemas import TEXT
 from forecourt.sources.tables import ParquetTables, Tables
-from forecourt.sources.workspace import output_folder, staging_folder, write_table
+from forecourt.sources.workspace import output_folder, publishing
 
 log = logging.getLogger(__name__)
 
@@ -30,23 +30,17 @@ def run_reports(
 ) -> DataFrame:
     """Export reports to ``<out_dir>/<report>`` and return how many records each has.
 
-    All reports are computed into a staging folder before any export is replaced, so a broken
-    source leaves the last run's exports whole. A run that stops can simply be started again.
+    All reports are written before any export is replaced, so a broken source or a full disk
+    leaves the last run's exports whole. A run that stops can simply be started again.
     """
-    with staging_folder(spark) as staging:
+    with publishing(spark, out_dir) as staged:
 
-        def compute(report: str) -> tuple[str, DataFrame]:
+        def export(report: str) -> tuple[str, int]:
             rows = REPORTS[report].compute(tables, as_of)
-            return report, write_table(rows, join_path(staging, report))
+            return report, write_report_csv(rows, join_path(staged, report), report)
 
-        staged = dict(map_concurrently(spark, compute, reports))
-        log.info("Computed %d reports for %s; publishing them to %s", len(staged), as_of, out_dir)
-
-        def publish(report: str) -> tuple[str, int]:
-            write_report_csv(staged[report], join_path(out_dir, report), report)
-            return report, staged[report].count()
-
-        manifest = map_concurrently(spark, publish, reports)
+        manifest = map_concurrently(spark, export, reports)
+    log.info("Published %d reports for %s to %s", len(manifest), as_of, out_dir)
     return local_frame(spark, manifest, "report string, row_count bigint")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import unused_name
 from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import from_hundredths, total
 from forecourt.operators.joins import union_all
@@ -12,7 +13,7 @@ from forecourt.operators.skew import repeat_rows
 from forecourt.sources.files import join_path
 from forecourt.sources.schemas import SALES_TABLES
 from forecourt.sources.tables import table_path
-from forecourt.sources.workspace import write_table
+from forecourt.sources.workspace import staging_folder, write_table
 
 
 def first_fault(table: str, as_of: date) -> Column:
@@ -29,22 +30,22 @@ def first_fault(table: str, as_of: date) -> Column:
 def validate_sales(rows: DataFrame, table: str, as_of: date, out_dir: str) -> DataFrame:
     """Sort a sales table into sound and faulty rows, and return totals per verdict.
 
-    Each sound row goes once to ``<out_dir>/clean``, laid out as a data folder, with the number
-    of ``repeats`` that it had. The repeats, and every copy of a faulty row, go to
-    ``<out_dir>/quarantine`` with their verdict. Copies are counted rather than ranked, so a row
-    that was sent a billion times is shuffled once per input partition.
+    Each sound row goes once to ``<out_dir>/clean``, a data folder with the source's own columns.
+    Its repeats, and every copy of a faulty row, go to ``<out_dir>/quarantine`` with their verdict.
+    Copies are counted rather than ranked, so a row that was sent a billion times is shuffled once
+    per input partition.
     """
     judged = rows.withColumn("verdict", first_fault(table, as_of))
-    sound = F.col("verdict").isNull()
-    clean = write_table(
-        judged.where(sound).groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats")),
-        table_path(join_path(out_dir, "clean"), table),
-    )
-    repeats = repeat_rows(clean, "repeats").withColumn("verdict", F.lit("repeated"))
-    quarantine = write_table(
-        judged.where(~sound).unionByName(repeats),
-        table_path(join_path(out_dir, "quarantine"), table),
-    )
+    sound, repeats = F.col("verdict").isNull(), unused_name("repeats", rows)
+    counted = judged.where(sound).groupBy(*rows.columns).agg((F.count("*") - 1).alias(repeats))
+    with staging_folder(rows.sparkSession) as staging:
+        counted = write_table(counted, staging)
+        clean = write_table(counted.drop(repeats), table_path(join_path(out_dir, "clean"), table))
+        repeated = repeat_rows(counted, repeats).withColumn("verdict", F.lit("repeated"))
+        quarantine = write_table(
+            judged.where(~sound).unionByName(repeated),
+            table_path(join_path(out_dir, "quarantine"), table),
+        )
     return (
         union_all([clean.withColumn("verdict", F.lit("ok")), quarantine])
         .groupBy(F.lit(table).alias("source_table"), "verdict")

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.text import FUEL_BUCKETS
 from forecourt.reports import customers, daily_sales, lubricants, sites
+from forecourt.sources.files import exists
 from forecourt.sources.schemas import BIGINT, DATE, DOUBLE, LOCAL_TIME, TEXT, schema_of
 from forecourt.sources.tables import Tables
 from forecourt.sources.text_files import read_csv, write_csv
@@ -128,11 +129,16 @@ def order_report(df: DataFrame, report: str) -> DataFrame:
     return df.orderBy(*map(direction, layout.order_by), F.xxhash64(*df.columns))
 
 
-def write_report_csv(df: DataFrame, path: str, report: str) -> None:
-    """Write a report, in its order, as a folder of CSV files in place of the last export."""
-    write_csv(order_report(df, report), path)
+def write_report_csv(df: DataFrame, path: str, report: str) -> int:
+    """Write a report, in its order, as a folder of CSV files, and return its number of records."""
+    written = Observation()
+    write_csv(order_report(df, report).observe(written, F.count("*").alias("records")), path)
+    return written.get["records"]
 
 
-def read_report_csv(spark: SparkSession, path: str, report: str, line_end: str = "\n") -> DataFrame:
-    """Read a file or folder with the report's declared schema. A bare header is an empty report."""
-    return read_csv(spark, path, REPORTS[report].schema, line_end)
+def read_report_csv(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """Read the file or folder ``path``, or else ``<path>.csv``, with the report's declared schema.
+
+    A bare header is an empty report.
+    """
+    return read_csv(spark, path if exists(spark, path) else f"{path}.csv", REPORTS[report].schema)

@@ -12,7 +12,7 @@ from forecourt.reports.catalog import REPORTS, write_report_csv
 from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.files import join_path
 from forecourt.sources.tables import ParquetTables
-from forecourt.sources.workspace import materialize, output_folder
+from forecourt.sources.workspace import materialize, output_folder, publishing
 
 
 def _export(
@@ -20,7 +20,8 @@ def _export(
 ) -> DataFrame:
     # The sort's sampling pass, the export and the caller all share one scan of the sources.
     rows = materialize(REPORTS[report].compute(ParquetTables(spark, data_dir), as_of))
-    write_report_csv(rows, join_path(output_folder(spark, out_dir), report), report)
+    with publishing(spark, output_folder(spark, out_dir)) as staged:
+        write_report_csv(rows, join_path(staged, report), report)
     return rows
 
 

@@ -52,16 +52,24 @@ def create_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], No
         stream.close()
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_file(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path of the same file system that is not in use."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a small JSON object to a file."""
     with create_file(spark, path) as write:

@@ -1,11 +1,14 @@
 """CSV and plain-text files that people and spreadsheets read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import parse_timestamp
+from forecourt.functions.measures import finite
 from forecourt.session import local_frame
-from forecourt.sources.schemas import DATE, LOCAL_TIME, TEXT, schema_of
+from forecourt.sources.files import join_path, list_names, locate, read_file
+from forecourt.sources.schemas import DATE, DOUBLE, LOCAL_TIME, TEXT, schema_of
 
 # Standard CSV: quotes are doubled, backslashes are ordinary characters and nothing is trimmed.
 _DIALECT = {
@@ -18,6 +21,8 @@ _DIALECT = {
 # Fields may hold line breaks, so one task must read a whole file. This keeps the files small.
 ROWS_PER_FILE = 500_000
 
+_LONGEST_HEADER = 1 << 16
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, in place of the last one.
@@ -30,22 +35,38 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, whose header must match ``schema``.
 
-    Empty fields and unreadable values become null, and a date may carry a time of day.
-    ``line_end`` is not guessed, because guessing rewrites the line breaks inside fields.
+    Empty fields and unreadable dates become null, and a date may carry a time of day. Any other
+    damage, such as a cut record or a number that is not one, fails the job that reads it.
+    Records end as the first file's header does, with LF or CRLF.
     """
     dated = {f.name: f.dataType for f in schema if f.dataType in (DATE, LOCAL_TIME)}
     as_written = schema_of(**{f.name: TEXT if f.name in dated else f.dataType for f in schema})
-    rows = spark.read.options(**_DIALECT).csv(
-        path, as_written, multiLine=True, enforceSchema=False, lineSep=line_end
-    )
-    return rows.withColumns(
-        {name: parse_timestamp(name).cast(data_type) for name, data_type in dated.items()}
-    )
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Spark's own guess at the line end would also rewrite the line breaks inside fields.
+    rows = reader.csv(path, as_written, lineSep=_line_end(spark, path))
+    dates = {name: parse_timestamp(name).cast(data_type) for name, data_type in dated.items()}
+    numbers = {f.name: _require_finite(f.name, path) for f in schema if f.dataType == DOUBLE}
+    return rows.withColumns(dates | numbers)
 
 
 def write_text(spark: SparkSession, text: str, path: str) -> None:
     """Write a short text as a folder with one file, in place of the last one."""
     local_frame(spark, [(text,)], "value string").write.mode("overwrite").text(path)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    if file_system.getFileStatus(location).isDirectory():
+        names = [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+        return _line_end(spark, join_path(path, names[0])) if names else "\n"
+    header = read_file(spark, path, _LONGEST_HEADER).partition(b"\n")[0]
+    return "\r\n" if header.endswith(b"\r") else "\n"
+
+
+def _require_finite(name: str, path: str) -> Column:
+    damaged = F.col(name).isNotNull() & finite(name).isNull()
+    failure = F.raise_error(f"{name} in {path} is not a finite number")
+    return F.when(damaged, failure).otherwise(F.col(name))

@@ -5,13 +5,14 @@ What is written there outlives any executor, so it is where jobs cut their linea
 
 import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import absolute_path, join_path, locate
+from forecourt.sources.files import absolute_path, exists, join_path, list_names, locate, move
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
     return context.getCheckpointDir()
@@ -47,8 +48,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: the caller's folder, or a new one if the caller named none."""
-    folder = out_dir or new_folder(spark, "output")
+    """Where a job writes: the caller's folder, or else one that ends with the application."""
+    folder = out_dir or scratch_folder(spark)
     log.info("Writing to %s", folder)
     return folder
 
@@ -62,6 +63,32 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+@contextmanager
+def publishing(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """A new folder whose entries take their places in ``out_dir`` once the block succeeds.
+
+    Nothing there changes before, and the exchange is undone if it fails. What is replaced is kept
+    in ``<out_dir>/_replaced/<time>``, to go back to.
+    """
+    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staged = join_path(out_dir, f"_staged-{run}")
+    try:
+        yield staged
+        with ExitStack() as undo:
+            for name in list_names(spark, staged):
+                live = join_path(out_dir, name)
+                if exists(spark, live):
+                    kept = join_path(out_dir, "_replaced", run, name)
+                    move(spark, live, kept)
+                    undo.callback(move, spark, kept, live)
+                move(spark, join_path(staged, name), live)
+                undo.callback(move, spark, live, join_path(staged, name))
+            undo.pop_all()
+    finally:
+        file_system, location = locate(spark, staged)
+        file_system.delete(location, True)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table in place of the last one, and return the written rows."""
     df.write.mode("overwrite").parquet(path)

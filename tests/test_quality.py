@@ -24,9 +24,12 @@ def test_every_row_is_kept_or_quarantined_with_its_first_fault(spark, tmp_path):
     totals = validate_sales(cash, "cash_sale", AS_OF, str(tmp_path))
     expected = [("ok", 2, 29), ("repeated", 2, 60), ("no_time", 2, 0), ("future_time", 1, 30)]
     assert_rows(totals.drop("source_table"), [*expected, ("no_site", 1, 0), ("no_amount", 1, 0)])
-    clean = read_table(spark, str(tmp_path / "clean"), "cash_sale")
+    clean = read_table_as_stored(spark, str(tmp_path / "clean"), "cash_sale")
     quarantine = read_table_as_stored(spark, str(tmp_path / "quarantine"), "cash_sale")
     assert_rows(clean.union(quarantine.drop("verdict")), cash.collect())
+    assert clean.schema == cash.schema
+    again = validate_sales(clean, "cash_sale", AS_OF, str(tmp_path / "again"))
+    assert_rows(again, [("cash_sale", "ok", 2, 29)])
 
 
 def test_a_source_with_another_layout_stops_validation_before_it_writes(spark, tmp_path):

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.session import local_frame, run_concurrently
-from forecourt.sources import stored_table
-from forecourt.sources.files import read_record
+from forecourt.sources import stored_table, workspace
+from forecourt.sources.files import move, read_record, write_record
 from forecourt.sources.schemas import BIGINT, DATE, DOUBLE, LOCAL_TIME, TEXT, schema_of
 from forecourt.sources.stored_table import StoredTable, read_stored
 from forecourt.sources.text_files import read_csv, write_csv
-from forecourt.sources.workspace import materialize, shared_folder, staging_folder
+from forecourt.sources.workspace import materialize, publishing, shared_folder, staging_folder
 from tests.building import at, csv_records, data_files, day
 from tests.comparing import assert_rows
 
@@ -48,11 +48,42 @@ def test_an_empty_export_has_a_header_and_replaces_the_last(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), NOTES).count() == 0
 
 
-def test_unreadable_values_become_null_and_their_row_stays(spark, tmp_path):
+def test_unreadable_dates_and_empty_fields_become_null_and_their_row_stays(spark, tmp_path):
     file = tmp_path / "old.csv"
-    file.write_bytes(b"on,at,litres\r\njunk,junk,1\r\n2019-01-02 00:00:00,2019-01-02,n/a\r\n")
+    file.write_bytes(b"on,at,litres\r\njunk,junk,1\r\n2019-01-02 00:00:00,2019-01-02,\r\n")
     expected = [(None, None, 1), (day("2019-01-02"), at("2019-01-02"), None)]
-    assert_rows(read_csv(spark, str(file), DATED, line_end="\r\n"), expected)
+    assert_rows(read_csv(spark, str(file), DATED), expected)
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("record", ["1,n/a", "1", "1,2,3", "12.0,2", "1,1e999", "1,NaN"])
+def test_a_damaged_record_is_reported_with_its_file(spark, tmp_path, record):
+    (tmp_path / "damaged.csv").write_text(f"id,litres\n1,2\n{record}\n")
+    rows = read_csv(spark, str(tmp_path / "damaged.csv"), schema_of(id=BIGINT, litres=DOUBLE))
+    with pytest.raises(Exception, match="damaged.csv"):
+        rows.collect()
+
+
+def test_publishing_keeps_what_it_replaces_and_undoes_a_failure(spark, tmp_path, monkeypatch):
+    def publish(text):
+        with publishing(spark, str(tmp_path)) as staged:
+            for name in "ab":
+                write_record(spark, f"{staged}/{name}", {"text": text})
+
+    def fail_on_the_last(session, source, target):
+        if "_staged" in source and source.endswith("/b"):
+            raise OSError("storage went away")
+        move(session, source, target)
+
+    publish("first")
+    publish("second")
+    monkeypatch.setattr(workspace, "move", fail_on_the_last)
+    with pytest.raises(OSError, match="went away"):
+        publish("third")
+    files = sorted(tmp_path.rglob("[ab]"))
+    texts = [read_record(spark, str(file))["text"] for file in files]
+    assert texts == ["first", "first", "second", "second"]
+    assert files[2:] == [tmp_path / "a", tmp_path / "b"]
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
@@ -66,8 +97,9 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
