@@ -15,7 +15,8 @@ from forecourt.sources.schemas import SALES_TABLES, SOURCE_SCHEMAS, require_sche
 from forecourt.sources.tables import ParquetTables, read_table, read_table_as_stored
 from forecourt.sources.workspace import output_folder
 
-PROFILED_TABLES = tuple(table for table in SOURCE_SCHEMAS if table != "export_archive")
+# The sources of the standing reports and of the fraud models.
+PROFILED_TABLES = tuple(t for t in SOURCE_SCHEMAS if t not in ("export_archive", "fuel_delivery"))
 
 
 def validate_sales_sources(

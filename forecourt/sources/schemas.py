@@ -80,6 +80,10 @@ SOURCE_SCHEMAS = {
     ),
     # One tank's closing level on a day, in litres.
     "site_stock": schema_of(date=DATE, service_station=TEXT, product=TEXT, amount=VOLUME),
+    # One delivery note, in litres as billed. delivery_id is never null; a resent note repeats it.
+    "fuel_delivery": schema_of(
+        delivery_id=BIGINT, date=DATE, service_station=TEXT, product=TEXT, litres=VOLUME
+    ),
     # One competitor's price per litre near a site, in whole currency units.
     "price_comparisons": schema_of(
         date=DATE, site=TEXT, product=TEXT, competitor_price=DecimalType(18, 4)

@@ -17,15 +17,6 @@ from forecourt.stock.site_fuel import SITE_FUEL, with_site_and_fuel
 
 RATE_OF_SALE_DAYS = 28
 
-# A change that misses sales by more than this share of them is a delivery or a wrong reading.
-QUIET_SHARE = 0.25
-
-# A leak loses this share of sales, and stands this many standard errors clear of gauge noise
-# over at least this many quiet periods.
-LEAK_SHARE = 0.015
-LEAK_STANDARD_ERRORS = 3
-LEAK_MIN_PERIODS = 10
-
 
 def stock_daily_filled(closing_stock: DataFrame, end: date) -> DataFrame:
     """The closing stock report with a row for every day, carrying the last reading forward."""
@@ -45,6 +36,11 @@ def stock_reconciliation(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``net_inflow`` is what sales do not explain: a delivery if positive, a loss if negative.
     """
+    return filter_present(stock_periods(readings, lines), "previous_date")
+
+
+def stock_periods(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """As ``stock_reconciliation``, and each first reading too, whose ``previous_date`` is null."""
     in_order = Window.partitionBy(*SITE_FUEL).orderBy("date")
     since_previous = F.col("sold_to_date") - F.lag("sold_to_date").over(in_order)
     # The casts leave headroom, without which Spark would give up decimal places to add these.
@@ -59,7 +55,6 @@ def stock_reconciliation(readings: DataFrame, lines: DataFrame) -> DataFrame:
                 "sold": since_previous.cast("decimal(34,12)"),
             }
         )
-        .transform(filter_present, "previous_date")
     )
     litres = {
         "opening_litres": F.col("opening"),
@@ -71,34 +66,6 @@ def stock_reconciliation(readings: DataFrame, lines: DataFrame) -> DataFrame:
     return steps.select(*SITE_FUEL, "date", "previous_date", *exact)
 
 
-def suspected_tank_leaks(reconciliation: DataFrame) -> DataFrame:
-    """Each site's and fuel's loss between deliveries, and whether it is steady enough for a leak.
-
-    Deliveries are not recorded, so only quiet periods count: those of ``stock_reconciliation``
-    in which the stock fell by about what was sold.
-    """
-    sold, lost = F.col("sold_litres").cast("double"), -F.col("net_inflow").cast("double")
-    noise = F.stddev_samp(lost) * F.sqrt(F.count("*"))
-    leaking = (
-        (F.col("quiet_periods") >= LEAK_MIN_PERIODS)
-        & (F.col("loss_share") >= LEAK_SHARE)
-        & (F.col("lost_litres") >= LEAK_STANDARD_ERRORS * F.col("noise"))
-    )
-    return (
-        reconciliation.where(F.abs(lost) < QUIET_SHARE * sold)
-        .groupBy(*SITE_FUEL)
-        .agg(
-            F.count("*").alias("quiet_periods"),
-            F.sum(sold).alias("sold_litres"),
-            F.sum(lost).alias("lost_litres"),
-            noise.alias("noise"),
-        )
-        .withColumn("loss_share", ratio("lost_litres", "sold_litres"))
-        .withColumn("leak_suspected", leaking)
-        .drop("noise")
-    )
-
-
 def stock_days_of_cover(
     readings: DataFrame, lines: DataFrame, days: int = RATE_OF_SALE_DAYS
 ) -> DataFrame:

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import from_hundredths, mean, ratio, total, whole_units
-from forecourt.functions.text import fuel_of
+from forecourt.functions.text import fuel_of, tidy_name
 from forecourt.operators.filters import filter_present
 from forecourt.operators.series import join_latest
 from forecourt.reports.daily_sales import STATION_DAY, is_card_debit
 from forecourt.sources.workspace import materialize
 from forecourt.stock.site_fuel import SITE_FUEL, with_site_and_fuel
 
+STUCK_SALES = 3
+
 _PUMP_DAY = ["service_station_id", "fuel", "day"]
+_PRODUCT_DAY = ["service_station_id", "product", "day"]
 
 
 def competitor_price_gap(card_lines: DataFrame, comparisons: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def pump_price_periods(card: DataFrame) -> DataFrame:
     by_day, by_period = pump.orderBy("day"), pump.orderBy("valid_from")
     changed = ~F.col("pump_price").eqNullSafe(F.lag("pump_price").over(by_day))
     return (
-        _pump_prices(_fuel_debits(card).withColumn("sales", F.lit(1)))
+        _pump_prices(_fuel_debits(card))
         .withColumn("change_day", F.when(changed, F.col("day")))
         .withColumn("valid_from", F.max("change_day").over(by_day))
         .groupBy(*keys, "valid_from", from_hundredths("pump_price").alias("price"))
@@ -69,35 +72,93 @@ def pump_price_periods(card: DataFrame) -> DataFrame:
 
 
 def off_price_terminals(card: DataFrame) -> DataFrame:
-    """The terminals that sold fuel at another price than their station's that day, and the cost.
+    """The terminals that sold fuel at another price than was in force at their station then.
 
     ``undercharged`` and ``overcharged`` are the price differences times the litres sold.
+    ``stuck_days`` tells a terminal that keeps a wrong price from one with the odd slip: it counts
+    the days on which most of its sales, and at least ``STUCK_SALES``, were off.
+
+    Sales whose ``tid`` is null or blank are set apart in one row per station, with a null ``tid``
+    and null ``stuck_days``. They have no say in which price is in force.
     """
-    charges = materialize(
-        _fuel_debits(card)
-        .groupBy(*_PUMP_DAY, "unit_price", "tid")
-        .agg(F.count("*").alias("sales"), total("litres").cast("double").alias("litres"))
-    )
-    excess = from_hundredths(F.col("unit_price") - F.col("pump_price"))
+    names = {"product": tidy_name("product"), "tid": F.nullif(F.trim("tid"), F.lit(""))}
+    sales = _fuel_debits(card).withColumns(names)
+    before_change = F.col("created_at") < F.col("changed_at")
+    in_force = F.when(before_change, F.col("earlier_price")).otherwise(F.col("closing_price"))
+    excess, litres = from_hundredths(F.col("unit_price") - in_force), F.col("litres")
+    off = F.col("off_price_sales")
+    stuck_days = F.count_if((off >= STUCK_SALES) & (2 * off > F.col("fuel_sales")))
     return (
-        charges.join(_pump_prices(charges), _PUMP_DAY)
+        sales.join(materialize(_prices_in_force(sales)), _PRODUCT_DAY, "left")
+        .groupBy("service_station_id", "tid", "day")
+        .agg(
+            F.count("*").alias("fuel_sales"),
+            F.count_if(excess != 0).alias("off_price_sales"),
+            total(-excess * litres, excess < 0).alias("undercharged"),
+            total(excess * litres, excess > 0).alias("overcharged"),
+        )
         .groupBy("service_station_id", "tid")
         .agg(
-            F.sum("sales").alias("fuel_sales"),
-            total("sales", excess != 0).alias("off_price_sales"),
-            F.max(F.when(excess != 0, F.col("day"))).alias("last_off_price"),
-            total(-excess * F.col("litres"), excess < 0).alias("undercharged"),
-            total(excess * F.col("litres"), excess > 0).alias("overcharged"),
+            *(F.sum(name).alias(name) for name in ("fuel_sales", "off_price_sales")),
+            F.max(F.when(off > 0, F.col("day"))).alias("last_off_price"),
+            *(F.sum(name).alias(name) for name in ("undercharged", "overcharged")),
+            F.when(F.col("tid").isNotNull(), stuck_days).alias("stuck_days"),
+        )
+        .where(off > 0)
+    )
+
+
+def _prices_in_force(sales: DataFrame) -> DataFrame:
+    """Per station, product and day: ``earlier_price`` until ``changed_at``, then ``closing_price``.
+
+    The closing price is that on which most terminals ended the day. On a tie, the terminal that
+    changed its price last is taken to be up to date. The price holds from its first sale, or all
+    day if the day before closed on it too. Until then the most charged of the earlier ones holds.
+    """
+    station, product, _ = _PRODUCT_DAY
+    day = Window.partitionBy(*_PRODUCT_DAY)
+    days = Window.partitionBy(station, product).orderBy("day")
+    terminal = Window.partitionBy(station, product, "tid").orderBy("last_at", "unit_price")
+    is_new = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(terminal))
+    is_last = F.col("last_at") == F.max("last_at").over(Window.partitionBy(*_PRODUCT_DAY, "tid"))
+    standing = F.struct("terminals", "adopted_at", "sales", "unit_price", "first_at")
+    earlier = F.when(F.col("first_at") < F.col("closing.first_at"), F.struct("sales", "unit_price"))
+    changed = ~F.col("closing_price").eqNullSafe(F.lag("closing_price").over(days))
+    return (
+        filter_present(sales, "tid")
+        .groupBy(*_PRODUCT_DAY, "tid", "unit_price")
+        .agg(
+            F.count("*").alias("sales"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
+        # One shuffle serves all later steps, which hold a row per day, terminal and price.
+        .repartition(station, product)
+        .withColumns({"adopted_at": F.when(is_new, F.col("first_at")), "is_last": is_last})
+        .withColumn("adopted_at", F.max("adopted_at").over(terminal))
+        .groupBy(*_PRODUCT_DAY, "unit_price")
+        .agg(
+            F.count_if("is_last").alias("terminals"),
+            F.max(F.when(F.col("is_last"), F.col("adopted_at"))).alias("adopted_at"),
+            F.sum("sales").alias("sales"),
+            F.min("first_at").alias("first_at"),
+        )
+        .withColumn("closing", F.max(standing).over(day))
+        .groupBy(*_PRODUCT_DAY)
+        .agg(
+            F.max(earlier)["unit_price"].alias("earlier_price"),
+            F.max("closing.first_at").alias("changed_at"),
+            F.max("closing.unit_price").alias("closing_price"),
         )
-        .where(F.col("off_price_sales") > 0)
+        .withColumn("changed_at", F.when(changed, F.col("changed_at")))
     )
 
 
-def _pump_prices(charges: DataFrame) -> DataFrame:
-    """The ``unit_price`` with the most ``sales`` per station, fuel and day; the lowest on a tie."""
+def _pump_prices(debits: DataFrame) -> DataFrame:
+    """The ``unit_price`` with the most sales per station, fuel and day; the lowest on a tie."""
     return (
-        charges.groupBy(*_PUMP_DAY, "unit_price")
-        .agg(F.sum("sales").alias("sales"))
+        debits.groupBy(*_PUMP_DAY, "unit_price")
+        .agg(F.count("*").alias("sales"))
         .groupBy(*_PUMP_DAY)
         .agg(F.min_by("unit_price", F.struct(-F.col("sales"), "unit_price")).alias("pump_price"))
     )

@@ -9,8 +9,10 @@ from forecourt.reports.daily_sales import card_lines
 from forecourt.reports.sites import closing_stock
 from forecourt.sales.channels import sale_lines
 from forecourt.settings import DEFAULT_RUN_DATE, LOOKBACK_DAYS
+from forecourt.sources.files import join_path
 from forecourt.sources.tables import ParquetTables, read_table
-from forecourt.stock import levels, prices
+from forecourt.sources.workspace import materialize, output_folder, write_table
+from forecourt.stock import levels, losses, prices
 
 
 def stock_daily_filled(
@@ -29,10 +31,33 @@ def stock_reconciliation(
 
 
 def suspected_tank_leaks(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, days: int | None = None
+) -> DataFrame:
+    """Fuel losses per site and fuel, with the steady ones marked.
+
+    It covers all history up to the run date, or only the last ``days``.
+    """
+    periods = levels.stock_periods(*_readings_and_lines(spark, data_dir, as_of, days))
+    return losses.suspected_tank_leaks(periods, read_table(spark, data_dir, "fuel_delivery"))
+
+
+def delivery_shortfalls(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    days: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The last 300 days' fuel losses per site and fuel, with the steady ones marked."""
-    return levels.suspected_tank_leaks(stock_reconciliation(spark, data_dir, as_of))
+    """Billed litres against what reached the tanks, allowing for each tank's usual loss.
+
+    It covers all history up to the run date, or only the last ``days``. The delivery notes that
+    those readings cannot check go to the table ``<out_dir>/unmatched_notes``.
+    """
+    periods = materialize(levels.stock_periods(*_readings_and_lines(spark, data_dir, as_of, days)))
+    notes = read_table(spark, data_dir, "fuel_delivery")
+    path = join_path(output_folder(spark, out_dir), "unmatched_notes")
+    write_table(losses.unmatched_notes(periods, notes), path)
+    return losses.delivery_shortfalls(periods, notes)
 
 
 def stock_days_of_cover(
@@ -57,16 +82,21 @@ def pump_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def off_price_terminals(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, days: int | None = None
 ) -> DataFrame:
-    """The card terminals that charged another price than their station in the last 300 days."""
+    """The card terminals that charged another price than was in force at their station.
+
+    It covers the whole table, or only the last ``days`` before the run date.
+    """
     card = read_table(spark, data_dir, "card_transaction")
-    return prices.off_price_terminals(filter_trailing(card, "created_at", as_of, LOOKBACK_DAYS))
+    if days is not None:
+        card = filter_trailing(card, "created_at", as_of, days)
+    return prices.off_price_terminals(card)
 
 
 def _readings_and_lines(
-    spark: SparkSession, data_dir: str, as_of: date
+    spark: SparkSession, data_dir: str, as_of: date, days: int | None = LOOKBACK_DAYS
 ) -> tuple[DataFrame, DataFrame]:
     tables = ParquetTables(spark, data_dir)
-    readings = filter_trailing(tables["site_stock"], "date", as_of, LOOKBACK_DAYS)
-    return readings, sale_lines(tables, as_of)
+    readings = filter_trailing(tables["site_stock"], "date", as_of, days)
+    return readings, sale_lines(tables, as_of, days)

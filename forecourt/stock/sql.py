@@ -58,15 +58,57 @@ explained AS (
 SELECT *, closing_litres - opening_litres + sold_litres AS net_inflow FROM explained
 """
 
+_FROM_THE_START = (WINDOW_START, "DATE '0001-01-01'")
+
+_RATED_PERIODS = f"""
+notes AS (
+    SELECT DISTINCT *, upper(trim(service_station, ' ')) AS site, {_FUEL} AS fuel
+    FROM fuel_delivery),
+billed AS (
+    SELECT periods.*, count(delivery_id) AS deliveries,
+        if(count(litres) = count(delivery_id), sum(litres), NULL) AS billed_litres
+    FROM ({STOCK_RECONCILIATION_SQL.replace(*_FROM_THE_START)}) AS periods
+    LEFT JOIN notes ON notes.site = periods.site AND notes.fuel = periods.fuel
+        AND notes.date > previous_date AND notes.date <= periods.date
+    GROUP BY ALL),
+measured AS (
+    SELECT *, date - previous_date AS days, -net_inflow::DOUBLE AS lost,
+        0.1::DOUBLE * greatest(abs(opening_litres), abs(closing_litres))::DOUBLE AS jump,
+        net_inflow::DOUBLE - coalesce(billed_litres::DOUBLE, 0) AS unbilled
+    FROM billed),
+rated AS (
+    SELECT *, deliveries = 0 AND lost >= -jump AND lost <= greatest(
+        jump, if(2 * greatest(lag(unbilled) OVER tank, lead(unbilled) OVER tank) > lost, 0, lost)
+    ) AS quiet
+    FROM measured WINDOW tank AS (PARTITION BY site, fuel ORDER BY date))"""
+
 SUSPECTED_TANK_LEAKS_SQL = f"""
-WITH periods AS (
-    SELECT site, fuel, sold_litres::DOUBLE AS sold, -net_inflow::DOUBLE AS lost
-    FROM ({STOCK_RECONCILIATION_SQL}) WHERE 4 * abs(net_inflow) < sold_litres)
-SELECT site, fuel, count(*) AS quiet_periods, sum(sold) AS sold_litres, sum(lost) AS lost_litres,
-    lost_litres / sold_litres AS loss_share,
-    quiet_periods >= 10 AND loss_share >= 0.015
-        AND avg(lost) >= 3 * stddev_samp(lost) / sqrt(quiet_periods) AS leak_suspected
-FROM periods GROUP BY site, fuel
+WITH {_READINGS_AND_SALES.replace(*_FROM_THE_START)}, {_RATED_PERIODS},
+tanks AS (
+    SELECT site, fuel, count(quiet) AS periods, count(*) FILTER (quiet) AS quiet_periods,
+        coalesce(sum(sold_litres) FILTER (quiet), 0)::DOUBLE AS sold,
+        coalesce(-sum(net_inflow) FILTER (quiet), 0)::DOUBLE AS lost_litres,
+        sum(days) FILTER (quiet) AS quiet_days,
+        quantile_cont(lost / days, [0.25, 0.5, 0.75]) FILTER (quiet) AS q
+    FROM (SELECT DISTINCT site, fuel FROM readings) LEFT JOIN rated USING (site, fuel)
+    GROUP BY site, fuel)
+SELECT site, fuel, periods, quiet_periods, sold AS sold_litres, lost_litres,
+    lost_litres / nullif(sold, 0) AS loss_share, q[2] AS daily_loss,
+    quiet_periods >= 10 AND q[2] >= 1 AND q[2] >= 0.015 * sold / quiet_days
+        AND q[2] * sqrt(quiet_periods) >= 3 * 0.93 * (q[3] - q[1]) AS leak_suspected
+FROM tanks
+"""
+
+DELIVERY_SHORTFALLS_SQL = f"""
+WITH {_RATED_PERIODS},
+allowed AS (
+    SELECT *, round((days * greatest(
+        median(lost / days) FILTER (quiet) OVER (PARTITION BY site, fuel), 0
+    ))::DECIMAL(34, 12), 6)::DECIMAL(38, 12) AS usual_loss
+    FROM rated)
+SELECT site, fuel, date, previous_date, deliveries, billed_litres, net_inflow, usual_loss,
+    billed_litres - net_inflow - usual_loss AS shortfall_litres
+FROM allowed WHERE deliveries > 0
 """
 
 STOCK_DAYS_OF_COVER_SQL = f"""
@@ -130,14 +172,49 @@ FROM periods WINDOW pump AS (PARTITION BY service_station_id, fuel ORDER BY vali
 """
 
 OFF_PRICE_TERMINALS_SQL = f"""
-WITH {_DAILY_PUMP_PRICES.replace("created_at IS NOT NULL", f"created_at {IN_WINDOW}")},
+WITH {_DAILY_PUMP_PRICES},
+sales AS (
+    SELECT service_station_id AS station, upper(trim(product, ' ')) AS goods, sale_date,
+        nullif(trim(tid, ' '), '') AS terminal, created_at, unit_price, litres
+    FROM debits),
+charges AS (
+    SELECT station, goods, sale_date, terminal, unit_price, count(*) AS sales,
+        min(created_at) AS first_at, max(created_at) AS last_at,
+        unit_price IS DISTINCT FROM lag(unit_price) OVER (
+            PARTITION BY station, goods, terminal ORDER BY last_at, unit_price) AS is_new
+    FROM sales WHERE terminal IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+votes AS (
+    SELECT *,
+        last_at = max(last_at) OVER (PARTITION BY station, goods, sale_date, terminal) AS ends,
+        max(first_at) FILTER (is_new) OVER (
+            PARTITION BY station, goods, terminal ORDER BY last_at, unit_price) AS adopted_at
+    FROM charges),
+prices AS (
+    SELECT station, goods, sale_date, unit_price, sum(sales) AS sold, min(first_at) AS since,
+        row_number() OVER (PARTITION BY station, goods, sale_date ORDER BY
+            count(*) FILTER (ends) DESC, max(adopted_at) FILTER (ends) DESC, sum(sales) DESC,
+            unit_price DESC) AS place
+    FROM votes GROUP BY 1, 2, 3, 4),
+days AS (
+    SELECT station, goods, sale_date, unit_price AS closing, since, if(
+        unit_price = lag(unit_price) OVER (PARTITION BY station, goods ORDER BY sale_date),
+        unit_price,
+        (SELECT first(other.unit_price ORDER BY other.sold DESC, other.unit_price DESC)
+         FROM prices AS other
+         WHERE other.station = own.station AND other.goods = own.goods
+            AND other.sale_date = own.sale_date AND other.since < own.since)) AS earlier
+    FROM prices AS own WHERE place = 1),
 charged AS (
-    SELECT *, (unit_price - pump_price)::DOUBLE / 100 AS excess
-    FROM debits JOIN daily USING (service_station_id, fuel, sale_date))
-SELECT service_station_id, tid, count(*) AS fuel_sales,
+    SELECT *, (unit_price - if(created_at < since, earlier, closing))::DOUBLE / 100 AS excess,
+        count(*) FILTER (excess <> 0) OVER shift AS off, count(*) OVER shift AS made
+    FROM sales LEFT JOIN days USING (station, goods, sale_date)
+    WINDOW shift AS (PARTITION BY station, terminal, sale_date))
+SELECT station AS service_station_id, terminal AS tid, count(*) AS fuel_sales,
     count(*) FILTER (excess <> 0) AS off_price_sales,
     max(sale_date) FILTER (excess <> 0) AS last_off_price,
     coalesce(sum(greatest(-excess, 0) * litres), 0) AS undercharged,
-    coalesce(sum(greatest(excess, 0) * litres), 0) AS overcharged
-FROM charged GROUP BY ALL HAVING off_price_sales > 0
+    coalesce(sum(greatest(excess, 0) * litres), 0) AS overcharged,
+    if(terminal IS NULL, NULL, count(DISTINCT sale_date) FILTER (off >= 3 AND 2 * off > made))
+        AS stuck_days
+FROM charged GROUP BY station, terminal HAVING off_price_sales > 0
 """

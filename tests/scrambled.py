@@ -68,7 +68,7 @@ def add_awkward_rows(spark: SparkSession, data_dir: str, folder: str, rows: int
 
     def draw(name: str, number: int) -> object:
         match name:
-            case "id" | "txn_id":
+            case "id" | "txn_id" | "delivery_id":
                 return -1 - number
             case "line_no":
                 return number + 1

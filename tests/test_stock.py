@@ -1,11 +1,17 @@
 """Stock levels and prices."""
 
+import operator
+from datetime import timedelta
+from itertools import accumulate
+
+import pytest
+
 from forecourt.reports.daily_sales import card_lines
 from forecourt.reports.sites import closing_stock
 from forecourt.sales.channels import sale_lines
-from forecourt.session import local_frame
-from forecourt.stock import levels, prices
-from tests.building import AS_OF, day, table, tables
+from forecourt.sources.tables import read_table
+from forecourt.stock import levels, losses, prices, queries
+from tests.building import AS_OF, column, day, table, tables
 from tests.comparing import assert_rows
 
 
@@ -90,25 +96,122 @@ def test_a_price_that_returns_starts_a_new_period(spark):
     assert_rows(prices.pump_price_periods(table(spark, "card_transaction", *sales)), expected)
 
 
-def test_a_steady_loss_is_a_leak_but_noise_and_deliveries_are_not(spark):
-    inflows = {
-        "LEAKS": [-3, -4] * 6 + [5000],
-        "NOISY": [-24, 20] * 6,
-        "SOUND": [-1] * 12 + [-900],
-        "NEW": [-5] * 3,
-    }
-    rows = [(site, "DIESEL", 100, inflow) for site in inflows for inflow in inflows[site]]
-    periods = local_frame(spark, rows, "site string, fuel string, sold_litres int, net_inflow int")
+def tank_periods(spark, **tanks):
+    """The periods of sites given as (litres sold a day, daily levels from 1 April on)."""
+    readings, sales = [], []
+    for site, (litres, daily_levels) in tanks.items():
+        for number, level in enumerate(daily_levels):
+            on = day("2025-04-01") + timedelta(number)
+            readings.append({"date": on, "service_station": site, "amount": level})
+            sales.append({"transacted_at": str(on), "service_station": site, "litres": litres})
+    lines = sale_lines(tables(spark, cash_sale=sales), AS_OF)
+    return levels.stock_periods(table(spark, "site_stock", *readings), lines)
+
+
+def falling(*drops):
+    return list(accumulate(drops, operator.sub, initial=3000))
+
+
+def test_steady_losses_of_any_size_are_leaks_and_every_tank_has_a_row(spark):
+    def misread(factor):
+        return [level * (factor if n == 5 else 1) for n, level in enumerate(falling(*[100] * 14))]
+
+    periods = tank_periods(
+        spark,
+        SLOW=(100, falling(*[103, 104] * 6, -5000)),
+        FAST=(100, falling(*[130] * 12)),
+        IDLE=(0, falling(*[240] * 12)),
+        NOISY=(100, falling(*[124, 80] * 6)),
+        SOUND=(100, falling(*[101] * 12)),
+        ROBBED=(100, falling(*[100] * 11, 1000)),
+        FILLED=(100, falling(*[100] * 6, -5000, *[100] * 6)),
+        TENFOLD=(100, misread(10)),
+        ZERO=(100, misread(0)),
+        NEW=(100, falling(105, 105, 105)),
+        ONCE=(100, [3000]),
+    )
+    expected = [
+        ("SLOW", 13, 12, 1200, 42, 0.035, 3.5, True),
+        ("FAST", 12, 12, 1200, 360, 0.3, 30, True),
+        ("IDLE", 12, 12, 0, 2880, None, 240, True),
+        ("NOISY", 12, 12, 1200, 24, 0.02, 2, False),
+        ("SOUND", 12, 12, 1200, 12, 0.01, 1, False),
+        ("ROBBED", 12, 12, 1200, 900, 0.75, 0, False),
+        ("FILLED", 13, 12, 1200, 0, 0, 0, False),
+        ("TENFOLD", 14, 12, 1200, 0, 0, 0, False),
+        ("ZERO", 14, 12, 1200, 0, 0, 0, False),
+        ("NEW", 3, 3, 300, 15, 0.05, 5, False),
+        ("ONCE", 0, 0, 0, 0, None, None, False),
+    ]
+    leaks = losses.suspected_tank_leaks(periods, table(spark, "fuel_delivery"))
+    assert_rows(leaks.drop("fuel"), expected)
+
+
+def test_a_short_delivery_is_told_from_a_leak_and_no_note_is_lost(spark):
+    # The tank loses ten litres a day. It is not read on the 5th, and 950 litres arrive by the 6th.
+    periods = tank_periods(spark, North=(100, [3000, 2890, 2780, 2670, None, 3400, 3290]))
+    loads = [
+        {"delivery_id": 1, "date": "2025-04-05", "litres": 1200, "service_station": " NORTH"},
+        {"delivery_id": 2, "date": "2025-04-06", "litres": -200},
+        {"delivery_id": 2, "date": "2025-04-06", "litres": -200},
+        {"delivery_id": 3, "date": "2025-04-07", "litres": 5},
+        {"delivery_id": 4, "date": "2025-04-07", "litres": None},
+        {"delivery_id": 5, "date": "2025-04-01"},
+        {"delivery_id": 6, "date": "2025-04-08"},
+        {"delivery_id": 7, "date": None},
+        {"delivery_id": 8, "date": "2025-04-03", "product": "PETROL"},
+        {"delivery_id": 9, "date": "2025-04-03", "service_station": None},
+    ]
+    notes = table(spark, "fuel_delivery", *loads)
     expected = [
-        ("LEAKS", 12, 1200, 42, 0.035, True),
-        ("NOISY", 12, 1200, 24, 0.02, False),
-        ("SOUND", 12, 1200, 12, 0.01, False),
-        ("NEW", 3, 300, 15, 0.05, False),
+        (day("2025-04-06"), day("2025-04-04"), 2, 1000, 930, 20, 50),
+        (day("2025-04-07"), day("2025-04-06"), 2, None, -10, 10, None),
     ]
-    assert_rows(levels.suspected_tank_leaks(periods).drop("fuel"), expected)
+    assert_rows(losses.delivery_shortfalls(periods, notes).drop("site", "fuel"), expected)
+    assert column(losses.unmatched_notes(periods, notes), "delivery_id") == [5, 6, 7, 8, 9]
 
 
-def test_only_terminals_that_left_the_price_of_the_day_are_listed(spark):
-    charged = {"tid": ["T1", "T1", "T2", "T2", None], "unit_price": [150, 150, 150, 140, 155]}
-    expected = [(1, "T2", 2, 1, may(5), 2, 0), (1, None, 1, 1, may(5), 0, 1)]
+def test_checked_and_unmatched_notes_add_up_to_all_notes(spark, data_dir, tmp_path):
+    checked = queries.delivery_shortfalls(spark, data_dir, out_dir=str(tmp_path))
+    unmatched = spark.read.parquet(str(tmp_path / "unmatched_notes"))
+    notes = read_table(spark, data_dir, "fuel_delivery").select("delivery_id").distinct()
+    assert sum(column(checked, "deliveries")) + unmatched.count() == notes.count()
+
+
+def test_leaks_and_terminals_cover_all_history_unless_days_are_given(spark, data_dir):
+    counted = {queries.suspected_tank_leaks: "periods", queries.off_price_terminals: "fuel_sales"}
+    for job, name in counted.items():
+        whole, recent = (sum(column(job(spark, data_dir, **d), name)) for d in ({}, {"days": 300}))
+        assert whole > recent > 0
+
+
+def off_price(spark, **terminals):
+    """The report for terminals that each charged prices at times in May, given as "day hour"."""
+    sales = [
+        {"tid": tid, "created_at": f"2025-05-{time}:00", "unit_price": price}
+        for tid, charged in terminals.items()
+        for time, price in charged.items()
+    ]
+    return prices.off_price_terminals(table(spark, "card_transaction", *sales))
+
+
+def test_only_terminals_that_left_the_price_in_force_are_listed(spark):
+    charged = {
+        "tid": ["T1", "T1", "T2", "T2", None, "", " "],
+        "unit_price": [150, 150, 150, 140, 155, 155, 155],
+    }
+    expected = [(1, "T2", 2, 1, may(5), 2, 0, 0), (1, None, 3, 3, may(5), 0, 3, None)]
     assert_rows(prices.off_price_terminals(table(spark, "card_transaction", **charged)), expected)
+
+
+def test_a_price_change_during_the_day_counts_against_no_terminal(spark):
+    first = {"04 18": 140, "05 08": 150, "05 10": 150, "05 12": 150, "05 14": 160}
+    assert_rows(off_price(spark, T1=first, T2={"05 09": 150, "05 13": 150, "05 15": 160}), [])
+
+
+@pytest.mark.parametrize("price_before", [150, 160])
+def test_a_terminal_that_keeps_an_old_price_is_found_though_it_is_the_busier(spark, price_before):
+    alike = {"01 08": price_before, "02 08": 150}
+    updated = alike | {"05 08": 150, "05 14": 160, "06 12": 160}
+    stuck = alike | dict.fromkeys(["05 09", "05 15", "06 08", "06 13", "06 20"], 150)
+    assert_rows(off_price(spark, T1=updated, T2=stuck), [(1, "T2", 7, 4, may(6), 8, 0, 1)])
