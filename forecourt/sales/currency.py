@@ -1,13 +1,14 @@
 """Revenue in one currency, although some sites' bank terminals charge in another.
 
-No source names that currency or its rate, so both are read off the price of fuel. A litre costs
-much the same in every channel. A swipe that is several times dearer or cheaper than that day's
-coupon, card and cash sales was paid in another currency, and the multiple is the exchange rate.
+Payments name neither their currency nor the rate at which the till charged, so both are read off
+the price of fuel. A litre costs much the same in every channel. A site whose swipes are mostly
+several times dearer or cheaper than that day's coupon, card and cash sales charges in the other
+currency, and the day's median multiple at such sites is the exchange rate.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
@@ -15,12 +16,13 @@ from forecourt.functions.measures import ratio, total
 from forecourt.functions.text import fuel_of, tidy_name
 from forecourt.operators.filters import filter_date_range, filter_present
 from forecourt.operators.joins import union_all
-from forecourt.operators.series import carry_forward
 from forecourt.sales.channels import CHANNELS
 from forecourt.sources.workspace import materialize
 
-# A price this many times above or below the home price is taken to be in another currency.
+# Prices within this factor of one another are taken to be in the same currency.
 FOREIGN_PRICE_FACTOR = 3.0
+# A smaller payment is a terminal's test, and says nothing about prices.
+MIN_PRICED_CENTS = 100
 
 
 def revenue_in_one_currency(
@@ -31,87 +33,95 @@ def revenue_in_one_currency(
     Each channel's ``*_revenue`` and ``total_revenue`` are restated. ``reported_revenue`` is the
     unconverted total, ``foreign_amount`` the part of it that was in another currency, and
     ``exchange_rate`` the foreign units per home unit that day, null if there were none.
+
+    A swipe is divided by the rate if its own multiple is near that rate, or if it shows no price
+    and its site charges in the other currency. A day without a home price or a rate takes the
+    latest earlier one, or else the first later one.
     """
     lines = filter_date_range(lines, "sale_date", None, end).withColumn("fuel", fuel_of("product"))
     by_swipe = F.col("channel") == "Swipe"
-    priced = (F.col("litres") > 0) & (F.col("amount") > 0)
-    home = materialize(
-        lines.where(~by_swipe)
-        .groupBy("sale_date", "channel", "fuel")
-        .agg(
-            total("amount").cast("double").alias("home_cents"),
+    priced = ~by_swipe & (F.col("litres") > 0) & (F.col("amount") >= MIN_PRICED_CENTS)
+    days = materialize(
+        lines.groupBy("sale_date", "channel", "fuel").agg(
+            total("amount").cast("double").alias("cents"),
             total("amount", priced).alias("priced_cents"),
             total("litres", priced).alias("priced_litres"),
         )
     )
-    swipes = _swipes_by_currency(lines.where(by_swipe), _home_prices(home, end), factor)
+    swipes = materialize(_swipes_by_multiple(lines.where(by_swipe), _home_prices(days), factor))
+    multiple, rate = F.col("multiple"), F.col("rate")
+    at_the_rate = _near(multiple, rate, factor) & ~_near(multiple, 1, factor)
+    is_foreign = F.when(multiple.isNull(), F.col("foreign_site")).otherwise(at_the_rate)
+    # One row per calendar day, whatever the number of sales.
+    rated = swipes.join(F.broadcast(_daily_rates(swipes, factor)), "sale_date")
 
-    restated = F.col("home_cents") + F.coalesce("converted_cents", F.lit(0.0))
+    restated = F.col("cents") / F.coalesce(rate, F.lit(1.0))
     cents = {
         **{f"{c.lower()}_revenue": total(restated, F.col("channel") == c) for c in CHANNELS},
         "total_revenue": total(restated),
-        "reported_revenue": total("home_cents") + total("foreign_cents"),
-        "foreign_amount": total("foreign_cents"),
+        "reported_revenue": total("cents"),
+        "foreign_amount": total("cents", rate.isNotNull()),
     }
     return (
-        union_all([home, swipes])
+        union_all([days.where(~by_swipe), rated.withColumn("rate", F.when(is_foreign, rate))])
         .groupBy("sale_date")
         .agg(
             *named({name: value / 100 for name, value in cents.items()}),
-            ratio(F.sum("foreign_cents"), F.sum("converted_cents")).alias("exchange_rate"),
+            F.max(rate).alias("exchange_rate"),
         )
     )
 
 
-def _home_prices(home: DataFrame, end: date) -> DataFrame:
-    """Cents per litre for each fuel and day. A day without sales keeps the last price."""
-    prices = (
-        filter_present(home, "fuel")
+def _near(value: Column, other: Column | float, factor: float) -> Column:
+    return value.between(other / factor, other * factor)
+
+
+def _nearest(name: str, key: str) -> Column:
+    """A daily column's latest value so far, or else its first later one."""
+    days = Window.partitionBy(key)
+    ways = (days.orderBy("sale_date"), days.orderBy(F.desc("sale_date")))
+    return F.coalesce(*(F.last(name, ignorenulls=True).over(way) for way in ways))
+
+
+def _home_prices(days: DataFrame) -> DataFrame:
+    """Cents per litre for each fuel and day on which any channel sold it."""
+    return (
+        filter_present(days, "fuel")
         .groupBy("fuel", "sale_date")
         .agg(ratio(F.sum("priced_cents"), F.sum("priced_litres")).alias("home_price"))
-        .transform(filter_present, "home_price")
+        .withColumn("home_price", _nearest("home_price", "fuel"))
     )
-    return carry_forward(prices, ["fuel"], "sale_date", end)
 
 
-def _swipes_by_currency(swipes: DataFrame, prices: DataFrame, factor: float) -> DataFrame:
-    """Per site and day: cents taken in the home currency, in another, and the latter converted.
+def _swipes_by_multiple(swipes: DataFrame, prices: DataFrame, factor: float) -> DataFrame:
+    """Swipes added up per site, day and ``multiple`` of the home price, in steps of a tenth.
 
-    A payment without litres or a known fuel shows no price. It takes the rate of its site on the
-    latest day that shows one, or else on the first later day; failing both, it stays as it is.
+    The multiple is null for payments that show no price.
     """
     cents = F.col("amount").cast("double")
-    home_value = F.col("litres").cast("double") * F.col("home_price")
-    multiple = F.coalesce(ratio(cents, home_value), F.lit(0.0))
-    priced = F.col("multiple") > 0
-    foreign = priced & ~F.col("multiple").between(1 / factor, factor)
-    mostly_foreign = 2 * F.count_if(foreign) > F.count_if(priced)
-    foreign_rate = ratio(total(F.abs(cents), foreign), total(F.abs(home_value), foreign))
-    site_days = (
+    multiple = ratio(cents, F.col("litres").cast("double") * F.col("home_price"))
+    shows_price = (multiple > 0) & (F.abs(cents) >= MIN_PRICED_CENTS)
+    at_home = _near(F.col("multiple"), 1, factor)
+    votes = F.when(at_home, -F.col("swipes")).when(~at_home, F.col("swipes"))
+    return (
         # Two rows per calendar day, whatever the number of sales.
         swipes.join(F.broadcast(prices), ["fuel", "sale_date"], "left")
-        .withColumn("multiple", multiple)
-        .groupBy("channel", tidy_name("site_name").alias("site"), "sale_date")
+        .withColumns({"site": tidy_name("site_name"), "multiple": F.when(shows_price, multiple)})
+        .groupBy("channel", "site", "sale_date", F.round(F.log("multiple"), 1).alias("step"))
         .agg(
-            total(cents, priced & ~foreign).alias("home"),
-            total(cents, foreign).alias("foreign"),
-            total(home_value, foreign).alias("converted"),
-            total(cents, ~priced).alias("unpriced"),
-            F.when(mostly_foreign, foreign_rate).when(F.bool_or(priced), 1.0).alias("rate"),
+            total("amount").cast("double").alias("cents"),
+            F.count("*").alias("swipes"),
+            F.avg("multiple").alias("multiple"),
         )
+        .withColumn("foreign_site", F.sum(votes).over(Window.partitionBy("site")) > 0)
     )
 
-    site = Window.partitionBy("site")
-    nearest_rate = F.coalesce(
-        F.last("rate", ignorenulls=True).over(site.orderBy("sale_date")),
-        F.last("rate", ignorenulls=True).over(site.orderBy(F.desc("sale_date"))),
-        F.lit(1.0),
-    )
-    presumed_foreign = F.when(F.col("rate") != 1, F.col("unpriced")).otherwise(0.0)
-    return site_days.withColumn("rate", nearest_rate).select(
-        "sale_date",
-        "channel",
-        (F.col("home") + F.col("unpriced") - presumed_foreign).alias("home_cents"),
-        (F.col("foreign") + presumed_foreign).alias("foreign_cents"),
-        (F.col("converted") + presumed_foreign / F.col("rate")).alias("converted_cents"),
+
+def _daily_rates(swipes: DataFrame, factor: float) -> DataFrame:
+    foreign = F.col("foreign_site") & ~_near(F.col("multiple"), 1, factor)
+    return (
+        swipes.withColumn("rate", F.when(foreign, F.col("multiple")))
+        .groupBy("channel", "sale_date")
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rate)").alias("rate"))
+        .select("sale_date", _nearest("rate", "channel").alias("rate"))
     )

@@ -12,7 +12,7 @@ from forecourt.settings import DEFAULT_RANGE_END, DEFAULT_RANGE_START, DEFAULT_R
 from forecourt.sources.files import join_path
 from forecourt.sources.tables import ParquetTables
 from forecourt.sources.text_files import write_csv
-from forecourt.sources.workspace import materialize, output_folder
+from forecourt.sources.workspace import materialize, output_folder, publishing
 
 
 def sales_date_bounds(
@@ -55,23 +55,29 @@ def sales_detail(
     spark: SparkSession,
     data_dir: str,
     as_of: date = DEFAULT_RUN_DATE,
-    start: date = DEFAULT_RANGE_START,
-    end: date = DEFAULT_RANGE_END,
+    start: date | None = DEFAULT_RANGE_START,
+    end: date | None = DEFAULT_RANGE_END,
 ) -> DataFrame:
-    """The rows of all four daily sales reports from ``start`` to ``end``."""
-    return channels.sales_detail(_reports(spark, data_dir, as_of), start, end)
+    """The rows of all four daily sales reports from ``start`` to ``end``.
+
+    None stands for the reports' first day in ``start``, and for the run date in ``end``.
+    """
+    return channels.sales_detail(_reports(spark, data_dir, as_of), start, end or as_of)
 
 
 def company_fuel_in_range(
     spark: SparkSession,
     data_dir: str,
     as_of: date = DEFAULT_RUN_DATE,
-    start: date = DEFAULT_RANGE_START,
-    end: date = DEFAULT_RANGE_END,
+    start: date | None = DEFAULT_RANGE_START,
+    end: date | None = DEFAULT_RANGE_END,
 ) -> DataFrame:
-    """The company fuel report from ``start`` to ``end``."""
+    """The company fuel report from ``start`` to ``end``.
+
+    None stands for the report's first day in ``start``, and for the run date in ``end``.
+    """
     report = REPORTS["company_fuel"].compute(ParquetTables(spark, data_dir), as_of)
-    return figures.company_fuel_in_range(report, start, end)
+    return figures.company_fuel_in_range(report, start, end or as_of)
 
 
 def daily_usd_fuel_sales(
@@ -114,11 +120,15 @@ def sales_subtotals(
 
 
 def sales_by_standard_name(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, days: int | None = None
 ) -> DataFrame:
-    """Monthly sales per site and product up to the run date, with all spellings merged."""
-    matches = materialize(match_site_and_product_names(ParquetTables(spark, data_dir)))
-    return trends.sales_by_standard_name(_until(_lines(spark, data_dir, as_of), as_of), matches)
+    """Monthly sales per site and product, with all spellings merged.
+
+    It covers all history up to the run date, or only the last ``days``.
+    """
+    tables = ParquetTables(spark, data_dir)
+    lines = _until(channels.sale_lines(tables, as_of, days), as_of)
+    return trends.sales_by_standard_name(lines, materialize(match_site_and_product_names(tables)))
 
 
 def litres_moving_average(
@@ -185,6 +195,7 @@ def _until(sales: DataFrame, end: date) -> DataFrame:
 
 
 def _export(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    rows = materialize(df)
-    write_csv(rows, join_path(output_folder(df.sparkSession, out_dir), name))
+    spark, rows = df.sparkSession, materialize(df)
+    with publishing(spark, output_folder(spark, out_dir)) as staged:
+        write_csv(rows, join_path(staged, name))
     return rows

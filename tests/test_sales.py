@@ -9,7 +9,8 @@ from forecourt.quality.names import match_site_and_product_names
 from forecourt.sales import channels, figures, queries, trends
 from forecourt.sales.currency import revenue_in_one_currency
 from forecourt.sales.forecast import forecast_site_litres
-from forecourt.sources.tables import ParquetTables
+from forecourt.sources.tables import ParquetTables, read_table_as_stored
+from forecourt.sources.text_files import read_csv
 from tests.building import AS_OF, column, day, tables
 from tests.comparing import assert_near_rank, assert_rows
 
@@ -86,9 +87,19 @@ def test_standard_names_merge_spellings_and_keep_unnamed_sales(spark):
     assert_rows(merged.drop("month"), [("North", "DIESEL", 125, 210), ("North", None, 20, 30)])
 
 
-def test_standard_names_lose_no_litres(spark, data_dir):
-    merged = queries.sales_by_standard_name(spark, data_dir).agg(F.sum("total_litres"))
-    assert_rows(merged, queries.daily_litres(spark, data_dir).agg(F.sum("total_litres")).collect())
+@pytest.mark.parametrize("chosen", [{}, {"days": 300}])
+def test_standard_names_lose_no_litres_of_all_history_or_the_chosen_days(spark, data_dir, chosen):
+    merged = queries.sales_by_standard_name(spark, data_dir, **chosen).agg(F.sum("total_litres"))
+    lines = channels.sale_lines(ParquetTables(spark, data_dir), AS_OF, chosen.get("days"))
+    daily = figures.daily_litres(lines, None, AS_OF)
+    assert_rows(merged, daily.agg(F.sum("total_litres")).collect())
+
+
+@pytest.mark.parametrize("job", [queries.sales_ledger, queries.yearly_product_totals])
+def test_the_ledger_and_its_yearly_totals_are_written_as_csv(spark, data_dir, tmp_path, job):
+    rows = job(spark, data_dir, out_dir=str(tmp_path)).replace("", None)
+    assert not rows.isEmpty()
+    assert_rows(read_csv(spark, str(tmp_path / job.__name__), rows.schema), rows.collect())
 
 
 def test_moving_average_counts_silent_days_and_waits_for_a_full_week(spark):
@@ -142,6 +153,36 @@ def test_foreign_swipes_are_recognised_and_converted_by_the_price_of_fuel(spark)
     assert_rows(revenue_in_one_currency(channels.sale_lines(sources, AS_OF), AS_OF), expected)
 
 
+def restated(spark, *swipes):
+    """Swipe revenue, foreign amount and rate by day, where diesel costs 1.50 on 5 May."""
+    lines = channels.sale_lines(tables(spark, cash_sale=[{}], swipe_transaction=swipes), AS_OF)
+    days = revenue_in_one_currency(lines, AS_OF).where("swipe_revenue != 0").orderBy("sale_date")
+    return days["swipe_revenue", "foreign_amount", "exchange_rate"]
+
+
+def test_a_foreign_swipe_before_the_first_home_price_is_converted(spark):
+    early = {"site": "BORDER", "litres": 2000, "amount": 15_000_000, "created_at": "2025-05-01"}
+    assert_rows(restated(spark, early), [(30, 150_000, 5000)])
+
+
+def test_test_payments_and_slips_at_home_are_not_converted_and_move_no_rate(spark):
+    home, foreign = {"site": "HOME", "litres": 2000}, {"litres": 2000, "amount": 15_000_000}
+    odd = [home | {"amount": 5}, home | {"amount": 30_000}]
+    later = [swipe | {"created_at": "2025-05-06"} for swipe in odd]
+    expected = [(480.05, 150_000, 5000), (300.05, 0, None)]
+    assert_rows(restated(spark, foreign, *[home] * 5, *odd, *later), expected)
+
+
+def test_inferred_rates_agree_with_the_published_ones(spark, large_data_dir):
+    quotes = read_table_as_stored(spark, large_data_dir, "exchange_rate")
+    published = quotes.where("upper(trim(currency)) = 'XVL' AND rate > 0")
+    days = queries.revenue_in_one_currency(spark, large_data_dir)
+    error = F.abs(F.col("exchange_rate") / F.col("rate") - 1)
+    compared = days.join(published, F.col("sale_date") == F.col("date"))
+    count, worst_usual = compared.agg(F.count(error), F.percentile(error, 0.95)).first()
+    assert count > 150 and worst_usual < 0.05
+
+
 def test_restated_revenue_accounts_for_all_takings_at_a_believable_price(spark, data_dir):
     restated = queries.revenue_in_one_currency(spark, data_dir).groupBy().sum().first()
     headline = dict(queries.sales_kpis(spark, data_dir)["metric", "value"].collect())
