@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,23 +27,32 @@ def sale_months(tables: Tables, as_of: date) -> list[date]:
     return sorted(month for (month,) in months.collect())
 
 
-def complete_months(spark: SparkSession, path: str, as_of: date) -> set[date]:
+def complete_months(
+    spark: SparkSession, path: str, as_of: date, restate_days: int = 0
+) -> set[date]:
     """The months that the history table at ``path`` has recorded as complete.
 
-    A month that was written for another run date counts only if it had ended by both dates.
+    A month that was written for another run date counts only if it had ended ``restate_days``
+    before both dates.
     """
     folder = join_path(path, "_complete")
     records = (read_record(spark, join_path(folder, name)) for name in list_names(spark, folder))
     complete = set()
     for record in filter(None, records):
         written_for = date.fromisoformat(record["as_of"])
-        first_open = date.max if written_for == as_of else min(written_for, as_of).replace(day=1)
+        settled = min(written_for, as_of) - timedelta(restate_days)
+        first_open = date.max if written_for == as_of else settled.replace(day=1)
         complete |= {m for m in map(date.fromisoformat, record["months"]) if m < first_open}
     return complete
 
 
 def backfill_step(
-    tables: Tables, as_of: date, months: Sequence[date], path: str, limit: int
+    tables: Tables,
+    as_of: date,
+    months: Sequence[date],
+    path: str,
+    limit: int,
+    restate_days: int = 0,
 ) -> int:
     """Write the oldest ``limit`` of the months that are not complete; return how many remain.
 
@@ -56,7 +65,7 @@ def backfill_step(
     spark = ledger.sparkSession
     history = StoredTable.by_month(spark, path, "sale_date")
     declare_table(spark, path, ledger.schema)
-    pending = sorted(set(months) - complete_months(spark, path, as_of))
+    pending = sorted(set(months) - complete_months(spark, path, as_of, restate_days))
     step = pending[:limit]
     if step:
         # The plain range is what reaches the source scans.
@@ -74,15 +83,17 @@ def backfill_sales_history(
     as_of: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
     months_per_step: int = MONTHS_PER_STEP,
+    restate_days: int = 0,
 ) -> DataFrame:
     """Build or resume ``<out_dir>/sales_history`` and return its totals per month and channel.
 
     The work stops after every ``months_per_step`` months and resumes from what the table itself
-    records, exactly as it does when it is started again after a failure.
+    records, exactly as it does when it is started again after a failure. For a new run date, the
+    months from ``restate_days`` before the last one are written again, with their late rows.
     """
     tables = ParquetTables(spark, data_dir)
     path = join_path(output_folder(spark, out_dir), "sales_history")
     months = sale_months(tables, as_of)
-    while backfill_step(tables, as_of, months, path, months_per_step):
+    while backfill_step(tables, as_of, months, path, months_per_step, restate_days):
         continue
     return monthly_ledger_totals(read_stored(spark, path), "channel")

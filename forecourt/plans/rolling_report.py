@@ -1,77 +1,82 @@
 """Advancing the stored card report to a new run date without rebuilding it.
 
-The report is an external catalog table with one partition per day. Advancing it writes the new
-days and drops the expired partitions from the table; the days in between are neither read nor
-written. The files of dropped days are left to the storage's own retention rules.
+The table is a ring with one partition for each day of the report's range. A new day is written in
+the place of the day that it pushes out, so the folder holds the current report and nothing else,
+and the days in between are neither read nor written. The folder also records its run date, so any
+session can advance it.
 """
 
 import logging
-import uuid
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.filters import filter_date_range, filter_present
-from forecourt.reports.daily_sales import card_lines, card_sales, station_report
+from forecourt.operators.filters import filter_present
+from forecourt.operators.joins import union_all
+from forecourt.reports.daily_sales import STATION_DAY, card_lines, card_sales, station_report
+from forecourt.session import local_frame, map_concurrently
 from forecourt.settings import DEFAULT_RUN_DATE, LOOKBACK_DAYS
-from forecourt.sources.files import absolute_path, join_path
-from forecourt.sources.stored_table import overwrite_partitions
+from forecourt.sources.files import join_path, list_names, write_record
+from forecourt.sources.stored_table import StoredTable, read_partitions
 from forecourt.sources.tables import read_table
-from forecourt.sources.workspace import materialize, output_folder
+from forecourt.sources.workspace import materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
-_PATH_PROPERTY = "forecourt.path"
-_RUN_DATE_PROPERTY = "forecourt.run_date"
-
-
-def create_card_report(card: DataFrame, table: str, path: str, as_of: date) -> None:
-    """Store the card report for a run date at ``path``, as the catalog table ``table``."""
-    # The catalog would take a relative path to lie in its warehouse.
-    path = absolute_path(card.sparkSession, path)
-    (
-        card_sales(card, as_of)
-        # A day has only one row per station and product, so each is written as one file.
-        .repartition(card.sparkSession.sparkContext.defaultParallelism, "sale_date")
-        .writeTo(table)
-        .using("parquet")
-        .partitionedBy("sale_date")
-        .option("path", path)
-        .tableProperty(_PATH_PROPERTY, path)
-        .tableProperty(_RUN_DATE_PROPERTY, as_of.isoformat())
-        .create()
-    )
+_FIGURES = ("total_litres", "total_amount", "avg_price")
+_RUNS = "_runs"
+
+
+def stored_run_date(spark: SparkSession, path: str) -> date | None:
+    """The run date of the report at ``path``; None if none has been completed there."""
+    return max(map(date.fromisoformat, list_names(spark, join_path(path, _RUNS))), default=None)
+
 
+def create_card_report(card: DataFrame, path: str, as_of: date) -> None:
+    """Store the card report for a run date at ``path``, where ``read_stored`` reads it."""
+    if stored_run_date(card.sparkSession, path):
+        raise FileExistsError(f"{path} already holds a card report")
+    _ring(card.sparkSession, path).replace_partitions(card_sales(card, as_of))
+    _record_run(card.sparkSession, path, as_of)
 
-def advance_card_report(card: DataFrame, table: str, as_of: date) -> DataFrame:
+
+def advance_card_report(
+    card: DataFrame, path: str, as_of: date, restate_days: int = 0
+) -> DataFrame:
     """Move the stored report on to ``as_of`` and return the rows that changed.
 
-    ``change`` is ``deleted``, ``inserted`` or ``updated``. Only the last run date can be updated,
-    since the report then held no more of that day than its first instant. Postings that arrive
-    late for earlier days are not picked up. The run date is recorded last, so an advance that
-    stops partway can be repeated.
+    ``change`` is ``deleted``, ``inserted`` or ``updated``. The last run date is always worked out
+    again, since the report then held only its first instant. So are the ``restate_days`` before
+    it, which picks up their late postings. The run date is recorded last, so an advance that stops
+    partway can be repeated and gives the same table.
     """
-    spark = card.sparkSession
-    path, previous = _path_and_run_date(spark, table)
+    spark, ring = card.sparkSession, _ring(card.sparkSession, path)
+    previous = stored_run_date(spark, path)
+    if previous is None:
+        raise FileNotFoundError(f"no card report has been stored at {path}")
     if as_of < previous:
-        raise ValueError(f"{table} is already at {previous} and cannot go back to {as_of}")
-    stored = spark.table(table)
-    first_day = as_of - timedelta(LOOKBACK_DAYS)
+        raise ValueError(f"{path} is already at {previous} and cannot go back to {as_of}")
+    if restate_days < 0:
+        raise ValueError("restate_days must not be negative")
 
-    was_stored = F.min("created_at") <= F.lit(previous)
-    has_grown = F.max("created_at") > F.lit(previous)
-    change = F.when(has_grown, F.when(was_stored, "updated").otherwise("inserted"))
-    recent = card_lines(filter_date_range(card, "created_at", previous, None), as_of)
-    expired = stored.where(F.col("sale_date") < first_day).withColumn("change", F.lit("deleted"))
-    rows = materialize(station_report(recent, change.alias("change")).unionByName(expired))
+    days = min((as_of - previous).days + restate_days, LOOKBACK_DAYS)
+    grown = (F.max("created_at") > F.lit(previous)).alias("grown")
+    fresh = materialize(station_report(card_lines(card, as_of, days), grown))
+    new = fresh.drop("grown")
+    dates = local_frame(spark, [(as_of - timedelta(n),) for n in range(days + 1)], "sale_date date")
+    slot = ring.partition.alias(ring.partition_by)
+    old = read_partitions(spark, path, new.schema, dates.select(slot))
+    changes = materialize(_changes(old, fresh))
 
-    new_days = filter_date_range(rows, "sale_date", first_day, None).select(*stored.columns)
-    overwrite_partitions(new_days, path, "sale_date")
-    days = [day for (day,) in rows.select("sale_date").distinct().collect()]
-    _commit_window(spark, table, days, first_day, as_of)
-    return filter_present(rows, "change")
+    def store_day_without_sales(number: int) -> None:
+        write_table(new.limit(0), join_path(path, f"{ring.partition_by}={number}"))
+
+    without_sales = [number for (number,) in old.select(slot).subtract(new.select(slot)).collect()]
+    map_concurrently(spark, store_day_without_sales, without_sales)
+    ring.replace_partitions(new)
+    _record_run(spark, path, as_of)
+    return changes
 
 
 def roll_report_window(
@@ -79,41 +84,41 @@ def roll_report_window(
     data_dir: str,
     as_of: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
-    table: str | None = None,
+    restate_days: int = 0,
 ) -> DataFrame:
-    """Advance the card report ``table`` to the run date and list the rows that changed.
+    """Advance the table ``<out_dir>/card_report`` to the run date and list the rows that changed.
 
-    A table that does not exist yet is first created in ``out_dir`` as of a week earlier.
+    A table that does not exist yet is first created as of a week earlier. ``restate_days`` before
+    the last run date are worked out again, for postings that came late.
     """
     card = read_table(spark, data_dir, "card_transaction")
-    table = table or f"card_sales_{uuid.uuid4().hex}"
-    if not spark.catalog.tableExists(table):
-        path = join_path(output_folder(spark, out_dir), table)
-        create_card_report(card, table, path, as_of - timedelta(weeks=1))
-    return advance_card_report(card, table, as_of)
-
-
-def _path_and_run_date(spark: SparkSession, table: str) -> tuple[str, date]:
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
-    if _RUN_DATE_PROPERTY not in properties:
-        raise ValueError(f"{table} is not a stored card report")
-    return properties[_PATH_PROPERTY], date.fromisoformat(properties[_RUN_DATE_PROPERTY])
-
-
-def _commit_window(
-    spark: SparkSession, table: str, days: Sequence[date], first_day: date, as_of: date
-) -> None:
-    """Add the changed days from ``first_day`` on to the table, and drop the earlier ones."""
-    added = [f"PARTITION (sale_date = '{day}')" for day in days if day >= first_day]
-    expired = [f"PARTITION (sale_date = '{day}')" for day in days if day < first_day]
-
-    def alter(clause: str) -> None:
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) {clause}", [table])
-
-    if added:
-        alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-    if expired:
-        alter(f"DROP IF EXISTS {', '.join(expired)}")
-    alter(f"SET TBLPROPERTIES ('{_RUN_DATE_PROPERTY}' = '{as_of}')")
-    spark.catalog.refreshTable(table)
-    log.info("Advanced %s to %s: wrote %d days, dropped %d", table, as_of, len(added), len(expired))
+    path = join_path(output_folder(spark, out_dir), "card_report")
+    if stored_run_date(spark, path) is None:
+        create_card_report(card, path, as_of - timedelta(weeks=1))
+    return advance_card_report(card, path, as_of, restate_days)
+
+
+def _ring(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, "slot", F.pmod(F.unix_date("sale_date"), LOOKBACK_DAYS + 1))
+
+
+def _record_run(spark: SparkSession, path: str, as_of: date) -> None:
+    write_record(spark, join_path(path, _RUNS, as_of.isoformat()), {})
+    log.info("The card report at %s is now that of %s", path, as_of)
+
+
+def _changes(old: DataFrame, fresh: DataFrame) -> DataFrame:
+    figures = F.struct(*_FIGURES)
+    change = (
+        F.when(F.col("new").isNull(), "deleted")
+        .when(F.col("old").isNull(), "inserted")
+        .when(F.col("grown") | (F.col("old") != F.col("new")), "updated")
+    )
+    return (
+        union_all([old.withColumn("old", figures), fresh.withColumn("new", figures)])
+        .groupBy(*STATION_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("old", "new", "grown")))
+        .withColumns({"shown": F.coalesce("new", "old"), "change": change})
+        .transform(filter_present, "change")
+        .select(*STATION_DAY, "shown.*", "change")
+    )

@@ -1,5 +1,6 @@
 """Whole jobs: what they write, and how they behave when they fail or run again."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from forecourt.plans import backfill, cash_report, rolling_report
 from forecourt.plans.dashboard import refresh_pages
 from forecourt.plans.export import describe_exports, run_reports
+from forecourt.reports import catalog
 from forecourt.reports.catalog import DASHBOARD_REPORTS, REPORTS, read_report_csv
 from forecourt.reports.daily_sales import card_sales
 from forecourt.sales.channels import channel_reports, sales_ledger
 from forecourt.sources.stored_table import read_stored
-from forecourt.sources.tables import ParquetTables
+from forecourt.sources.tables import ParquetTables, table_path
+from forecourt.sources.text_files import write_csv
 from tests.building import AS_OF, csv_records, data_files, day, table, tables
 from tests.comparing import assert_rows
 
@@ -48,16 +51,39 @@ def test_no_export_is_replaced_unless_every_report_was_computed(spark, tmp_path)
     assert records == [["2025-05-05", "1", "North", "NEW", "20.0", "30.0", "150.0"]]
 
 
-def test_dashboard_takes_bare_headers_unreadable_dates_and_a_chosen_range(spark, tmp_path):
+def test_a_failure_while_writing_csv_leaves_the_last_exports_whole(spark, tmp_path, monkeypatch):
+    def export(product):
+        sources = tables(spark, cash_sale=[{"product": product}], site_stock=[{"product": product}])
+        run_reports(spark, sources, AS_OF, str(tmp_path), ["cash_sales", "closing_stock"])
+
+    def write_until_full(rows, path):
+        write_csv(rows, path)
+        if path.endswith("closing_stock"):
+            raise OSError("disk full")
+
+    export("OLD")
+    before = {path.name: csv_records(path) for path in tmp_path.iterdir()}
+    monkeypatch.setattr(catalog, "write_csv", write_until_full)
+    with pytest.raises(OSError, match="disk full"):
+        export("NEW")
+    assert {path.name: csv_records(path) for path in tmp_path.iterdir()} == before
+
+
+@pytest.mark.parametrize(("file", "line_end"), [("{}/export.csv", "\n"), ("{}.csv", "\r\n")])
+def test_dashboard_takes_bare_headers_unreadable_dates_and_a_range(spark, tmp_path, file, line_end):
     exports, pages = tmp_path / "exports", tmp_path / "pages"
     records = {
         "cash_sales": ["2025-05-01,1,A,X,10,1,1", "2025-05-02,1,A,X,,2,1", "junk,1,A,X,99,9,1"],
         "expired_coupons": ["007,B,junk,Acme,ACTIVE"],
     }
+
+    def export(name, *lines):
+        path = exports / file.format(name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(line_end.join([",".join(REPORTS[name].schema.names), *lines, ""]).encode())
+
     for name in DASHBOARD_REPORTS:
-        (exports / name).mkdir(parents=True)
-        lines = [",".join(REPORTS[name].schema.names), *records.get(name, [])]
-        (exports / name / "export.csv").write_text("\n".join(lines) + "\n")
+        export(name, *records.get(name, []))
 
     def refresh(**chosen):
         manifest = refresh_pages(spark, str(exports), str(pages), AS_OF, **chosen).collect()
@@ -70,6 +96,9 @@ def test_dashboard_takes_bare_headers_unreadable_dates_and_a_chosen_range(spark,
     assert manifest["company_fuel_in_range"] == (0, first, AS_OF)
     assert manifest["expired_coupons"] == (1, None, None)
     assert refresh(start=second, end=second)["daily_litres"] == (1, second, second)
+    export("expired_coupons", "007,cut short")
+    with pytest.raises(Exception, match="expired_coupons"):
+        refresh()
     assert_rows(spark.read.parquet(str(pages / "daily_litres")), [(second, 0)])
 
 
@@ -92,7 +121,7 @@ def test_late_till_records_correct_their_day_once(spark, tmp_path):
 
 @pytest.fixture
 def rolling(spark, tmp_path):
-    """Card postings, and the name of their stored report as of a week before the run date."""
+    """Card postings, and the path of their stored report as of a week before the run date."""
     postings = [
         ("2024-07-28 00:00", "EXPIRES"),
         ("2024-08-04 00:00", "STAYS"),
@@ -104,34 +133,61 @@ def rolling(spark, tmp_path):
         ("2025-05-31 09:00", "TOO NEW"),
     ]
     card = table(spark, "card_transaction", *({"created_at": t, "product": p} for t, p in postings))
-    name = f"report_{tmp_path.name}"
-    rolling_report.create_card_report(card, name, str(tmp_path), AS_OF - timedelta(7))
-    return card, name
+    path = str(tmp_path / "card_report")
+    rolling_report.create_card_report(card, path, AS_OF - timedelta(7))
+    return card, path
 
 
-def assert_stored_report(spark, name, card, as_of):
+def assert_stored_report(spark, path, card, as_of):
     rebuilt = card_sales(card, as_of)
-    assert_rows(spark.table(name).select(*rebuilt.columns), rebuilt.collect())
+    assert_rows(spark.read.parquet(path).select(*rebuilt.columns), rebuilt.collect())
+
+
+def test_an_advanced_report_equals_a_rebuilt_one_and_keeps_its_middle(spark, rolling):
+    card, path = rolling
 
+    def middle_file():
+        return spark.read.parquet(path).where("product = 'STAYS'").select("_metadata").first()
 
-def test_an_advanced_report_equals_a_rebuilt_one_and_keeps_its_middle(spark, tmp_path, rolling):
-    card, name = rolling
-    middle = data_files(tmp_path / "sale_date=2024-08-04")
-    changes = rolling_report.advance_card_report(card, name, AS_OF)
+    middle = middle_file()
+    changes = rolling_report.advance_card_report(card, path, AS_OF)
     expected = [("EXPIRES", 20, "deleted"), (None, 40, "updated")]
     expected += [("MORNING", 20, "inserted"), ("LAST", 20, "inserted")]
     assert_rows(changes["product", "total_litres", "change"], expected)
-    assert_rows(rolling_report.advance_card_report(card, name, AS_OF), [])
-    assert_stored_report(spark, name, card, AS_OF)
-    assert middle and data_files(tmp_path / "sale_date=2024-08-04") == middle
+    assert_rows(rolling_report.advance_card_report(card, path, AS_OF), [])
+    assert_stored_report(spark, path, card, AS_OF)
+    assert middle and middle_file() == middle
     with pytest.raises(ValueError, match="cannot go back"):
-        rolling_report.advance_card_report(card, name, AS_OF - timedelta(1))
+        rolling_report.advance_card_report(card, path, AS_OF - timedelta(1))
 
 
 def test_a_report_can_advance_by_more_than_its_window(spark, rolling):
-    card, name = rolling
-    rolling_report.advance_card_report(card, name, AS_OF + timedelta(300))
-    assert_stored_report(spark, name, card, AS_OF + timedelta(300))
+    card, path = rolling
+    rolling_report.advance_card_report(card, path, AS_OF + timedelta(300))
+    assert_stored_report(spark, path, card, AS_OF + timedelta(300))
+
+
+def test_the_folder_alone_is_enough_to_advance_a_report(spark, tmp_path, rolling):
+    card, path = rolling
+    elsewhere = tmp_path / "elsewhere"
+    shutil.copytree(path, elsewhere / "card_report")
+    card.write.parquet(table_path(str(tmp_path), "card_transaction"))
+    for changed in (4, 0):
+        changes = rolling_report.roll_report_window(spark, str(tmp_path), AS_OF, str(elsewhere))
+        assert changes.count() == changed
+        assert_stored_report(spark, str(elsewhere / "card_report"), card, AS_OF)
+    assert spark.catalog.listTables() == []
+
+
+def test_late_postings_reach_the_report_only_within_the_restated_days(spark, rolling):
+    card, path = rolling
+    rolling_report.advance_card_report(card, path, AS_OF)
+    late = [{"created_at": "2025-05-24", "product": product} for product in ("MIDNIGHT", "LATE")]
+    card = card.union(table(spark, "card_transaction", *late))
+    assert_rows(rolling_report.advance_card_report(card, path, AS_OF, restate_days=6), [])
+    changes = rolling_report.advance_card_report(card, path, AS_OF, restate_days=7)
+    assert_rows(changes["product", "change"], [("MIDNIGHT", "updated"), ("LATE", "inserted")])
+    assert_stored_report(spark, path, card, AS_OF)
 
 
 def test_a_stopped_backfill_resumes_without_rewriting_complete_months(spark, tmp_path, monkeypatch):
@@ -170,3 +226,13 @@ def test_a_later_backfill_rewrites_only_the_month_that_was_still_open(spark, tmp
     backfill.backfill_step(sources, AS_OF + timedelta(1), months, str(tmp_path), limit=9)
     assert read_stored(spark, str(tmp_path)).count() == 3
     assert april and data_files(tmp_path / "month=2025-04-01") == april
+
+
+@pytest.mark.parametrize(("restate_days", "litres"), [(0, 20), (30, 20), (31, 40)])
+def test_a_backfill_picks_up_late_rows_of_the_restated_days(spark, tmp_path, restate_days, litres):
+    april, sale = [day("2025-04-01")], {"created_at": "2025-04-30"}
+    for later in (0, 1):
+        sources = tables(spark, card_transaction=[sale] * (1 + later))
+        as_of = AS_OF + timedelta(later)
+        assert backfill.backfill_step(sources, as_of, april, str(tmp_path), 9, restate_days) == 0
+    assert_rows(read_stored(spark, str(tmp_path)).select("total_litres"), [(litres,)])
