@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from forecourt.functions.columns import ColumnOrName, as_column
 
@@ -46,6 +47,16 @@ def mean(values: ColumnOrName) -> Column:
     return ratio(F.sum(values), F.count(values))
 
 
+def nth_smallest(values: ColumnOrName, n: int) -> Column:
+    """Aggregate: the ``n``-th smallest of non-null values, equal ones counted separately.
+
+    It holds ``n`` values a group. Spark has this bounded heap for its pandas API, and offers no
+    function for it in ``pyspark.sql.functions``.
+    """
+    smallest = InternalFunction.collect_top_k(as_column(values), n, reverse=True)
+    return F.get(F.sort_array(smallest), n - 1)
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """A quotient as a double; null if the divisor is 0."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

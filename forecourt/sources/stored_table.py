@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.dates import month_start
+from forecourt.functions.dates import month_start, sale_day
 from forecourt.operators.joins import same_key
 from forecourt.session import local_frame
 from forecourt.sources.files import exists, join_path, list_names, read_record, write_record
@@ -76,6 +76,11 @@ class StoredTable:
         """A table with one partition for each month of a date or time column."""
         return cls(spark, path, "month", month_start(date_column))
 
+    @classmethod
+    def by_day(cls, spark: SparkSession, path: str, date_column: str) -> "StoredTable":
+        """A table with one partition for each day of a date or time column."""
+        return cls(spark, path, "day", sale_day(date_column))
+
     @classmethod
     def by_hash(
         cls, spark: SparkSession, path: str, key: Sequence[str], buckets: int

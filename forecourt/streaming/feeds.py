@@ -7,23 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.functions.dates import month_start
-from forecourt.operators.joins import same_key
-from forecourt.session import run_concurrently
+from forecourt.session import session_settings
 from forecourt.sources.files import join_path
 from forecourt.sources.schemas import SOURCE_SCHEMAS
-from forecourt.sources.stored_table import (
-    StoredTable,
-    declare_table,
-    overwrite_partitions,
-    read_partitions,
-    read_stored,
-)
+from forecourt.sources.stored_table import StoredTable, declare_table, read_stored
 from forecourt.sources.tables import table_path
-from forecourt.sources.workspace import staging_folder, write_table
 
 FILES_PER_BATCH = 1000
 
+# No group is ever closed, so state is kept on disk, where a batch reads and saves only its keys.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, feeds_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -40,10 +39,14 @@ class Destination:
 
     Starting a job on the same folder again resumes it. With an ``interval`` such as
     ``"1 minute"`` it keeps running; without, it catches up with the feed and stops.
+
+    A batch rewrites the days of the result that it changes. ``by_month`` makes that months, which
+    gives fewer files where each batch spans years. It must not change when a job is resumed.
     """
 
     folder: str
     interval: str | None = None
+    by_month: bool = False
 
     @property
     def result_path(self) -> str:
@@ -61,64 +64,61 @@ class Destination:
 
     def upsert(self, totals: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Upsert the groups of an aggregation that a batch changes. ``key`` starts with a date."""
-        table = StoredTable.by_month(totals.sparkSession, self.result_path, key[0])
-        declare_table(totals.sparkSession, self.result_path, totals.schema)
+        table = self._dated_table(totals, key[0])
 
         def apply(changed: DataFrame, load: str) -> None:
             if not table.upsert(load, changed, key):
-                # A replayed batch is already in the table, but must still rebuild Spark's state.
-                changed.write.format("noop").mode("append").save()
+                _rebuild_state(changed)
 
         return self.for_each_batch(totals, apply)
 
-    def regroup(
+    def add_distinct(
         self,
         rows: DataFrame,
         key: Sequence[str],
         summarize: Callable[[DataFrame], DataFrame],
-        distinct: bool = False,
+        add_up: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Upsert ``summarize`` of all rows so far, for the groups that a batch touches.
-
-        This is for summaries that need a group's earlier rows. Since no group is ever closed,
-        they are logged by month on shared storage rather than held as state on the executors.
-        A batch reads back the months that it touches. ``key`` starts with a date.
+        """Add ``summarize`` of the rows that no earlier batch had to the stored totals.
 
-        With ``distinct`` equal rows count once. Unlike a streaming ``dropDuplicates``, this folds
-        a flood of copies before they are shuffled.
+        ``add_up`` merges totals that share their ``key``, which starts with a date. Rows are
+        remembered by an aggregation which, unlike ``dropDuplicates``, folds a flood of copies
+        before they are shuffled.
         """
-        spark = rows.sparkSession
-        month = month_start(key[0]).alias("month")
-        log_path = join_path(self.folder, "rows")
-        table = StoredTable.by_month(spark, self.result_path, key[0])
-        declare_table(spark, self.result_path, summarize(rows).schema)
-
-        def counted(df: DataFrame) -> DataFrame:
-            return df.distinct() if distinct else df
-
-        def apply(batch: DataFrame, load: str) -> None:
-            entries = counted(batch).select("*", month, F.lit(load).alias("load"))
-            with staging_folder(spark) as folder:
-                _, touched = run_concurrently(
-                    spark,
-                    lambda: overwrite_partitions(entries, log_path, "month", "load"),
-                    lambda: write_table(batch.select(*key).distinct(), folder),
-                )
-                logged = read_partitions(spark, log_path, rows.schema, touched.select(month))
-                affected = logged.join(touched, same_key(logged, touched, key), "left_semi")
-                table.upsert(load, summarize(counted(affected)), key)
-
-        return self.for_each_batch(rows, apply)
+        table = self._dated_table(summarize(rows), key[0])
+        # In a stream this is the time of the batch, which a replay keeps.
+        stamped = rows.withColumn("_seen", F.current_timestamp())
+        seen = stamped.groupBy(*rows.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+
+        def apply(changed: DataFrame, load: str) -> None:
+            added = summarize(changed.where("_new"))
+            if not table.merge(load, added, lambda stored, new: add_up(stored.unionByName(new))):
+                _rebuild_state(changed)
+
+        return self.for_each_batch(seen, apply)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
         """Call ``apply`` with each batch's new or changed rows and a name that a replay keeps."""
-        writer = self._writer(rows).outputMode("update")
-        return writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")).start()
+        spark, writer = rows.sparkSession, self._writer(rows).outputMode("update")
+        writer = writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        state = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+        with session_settings(spark, state):
+            return writer.start()
+
+    def _dated_table(self, result: DataFrame, date_column: str) -> StoredTable:
+        declare_table(result.sparkSession, self.result_path, result.schema)
+        layout = StoredTable.by_month if self.by_month else StoredTable.by_day
+        return layout(result.sparkSession, self.result_path, date_column)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", join_path(self.folder, "checkpoint"))
         if self.interval is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)
+
+
+def _rebuild_state(replayed: DataFrame) -> None:
+    """Run a batch that is already in the result, because Spark's state has not seen it yet."""
+    replayed.write.format("noop").mode("append").save()

@@ -1,8 +1,6 @@
 """Fraud alerts and scores from the live card and payment feeds."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +8,7 @@ from forecourt.cards.behaviour import card_purchases
 from forecourt.fraud.models import load_model
 from forecourt.fraud.scoring import score_new_payments
 from forecourt.functions.dates import sale_day
-from forecourt.functions.measures import from_hundredths
+from forecourt.functions.measures import from_hundredths, nth_smallest
 from forecourt.streaming.feeds import Destination
 
 DAILY_SALES_LIMIT = 10
@@ -21,32 +19,24 @@ _CARD_DAY = ["pan", "sale_date"]
 def velocity_alerts(sales: DataFrame, limit: int = DAILY_SALES_LIMIT) -> DataFrame:
     """The cards and days with more than ``limit`` sales, and when the limit was passed.
 
-    Spark trims each card's day to ``limit + 1`` rows before the shuffle that ranks them.
+    A card's day is summed up in a count, an exact sum, its stations and its ``limit + 1`` earliest
+    times. Such summaries merge, across tasks and across the batches of a stream.
     """
-    in_order = Window.partitionBy(*_CARD_DAY).orderBy("created_at")
-    passed = (
-        sales.withColumn("nth", F.row_number().over(in_order))
-        .where(F.col("nth") == limit + 1)
-        .select(*_CARD_DAY, F.col("created_at").alias("limit_passed_at"))
-    )
     days = sales.groupBy(*_CARD_DAY).agg(
         F.count("*").alias("transactions"),
         from_hundredths(F.sum("amount")).alias("total_amount"),
-        F.count_distinct("service_station_id").alias("stations"),
+        F.size(F.collect_set("service_station_id")).cast("bigint").alias("stations"),
+        nth_smallest("created_at", limit + 1).alias("limit_passed_at"),
     )
-    return days.where(F.col("transactions") > limit).join(passed, _CARD_DAY)
+    return days.where(F.col("transactions") > limit)
 
 
 def start_card_velocity(
     card: DataFrame, destination: Destination, limit: int = DAILY_SALES_LIMIT
 ) -> StreamingQuery:
     """Raise an alert in the batch in which a card passes its daily limit, and keep it current."""
-    sales = (
-        card_purchases(card)
-        .withColumn("sale_date", sale_day("created_at"))
-        .select(*_CARD_DAY, "created_at", "service_station_id", "amount")
-    )
-    return destination.regroup(sales, ("sale_date", "pan"), partial(velocity_alerts, limit=limit))
+    sales = card_purchases(card).withColumn("sale_date", sale_day("created_at"))
+    return destination.upsert(velocity_alerts(sales, limit), ("sale_date", "pan"))
 
 
 def start_fraud_scoring(

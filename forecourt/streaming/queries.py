@@ -17,7 +17,7 @@ def run_stream(
     out_dir: str,
     interval: str | None = None,
     model_dir: str | None = None,
-    until: date = date.max,
+    until: date | None = None,
     days: int | None = None,
 ) -> DataFrame:
     """Start or resume a stream in ``out_dir``, wait until it ends and return its result.
@@ -29,6 +29,9 @@ def run_stream(
     The streams that follow a report cover all dates, or only the ``days`` up to the run date
     ``until``. Give the same values whenever the stream is resumed.
     """
+    if days is not None and until is None:
+        raise ValueError("days count back from a run date, so until must be given too")
+    until = until or date.max
     fixed = ParquetTables(spark, data_dir)
     to = Destination(out_dir, interval)
 

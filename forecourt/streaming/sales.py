@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import hour_start
-from forecourt.functions.measures import total
+from forecourt.functions.measures import EXACT_LITRES, total
 from forecourt.functions.text import has_token
 from forecourt.operators.filters import filter_date_range, filter_equals, filter_present
 from forecourt.reports.customers import company_fuel, discounted_transactions
@@ -35,8 +35,12 @@ def start_coupon_redemptions(coupon_txn: DataFrame, destination: Destination) ->
     A resent row counts once, however long after the original it arrives.
     """
     attempts = filter_present(filter_equals(coupon_txn, deleted=0), "created_at")
-    by_hour = attempts.withColumn("hour_start", hour_start("created_at"))
-    return destination.regroup(by_hour, _STATION_HOUR, _hourly_redemptions, distinct=True)
+    return destination.add_distinct(attempts, _STATION_HOUR, _hourly_redemptions, _add_hours)
+
+
+def read_coupon_redemptions(spark: SparkSession, destination: Destination) -> DataFrame:
+    """The current hourly figures, without the exact sum that later attempts are added to."""
+    return destination.read(spark).drop("exact_litres")
 
 
 def start_discounted_transactions(
@@ -65,9 +69,20 @@ def start_company_fuel(
 
 def _hourly_redemptions(attempts: DataFrame) -> DataFrame:
     redeemed = has_token("response_description", REDEEMED_TOKEN, ignore_case=True)
-    return attempts.groupBy(*_STATION_HOUR).agg(
-        F.count("*").alias("attempts"),
-        F.count_if(redeemed).alias("successes"),
-        (F.count("*") - F.count_if(redeemed)).alias("failures"),
-        total("litres", redeemed).cast("double").alias("litres"),
+    figures = {
+        "hour_start": hour_start("created_at"),
+        "attempts": F.lit(1),
+        "successes": redeemed.cast("int"),
+        "exact_litres": F.when(redeemed, F.col("litres")),
+    }
+    return _add_hours(attempts.withColumns(figures))
+
+
+def _add_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*_STATION_HOUR).agg(
+        total("attempts").alias("attempts"),
+        total("successes").alias("successes"),
+        (total("attempts") - total("successes")).alias("failures"),
+        total("exact_litres").cast("double").alias("litres"),
+        total("exact_litres").cast(EXACT_LITRES).alias("exact_litres"),
     )

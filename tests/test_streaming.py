@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 from forecourt.fraud.models import save_model, train_on_all
 from forecourt.fraud.scoring import score_new_payments
 from forecourt.session import session_settings
+from forecourt.sources import stored_table
 from forecourt.sources.stored_table import StoredTable
 from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming.feeds import Destination, read_feed
+from forecourt.streaming.fraud import start_card_velocity
 from forecourt.streaming.queries import run_stream
-from forecourt.streaming.sales import start_company_fuel
+from forecourt.streaming.sales import start_company_fuel, start_coupon_redemptions
 from tests.building import AS_OF, at, column, day, table
 from tests.comparing import assert_rows
 
@@ -67,12 +69,56 @@ def test_a_resent_redemption_counts_once_however_late_it_comes(feeds):
     old = {"created_at": "2020-01-01 10:59:59", "service_station_id": None, "product": None}
     feeds.deliver("coupon_transaction", old, old, {"created_at": "2031-01-01"}, {"deleted": 1})
     hour, future = at("2020-01-01 10:00"), (at("2031-01-01"), 1, 1, 1, 0, 20)
-    assert_rows(feeds.run("coupon_redemptions"), [(hour, None, 1, 1, 0, 20), future])
+
+    def hours():
+        return feeds.run("coupon_redemptions").drop("exact_litres")
+
+    assert_rows(hours(), [(hour, None, 1, 1, 0, 20), future])
     feeds.deliver("coupon_transaction", old, old | {"response_description": None})
     feeds.fail_after_writing("coupon_redemptions")
-    assert_rows(feeds.run("coupon_redemptions"), [(hour, None, 2, 1, 1, 20), future])
+    feeds.deliver("coupon_transaction", old | {"response_description": None})
+    assert_rows(hours(), [(hour, None, 2, 1, 1, 20), future])
+
+
+@pytest.mark.parametrize(
+    ("source", "start"),
+    [("card_transaction", start_card_velocity), ("coupon_transaction", start_coupon_redemptions)],
+)
+def test_a_batch_reads_no_more_as_other_days_fill_up(feeds, monkeypatch, source, start):
+    read_partitions, stored_rows = stored_table.read_partitions, []
+
+    def counted(*arguments):
+        stored_rows.append(read_partitions(*arguments).count())
+        return read_partitions(*arguments)
+
+    def work_for(*times):
+        feeds.deliver(source, *({"created_at": f"2025-05-{time}"} for time in times))
+        query = start(read_feed(feeds.spark, feeds.data_dir, source), Destination(feeds.out_dir))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        lookups = state.customMetrics["rocksdbGetCount"]
+        return query.lastProgress.numInputRows, lookups, state.numRowsUpdated, stored_rows[-1]
+
+    monkeypatch.setattr(stored_table, "read_partitions", counted)
+    work_for(*(f"05 10:{minute}" for minute in range(10, 30)))
+    while_empty = work_for("05 10:40")
+    work_for(*(f"{other} {hour}:00" for other in range(10, 31) for hour in range(10, 23)))
+    assert work_for("05 10:50") == while_empty
+
+
+def test_days_without_a_run_date_are_refused_before_anything_is_written(feeds, tmp_path):
+    with pytest.raises(ValueError, match="until must be given"):
+        feeds.run("company_fuel", until=None, days=300)
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.fixture(params=["10m", "-1"])
+def any_broadcast_limit(request, spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
 
 
+@pytest.mark.usefixtures("any_broadcast_limit")
 def test_discounts_are_appended_once_per_source_row(feeds):
     feeds.deliver("company", {})
     feeds.deliver("card_holder", {})
