@@ -1,8 +1,7 @@
 """Joins from transactions and coupons to their accounts, and unions by column name.
 
-Holders and booklets grow with the business, so no broadcast is forced. Spark broadcasts a side
-that it measures as small; otherwise both sides are plain shuffles, in which adaptive execution
-splits a hot company, holder or booklet over several tasks.
+Holders and booklets grow with the business. They are broadcast only while they measure as small;
+beyond that, ``join_lookup`` spreads a hot or null company, holder or booklet over many tasks.
 """
 
 from collections.abc import Iterable
@@ -11,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from forecourt.operators.filters import project_columns
+from forecourt.operators.skew import join_lookup
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,15 +24,16 @@ def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> list[Colu
 
 
 def join_company_name(df: DataFrame, company: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``company_name`` to rows that have a ``company_id``."""
-    names = project_columns(company, {"company_id": "id", "company_name": "name"})
-    return df.join(names, "company_id", how)
+    """Add ``company_name`` to totals that have a ``company_id``."""
+    return df.join(_company_names(company), "company_id", how)
 
 
 def join_account_names(card: DataFrame, company: DataFrame, card_holder: DataFrame) -> DataFrame:
     """Add ``company_name`` and the holder's ``first_name`` to card rows; null without a match."""
     holders = project_columns(card_holder, {"customer_id": "id", "first_name": "first_name"})
-    return join_company_name(card, company).join(holders, "customer_id", "left")
+    posting = ["created_at", "pan"]
+    named = join_lookup(card, _company_names(company), ["company_id"], "left", posting)
+    return join_lookup(named, holders, ["customer_id"], "left", posting)
 
 
 def join_company_sales(company: DataFrame, card: DataFrame) -> DataFrame:
@@ -42,5 +43,11 @@ def join_company_sales(company: DataFrame, card: DataFrame) -> DataFrame:
 
 def join_coupon_owner(coupon: DataFrame, booklet: DataFrame, company: DataFrame) -> DataFrame:
     """Add ``booklet_number``, ``company_id`` and ``company_name``; ownerless coupons drop out."""
-    owners = join_company_name(booklet, company, "inner")
-    return coupon.join(owners.withColumnRenamed("id", "coupon_booklet_id"), "coupon_booklet_id")
+    booklets = booklet.withColumnRenamed("id", "coupon_booklet_id")
+    identity = ["barcode", "activation_date"]
+    bound = join_lookup(coupon, booklets, ["coupon_booklet_id"], "inner", identity)
+    return join_lookup(bound, _company_names(company), ["company_id"], "inner", identity)
+
+
+def _company_names(company: DataFrame) -> DataFrame:
+    return project_columns(company, {"company_id": "id", "company_name": "name"})

@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 20_000
 COPIES_PER_CHUNK = 10_000
 ROWS_PER_SALT = 200
 SALTED_KEYS = 10_000
+STREAM_SALTS = 8
 
 
 def with_group_totals(
@@ -56,13 +57,27 @@ def join_lookup(
 
     A small ``lookup`` is broadcast. Otherwise the facts of the ``SALTED_KEYS`` busiest keys are
     dealt out by ``spread_by``, and their lookup rows are copied to each share. Any other key
-    holds less than one in ``SALTED_KEYS`` of the facts. ``facts`` is then read twice.
+    holds less than one in ``SALTED_KEYS`` of the facts. ``facts`` is then read twice. A stream's
+    keys cannot be counted beforehand, so each of them gets ``STREAM_SALTS`` shares.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     salts, salt = (unused_name(name, facts, lookup) for name in ("salts", "salt"))
-    busiest = F.broadcast(
+    if facts.isStreaming:
+        shares = F.lit(STREAM_SALTS)
+    else:
+        busiest = F.broadcast(_busiest_keys(facts, keys, salts))
+        facts, lookup = (side.join(busiest, keys, "left") for side in (facts, lookup))
+        shares = F.coalesce(salts, F.lit(1))
+    draw, matches_nothing = F.xxhash64(*spread_by), any_of(F.col(key).isNull() for key in keys)
+    salted = facts.withColumn(salt, F.when(matches_nothing, draw).otherwise(F.pmod(draw, shares)))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
+
+
+def _busiest_keys(facts: DataFrame, keys: Sequence[str], salts: str) -> DataFrame:
+    return (
         facts.groupBy(*keys)
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
         .where(F.col(salts) > 1)
@@ -70,15 +85,6 @@ def join_lookup(
         .limit(SALTED_KEYS)
         .withColumn(salts, F.least(salts, F.lit(SALTED_KEYS)))
     )
-    shares, draw = F.coalesce(salts, F.lit(1)), F.xxhash64(*spread_by)
-    matches_nothing = any_of(F.col(key).isNull() for key in keys)
-    salted = facts.join(busiest, keys, "left").withColumn(
-        salt, F.when(matches_nothing, draw).otherwise(F.pmod(draw, shares))
-    )
-    copies = lookup.join(busiest, keys, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), shares - 1))
-    )
-    return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
 
 
 def number_rows(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:

@@ -100,6 +100,12 @@ def company_fuel(
     name share a row, and a company that bought only other goods has a row of zeros.
     """
     sales = filter_trailing(card, "created_at", as_of, days).where(is_company_sale())
+    sales = sales.withColumn("date", sale_day("created_at"))
+    if not sales.isStreaming:
+        # Names and buckets then meet totals, not postings. A stream may aggregate only once.
+        sales = sales.groupBy("date", "company_id", "product").agg(
+            F.sum("amount").alias("amount"), F.sum("litres").alias("litres")
+        )
     sums = []
     for bucket in buckets:
         inside = in_fuel_bucket("product", bucket)
@@ -107,8 +113,4 @@ def company_fuel(
         litres = F.sum(F.when(inside, F.col("litres")).otherwise(0))
         sums.append(from_hundredths(cents).alias(f"{bucket.name}_amount"))
         sums.append(litres.cast("double").alias(f"{bucket.name}_litres"))
-    return (
-        join_company_sales(company, sales)
-        .groupBy(sale_day("created_at").alias("date"), "company_name")
-        .agg(*sums)
-    )
+    return join_company_sales(company, sales).groupBy("date", "company_name").agg(*sums)

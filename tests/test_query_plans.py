@@ -13,7 +13,7 @@ from forecourt.cards.reuse import card_reuse_across_stations
 from forecourt.fraud import queries as fraud
 from forecourt.quality import queries as quality
 from forecourt.reports.catalog import REPORTS, order_report
-from forecourt.reports.customers import discounted_transactions
+from forecourt.reports.customers import discounted_transactions, expired_coupons
 from forecourt.sales import queries as sales
 from forecourt.session import session_settings
 from forecourt.sources.tables import ParquetTables
@@ -22,6 +22,7 @@ from forecourt.streaming.fraud import velocity_alerts
 from tests.building import AS_OF, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_SKEW_JOINS = {"spark.sql.adaptive.skewJoin.enabled": "false"}
 
 
 @pytest.fixture
@@ -95,16 +96,16 @@ def test_an_archived_line_is_split_once(plan, sources):
     assert text.count("regexp_extract_all") == 1
 
 
-def test_a_card_day_is_trimmed_before_it_is_shuffled_for_ranking(plan, sources):
+def test_a_card_day_is_trimmed_before_its_only_shuffle(plan, sources):
     postings = sources["card_transaction"].withColumn("sale_date", F.to_date("created_at"))
-    assert re.search(r"WindowGroupLimit .* 11, Partial", plan(velocity_alerts(postings)))
+    _, before_shuffle = plan(velocity_alerts(postings)).split("Exchange")
+    assert re.search(r"partial_collect_top_k\(created_at#\d+, 11,", before_shuffle)
 
 
 @pytest.mark.parametrize(
     "job",
     [
         accounts.company_monthly_statement,
-        accounts.expired_coupon_ageing,
         accounts.idle_companies,
         cards.card_reuse_across_stations,
         cards.fuel_card_risk_alerts,
@@ -124,15 +125,40 @@ def test_no_forced_broadcast_pairing_single_task_or_python(plan, spark, data_dir
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", text)
 
 
+def test_coupon_ageing_broadcasts_only_a_bounded_list_of_busy_keys(plan, spark, data_dir):
+    with session_settings(spark, NO_BROADCASTS):
+        text = plan(accounts.expired_coupon_ageing(spark, data_dir))
+    broadcast = re.findall(r"BroadcastExchange .*\n(?:\W*(?:Project|Filter) .*\n)*\W*(\w+)", text)
+    assert set(broadcast) == {"TakeOrderedAndProject"}
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", text)
+
+
 def test_a_busy_card_is_spread_over_tasks(one_busy_card):
     assert largest_task_share(behaviour.fuel_card_features(one_busy_card, hot_rows=1000)) < 0.2
     assert largest_task_share(card_reuse_across_stations(one_busy_card)) < 0.2
 
 
-def test_a_busy_holder_is_spread_over_the_tasks_of_a_join(spark, one_busy_card):
+@pytest.mark.parametrize("busy_id", ["1", "NULL"])
+def test_a_busy_or_null_holder_is_spread_without_adaptive_help(spark, one_busy_card, busy_id):
+    card = one_busy_card.withColumn("customer_id", F.expr(f"if(id % 3 = 0, {busy_id}, id)"))
     holders = spark.range(60_000).selectExpr("id", "'Sam' AS first_name")
-    report = discounted_transactions(one_busy_card, table(spark, "company", {}), holders, AS_OF)
-    assert largest_task_share(report) < 0.2
+    with session_settings(spark, NO_SKEW_JOINS):
+        report = discounted_transactions(card, table(spark, "company", {}), holders, AS_OF)
+        assert largest_task_share(report) < 0.2
+
+
+def test_a_bulk_booklet_is_spread_without_adaptive_help(spark, one_busy_card):
+    coupons = one_busy_card.selectExpr(
+        "string(id) AS barcode",
+        "customer_id AS coupon_booklet_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS activation_date",
+        "'ACTIVE' AS status",
+    )
+    booklets = spark.range(60_000).selectExpr("id", "'B' AS booklet_number", "id % 2 AS company_id")
+    # The companies fit, so the last shuffle is that of the booklet join.
+    with session_settings(spark, NO_SKEW_JOINS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        report = expired_coupons(coupons, booklets, table(spark, "company", id=[0, 1]), AS_OF)
+        assert largest_task_share(report) < 0.2 and report.count() == 60_000
 
 
 def test_a_single_day_is_spread_over_the_tasks_of_a_sorted_export(one_busy_card):
