@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from importlib import import_module
 from typing import get_args
@@ -41,28 +42,35 @@ _PACKAGES = "reports sales stock accounts quality archive fraud cards streaming"
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
+def package_jobs(package: str) -> dict[str, Job]:
+    """The public functions of a package's ``queries`` module that return a table, by name."""
+    module = import_module(f"{package}.queries")
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(job).return_annotation is DataFrame
+    }
+
+
 def jobs() -> dict[str, Job]:
     """Every job that the command line can run, by name."""
-    found = list(_WHOLE_JOBS)
+    found = {job.__name__: job for job in _WHOLE_JOBS}
     for package in _PACKAGES:
-        module = import_module(f"forecourt.{package}.queries")
-        functions = (value for value in vars(module).values() if inspect.isfunction(value))
-        found += [function for function in functions if function.__module__ == module.__name__]
-    return {job.__name__: job for job in found if not job.__name__.startswith("_")}
+        found |= package_jobs(f"forecourt.{package}")
+    return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(
-        prog="forecourt", description="Fuel-retail reporting and card-fraud analytics on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="forecourt", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
+        for parameter in _parameters(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         command.add_argument(
@@ -71,24 +79,36 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result as Parquet or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, save, settings = (arguments.pop(key) for key in ("job", "save", "conf"))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, then save its result as Parquet or show its first rows."""
+    offered = offered or jobs()
+    options = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    spark = build_session(f"forecourt {name}", conf=dict(settings))
-    result = jobs()[name](spark, **arguments)
-    if save:
-        result.write.parquet(save, mode="errorifexists")
+    spark = build_session(f"forecourt {options.job}", conf=dict(options.conf))
+    job = offered[options.job]
+    result = job(spark, **_arguments(job, options))
+    if options.save:
+        result.write.parquet(options.save, mode="errorifexists")
     else:
         result.show(truncate=40)
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [p for p in inspect.signature(function).parameters.values() if p.name != "spark"]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Add an option for a parameter, or one for each of its fields if it is a group of settings."""
+    if is_dataclass(parameter.annotation):
+        for field in _parameters(parameter.annotation):
+            _add_option(command, field)
+        return
     value_type, *_ = get_args(parameter.annotation) or (parameter.annotation,)
-    # The clock is read here, once, so that all steps of a run agree on the date.
-    default = date.today() if parameter.name == "as_of" else parameter.default
+    # The clock is read here, once, so that all steps of a run agree on the date. Ranges follow that
+    # date, and what a command writes must outlast it.
+    own_defaults = {"as_of": date.today(), "start": None, "end": None, "out_dir": parameter.empty}
+    default = own_defaults.get(parameter.name, parameter.default)
     required = default is parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
@@ -99,6 +119,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
+    return {
+        p.name: p.annotation(**_arguments(p.annotation, options))
+        if is_dataclass(p.annotation)
+        else getattr(options, p.name)
+        for p in _parameters(function)
+    }
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -5,6 +5,7 @@ they were encoded with.
 """
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -29,13 +30,21 @@ from forecourt.fraud.features import (
 )
 from forecourt.operators.encoding import CODES_SCHEMA
 from forecourt.operators.ranks import per_class
-from forecourt.operators.scaling import Scaling, fit_scaling, load_scaling, save_scaling, z_scores
-from forecourt.session import cached, local_frame, run_concurrently
+from forecourt.operators.scaling import (
+    Scale,
+    Scaling,
+    load_scaling,
+    save_scaling,
+    scale_of,
+    z_scores,
+)
+from forecourt.session import cached, local_frame
 from forecourt.settings import SEED
 from forecourt.sources.files import join_path
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
+TREES = 100
 
 _MIN_FOREST_PARTITIONS = 8
 _ROWS_PER_FOREST_PARTITION = 250_000
@@ -44,6 +53,19 @@ _ROWS_PER_FOREST_PARTITION = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class ForestShape:
+    """How far trees grow. ``compare_forest_shapes`` shows which shape suits some payments.
+
+    Each level of depth costs another pass over the rows; MLlib allows 30. A feature is split at no
+    more than ``max_bins`` places, and a leaf has at least ``min_leaf_rows`` rows.
+    """
+
+    max_depth: int = 12
+    max_bins: int = 64
+    min_leaf_rows: int = 10
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """A classifier with all that scoring needs. ``scaling`` is empty for a forest."""
@@ -86,14 +108,12 @@ def train_logistic(train: DataFrame, codes: DataFrame, balanced: bool = False) -
     It minimises the summed log loss plus half the sum of the squared weights. With ``balanced``
     both classes carry the same total weight, so that rare fraud is not simply ignored.
     """
-    sizes, scaling = run_concurrently(
-        train.sparkSession,
-        lambda: dict(train.groupBy(LABEL).count().collect()),
-        lambda: fit_scaling(train, FEATURES),
-    )
-    if set(sizes) != {0, 1}:
+    counts = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
+    legitimate, frauds, *scales = train.agg(*counts, *map(scale_of, FEATURES)).first()
+    if not legitimate or not frauds:
         raise ValueError("the training rows must include both legitimate and fraudulent payments")
-    rows = sum(sizes.values())
+    scaling = dict(zip(FEATURES, map(Scale._make, scales), strict=True))
+    sizes, rows = {0: legitimate, 1: frauds}, legitimate + frauds
     weights = {label: rows / (2 * size) if balanced else 1.0 for label, size in sizes.items()}
     examples = train.select(
         F.col(LABEL).alias("label"),
@@ -116,32 +136,41 @@ def train_on_all(payments: DataFrame) -> FraudModel:
 def train_forest(
     train: DataFrame,
     codes: DataFrame,
-    trees: int = 100,
-    max_depth: int = 6,
-    max_bins: int = 128,
+    shape: ForestShape = ForestShape(),
+    trees: int = TREES,
     seed: int = SEED,
 ) -> FraudModel:
-    """Fit a random forest on unscaled features.
+    """Fit a random forest on unscaled features."""
+    with laid_out(train) as rows:
+        return fit_forest(rows, codes, shape, trees, seed)
+
 
-    Each level of depth costs another pass over the rows and doubles the size of the model.
+def laid_out(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache rows for the length of a block, in partitions and an order that only their ids decide.
 
-    MLlib draws its samples per partition. The rows are therefore laid out by their ids alone,
-    which gives the same forest on any cluster, for any file layout and after a lost executor.
+    MLlib draws its samples per partition. This layout gives the same forest on any cluster, for
+    any file layout and after a lost executor.
     """
-    partitions = max(_MIN_FOREST_PARTITIONS, math.ceil(train.count() / _ROWS_PER_FOREST_PARTITION))
-    examples = (
-        train.repartition(partitions, KEY)
-        .sortWithinPartitions(KEY)
-        .select(
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-            _vector({feature: F.col(feature) for feature in FEATURES}).alias("features"),
-        )
+    partitions = max(_MIN_FOREST_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_FOREST_PARTITION))
+    return cached(rows.repartition(partitions, KEY).sortWithinPartitions(KEY))
+
+
+def fit_forest(
+    train: DataFrame, codes: DataFrame, shape: ForestShape, trees: int = TREES, seed: int = SEED
+) -> FraudModel:
+    """Fit a random forest on rows that are ``laid_out``, or on any filtered part of them."""
+    examples = train.select(
+        F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+        _vector({feature: F.col(feature) for feature in FEATURES}).alias("features"),
     )
     estimator = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=5, seed=seed
+        numTrees=trees,
+        maxDepth=shape.max_depth,
+        maxBins=shape.max_bins,
+        minInstancesPerNode=shape.min_leaf_rows,
+        seed=seed,
     )
-    with cached(examples):
-        return FraudModel(estimator.fit(examples), codes, scaling={})
+    return FraudModel(estimator.fit(examples), codes, scaling={})
 
 
 def feature_importance(model: FraudModel) -> DataFrame:

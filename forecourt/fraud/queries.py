@@ -2,20 +2,23 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.fraud import evaluation, features, models, profile, rules, selection, synthetic
+from forecourt.fraud.drift import feature_drift
 from forecourt.fraud.features import FEATURES, KEY, LABEL
+from forecourt.fraud.models import ForestShape
 from forecourt.fraud.scoring import score_new_payments
 from forecourt.functions.columns import named
-from forecourt.operators import profiling
+from forecourt.operators import profiling, splits
 from forecourt.operators.scaling import fit_scaling, save_scaling, z_scores
 from forecourt.settings import SEED
 from forecourt.sources.files import join_path
 from forecourt.sources.tables import read_table, table_path
 from forecourt.sources.text_files import write_csv, write_text
-from forecourt.sources.workspace import materialize, new_folder, output_folder
+from forecourt.sources.workspace import materialize, output_folder, scratch_folder
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,15 @@ def fraud_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(payments, features.merchant_codes(payments))
 
 
+def fraud_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new payments have drifted from the labelled ones in each feature."""
+    return feature_drift(materialize(fraud_feature_table(spark, data_dir)))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable payments, split 80/20 with the same share of fraud in both parts."""
-    return selection.Holdout.of(_payments(spark, data_dir)).rows.select(KEY, LABEL, "split")
+    usable = features.usable_payments(_payments(spark, data_dir))
+    return splits.stratified_split(usable, LABEL, KEY).select(KEY, LABEL, "split")
 
 
 def standardize_features(
@@ -134,21 +143,40 @@ def train_balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_predict(_payments(spark, data_dir), trainer)
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(
+    spark: SparkSession, data_dir: str, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """Fit the 100-tree forest on the training rows and predict every usable payment."""
-    return _train_and_predict(_payments(spark, data_dir), models.train_forest)
+    return _train_and_predict(_payments(spark, data_dir), partial(models.train_forest, shape=shape))
+
+
+def compare_forest_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    depths: str = "6,12,30",
+    bins: str = "32,128",
+    leaf_rows: str = "1,10",
+) -> DataFrame:
+    """Judge every combination of the listed settings on a validation part of the training rows."""
+    grid = product(*(map(int, listed.split(",")) for listed in (depths, bins, leaf_rows)))
+    holdout = selection.Holdout.of(_payments(spark, data_dir))
+    return selection.compare_forest_shapes(holdout, (ForestShape(*settings) for settings in grid))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """The seven features, ranked by how much the forest relies on them."""
     holdout = selection.Holdout.of(_payments(spark, data_dir))
-    return models.feature_importance(models.train_forest(holdout.train, holdout.codes))
+    return models.feature_importance(models.train_forest(holdout.train, holdout.codes, shape))
 
 
-def forest_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_threshold_curve(
+    spark: SparkSession, data_dir: str, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """The review load and the fraud caught on the test rows, at every cut-off on the forest."""
     holdout = selection.Holdout.of(_payments(spark, data_dir))
-    forest = models.train_forest(holdout.train, holdout.codes)
+    forest = models.train_forest(holdout.train, holdout.codes, shape)
     return selection.model_threshold_curve(forest, holdout.test)
 
 
@@ -157,14 +185,19 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.logistic_coefficients(models.train_on_all(_payments(spark, data_dir)))
 
 
-def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_best_model(
+    spark: SparkSession, data_dir: str, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """Both classifiers' accuracy on the same test rows, and which of them wins."""
-    comparison = selection.compare_models(selection.Holdout.of(_payments(spark, data_dir)))
+    comparison = selection.compare_models(selection.Holdout.of(_payments(spark, data_dir)), shape)
     return comparison.scores.select("model", "test_rows", "correct", "accuracy", "is_best")
 
 
 def score_new_transactions(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    shape: ForestShape = ForestShape(),
 ) -> DataFrame:
     """Score the unlabelled payments with the model saved in ``model_dir``.
 
@@ -172,17 +205,22 @@ def score_new_transactions(
     """
     payments = _payments(spark, data_dir)
     if model_dir is None:
-        model_dir = new_folder(spark, "model")
-        comparison = selection.compare_models(selection.Holdout.of(payments))
+        model_dir = scratch_folder(spark)
+        comparison = selection.compare_models(selection.Holdout.of(payments), shape)
         models.save_model(comparison.winner, model_dir)
     return score_new_payments(models.load_model(spark, model_dir), payments)
 
 
 def cross_validate_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shape: ForestShape = ForestShape(),
+    folds_at_once: int = selection.FOLDS_AT_ONCE,
 ) -> DataFrame:
     """Five-fold probabilities from both models; scores per fold go to ``<out_dir>/fold_scores``."""
-    validated = selection.cross_validate(_payments(spark, data_dir))
+    payments = _payments(spark, data_dir)
+    validated = selection.cross_validate(payments, shape=shape, folds_at_once=folds_at_once)
     path = join_path(output_folder(spark, out_dir), "fold_scores")
     write_csv(selection.fold_scores(validated), path)
     return validated

@@ -1,17 +1,23 @@
 """Choosing between the two classifiers on payments that they were not fitted on."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import astuple, dataclass
+from functools import partial
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.fraud.evaluation import accuracy, select_best_model, threshold_curve
-from forecourt.fraud.features import KEY, LABEL, merchant_codes, usable_payments, with_merchant_code
+from forecourt.fraud.features import KEY, LABEL, feature_table, merchant_codes, usable_payments
 from forecourt.fraud.models import (
     FOREST,
     LOGISTIC,
+    ForestShape,
     FraudModel,
+    fit_forest,
+    laid_out,
     prediction,
     train_forest,
     train_logistic,
@@ -20,12 +26,13 @@ from forecourt.functions.columns import as_rows
 from forecourt.operators.filters import filter_equals
 from forecourt.operators.joins import union_all
 from forecourt.operators.splits import stratified_folds, stratified_split
-from forecourt.session import local_frame, map_concurrently, run_concurrently
+from forecourt.session import local_frame, run_concurrently
 from forecourt.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 PROBABILITY_COLUMNS = {LOGISTIC: "logistic_probability", FOREST: "forest_probability"}
+FOLDS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -37,13 +44,9 @@ class Holdout:
 
     @classmethod
     def of(cls, payments: DataFrame) -> "Holdout":
-        """Encode and split raw payments."""
-        codes, split = run_concurrently(
-            payments.sparkSession,
-            lambda: merchant_codes(payments),
-            lambda: stratified_split(usable_payments(payments), LABEL, KEY),
-        )
-        return cls(with_merchant_code(split, codes), codes)
+        """Encode and split raw payments. No later step reads the source again."""
+        rows, codes = _encode_once(payments)
+        return cls(stratified_split(rows, LABEL, KEY), codes)
 
     @property
     def train(self) -> DataFrame:
@@ -65,9 +68,9 @@ class Comparison:
     predictions: DataFrame
 
 
-def compare_models(holdout: Holdout) -> Comparison:
+def compare_models(holdout: Holdout, shape: ForestShape = ForestShape()) -> Comparison:
     """Fit both classifiers on the training rows and name the more accurate on the test rows."""
-    models = _train_both(holdout.train, holdout.codes)
+    models = _train_both(holdout.train, holdout.codes, partial(train_forest, shape=shape))
     predictions = _per_model(_probabilities(models, holdout.test, LABEL), LABEL)
     ranked = select_best_model(accuracy(predictions, "model"))
     scores = ranked.collect()
@@ -89,17 +92,48 @@ def model_threshold_curve(model: FraudModel, test: DataFrame) -> DataFrame:
     return threshold_curve(model.with_probability(test), percent)
 
 
-def cross_validate(payments: DataFrame, folds: int = 5) -> DataFrame:
-    """Score every usable payment with both models as fitted, scaling too, on the other folds."""
-    codes = merchant_codes(payments)
-    folded = stratified_folds(usable_payments(payments), LABEL, KEY, folds)
-    rows = materialize(with_merchant_code(folded, codes))
+def compare_forest_shapes(holdout: Holdout, shapes: Iterable[ForestShape]) -> DataFrame:
+    """Fit each shape on four fifths of the training rows and judge it on the other fifth.
+
+    The test rows play no part. Higher areas under the two curves and a lower ``brier_score``, the
+    mean squared error of the probability, are better.
+    """
+    parts, scores = stratified_folds(holdout.train, LABEL, KEY), []
+    validation, error = filter_equals(parts, fold=0), F.col("fraud_probability") - F.col(LABEL)
+    area = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability", labelCol=LABEL)
+    with laid_out(parts.where(F.col("fold") > 0)) as train:
+        for shape in shapes:
+            rows = materialize(fit_forest(train, holdout.codes, shape).with_probability(validation))
+            areas = [area.setMetricName(f"areaUnder{c}").evaluate(rows) for c in ("ROC", "PR")]
+            scores.append((*astuple(shape), *areas, *rows.agg(F.avg(error * error)).first()))
+    schema = (
+        "max_depth int, max_bins int, min_leaf_rows int,"
+        " area_under_roc double, area_under_pr double, brier_score double"
+    )
+    return local_frame(parts.sparkSession, scores, schema)
+
 
-    def score_fold(fold: int) -> DataFrame:
-        models = _train_both(rows.where(F.col("fold") != fold), codes)
-        return _probabilities(models, filter_equals(rows, fold=fold), KEY, LABEL, "fold")
+def cross_validate(
+    payments: DataFrame,
+    folds: int = 5,
+    shape: ForestShape = ForestShape(),
+    folds_at_once: int = FOLDS_AT_ONCE,
+) -> DataFrame:
+    """Score every usable payment with both models as fitted, scaling too, on the other folds.
 
-    return union_all(map_concurrently(payments.sparkSession, score_fold, range(folds)))
+    All fits share one cached layout of the rows. MLlib adds a working copy for each running fit,
+    so ``folds_at_once`` bounds the memory.
+    """
+    rows, codes = _encode_once(payments)
+    with laid_out(stratified_folds(rows, LABEL, KEY, folds)) as folded:
+
+        def score_fold(fold: int) -> DataFrame:
+            others = folded.where(F.col("fold") != fold)
+            models = _train_both(others, codes, partial(fit_forest, shape=shape))
+            return _probabilities(models, filter_equals(folded, fold=fold), KEY, LABEL, "fold")
+
+        scoring = (partial(score_fold, fold) for fold in range(folds))
+        return union_all(run_concurrently(rows.sparkSession, *scoring, at_once=folds_at_once))
 
 
 def fold_scores(validated: DataFrame) -> DataFrame:
@@ -107,9 +141,17 @@ def fold_scores(validated: DataFrame) -> DataFrame:
     return accuracy(_per_model(validated, LABEL, "fold"), "model", "fold")
 
 
-def _train_both(train: DataFrame, codes: DataFrame) -> list[FraudModel]:
-    trainers = (train_logistic, train_forest)
-    return map_concurrently(train.sparkSession, lambda trainer: trainer(train, codes), trainers)
+def _encode_once(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of the feature table, written to the shared folder, and their codes."""
+    codes = merchant_codes(payments)
+    return materialize(feature_table(usable_payments(payments), codes)), codes
+
+
+def _train_both(
+    train: DataFrame, codes: DataFrame, forest: Callable[[DataFrame, DataFrame], FraudModel]
+) -> list[FraudModel]:
+    fits = (partial(trainer, train, codes) for trainer in (train_logistic, forest))
+    return run_concurrently(train.sparkSession, *fits)
 
 
 def _probabilities(models: list[FraudModel], rows: DataFrame, *kept: str) -> DataFrame:

@@ -153,3 +153,28 @@ SELECT txn_id, is_training,
     {_Z_SCORES}
 FROM cleaned
 """
+
+FRAUD_FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT is_fraud IS NULL AS new, unnest({list(FEATURES)}) AS feature,
+        unnest([{", ".join(FEATURES)}]) AS value
+    FROM ({FRAUD_FEATURE_TABLE_SQL})),
+deciles AS (
+    SELECT feature, [sorted[ceil(k * len(sorted) / 10)::INT] FOR k IN range(1, 10)] AS edges
+    FROM (
+        SELECT feature, list(value ORDER BY value) FILTER (NOT new AND value IS NOT NULL) AS sorted
+        FROM cells GROUP BY feature)),
+counts AS (
+    SELECT feature, count(*) FILTER (NOT new) AS old_rows, count(*) FILTER (new) AS new_rows,
+        if(feature IN {NUMERIC_FEATURES} AND value IS NOT NULL,
+            len([edge FOR edge IN edges IF edge < value]), value) AS bin
+    FROM cells JOIN deciles USING (feature) GROUP BY ALL),
+shares AS (
+    SELECT *, (old_rows + 0.5) / (sum(old_rows) OVER own + 0.5 * count(*) OVER own) AS p,
+        (new_rows + 0.5) / (sum(new_rows) OVER own + 0.5 * count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY feature))
+SELECT feature, sum(if(bin IS NULL, 0, old_rows))::BIGINT AS labelled_values,
+    sum(if(bin IS NULL, 0, new_rows))::BIGINT AS new_values, count(*) AS bins,
+    if(sum(old_rows) * sum(new_rows) > 0, sum((q - p) * ln(q / p)), NULL) AS psi
+FROM shares GROUP BY feature
+"""

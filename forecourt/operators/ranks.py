@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 32
-BINS = 1024
+BIN_BITS = 10
+BINS = 1 << BIN_BITS
 
 
 class Span(NamedTuple):
@@ -33,11 +34,24 @@ def class_spans(df: DataFrame, label: str, value: str, weight: str | None = None
     """
     counted = df.where(F.col(label).isNotNull() & F.col(value).isNotNull())
     spans = counted.groupBy(label).agg(*_extent(value, weight)).take(MAX_CLASSES + 1)
-    if len(spans) > MAX_CLASSES:
-        raise ValueError(f"{label} is not a class label: it has over {MAX_CLASSES} values")
+    _require_few_classes(label, len(spans))
     return sorted(Span(*span) for span in spans)
 
 
+def hash_histograms(df: DataFrame, label: str, value: str) -> dict[Any, list[Span]]:
+    """The occupied bins of 64-bit hashes in each non-null class, in rising order.
+
+    The range of a hash is known, so no pass is spent on finding it.
+    """
+    counted = df.where(F.col(label).isNotNull())
+    cells = counted.groupBy(label, F.shiftright(value, 64 - BIN_BITS)).agg(*_extent(value, None))
+    histograms = defaultdict(list)
+    for name, _, *extent in sorted(cells.take(MAX_CLASSES * BINS + 1)):
+        histograms[name].append(Span(name, *extent))
+    _require_few_classes(label, len(histograms))
+    return histograms
+
+
 def values_at_ranks(
     df: DataFrame,
     label: str,
@@ -50,6 +64,34 @@ def values_at_ranks(
     ``wanted`` gives the ranks for each span of ``class_spans``. Values must be finite.
     """
     searches = {(span.label, rank): (span, rank) for span in wanted for rank in wanted[span]}
+    return _search(df, label, value, weight, searches)
+
+
+def hashes_at_ranks(
+    df: DataFrame,
+    label: str,
+    value: str,
+    histograms: Mapping[Any, Sequence[Span]],
+    wanted: Iterable[tuple[Any, int]],
+) -> dict[tuple[Any, int], int]:
+    """As ``values_at_ranks`` for some ``(class, rank)`` pairs, from ``hash_histograms`` on."""
+    searches = {(name, rank): _narrow(histograms[name], rank) for name, rank in wanted}
+    return _search(df, label, value, None, searches)
+
+
+def per_class(label: str, values: Mapping[Any, Column | float]) -> Column:
+    """The entry of ``values`` for a row's class; null for any other class."""
+    cases = [F.when(F.col(label) == name, value) for name, value in values.items()]
+    return F.coalesce(*cases, F.lit(None))
+
+
+def _search(
+    df: DataFrame,
+    label: str,
+    value: str,
+    weight: str | None,
+    searches: Mapping[tuple[Any, int], tuple[Span, int]],
+) -> dict[tuple[Any, int], float]:
     found = {}
     while True:
         for target, (span, rank) in searches.items():
@@ -65,10 +107,9 @@ def values_at_ranks(
         searches = {target: _narrow(bins[span], rank) for target, (span, rank) in searches.items()}
 
 
-def per_class(label: str, values: Mapping[Any, Column | float]) -> Column:
-    """The entry of ``values`` for a row's class; null for any other class."""
-    cases = [F.when(F.col(label) == name, value) for name, value in values.items()]
-    return F.coalesce(*cases, F.lit(None))
+def _require_few_classes(label: str, classes: int) -> None:
+    if classes > MAX_CLASSES:
+        raise ValueError(f"{label} is not a class label: it has over {MAX_CLASSES} values")
 
 
 def _extent(value: str, weight: str | None) -> list[Column]:

@@ -24,16 +24,17 @@ class Scale(NamedTuple):
 Scaling = dict[str, Scale]
 
 
+def scale_of(name: str) -> Column:
+    """Aggregate: the fields of a column's ``Scale``. A constant column gets the divisor 1."""
+    # Rounding leaves a constant column a tiny deviation, so its extremes decide instead.
+    constant = F.min(name) == F.max(name)
+    mean = F.when(constant, F.min(name)).otherwise(F.avg(name)).cast("double")
+    return F.struct(mean, F.when(constant, 1.0).otherwise(F.stddev_pop(name))).alias(name)
+
+
 def fit_scaling(train: DataFrame, cols: Sequence[str]) -> Scaling:
-    """Measure each column in one pass. A constant column gets the divisor 1."""
-    statistics = []
-    for name in cols:
-        # Rounding leaves a constant column a tiny deviation, so its extremes decide instead.
-        constant = F.min(name) == F.max(name)
-        mean = F.when(constant, F.min(name)).otherwise(F.avg(name)).cast("double")
-        scale = F.when(constant, 1.0).otherwise(F.stddev_pop(name))
-        statistics.append(F.struct(mean, scale).alias(name))
-    fitted = train.agg(*statistics).first()
+    """Measure each column in one pass."""
+    fitted = train.agg(*map(scale_of, cols)).first()
     return {name: Scale(*fitted[name]) for name in cols}
 
 

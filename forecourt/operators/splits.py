@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import hash_draw
 from forecourt.operators.filters import filter_present
-from forecourt.operators.ranks import class_spans, per_class, values_at_ranks
+from forecourt.operators.ranks import hash_histograms, hashes_at_ranks, per_class
 from forecourt.settings import SEED
 
 ClassSizes = Mapping[Any, int]
@@ -69,10 +69,10 @@ def _part(
     """How many of its class's cuts a row lies beyond. A cut is the number of rows before it."""
     draw = hash_draw(key, "split", seed)
     draws = df.select(label, draw.alias("_draw"))
-    spans = class_spans(draws, label, "_draw")
-    cuts = cuts_for({span.label: span.rows for span in spans})
-    wanted = {span: [cut - 1 for cut in cuts[span.label] if cut > 0] for span in spans}
-    last_draws = values_at_ranks(draws, label, "_draw", wanted)
+    histograms = hash_histograms(draws, label, "_draw")
+    cuts = cuts_for({name: sum(span.rows for span in bins) for name, bins in histograms.items()})
+    wanted = [(name, cut - 1) for name in cuts for cut in cuts[name] if cut > 0]
+    last_draws = hashes_at_ranks(draws, label, "_draw", histograms, wanted)
 
     def beyond(name: Any, cut: int) -> Column:
         return (draw > last_draws[name, cut - 1]).cast("int") if cut > 0 else F.lit(1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.fraud import evaluation, profile
 from forecourt.fraud.features import FEATURES, LABEL
-from forecourt.fraud.models import feature_importance, save_model
+from forecourt.fraud.models import ForestShape, feature_importance, save_model
 from forecourt.fraud.scoring import score_new_payments
 from forecourt.fraud.selection import Comparison, Holdout, compare_models
 from forecourt.functions.columns import named
@@ -38,7 +38,9 @@ Classification Report:
 {report}"""
 
 
-def run_fraud_models(payments: DataFrame, out_dir: str) -> DataFrame:
+def run_fraud_models(
+    payments: DataFrame, out_dir: str, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """Run the whole job and return its one-row summary.
 
     ``out_dir`` receives ``profile/`` and ``evaluation/`` (CSV), the winning ``model``, the
@@ -47,15 +49,20 @@ def run_fraud_models(payments: DataFrame, out_dir: str) -> DataFrame:
     _, summary = run_concurrently(
         payments.sparkSession,
         lambda: _write_profiles(payments, join_path(out_dir, "profile")),
-        lambda: _choose_and_apply(payments, out_dir),
+        lambda: _choose_and_apply(payments, out_dir, shape),
     )
     return summary
 
 
-def fraud_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fraud_model_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shape: ForestShape = ForestShape(),
+) -> DataFrame:
     """Run the whole fraud job on the payments in a data folder."""
     payments = read_table(spark, data_dir, "fraud_transaction")
-    return run_fraud_models(payments, output_folder(spark, out_dir))
+    return run_fraud_models(payments, output_folder(spark, out_dir), shape)
 
 
 def run_summary(holdout: Holdout, comparison: Comparison) -> DataFrame:
@@ -88,9 +95,9 @@ def _write_profiles(payments: DataFrame, folder: str) -> None:
     map_concurrently(payments.sparkSession, write, PROFILES)
 
 
-def _choose_and_apply(payments: DataFrame, out_dir: str) -> DataFrame:
+def _choose_and_apply(payments: DataFrame, out_dir: str, shape: ForestShape) -> DataFrame:
     holdout = Holdout.of(payments)
-    comparison = compare_models(holdout)
+    comparison = compare_models(holdout, shape)
     scores = score_new_payments(comparison.winner, payments)
     summary, *_ = run_concurrently(
         payments.sparkSession,

@@ -62,13 +62,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
-    """Run independent Spark actions side by side and return their results in order.
+def run_concurrently(
+    spark: SparkSession, *actions: Callable[[], R], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
+    """Run independent Spark actions, ``at_once`` side by side, and return their results in order.
 
     The cluster stays busy while one action is in a narrow stage. The actions inherit the
     caller's job group, and a failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from forecourt.cli import build_parser, jobs, main
+from forecourt.fraud import models
+from forecourt.sources.schemas import SALES_TABLES
 from forecourt.sources.tables import table_path
-from tests.building import column, csv_records, day, table
+from tests.building import column, csv_records, day, table, tables
 
 
 def test_help_lists_every_job():
@@ -40,3 +42,48 @@ def test_generated_payments_can_be_profiled(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["screen_accuracy", f"--data-dir={tmp_path}"])
     assert " 500|" in capsys.readouterr().out
+
+
+def test_a_job_that_writes_must_be_told_where():
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["export_all_reports", "--data-dir", "x"])
+
+
+@pytest.mark.parametrize("job", ["sales_detail", "company_fuel_in_range"])
+def test_the_default_range_follows_the_run_date(spark, tmp_path, job):
+    days = ["2025-04-10", "2026-01-31"]
+    sources = tables(
+        spark,
+        company=[{}],
+        card_transaction=[{"created_at": sold_on} for sold_on in days],
+        cash_sale=[{"transacted_at": "2026-02-02"}],
+    )
+    for name in ("company", *SALES_TABLES):
+        sources[name].write.parquet(table_path(str(tmp_path), name))
+    main([job, f"--data-dir={tmp_path}", "--as-of=2026-02-01", f"--save={tmp_path}/saved"])
+    saved = spark.read.parquet(f"{tmp_path}/saved")
+    assert column(saved, saved.columns[0]) == list(map(day, days))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "train_forest",
+        "feature_importance",
+        "forest_threshold_curve",
+        "select_best_model",
+        "score_new_transactions",
+        "cross_validate_models --out-dir={}/out",
+        "fraud_model_run --out-dir={}/out",
+    ],
+)
+def test_a_forest_shape_reaches_every_job_that_grows_one(spark, tmp_path, monkeypatch, job):
+    def report_settings(**settings):
+        raise InterruptedError("{maxDepth} {maxBins} {minInstancesPerNode}".format(**settings))
+
+    payments = table(spark, "fraud_transaction", is_fraud=[0, 1] * 10)
+    payments.write.parquet(table_path(str(tmp_path), "fraud_transaction"))
+    monkeypatch.setattr(models, "RandomForestClassifier", report_settings)
+    shape = ["--max-depth=3", "--max-bins=7", "--min-leaf-rows=2"]
+    with pytest.raises(InterruptedError, match="3 7 2"):
+        main([*job.format(tmp_path).split(), f"--data-dir={tmp_path}", *shape])

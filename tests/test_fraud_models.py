@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from forecourt.cards import queries as card_queries
 from forecourt.fraud import models, queries, rules
-from forecourt.fraud.features import FEATURES
+from forecourt.fraud.drift import feature_drift
+from forecourt.fraud.features import FEATURES, feature_table, merchant_codes
 from forecourt.fraud.scoring import score_new_payments
-from forecourt.fraud.selection import Holdout
+from forecourt.fraud.selection import Holdout, compare_forest_shapes
 from forecourt.fraud.synthetic import generate_transactions
+from forecourt.operators.scaling import load_scaling
 from forecourt.plans.fraud_run import PROFILES, fraud_model_run
+from forecourt.sources.tables import table_path
 from tests.building import column, csv_records, table
 from tests.comparing import assert_rows
 
@@ -127,6 +130,68 @@ def test_the_forest_relies_on_the_feature_that_gives_fraud_away(forest):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_trees_grow_as_far_as_their_shape_allows(separable):
+    noise = separable.train.withColumn("is_fraud", F.pmod(F.hash("txn_id"), 2))
+
+    def deepest(**shape):
+        fitted = models.train_forest(noise, separable.codes, models.ForestShape(**shape), trees=3)
+        return max(tree.depth for tree in fitted.classifier.trees)
+
+    assert [deepest(max_depth=depth, min_leaf_rows=1) for depth in (2, 9)] == [2, 9]
+    assert deepest(max_depth=9, min_leaf_rows=200) <= 1
+
+
+def test_shapes_are_compared_without_the_test_rows(separable):
+    spoilt = F.when(F.col("split") == "train", F.col("is_fraud")).otherwise(1 - F.col("is_fraud"))
+    holdout = Holdout(separable.rows.withColumn("is_fraud", spoilt), separable.codes)
+    scores = compare_forest_shapes(holdout, [models.ForestShape(depth) for depth in (0, 3)])
+    assert_rows(scores["max_depth", "area_under_roc"], [(0, 0.5), (3, 1)])
+
+
+@pytest.fixture(scope="module")
+def plain_dir(spark, tmp_path_factory):
+    """Forty payments of 100 and as many frauds of 900, alike in all else, and one new of each."""
+    folder = str(tmp_path_factory.mktemp("payments"))
+    rows = {"transaction_amount": [100, 900] * 41, "is_fraud": [0, 1] * 40 + [None] * 2}
+    table(spark, "fraud_transaction", **rows).write.parquet(table_path(folder, "fraud_transaction"))
+    return folder
+
+
+def test_the_only_feature_that_varies_has_all_the_importance(spark, plain_dir):
+    constant = [(name, 0, place) for place, name in enumerate(sorted(FEATURES[1:]), start=2)]
+    assert_rows(queries.feature_importance(spark, plain_dir), [(FEATURES[0], 1, 1), *constant])
+
+
+def test_without_a_saved_model_the_winner_is_fitted_saved_and_applied(spark, plain_dir):
+    scores = queries.score_new_transactions(spark, plain_dir)["txn_id", "model_used", "status"]
+    assert_rows(scores, [(81, models.FOREST, "LEGITIMATE"), (82, models.FOREST, "FRAUD")])
+
+
+def test_standardizing_saves_the_statistics_of_the_training_rows(spark, plain_dir, tmp_path):
+    queries.standardize_features(spark, plain_dir, str(tmp_path))
+    saved = load_scaling(spark, str(tmp_path / "scaling"))
+    assert set(saved) == set(FEATURES)
+    assert saved["transaction_amount"] == pytest.approx((500, 400))
+    assert saved["account_age_days"] == (400, 1)
+
+
+def test_the_report_on_the_screen_is_written_as_text(spark, plain_dir, tmp_path):
+    queries.classification_report(spark, plain_dir, str(tmp_path))
+    (text,) = (path.read_text() for path in (tmp_path / "classification_report").glob("*.txt"))
+    assert "1 1.00 1.00 1.00 40 accuracy 1.00 80" in " ".join(text.split())
+
+
+def test_drift_compares_smoothed_shares_of_decile_bins(spark):
+    amounts, labels = [1, 2, 2, 3, None], [0, 1, None, None, None]
+    payments = table(spark, "fraud_transaction", transaction_amount=amounts, is_fraud=labels)
+    rows = feature_table(payments, merchant_codes(payments))
+    # The bins hold 1, 2, 3 and null.
+    labelled, new = np.array([1.5, 1.5, 0.5, 0.5]) / 4, np.array([0.5, 1.5, 1.5, 1.5]) / 5
+    drifted = (FEATURES[0], 2, 2, 4, float((new - labelled) @ np.log(new / labelled)))
+    assert_rows(feature_drift(rows), [drifted, *((name, 2, 3, 1, 0) for name in FEATURES[1:])])
+    assert_rows(feature_drift(rows.limit(0)), [(name, 0, 0, 0, None) for name in FEATURES])
+
+
 def test_the_forest_is_the_same_for_any_layout_of_its_rows(separable, forest):
     again = models.train_forest(separable.train.repartition(3, "account_age_days"), separable.codes)
     assert_rows(again.predict(separable.test), forest.predict(separable.test).collect())
