@@ -35,7 +35,8 @@ def inspect_lines(archive: DataFrame) -> DataFrame:
     )
     for name in NUMBER_FIELDS:
         fault = F.when(F.col(name) == name, "repeated_header").otherwise(f"{name}_not_a_number")
-        reason = reason.when(~F.col(name).rlike(_NUMBER), fault)
+        overflows = F.abs(F.col(name).try_cast("double")) == float("inf")
+        reason = reason.when(~F.col(name).rlike(_NUMBER) | overflows, fault)
     return (
         archive.where(F.col("line_no") != 1)
         # Behind a generator the line is split once, however many later filters use its cells.

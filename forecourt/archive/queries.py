@@ -2,9 +2,11 @@
 
 import math
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.archive.export_files import export_totals, read_export_lines
 from forecourt.archive.history import merge_exports, restated_figures
 from forecourt.archive.parsing import bad_lines, good_lines, inspect_lines
 from forecourt.operators.filters import filter_date_range
@@ -49,3 +51,19 @@ def restated_archive_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures that a later export or correction has changed."""
     lines = good_lines(inspect_lines(read_table(spark, data_dir, "export_archive")))
     return restated_figures(lines)
+
+
+def total_export_files(
+    spark: SparkSession,
+    exports_dirs: str,
+    as_of: date,
+    start: date | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Channel totals up to the run date from the ``<report>.csv`` files below some folders.
+
+    ``exports_dirs`` is a folder, or a pattern such as ``exports/{north,south}``. Damaged lines go
+    to ``<out_dir>/bad_lines``.
+    """
+    lines = read_export_lines(spark, {as_of: [exports_dirs]})
+    return export_totals(lines, join_path(output_folder(spark, out_dir), "bad_lines"), start)

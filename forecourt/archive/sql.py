@@ -19,6 +19,7 @@ SELECT file_name, line_no, report, exported_on,
     cells[5]::DOUBLE AS total_litres, cells[6]::DOUBLE AS total_amount,
     cells[7]::DOUBLE AS avg_price
 FROM split
+WHERE NOT list_contains([isinf(total_litres), isinf(total_amount), isinf(avg_price)], true)
 """
 
 MERGE_ARCHIVED_EXPORTS_SQL = f"""

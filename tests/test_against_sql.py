@@ -61,6 +61,7 @@ STATEMENTS = {
     stock.stock_daily_filled: stock_sql.STOCK_DAILY_FILLED_SQL,
     stock.stock_reconciliation: stock_sql.STOCK_RECONCILIATION_SQL,
     stock.suspected_tank_leaks: stock_sql.SUSPECTED_TANK_LEAKS_SQL,
+    stock.delivery_shortfalls: stock_sql.DELIVERY_SHORTFALLS_SQL,
     stock.stock_days_of_cover: stock_sql.STOCK_DAYS_OF_COVER_SQL,
     stock.competitor_price_gap: stock_sql.COMPETITOR_PRICE_GAP_SQL,
     stock.pump_price_periods: stock_sql.PUMP_PRICE_PERIODS_SQL,
@@ -91,6 +92,7 @@ STATEMENTS = {
     fraud.confusion_matrix: fraud_sql.CONFUSION_MATRIX_SQL,
     fraud.classification_report: fraud_sql.CLASSIFICATION_REPORT_SQL,
     fraud.fraud_feature_table: fraud_sql.FRAUD_FEATURE_TABLE_SQL,
+    fraud.fraud_feature_drift: fraud_sql.FRAUD_FEATURE_DRIFT_SQL,
     fraud.standardize_features: fraud_sql.STANDARDIZE_FEATURES_SQL,
     cards.fuel_card_features: cards_sql.FUEL_CARD_FEATURES_SQL,
     cards.fuel_card_risk_alerts: cards_sql.FUEL_CARD_RISK_ALERTS_SQL,

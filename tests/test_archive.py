@@ -1,8 +1,11 @@
 """Parsing and merging archived exports. The damaged lines are made up for the tests."""
 
+import pytest
+
 from forecourt.archive.history import merge_exports, restated_figures
 from forecourt.archive.parsing import FIELDS, LINE_COLUMNS, bad_lines, good_lines, inspect_lines
-from forecourt.archive.queries import parse_archived_exports
+from forecourt.archive.queries import parse_archived_exports, total_export_files
+from forecourt.session import session_settings
 from forecourt.sources.stored_table import read_stored
 from forecourt.sources.tables import read_table
 from tests.building import day, table
@@ -36,6 +39,7 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
         ",".join(FIELDS): "repeated_header",
         "2019-01-01,1,a,b,NaN,2,3": "total_litres_not_a_number",
         '2019-01-01,1,a,b,1,"1,204.50",3': "total_amount_not_a_number",
+        "2019-01-01,1,a,b,1,-1e999,3": "total_amount_not_a_number",
         "2019-01-01,1,a,b,,2, 3": "avg_price_not_a_number",
         "2019-01-01,1,a,b,1,2,3\r": "avg_price_not_a_number",
     }
@@ -72,3 +76,32 @@ def test_a_figure_is_restated_only_if_it_ends_up_different(spark):
     parsed = good_lines(inspect_lines(table(spark, "export_archive", csv_line=lines)))
     restated = restated_figures(parsed)["site_name", "first_litres", "latest_litres"]
     assert_rows(restated, [("filled", None, 3)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_single_files_are_totalled_and_a_bad_line_spoils_no_other(spark, tmp_path, line_end):
+    header, sale = ",".join(FIELDS), "2019-01-02,1,a,x,10,15,1.5"
+    files = {
+        "north/card_sales.csv": [header, '2019-01-02,"cut', sale, "", header, sale, "x,,,,1,1,1"],
+        "south/card_sales.csv": [header, "2019-03-31,2,b,x,,5,", "2019-04-01,2,b,x,9,9,1"],
+        "south/cash_sales.csv": [header],
+        "south/swipe_sales.csv": [header, "2019-01-01,B,B,x,1,2,2"],
+        "south/closing_stock.csv": ["date,service_station,product,closing_stock_litres", ",,,"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
+
+    # Files are cut into several blocks, as large ones are.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        folders, run_date = f"{tmp_path}/{{north,south}}", day("2019-03-31")
+        totals = total_export_files(spark, folders, run_date, out_dir=str(tmp_path))
+    expected = [
+        (run_date, "card_sales", NEW_YEAR, 3, 2, 3, 20, 35),
+        (run_date, "cash_sales", NEW_YEAR, 0, 0, 0, 0, 0),
+        (run_date, "swipe_sales", NEW_YEAR, 1, 0, 0, 1, 2),
+    ]
+    assert_rows(totals, expected)
+    bad = spark.read.parquet(str(tmp_path / "bad_lines")).where("file_name LIKE '%/north/card%'")
+    reasons = [(2, "broken_quotes"), (4, "blank_line"), (5, "repeated_header")]
+    assert_rows(bad["line_no", "reason"], reasons)
