@@ -61,9 +61,9 @@ class ForestShape:
     more than ``max_bins`` places, and a leaf has at least ``min_leaf_rows`` rows.
     """
 
-    max_depth: int = 12
-    max_bins: int = 64
-    min_leaf_rows: int = 10
+    max_depth: int = 13
+    max_bins: int = 256
+    min_leaf_rows: int = 5
 
 
 @dataclass(frozen=True)

@@ -153,9 +153,9 @@ def train_forest(
 def compare_forest_shapes(
     spark: SparkSession,
     data_dir: str,
-    depths: str = "6,12,30",
-    bins: str = "32,128",
-    leaf_rows: str = "1,10",
+    depths: str = "6,10,13,20",
+    bins: str = "32,256",
+    leaf_rows: str = "5",
 ) -> DataFrame:
     """Judge every combination of the listed settings on a validation part of the training rows."""
     grid = product(*(map(int, listed.split(",")) for listed in (depths, bins, leaf_rows)))
