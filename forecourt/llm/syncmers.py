@@ -7,6 +7,8 @@ nothing outside the k-mer, so a passage has the same anchors wherever it stands.
 most k - s words apart, so every word lies in one.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ S_WORDS = 2
 NEAR_COPY = 0.8
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
-_WORD = rf"[^\s{_UNSPACED}]+|\S"
+# The one wide range in front spares most characters the slower test of three.
+_UNSPACED = r"[฀-鿿](?<=[฀-๿぀-ヿ㐀-鿿])"
 _LOW_HALF = (1 << 32) - 1
+_SECOND_TEXT = 1 << 31
 
 
 def anchors(text: ColumnOrName, k: int = K_WORDS, s: int = S_WORDS) -> Column:
-    """A text's closed syncmers in order, each with its first word's ``position`` and its ``hash``.
+    """A text's closed syncmers in order: their first words' ``positions``, and their ``hashes``.
 
     Case and spacing are ignored. The text is padded with k - 1 blanks at both ends, so that a
     single word has anchors too; positions before the text are negative. A null or blank text has
@@ -31,32 +34,34 @@ def anchors(text: ColumnOrName, k: int = K_WORDS, s: int = S_WORDS) -> Column:
     """
     if not 0 < s < k:
         raise ValueError("s must be at least 1 and less than k")
-    padding = F.array_repeat(F.lit(0).cast("long"), k - 1)
+    last = k - s
 
-    def hash_run(words: Column, start: Column, length: int) -> Column:
-        return F.xxhash64(*(words[start + step] for step in range(length)))
+    def inner_hashes(words: Column) -> Column:
+        runs = words
+        for skip in range(1, s):
+            runs = F.zip_with(runs, _after(words, skip), lambda run, word: F.xxhash64(run, word))
+        return runs
 
-    def starts(words: Column, length: int) -> Column:
-        return F.sequence(F.lit(0), F.size(words) - length)
+    def choose(inner: Column) -> Column:
+        def closed(start: Column) -> Column:
+            edge = F.least(inner[start], inner[start + last])
+            within = [inner[start + step] for step in range(1, last)] or [edge]
+            return edge <= reduce(F.least, within)
 
-    def closed(inner: Column, start: Column) -> Column:
-        hashes = [inner[start + step] for step in range(k - s + 1)]
-        return F.least(hashes[0], hashes[-1]) == F.least(*hashes)
+        def whole_hash(start: Column) -> Column:
+            covering = (inner[start + step] for step in [*range(s, last, s), last])
+            return F.xxhash64(inner[start], *covering)
 
-    def choose(words: Column) -> Column:
-        def anchor(start: Column) -> Column:
-            position = start - (k - 1)
-            return F.struct(position.alias("position"), hash_run(words, start, k).alias("hash"))
+        def describe(chosen: Column) -> Column:
+            positions = F.transform(chosen, lambda start: start - (k - 1)).alias("positions")
+            return F.struct(positions, F.transform(chosen, whole_hash).alias("hashes"))
 
-        chosen = let(
-            F.transform(starts(words, s), lambda start: hash_run(words, start, s)),
-            lambda inner: F.filter(starts(words, k), lambda start: closed(inner, start)),
-        )
-        return F.when(F.size(words) > 2 * (k - 1), F.transform(chosen, anchor)).otherwise(F.array())
+        starts = F.when(F.size(inner) > 2 * (k - 1), F.sequence(F.lit(0), F.size(inner) - k))
+        return let(F.filter(starts.otherwise(F.array()), closed), describe)
 
-    lowered = F.lower(F.coalesce(as_column(text), F.lit("")))
-    hashed = F.transform(F.regexp_extract_all(lowered, F.lit(_WORD), 0), lambda w: F.xxhash64(w))
-    return let(F.concat(padding, hashed, padding), choose)
+    padding = F.array_repeat(F.lit(0).cast("long"), k - 1)
+    hashed = F.transform(_words(as_column(text)), lambda word: F.xxhash64(word))
+    return let(let(F.concat(padding, hashed, padding), inner_hashes), choose)
 
 
 def fingerprint_documents(
@@ -64,14 +69,15 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add the ``anchors`` of each whole text as column ``name``, replacing any of that name.
 
-    Null and blank texts get an empty list. Every row stays, repeated ones too. Nothing is shuffled.
+    Null and blank texts get empty lists. Every row stays, repeated ones too. Nothing is shuffled.
     """
     return docs.withColumn(name, anchors(text, k, s))
 
 
 def as_text(fingerprint: ColumnOrName) -> Column:
     """A fingerprint as eight hexadecimal digits of each anchor's hash, to show or to group by."""
-    digits = F.transform(fingerprint, lambda one: F.lpad(F.hex(_short_hash(one)), 8, "0"))
+    hashes = as_column(fingerprint)["hashes"]
+    digits = F.transform(hashes, lambda one: F.lpad(F.hex(F.shiftrightunsigned(one, 32)), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 
@@ -80,58 +86,68 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
     Texts are usually called near copies from ``NEAR_COPY`` on.
     """
-    ours, theirs = as_column(one)["hash"], as_column(other)["hash"]
+    ours, theirs = as_column(one)["hashes"], as_column(other)["hashes"]
     shared, either = F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
-def alignment(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """Where two texts overlap: the ``shift`` in words on which most shared ``anchors`` agree.
+def align(pairs: DataFrame, one: str, other: str, name: str = "alignment") -> DataFrame:
+    """Add where two fingerprints overlap: the ``shift`` in words on which most ``anchors`` agree.
 
     An anchor at position p of the first text stands at p + shift in the second. The anchors of
     both are sorted together, so no pairs are formed, and a repeated anchor votes once. Of equally
-    good shifts the lowest wins. Without a shared anchor the shift is null.
+    good shifts the lowest wins. Without a shared anchor the shift is null. A column called
+    ``name`` is replaced.
     """
-    second = 1 << 31
+    # Steps are columns of their own, since only outside a lambda does Spark sort in generated code.
+    return (
+        pairs.withColumn(name, F.sort_array(F.concat(_entries(one, False), _entries(other, True))))
+        .withColumn(name, F.sort_array(_shifts(F.col(name))))
+        .withColumn(name, _commonest(F.col(name)))
+    )
+
+
+def _words(text: Column) -> Column:
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\t-\r]", " ")
+    return F.array_remove(F.split(F.regexp_replace(spaced, _UNSPACED, " $0 "), " "), "")
+
 
-    def entries(fingerprint: ColumnOrName, side: int) -> Column:
-        """Numbers that sort by hash, then text, and put both first occurrences side by side."""
+def _after(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
-        def entry(anchor: Column) -> Column:
-            position = anchor["position"].cast("long")
-            place = second // 2 + (second + position if side else -position)
-            return F.shiftleft(_short_hash(anchor), 32).bitwiseOR(place)
 
-        return F.transform(fingerprint, entry)
+def _entries(fingerprint: str, second: bool) -> Column:
+    """Numbers that sort by hash, then text, and put both first occurrences side by side."""
+    middle = F.lit(_SECOND_TEXT // 2 + _SECOND_TEXT * second).cast("long")
 
-    def votes(merged: Column) -> Column:
-        def vote(ours: Column, at: Column) -> Column:
-            theirs = F.get(merged, at + 1)
-            places = ours.bitwiseAND(_LOW_HALF) + theirs.bitwiseAND(_LOW_HALF)
-            return F.when(F.shiftright(ours.bitwiseXOR(theirs), 31) == 1, places - 2 * second)
+    def entry(hashed: Column, position: Column) -> Column:
+        place = middle + position if second else middle - position
+        return F.coalesce(hashed.bitwiseAND(~_LOW_HALF).bitwiseOR(place), F.lit(0))
 
-        return F.sort_array(F.array_compact(F.transform(merged, vote)))
+    return F.zip_with(F.col(fingerprint)["hashes"], F.col(fingerprint)["positions"], entry)
 
-    def commonest(shifts: Column) -> Column:
-        def longest(ends: Column) -> Column:
-            def run(end: Column, at: Column) -> Column:
-                size = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
-                return F.struct((-size).alias("fewest"), shifts[end].alias("shift"))
 
-            return F.array_min(F.transform(ends, run))
+def _shifts(entries: Column) -> Column:
+    def shift(ours: Column, theirs: Column) -> Column:
+        places = ours.bitwiseAND(_LOW_HALF) + theirs.bitwiseAND(_LOW_HALF)
+        return F.when(F.shiftright(ours.bitwiseXOR(theirs), 31) == 1, places - 2 * _SECOND_TEXT)
 
-        def end_of_run(shift: Column, at: Column) -> Column:
-            return F.when(~shift.eqNullSafe(F.get(shifts, at + 1)), at)
+    return F.array_compact(F.zip_with(entries, _after(entries, 1), shift))
 
-        return let(F.array_compact(F.transform(shifts, end_of_run)), longest)
+
+def _commonest(shifts: Column) -> Column:
+    def end_of_run(shift: Column, at: Column) -> Column:
+        return F.when(~shift.eqNullSafe(F.get(shifts, at + 1)), at)
+
+    def longest(ends: Column) -> Column:
+        def run(end: Column, at: Column) -> Column:
+            size = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
+            return F.struct((-size).alias("fewest"), shifts[end].alias("shift"))
+
+        return F.array_min(F.transform(ends, run))
 
     def report(best: Column) -> Column:
         agreeing = F.coalesce(-best["fewest"], F.lit(0))
         return F.struct(best["shift"].alias("shift"), agreeing.alias("anchors"))
 
-    merged = F.sort_array(F.concat(entries(one, 0), entries(other, 1)))
-    return let(let(let(merged, votes), commonest), report)
-
-
-def _short_hash(anchor: Column) -> Column:
-    return F.shiftrightunsigned(anchor["hash"], 32)
+    return let(let(F.array_compact(F.transform(shifts, end_of_run)), longest), report)

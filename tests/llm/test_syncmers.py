@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from functools import reduce
 from itertools import pairwise
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from forecourt.llm.syncmers import alignment, as_text, fingerprint_documents, likeness
+from forecourt.llm.syncmers import align, as_text, fingerprint_documents, likeness
 from forecourt.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, with_clashes
 
@@ -15,8 +16,12 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose,
 def spark_hash(values):
     seed = 42
     for value in values:
-        seed = xxh64_intdigest(value.to_bytes(8, "little"), seed)
-    return seed - (seed >> 63 << 64)
+        seed = xxh64_intdigest((value % 2**64).to_bytes(8, "little"), seed)
+    return seed
+
+
+def signed(value):
+    return value - (value >> 63 << 64)
 
 
 def plain_anchors(text, k, s):
@@ -25,9 +30,10 @@ def plain_anchors(text, k, s):
     padded = [0] * (k - 1) + words + [0] * (k - 1) if words else []
     found = []
     for at in range(len(padded) - k + 1):
-        inner = [spark_hash(padded[at + skip : at + skip + s]) for skip in range(k - s + 1)]
+        runs = (padded[at + skip : at + skip + s] for skip in range(k - s + 1))
+        inner = [signed(reduce(lambda *pair: spark_hash(pair), run)) for run in runs]
         if min(inner) in (inner[0], inner[-1]):
-            found.append((at - (k - 1), spark_hash(padded[at : at + k])))
+            found.append((at - (k - 1), signed(spark_hash(inner[:-1:s] + inner[-1:]))))
     return found
 
 
@@ -35,24 +41,25 @@ def compared(spark, pairs):
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     table = local_frame(spark, rows, "id long, one string, other string")
     table = fingerprint_documents(fingerprint_documents(table, "one", "one"), "other", "other")
-    measures = {"likeness": likeness("one", "other"), "alignment": alignment("one", "other")}
-    return table.withColumns(measures | {"same": as_text("one") == as_text("other")})
+    measures = {"likeness": likeness("one", "other"), "same": as_text("one") == as_text("other")}
+    return align(table, "one", "other").withColumns(measures)
 
 
-@pytest.mark.parametrize(("k", "s"), [(5, 2), (3, 1)])
+@pytest.mark.parametrize(("k", "s"), [(5, 2), (3, 1), (4, 3)])
 def test_anchors_match_a_plain_loop_and_leave_no_gap(spark, k, s):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "a " * 30]), "anchors", "position", "x")
     found = by_id(fingerprint_documents(docs, k=k, s=s), "anchors")
     for number, text in enumerate([*ODD_TEXTS, "a " * 30]):
-        assert list(map(tuple, found[number])) == plain_anchors(text, k, s)
-        assert all(b.position - a.position <= k - s for a, b in pairwise(found[number]))
+        assert list(zip(*found[number], strict=True)) == plain_anchors(text, k, s)
+        assert all(b - a <= k - s for a, b in pairwise(found[number].positions))
     assert fingerprint_documents(documents(spark, [])).collect() == []
 
 
 def test_likeness_follows_the_shared_part(spark):
     body, tail, other = prose("body", 400), prose("tail", 200), prose("other", 200)
     pairs = [(body, body.upper().replace(" ", "\n ")), (None, " "), (body, other), (body, "")]
-    found = by_id(compared(spark, [*pairs, (f"{body} {tail}", f"{body} {other}")]), "likeness", "same")
+    pairs.append((f"{body} {tail}", f"{body} {other}"))
+    found = by_id(compared(spark, pairs), "likeness", "same")
     assert [found[n] for n in range(4)] == [(1, True), (1, True), (0, False), (0, False)]
     assert found[4] == (pytest.approx(0.5, abs=0.06), False)
 
@@ -72,4 +79,4 @@ def test_alignment_finds_where_a_passage_moved(spark):
 def test_no_python_runs_and_nothing_is_shuffled(spark):
     plan = physical_plan(fingerprint_documents(spark.range(3).selectExpr("string(id) AS text")))
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("split(") == 1
