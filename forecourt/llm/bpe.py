@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, to_binary, to_lists
 from forecourt.llm.bpe_stream import BpeRules, StreamDecoder, StreamEncoder
-from forecourt.llm.tokenizing import TextEncoder, read_tokenizer
+from forecourt.llm.tokenizing import Ragged, TextEncoder, encode_each, read_tokenizer
 from forecourt.llm.workers import chunked_udf, text_or_empty
 
 PORTION = 1 << 14
@@ -86,6 +86,10 @@ class StreamCodec(TextEncoder):
             for text in texts
         ]
 
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of words that the memo lacks, each as a stream of its own."""
+        return encode_each(self.encode_all, words)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each row of a ragged array."""
         feed = self._transducers[1].feed

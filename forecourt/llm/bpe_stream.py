@@ -61,8 +61,7 @@ class BpeRules:
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
         model, pattern = spec["model"], piece_pattern(spec)
-        options = model.get("continuing_subword_prefix") or model.get("ignore_merges")
-        if model["type"] != "BPE" or not pattern or options:
+        if not pattern:
             raise ValueError("only plain byte-level BPE tokenizers can be streamed")
         vocabulary, alphabet = model["vocab"], byte_alphabet()
         self.word_end = model.get("end_of_word_suffix") or ""
@@ -207,7 +206,7 @@ class StreamDecoder:
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Sequence[int], final: bool = False) -> str:
-        """The characters that these ids complete. ``final`` ends the stream and starts a new one."""
+        """The characters that these ids complete. ``final`` ends the stream and starts another."""
         known = np.minimum(np.asarray(ids).astype(np.uint32, copy=False), len(self._bytes) - 1)
         data, _ = from_binary(self._bytes.take(known), np.uint8)
         text = self._utf8.decode(data[self._skip :].tobytes(), final)

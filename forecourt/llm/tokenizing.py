@@ -8,10 +8,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from forecourt.llm.arrays import offsets_from, ranges
+from forecourt.llm.arrays import offsets_from, offsets_of, ranges, to_lists
 from forecourt.llm.words import BETWEEN_SPACES, LANE_BYTES, MAX_LANES, Words, combine
 from forecourt.sources.files import join_path, read_file
 
@@ -23,7 +24,11 @@ MEMO_IDS = 12 << 20
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Latin, Greek and Cyrillic characters that are no spaces, and whose size normalizing never changes.
+STEADY_CHARACTERS = "!-~¡-įı-ſΑ-ώЀ-џ"
+
 _TEXTS_AT_ONCE = 4096
+_WORDS_PER_LINE = 64
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _KEEP_WORD_PIECES = {
     "type": "Split",
@@ -33,6 +38,7 @@ _KEEP_WORD_PIECES = {
 }
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
+Ragged = tuple[np.ndarray, np.ndarray]
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -42,11 +48,14 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 
 
 def piece_pattern(spec: dict) -> str | None:
-    """The pattern that cuts a byte-level tokenizer's text into pieces, if it is a known one."""
+    """The pattern that cuts a plain byte-level BPE's text into pieces, if it is a known one."""
+    model, variants = spec["model"], ("dropout", "continuing_subword_prefix", "ignore_merges")
+    if model["type"] != "BPE" or any(map(model.get, variants)):
+        return None
     normalizers = _steps(spec["normalizer"], "normalizers")
     *splits, last = _steps(spec["pre_tokenizer"], "pretokenizers") or [{}]
     options = ("single_word", "lstrip", "rstrip", "normalized")
-    if last.get("type") != "ByteLevel" or last["add_prefix_space"] or spec["model"].get("dropout"):
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
         return None
     for token in spec["added_tokens"]:
         if any(map(token.get, options)) or token["content"].split() != [token["content"]]:
@@ -62,7 +71,7 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
 
 
-def encode_each(encode: Encode, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_each(encode: Encode, texts: pa.Array) -> Ragged:
     """The ids of some texts, as a ragged array."""
     texts, ids, sizes = texts.to_numpy(zero_copy_only=False), [np.zeros(0, np.uint32)], []
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -79,13 +88,15 @@ class WordMemo:
     word's own bytes, so a clash only means that the word is encoded again.
     """
 
-    def __init__(self, encode: Encode, bits: int = MEMO_BITS, max_ids: int = MEMO_IDS) -> None:
+    def __init__(
+        self, encode: Callable[[pa.Array], Ragged], bits: int = MEMO_BITS, max_ids: int = MEMO_IDS
+    ) -> None:
         self._encode, self._drop = encode, np.uint64(64 - bits)
         # A slot is a word's lanes, then where its ids start in the pool and how many they are.
         self._slots = np.zeros((1 << bits, MAX_LANES + 1), np.uint64)
         self._pool, self._used, self._max_ids = np.empty(max_ids, np.uint32), 0, max_ids
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of some texts, as a ragged array."""
         if self._used > 0.9 * self._max_ids:
             self._slots[:], self._used = 0, 0
@@ -107,7 +118,7 @@ class WordMemo:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         distinct = words.dictionary_encode()
-        ids, offsets = encode_each(self._encode, distinct.dictionary)
+        ids, offsets = self._encode(distinct.dictionary)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
@@ -125,7 +136,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer_json = tokenizer_json
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of some non-null texts, as a ragged array."""
         return self._memo(texts) if self._memo else encode_each(self.encode_all, texts)
 
@@ -134,10 +145,36 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of words that the memo lacks.
+
+        The library has a high cost per text. So words that keep their size reach it joined into
+        lines, and their ids are told apart by how many bytes each token stands for.
+        """
+        is_steady = pc.match_substring_regex(words, rf"\A[{STEADY_CHARACTERS}]+\z")
+        steady, others = words.filter(is_steady), words.filter(pc.invert(is_steady))
+        line_offsets = np.append(np.arange(0, len(steady), _WORDS_PER_LINE), len(steady))
+        ids, _ = encode_each(self.encode_all, pc.binary_join(to_lists(steady, line_offsets), " "))
+        offsets = np.searchsorted(offsets_from(self._token_bytes[ids]), offsets_of(steady))
+
+        other_ids, other_offsets = encode_each(self.encode_all, others)
+        offsets = np.append(offsets[:-1], len(ids) + other_offsets)
+        places = np.argsort(pc.array_sort_indices(is_steady, "descending").to_numpy())
+        sizes = np.diff(offsets)[places]
+        return np.append(ids, other_ids)[ranges(offsets[places], sizes)], offsets_from(sizes)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        word_end = self._tokenizer.model.end_of_word_suffix or ""
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        sizes[list(vocabulary.values())] = [len(text.removesuffix(word_end)) for text in vocabulary]
+        return sizes
+
     @cached_property
     def _memo(self) -> WordMemo | None:
         by_word = piece_pattern(json.loads(self.tokenizer_json)) == WORD_PIECES
-        return WordMemo(self.encode_all) if by_word else None
+        return WordMemo(self.encode_words) if by_word else None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import json
 import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +32,9 @@ from tests.llm.corpus import (
 )
 
 AWKWARD = [*"'lrestd !\n1Σİ가<|", "\N{COMBINING ACUTE ACCENT}", "\N{HANGUL JONGSEONG KIYEOK}"]
-TEXTS = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>", " " * 9, "'" * 9]) | st.text(), max_size=40)
+AWKWARD += ["<|endoftext|>", " " * 9, "'" * 9]
+TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(), max_size=40)
+RUNS = [prose(1, 4000).replace(" ", ""), "a" * 9001, "!'" * 4000, "é" * 5000]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER], ids=["word", "byte"])
@@ -49,7 +52,7 @@ def stream(rules, text, portion):
 def toy_tokenizer(merges):
     tokens = dict.fromkeys([*byte_alphabet(), *map("".join, merges)])
     model = {"type": "BPE", "vocab": {t: n for n, t in enumerate(tokens)}, "merges": merges}
-    level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    level = dict(type="ByteLevel", add_prefix_space=False, trim_offsets=True, use_regex=True)
     stages = {"normalizer": None, "decoder": None, "pre_tokenizer": level}
     return json.dumps({"model": model, "added_tokens": [], **stages})
 
@@ -72,7 +75,7 @@ def test_characters_from_all_over_unicode_are_encoded_alike(codec):
     assert [encoder.feed(text, final=True) for text in texts] == expected
 
 
-@pytest.mark.parametrize("run", [prose(1, 4000).replace(" ", ""), "a" * 9001, "!'" * 4000, "é" * 5000], ids=list("abcd"))
+@pytest.mark.parametrize("run", RUNS, ids=["word", "letter", "signs", "accents"])
 def test_memory_stays_constant_in_an_unbroken_run(codec, run):
     rules, _, library = codec
     encoder, ids = StreamEncoder(rules), []
@@ -113,12 +116,20 @@ def test_the_decoder_waits_for_whole_characters_and_marks_broken_ones():
 
 
 def test_a_tiny_memo_that_clashes_and_overflows_changes_no_id():
-    encode = TextEncoder(Path(WORD_TOKENIZER).read_text()).encode_all
-    memo = WordMemo(encode, bits=3, max_ids=500)
+    encoder = TextEncoder(Path(WORD_TOKENIZER).read_text())
+    memo = WordMemo(encoder.encode_words, bits=3, max_ids=500)
+    awkward = ["", "a a\x00 a\x00\x00", "y" * 24, "y" * 25, "y" * 26, *ODD_TEXTS[5:8]]
     for seed in range(12):
-        texts = pa.array([prose(seed % 4, 30), "", "a a\x00 a\x00\x00", "y" * 24, "y" * 25, "y" * 26])
-        for found, expected in zip(memo(texts), encode_each(encode, texts), strict=True):
-            assert np.array_equal(found, expected)
+        texts = pa.array([prose(seed % 4, 30), *awkward])
+        assert all(map(np.array_equal, memo(texts), encode_each(encoder.encode_all, texts)))
+
+
+def test_words_of_any_characters_get_the_same_ids_in_lines_as_alone():
+    encoder = TextEncoder(Path(WORD_TOKENIZER).read_text())
+    words = [form.format(chr(point)) for point in range(0x600) for form in ("{}", "A{0}{0}'s")]
+    for some in map(partial(pa.array, type=pa.string()), (words, [], ["İ"], ["a<|endoftext|>"])):
+        alone = encode_each(encoder.encode_all, some)
+        assert all(map(np.array_equal, encoder.encode_words(some), alone))
 
 
 @pytest.mark.parametrize("path", [WORD_TOKENIZER, BYTE_TOKENIZER], ids=["word", "byte"])
@@ -134,7 +145,8 @@ def test_odd_rows_and_clashing_columns(spark, path):
 def test_readable_text_and_missing_ids(spark):
     readable = round_trip(documents(spark, ["Héllo,  wörld"]), readable=True)
     assert by_id(readable, "decoded") == {0: "héllo , wörld "}
-    rows = local_frame(spark, enumerate([None, [], [None, 0, -4, 10**6, 1]]), "n int, ids array<int>")
+    lists = [None, [], [None, 0, -4, 10**6, 1]]
+    rows = local_frame(spark, enumerate(lists), "n int, ids array<int>")
     assert by_id(decode_ids(rows, token_ids="ids"), "decoded") == {0: "", 1: "", 2: '! "'}
 
 
