@@ -74,8 +74,9 @@ def write_token_files(
         count = max(-(-int(counts.sum()) // shard_tokens), spark.sparkContext.defaultParallelism)
         order = ["doc_id", F.xxhash64("bits", "n_tokens")]
         rows = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
-        rows = rows.withColumn("shard", F.spark_partition_id())
-        rows = rows.mapInArrow(_add_offsets, f"{rows.schema.toDDL()}, offset long")
+        # As it depends on the rows before, the optimizer must not move it below the sort.
+        offset = F.arrow_udf(_running_offsets, "long").asNondeterministic()
+        rows = rows.withColumns({"shard": F.spark_partition_id(), "offset": offset("n_tokens")})
         rows.write.options(**_ROW_GROUPS).parquet(shards, compression="none")
 
     written = spark.read.schema(rows.schema).parquet(shards)
@@ -142,12 +143,13 @@ def _compress(code: Broadcast, id_type: np.dtype, packed: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _running_offsets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The sum of the sizes before each one in its partition."""
     before = 0
-    for batch in batches:
-        offsets = before + offsets_from(batch["n_tokens"].to_numpy())
+    for sizes in batches:
+        offsets = before + offsets_from(sizes.to_numpy())
         before = offsets[-1]
-        yield batch.append_column("offset", pa.array(offsets[:-1]))
+        yield pa.array(offsets[:-1])
 
 
 def _expand(
