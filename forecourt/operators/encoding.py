@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import join_lookup
 from forecourt.session import local_frame
 from forecourt.sources.workspace import materialize
 
@@ -29,7 +30,7 @@ def encode_category(df: DataFrame, col: str, codes: DataFrame | None = None) ->
     if codes is None:
         codes = category_codes(df, col)
     encoded = f"{col}_encoded"
-    return df.join(codes.toDF(col, encoded), col, "left").select(
+    return join_lookup(df, codes.toDF(col, encoded), [col], "left", df.columns).select(
         *df.columns, F.coalesce(encoded, F.lit(UNKNOWN_CODE)).alias(encoded)
     )
 

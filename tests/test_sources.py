@@ -97,7 +97,7 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
