@@ -24,20 +24,15 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each non-null ``key`` to its rows, as a window over the key would.
 
-    Each total is ``name=(function, column)`` with ``sum``, ``min`` or ``max``. Groups are salted
-    by ``spread_by``: only one partial result per salt meets in a task, and the totals return to
-    the rows through a join on key and salt.
+    Each total is ``name=(function, column)`` with ``sum``, ``min`` or ``max``. Only one partial
+    result per task meets the others of its group. Rows are salted by ``spread_by``, and the totals
+    return to them through a join on key and salt.
     """
     # A salt that cannot be null adds no filter, so both sides share the work behind ``df``.
     salted = df.withColumn("_salt", F.shiftright(F.xxhash64(spread_by), 64 - SALT_BITS))
-    partials = salted.groupBy(key, "_salt").agg(
-        *(function(column).alias(name) for name, (function, column) in totals.items())
-    )
-    group = Window.partitionBy(key)
-    combined = partials.withColumns(
-        {name: function(name).over(group) for name, (function, _) in totals.items()}
-    )
-    return salted.join(combined, [key, "_salt"]).drop("_salt")
+    sums = (function(column).alias(name) for name, (function, column) in totals.items())
+    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *sums)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
