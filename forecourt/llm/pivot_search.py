@@ -81,7 +81,9 @@ def close_pairs(
 
 
 def _deal_into_cells(points: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
-    rows, settled = points.select("node", "fingerprint", F.lit(0).cast("long").alias("cell")), []
+    # All rows start in one cell. As a constant, it would turn the join below into a nested loop.
+    first_cell = F.col("fingerprint").bitwiseAND(0).alias("cell")
+    rows, settled = points.select("node", "fingerprint", first_cell), []
     ones = F.expr(f"array({', '.join(f'sum(getbit(fingerprint, {b}))' for b in range(BITS))})")
     groups = _bit_groups(F.col("ones"), F.col("size"), max_distance + 1)
     agreed = F.col("fingerprint").bitwiseAND(F.col("group"))
