@@ -26,6 +26,9 @@ class Block(NamedTuple):
     text: str
 
 
+# Outside a marked article, a block with more than this share of its text in links is a menu.
+MAX_LINK_SHARE = 0.7
+
 # Elements of HTML by how they are laid out or used.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
@@ -60,6 +63,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_WORD_BREAK = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _LONGEST_CACHED_TAG = 200
 
 
@@ -69,20 +73,24 @@ class _Element(NamedTuple):
     block: str
     # The zone of headings inside. An article's own header is furniture but for its title.
     heading_zone: Zone
+    in_link: bool
 
 
 def html_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with character references decoded.
 
     End tags without a start are ignored, and an end tag closes whatever was left open inside it.
+    Outside a marked article, a block of little but links is furniture unless it is the title.
     """
-    blocks, pieces, open_names = [], [], Counter()
-    stack = [_Element("", Zone.UNMARKED, "body", Zone.UNMARKED)]
+    blocks, pieces, linked, open_names = [], [], [], Counter()
+    stack = [_Element("", Zone.UNMARKED, "body", Zone.UNMARKED, False)]
 
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(holder.zone, holder.block, text))
+            is_menu = linked and _is_menu(holder, text, "".join(linked))
+            blocks.append(Block(Zone.FURNITURE if is_menu else holder.zone, holder.block, text))
         pieces.clear()
+        linked.clear()
 
     def close(name: str) -> None:
         while open_names[name]:
@@ -96,6 +104,8 @@ def html_blocks(html: str) -> list[Block]:
         if text and stack[-1].zone != Zone.HIDDEN:
             holder = stack[-1]
             pieces.append(_decoded(text) if "&" in text else text)
+            if holder.in_link:
+                linked.append(pieces[-1])
         if name is None:
             continue
         name = name.lower()
@@ -117,6 +127,12 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
 
 
+def _is_menu(holder: _Element, text: str, link_text: str) -> bool:
+    if holder.zone == Zone.ARTICLE or holder.block == "h1":
+        return False
+    return sum(map(str.isalnum, link_text)) > MAX_LINK_SHARE * sum(map(str.isalnum, text))
+
+
 def _enter(parent: _Element, name: str, attributes: str) -> _Element:
     declared = _declared_zone(name, attributes)
     inherited = parent.heading_zone if name in _HEADINGS else parent.zone
@@ -131,14 +147,19 @@ def _enter(parent: _Element, name: str, attributes: str) -> _Element:
         zone = max(inherited, declared)
     keeps_title = zone == parent.zone or zone == Zone.FURNITURE and "header" in name + attributes
     heading_zone = parent.heading_zone if keeps_title and parent.heading_zone >= Zone.MAIN else zone
-    return _Element(name, zone, name if name in _BLOCKS else parent.block, heading_zone)
+    if name in _BLOCKS:
+        # A link that was never closed must not make a menu of all that follows it.
+        return _Element(name, zone, name, heading_zone, in_link=False)
+    is_link = name == "a" and "href" in attributes.lower()
+    return _Element(name, zone, parent.block, heading_zone, parent.in_link or is_link)
 
 
 _enter_cached = lru_cache(maxsize=1 << 14)(_enter)
 
 
 def _declared_zone(name: str, attributes: str) -> Zone:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    spelt = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    values = {key: value.lower() for key, value in spelt.items()}
     if name in ("html", "body"):
         return Zone.UNMARKED
     if name in _NOT_PROSE or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
@@ -147,7 +168,7 @@ def _declared_zone(name: str, attributes: str) -> Zone:
         return Zone.MAIN
     # The id of a heading is usually made from its own words.
     naming = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
-    labels = (label for key in naming for label in values.get(key, "").split())
+    labels = (label for key in naming for label in spelt.get(key, "").split())
     if name in _FURNITURE or any(map(_names_furniture, labels)):
         return Zone.FURNITURE
     if "article" in (name, values.get("role")) or values.get("itemprop") == "articlebody":
@@ -156,6 +177,6 @@ def _declared_zone(name: str, attributes: str) -> Zone:
 
 
 def _names_furniture(label: str) -> bool:
-    words = re.split(r"[-_]+", label.rstrip("0123456789-_"))
+    words = [word.lower() for word in _WORD_BREAK.split(label.rstrip("0123456789-_"))]
     named = words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS
     return named and _DESCRIBING_WORDS.isdisjoint(words)

@@ -81,7 +81,8 @@ def test_a_rare_repeat_is_found_however_its_host_is_sharded(spark, shard_pages):
 def test_copies_of_a_page_keep_their_text(spark):
     articles = [prose(max(n, 2)) for n in range(10)]
     marked = [f"<nav>{MENU}</nav><article><p>{LEGAL}<p>edit {n}</article>" for n in range(12)]
-    texts = extract(spark, [unmarked(MENU, text) for text in articles], marked, [unmarked(LEGAL)] * 3)
+    plain = [unmarked(MENU, text) for text in articles]
+    texts = extract(spark, plain, marked, [unmarked(LEGAL)] * 3)
     assert texts == articles + [f"{LEGAL}\nedit {n}" for n in range(12)] + [LEGAL] * 3
 
 
@@ -102,6 +103,16 @@ def test_markup_removes_what_never_repeats(spark):
     assert extract(spark, [page]) == ["Title\nBody\nRelated work"]
 
 
+def test_a_lone_page_without_an_article_loses_its_link_lists_but_not_linked_words(spark):
+    page = (
+        '<div><a href="/">Home</a> | <A HREF="/n"><b>News</b></A></div><p class="cookieBar">Ok</p>'
+        '<h1><a href="/t">Title</a></h1><p>Read <a href="/r">the report</a> today.</p>'
+        '<h2><a name="more">More</a></h2><ul><li><a href="/o">Other story</a></ul>'
+        '<a href="/never-closed"><p>Last words'
+    )
+    assert extract(spark, [page]) == ["Title\nRead the report today.\nMore\nLast words"]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose("long", 150_000)
     rows = [(1, None, None), (None, "", ""), (2, "x://a", "<nav>a</nav>"), (3, "x://b", long)]
