@@ -6,10 +6,10 @@ through the page cache, and a probe touches only the pages on its way.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from forecourt.llm.arrays import from_binary
+from forecourt.llm.workers import prepare_workers
 from forecourt.sources.files import create_file, join_path
 from forecourt.sources.workspace import scratch_folder
 
@@ -26,7 +28,6 @@ MAX_BYTES = 16 << 30
 SPARK_HASH_SEED = 42
 
 _FILES = {"digests": "<i8", "ends": "<i8", "strings": "u1"}
-_ENTRIES_PER_WRITE = 50_000
 
 
 def digests_of(keys: Sequence[str]) -> np.ndarray:
@@ -65,10 +66,11 @@ class DigestArray:
     def build(cls, pairs: DataFrame, max_bytes: int = MAX_BYTES) -> "DigestArray":
         """Sort distinct non-null ``key`` and ``value`` strings, and send the files to executors.
 
-        Spark sorts, and the result is streamed to the shared folder one partition at a time.
+        Executors sort and pack the entries, and their pieces are appended one partition at a time.
         ``max_bytes`` is the disk space that each executor can spare for its copy.
         """
         spark, name = pairs.sparkSession, uuid.uuid4().hex
+        prepare_workers(spark)
         entry_bytes = 24 + F.octet_length("key") + F.octet_length("value")
         totals = pairs.agg(F.count("*"), F.sum(entry_bytes), F.max(F.length("key")))
         entries, size, longest_key = totals.first()
@@ -77,19 +79,22 @@ class DigestArray:
         if size > max_bytes:
             raise ValueError(f"the digest array needs {size} bytes; max_bytes is {max_bytes}")
 
-        ordered = pairs.select(F.xxhash64("key").alias("digest"), "key", "value").orderBy("digest")
-        rows, folder = ordered.toLocalIterator(), scratch_folder(spark)
+        pieces = (
+            pairs.select(F.xxhash64("key").alias("digest"), F.array("key", "value").alias("texts"))
+            .orderBy("digest")
+            .mapInArrow(_pack, "digests binary, ends binary, strings binary")
+        )
+        folder = scratch_folder(spark)
         paths = [join_path(folder, f"{name}.{kind}") for kind in _FILES]
         with ExitStack() as files:
             digests, ends, strings = (files.enter_context(create_file(spark, p)) for p in paths)
             written = np.zeros(1, "<i8")
             ends(written.tobytes())
-            while part := list(islice(rows, _ENTRIES_PER_WRITE)):
-                texts = [text.encode() for row in part for text in (row.key, row.value)]
-                written = written[-1] + np.cumsum([len(text) for text in texts], dtype="<i8")
-                digests(np.array([row.digest for row in part], "<i8").tobytes())
+            for piece in pieces.toLocalIterator():
+                written = written[-1] + np.frombuffer(piece.ends, "<i8")
+                digests(piece.digests)
                 ends(written.tobytes())
-                strings(b"".join(texts))
+                strings(piece.strings)
             # A file of no bytes cannot be mapped.
             strings(b"\n")
         for path in paths:
@@ -108,3 +113,10 @@ class DigestArray:
         strings = pa.Array.from_buffers(pa.large_string(), 2 * self.entries, buffers)
         values = probe(digests, strings, keys, digests_of(keys)).to_pylist()
         return {key: value for key, value in zip(keys, values, strict=True) if value is not None}
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        strings, offsets = from_binary(batch["texts"].flatten(), np.uint8)
+        parts = batch["digest"].to_numpy(), offsets[1:], strings
+        yield pa.record_batch([[part.tobytes()] for part in parts], list(_FILES))

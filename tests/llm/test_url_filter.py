@@ -50,7 +50,8 @@ def pages(spark, urls):
 def test_the_longest_fitting_rule_decides_without_a_shuffle(spark):
     given = with_clashes(pages(spark, [*CASES, *CASES]), "host", "PATH", "rule", "verdict")
     judged = judge_urls(given, index_rules(with_clashes(rules(spark, RULES * 2), "key", "value")))
-    assert by_id(judged, "host", "path", "rule", "verdict") == dict(enumerate([*CASES.values()] * 2))
+    expected = dict(enumerate([*CASES.values()] * 2))
+    assert by_id(judged, "host", "path", "rule", "verdict") == expected
     assert "Exchange" not in physical_plan(judged)
 
 
