@@ -158,8 +158,8 @@ def _scan(
     """The documents with a working column of findings, and that column's name."""
     spark, name = docs.sparkSession, unused_name("findings", docs)
     for number, part in enumerate(_benchmark_parts(benchmark, max_indexed_bytes)):
-        items = part.toArrow()
-        ngrams = NgramSet(items["item_id"].to_pylist(), items["text"].combine_chunks(), window_words)
+        item_ids, texts = part.toArrow().columns
+        ngrams = NgramSet(item_ids.to_pylist(), texts.combine_chunks(), window_words)
         scan = chunked_udf(spark, partial(_find, spark.sparkContext.broadcast(ngrams)), _FINDINGS)
         docs, earlier = (materialize(docs), [name]) if number else (docs, [])
         docs = docs.withColumn(name, scan(text_or_empty("text"), *earlier))

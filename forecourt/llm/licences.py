@@ -29,7 +29,9 @@ MAX_PARAGRAPHS = 5
 UNKNOWN = "Unknown"
 
 # Every notice holds one of these, so prose without them need not be compared.
-_CUES = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|gpl|cc.by|cc0"
+_CUES = (
+    r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|gpl|cc.by|cc0"
+)
 _CUE = re.compile(_CUES)
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(md|rst|txt|lesser))?\z"
 _TERM = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")

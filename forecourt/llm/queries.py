@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import bpe, chat, decontamination, main_text, simhash, token_files, toxicity
+from forecourt.llm.licences import scan_licences
+from forecourt.llm.syncmers import fingerprint_documents
 from forecourt.llm.url_filter import ALLOW, BLOCK, index_rules, judge_urls
 from forecourt.session import local_frame
 from forecourt.sources.tables import read_table_as_stored
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import output_folder
 
 FOLDS = 5
 END_OF_DOCUMENT = 2
@@ -59,6 +61,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def file_licences(spark: SparkSession, files_table: str) -> DataFrame:
+    """The licence of every file in a Parquet table of doc_id, repository, path and text."""
+    return scan_licences(spark.read.parquet(files_table))
+
+
+def document_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's closed syncmers: their positions and their hashes."""
+    docs = fingerprint_documents(read_table_as_stored(spark, data_dir, "documents"))
+    return docs.select("doc_id", "anchors.*")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table_as_stored(spark, data_dir, "documents"))
@@ -80,7 +93,7 @@ def token_file_index(
 
     Without ``out_dir`` the files last only as long as the application.
     """
-    docs, folder = read_table_as_stored(spark, data_dir, "documents"), out_dir or scratch_folder(spark)
+    docs, folder = read_table_as_stored(spark, data_dir, "documents"), output_folder(spark, out_dir)
     token_files.write_token_files(docs, folder, END_OF_DOCUMENT, tokenizer_file)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

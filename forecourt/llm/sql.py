@@ -31,7 +31,8 @@ item_windows AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first,
            unnest([array_to_string(words[i:i + size - 1], ' ')
                    FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items WHERE size > 0)) AS size FROM docs)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items WHERE size > 0)) AS size
+          FROM docs)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
     FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS word

@@ -72,9 +72,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_long_dialogues_are_cut_into_full_parts_even_if_their_turns_tie(spark):
-    draw = random.Random(3)
+    pick = random.Random(3).choice
     rows = [
-        (draw.choice([None, 1, 1, n]), draw.choice([None, 0, n**3]), draw.choice("ABC"), str(n % 300))
+        (pick([None, 1, 1, n]), pick([None, 0, n**3]), pick("ABC"), str(n % 300))
         for n in range(900)
     ]
     rendered = rotate_perspectives(local_frame(spark, rows, SCHEMA).repartition(5), max_turns=16)

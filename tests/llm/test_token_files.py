@@ -87,7 +87,7 @@ def test_a_corpus_of_no_or_empty_texts_is_written_once(spark, tmp_path, count):
         write_token_files(documents(spark, []), str(tmp_path), 2)
 
 
-def test_stored_documents_are_written_in_order_and_close_to_their_entropy(spark, data_dir, tmp_path):
+def test_stored_documents_are_written_in_order_and_near_their_entropy(spark, data_dir, tmp_path):
     texts = sorted(by_id(read_table_as_stored(spark, data_dir, "documents"), "text").items())
     tokenizer, corpus, expected = Tokenizer.from_file(WORD_TOKENIZER), [], []
     for doc_id, text in texts:
