@@ -1,7 +1,8 @@
-"""From raw documents to token ids: drop toxic text, near copies and benchmark leaks, then encode."""
+"""From documents to token ids: drop toxic text, near copies and benchmark leaks, then encode."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.cli import main
 from forecourt.llm.bpe import encode_texts
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.queries import toxicity_model
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})
