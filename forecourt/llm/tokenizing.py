@@ -88,16 +88,17 @@ class WordMemo:
     word's own bytes, so a clash only means that the word is encoded again.
     """
 
-    def __init__(
-        self, encode: Callable[[pa.Array], Ragged], bits: int = MEMO_BITS, max_ids: int = MEMO_IDS
-    ) -> None:
-        self._encode, self._drop = encode, np.uint64(64 - bits)
+    def __init__(self, bits: int = MEMO_BITS, max_ids: int = MEMO_IDS) -> None:
+        self._drop = np.uint64(64 - bits)
         # A slot is a word's lanes, then where its ids start in the pool and how many they are.
         self._slots = np.zeros((1 << bits, MAX_LANES + 1), np.uint64)
         self._pool, self._used, self._max_ids = np.empty(max_ids, np.uint32), 0, max_ids
 
-    def __call__(self, texts: pa.Array) -> Ragged:
-        """The ids of some texts, as a ragged array."""
+    def __call__(self, texts: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of some texts, with ``encode`` for new words.
+
+        The memo keeps no hold on its encoder, so that a worker frees both as soon as a job ends.
+        """
         if self._used > 0.9 * self._max_ids:
             self._slots[:], self._used = 0, 0
         words = Words(texts, BETWEEN_SPACES)
@@ -108,7 +109,7 @@ class WordMemo:
         differs = (stored[:, 0] != first) | (stored[:, 1] != second) | (stored[:, 2] != third)
         places, new = stored[:, -1].astype(np.int64), np.flatnonzero(differs | too_long)
 
-        places[new] = self._learn(words.take(new).cast(pa.string()))
+        places[new] = self._learn(words.take(new).cast(pa.string()), encode)
         new = new[~too_long[new]]
         entries = [first[new], second[new], third[new], places[new].view(np.uint64)]
         self._slots[slots[new]] = np.stack(entries, axis=1)
@@ -116,9 +117,9 @@ class WordMemo:
         sizes = places & 0xFFFFFFFF
         return self._pool.take(ranges(places >> 32, sizes)), offsets_from(sizes)[words.offsets]
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
+    def _learn(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> np.ndarray:
         distinct = words.dictionary_encode()
-        ids, offsets = self._encode(distinct.dictionary)
+        ids, offsets = encode(distinct.dictionary)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
@@ -138,7 +139,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of some non-null texts, as a ragged array."""
-        return self._memo(texts) if self._memo else encode_each(self.encode_all, texts)
+        if self._memo:
+            return self._memo(texts, self.encode_words)
+        return encode_each(self.encode_all, texts)
 
     def encode_all(self, texts: list[str]) -> Sequence[Sequence[int]]:
         """The ids of each text, worked out anew."""
@@ -174,7 +177,7 @@ class TextEncoder:
     @cached_property
     def _memo(self) -> WordMemo | None:
         by_word = piece_pattern(json.loads(self.tokenizer_json)) == WORD_PIECES
-        return WordMemo(self.encode_words) if by_word else None
+        return WordMemo() if by_word else None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

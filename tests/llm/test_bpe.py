@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import json
 import random
+import weakref
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from forecourt.llm.bpe import decode_ids, encode_texts, round_trip
+from forecourt.llm.bpe import StreamCodec, decode_ids, encode_texts, round_trip
 from forecourt.llm.bpe_stream import BpeRules, StreamDecoder, StreamEncoder, byte_alphabet
 from forecourt.llm.queries import bpe_round_trip
 from forecourt.llm.tokenizing import TextEncoder, WordMemo, encode_each
@@ -117,13 +118,22 @@ def test_the_decoder_waits_for_whole_characters_and_marks_broken_ones():
 
 def test_a_tiny_memo_that_clashes_and_overflows_changes_no_id():
     encoder = TextEncoder(Path(WORD_TOKENIZER).read_text())
-    memo = WordMemo(encoder.encode_words, bits=3, max_ids=500)
+    memo = partial(WordMemo(bits=3, max_ids=500), encode=encoder.encode_words)
     awkward = ["", "a a\x00 a\x00\x00", "y" * 24, "y" * 25, "y" * 26, *ODD_TEXTS[5:8]]
     for seed in range(12):
         texts = pa.array([prose(seed % 4, 30), *awkward])
         assert all(map(np.array_equal, memo(texts), encode_each(encoder.encode_all, texts)))
 
 
+@pytest.mark.parametrize("kind", [TextEncoder, StreamCodec])
+def test_an_encoder_and_its_memo_are_freed_without_waiting_for_the_collector(kind):
+    encoder = kind(Path(WORD_TOKENIZER).read_text())
+    encoder.encode(pa.array(["some words"]))
+    reference = weakref.ref(encoder)
+    del encoder
+    assert reference() is None
+
+
 def test_words_of_any_characters_get_the_same_ids_in_lines_as_alone():
     encoder = TextEncoder(Path(WORD_TOKENIZER).read_text())
     words = [form.format(chr(point)) for point in range(0x600) for form in ("{}", "A{0}{0}'s")]
