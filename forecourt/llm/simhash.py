@@ -73,16 +73,17 @@ def drop_near_duplicates(
     It is the row with the smallest id; a null id comes last. Of rows with the same id and text, one
     stays. Null and blank texts are one group.
     """
-    key = unused_name("row", docs)
+    key = [unused_name(name, docs) for name in ("row", "text_hash")]
     keepers = (
         _group(docs, shingle_words, max_distance, cell_rows)
         .where(F.col("component") == _node(_id()))
         .groupBy("component")
-        .agg(F.struct("component.id", F.min("text_hash").alias("text_hash")).alias(key))
-        .select(key)
+        .agg(F.min("text_hash").alias("text_hash"))
+        .select("component.id", "text_hash")
     )
-    rows = docs.withColumn(key, F.struct(_id().alias("id"), _text_hash())).dropDuplicates([key])
-    return rows.join(keepers, key, "left_semi").drop(key)
+    # Folding repeated rows and picking the keepers share the one shuffle of the texts.
+    rows = docs.withColumns(dict(zip(key, (_id(), _text_hash()), strict=True))).dropDuplicates(key)
+    return rows.join(keepers.toDF(*key), key, "left_semi").drop(*key)
 
 
 def _id() -> Column:

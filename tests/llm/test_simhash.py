@@ -10,10 +10,10 @@ from xxhash import xxh64_intdigest
 from forecourt.llm.pivot_search import close_pairs, link_fingerprints
 from forecourt.llm.queries import simhash_components
 from forecourt.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from forecourt.session import local_frame
+from forecourt.session import local_frame, session_settings
 from forecourt.sources.tables import read_table_as_stored
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, with_clashes
 
 
 def plain_simhash(text):
@@ -99,5 +99,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[n][:2] for n in (1, 2, 5, 7, 8)])
 
 
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, ["a b", "A B", "c"]))
+        # One is that of the texts, the other that of the keepers' ids.
+        assert len(re.findall(r"Exchange hashpartitioning\(\S*_row", physical_plan(kept))) == 2
+        assert_rows(kept, [(0, "a b"), (2, "c")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
