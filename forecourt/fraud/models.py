@@ -170,7 +170,8 @@ def fit_forest(
         minInstancesPerNode=shape.min_leaf_rows,
         seed=seed,
     )
-    return FraudModel(estimator.fit(examples), codes, scaling={})
+    # A copy has no training summary, which would drag the session into every scoring task.
+    return FraudModel(estimator.fit(examples).copy(), codes, scaling={})
 
 
 def feature_importance(model: FraudModel) -> DataFrame:

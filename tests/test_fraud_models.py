@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from forecourt.cards import queries as card_queries
@@ -130,6 +131,11 @@ def test_the_forest_relies_on_the_feature_that_gives_fraud_away(forest):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, separable, forest):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(forest.predict(separable.test).collect()) == 120
+
+
 def test_trees_grow_as_far_as_their_shape_allows(separable):
     noise = separable.train.withColumn("is_fraud", F.pmod(F.hash("txn_id"), 2))
 
