@@ -6,7 +6,8 @@ unique runs stay. Markup settles what repetition cannot: adverts and reader comm
 every page, and an article may rightly quote a passage that other articles quote too.
 
 A large host is dealt into shards of bounded size, each with its own suffix array. Their page
-counts are added up, so thresholds apply to the whole host.
+counts are added up and return to the shards that hold each substring, so thresholds apply to the
+whole host and no task holds all of a host's repeats.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_from, row_of_each
@@ -38,14 +39,13 @@ class Boilerplate:
     """What counts as a host's template.
 
     A block is repeated if substrings of ``min_tokens`` tokens or more, each found on ``min_pages``
-    pages and ``min_share`` of the host's pages, cover ``min_cover`` of it. It is site-wide if they
-    are found on ``site_wide_pages`` pages and ``site_wide_share`` of them.
+    pages of the host, however large, cover ``min_cover`` of it. It is site-wide if they are found
+    on ``site_wide_pages`` pages and ``site_wide_share`` of the host's pages.
     """
 
     min_tokens: int = 8
     min_cover: float = 0.75
     min_pages: int = 2
-    min_share: float = 0.01
     site_wide_pages: int = 8
     site_wide_share: float = 0.8
 
@@ -64,17 +64,12 @@ def extract_main_text(
     counts as a page and gives one row, repeated ones too. Other columns are ignored.
     """
     shards = _deal_into_shards(pages, shard_pages).groupBy("host", "shard")
-    enough = F.greatest(F.lit(rules.min_pages), F.col("host_pages") * rules.min_share)
-    counted = "host long, shards int, host_pages long, substring long, pages long"
-    # A host has at most a mean page's tokens, divided by ``min_share``, of such substrings.
+    counted = "host long, shard int, substring long, pages long"
+    # A substring has one row for each shard that holds it, not one for each page.
     templates = (
         shards.applyInArrow(lambda shard: _count_substrings(rules, shard), counted)
-        .groupBy("host", "shards", "host_pages", "substring")
-        .agg(F.sum("pages").alias("pages"))
-        .where(F.col("pages") >= enough)
-        .groupBy("host", "shards")
-        .agg(F.sort_array(F.collect_list(F.struct("substring", "pages"))).alias("template"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "substring")))
+        .where(F.col("pages") >= rules.min_pages)
     )
     kept = f"page_id {pages.select('page_id').dtypes[0][1]}, url string, text string"
     together = shards.cogroup(templates.groupBy("host", "shard"))
@@ -156,8 +151,7 @@ def _count_substrings(rules: Boilerplate, pages: pa.Table) -> pa.Table:
     return pa.table(
         {
             "host": pa.repeat(pages["host"][0], told),
-            "shards": pa.repeat(pages["shards"][0], told),
-            "host_pages": pa.repeat(stream.host_pages, told),
+            "shard": pa.repeat(pages["shard"][0], told),
             "substring": stream.substrings(rules.min_tokens)[positions[worth_telling]],
             "pages": counts[worth_telling],
         }
@@ -169,7 +163,7 @@ def _remove_template(rules: Boilerplate, pages: pa.Table, templates: pa.Table) -
     if len(pages):
         stream = _Stream(pages)
         sizes = np.diff(stream.block_offsets)
-        repeats = _block_repeats(stream, templates["template"].combine_chunks().flatten(), rules)
+        repeats = _block_repeats(stream, templates.sort_by("substring"), rules)
         for page in stream.pages():
             kept = _kept(stream.zones[page], sizes[page], repeats[page], stream.host_pages, rules)
             lines = (stream.blocks[block] for block in page.start + np.flatnonzero(kept))
@@ -177,21 +171,23 @@ def _remove_template(rules: Boilerplate, pages: pa.Table, templates: pa.Table) -
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _block_repeats(stream: _Stream, template: pa.StructArray, rules: Boilerplate) -> np.ndarray:
-    """On how many pages each block's covered tokens stand on average; 1 if too few are covered."""
+def _block_repeats(stream: _Stream, template: pa.Table, rules: Boilerplate) -> np.ndarray:
+    """For each block, the most pages that ``min_cover`` of its tokens stand on; at least 1."""
     sizes = np.diff(stream.block_offsets)
     if not len(template) or not len(sizes):
         return np.ones(len(sizes))
-    known, pages = (template.field(name).to_numpy() for name in ("substring", "pages"))
+    known, pages = (template[name].to_numpy() for name in ("substring", "pages"))
     substrings = stream.substrings(rules.min_tokens)
     nearest = np.searchsorted(known, substrings).clip(max=len(known) - 1)
     starts = np.flatnonzero(known[nearest] == substrings)
     repeats = np.zeros(len(stream.tokens), np.int64)
     for step in range(rules.min_tokens):
         repeats[starts + step] = np.maximum(repeats[starts + step], pages[nearest[starts]])
-    covered = np.add.reduceat(repeats > 0, stream.block_offsets[:-1], dtype=int)
-    mean = np.add.reduceat(repeats, stream.block_offsets[:-1]) / covered.clip(1)
-    return np.where(covered >= rules.min_cover * sizes, mean, 1)
+    # Unlike a mean, this is not lowered by a rare repeat in the rest of a site-wide block.
+    spare = sizes - np.ceil(rules.min_cover * sizes).astype(int).clip(1, sizes)
+    span = repeats.max() + 1
+    ascending = np.sort(stream.block_of * span + repeats)
+    return (ascending[stream.block_offsets[:-1] + spare] % span).clip(1)
 
 
 def _kept(

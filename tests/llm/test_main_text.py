@@ -78,6 +78,24 @@ def test_a_rare_repeat_is_found_however_its_host_is_sharded(spark, shard_pages):
     assert extract(spark, pages, shard_pages=shard_pages) == articles
 
 
+def test_a_rare_repeat_is_found_however_large_its_host(spark):
+    articles, teaser, notice = [prose(n) for n in range(4000)], prose("teaser", 20), prose("n", 20)
+    pages = [
+        unmarked(MENU, text, teaser * (n % 2000 == 0), notice * (n % 125 == 1))
+        for n, text in enumerate(articles)
+    ]
+    assert extract(spark, pages) == articles
+
+
+def test_a_site_wide_block_goes_even_if_its_end_is_a_rare_repeat(spark):
+    articles, notice = [prose(n) for n in range(300)], prose("notice", 30)
+    pages = [
+        f"<article><p>{text}<p>{notice} {prose(('author', n // 2), 9)}</article>"
+        for n, text in enumerate(articles)
+    ]
+    assert extract(spark, pages) == articles
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     articles = [prose(max(n, 2)) for n in range(10)]
     marked = [f"<nav>{MENU}</nav><article><p>{LEGAL}<p>edit {n}</article>" for n in range(12)]
