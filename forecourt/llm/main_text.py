@@ -30,7 +30,7 @@ from forecourt.sources.workspace import materialize
 
 SHARD_BYTES = 4 << 20
 SHARD_PAGES = 500
-# From this many pages on, a shard is sure to hold a site-wide substring more than once.
+# With this many pages of a host or section, a shard is sure to hold its template more than once.
 _TELLING_SHARD_PAGES = 32
 
 
@@ -40,7 +40,8 @@ class Boilerplate:
 
     A block is repeated if substrings of ``min_tokens`` tokens or more, each found on ``min_pages``
     pages of the host, however large, cover ``min_cover`` of it. It is site-wide if they are found
-    on ``site_wide_pages`` pages and ``site_wide_share`` of the host's pages.
+    on ``site_wide_pages`` pages and ``site_wide_share`` of the pages of the host, or of the page's
+    section: the first folder in its path. Pages outside any folder are a section too.
     """
 
     min_tokens: int = 8
@@ -56,14 +57,14 @@ def extract_main_text(
     """Turn pages (page_id, url, html) into (page_id, url, text), one line for each block kept.
 
     Blocks that the markup calls menus, headers, footers, sidebars, notices, adverts, forms or
-    comments go. Where it marks the article, only site-wide blocks are cut from that. Elsewhere a
-    block goes if it is repeated at least twice as often as the page's own body, so copies of a
-    page keep their text.
+    comments go. Where it marks the article, only blocks on most pages of the host or section are
+    cut from that. Elsewhere a block goes if it is repeated at least twice as often as the page's
+    own body, so copies of a page keep their text.
 
     Null or empty HTML gives empty text. Pages without a host are treated as one host. Every row
     counts as a page and gives one row, repeated ones too. Other columns are ignored.
     """
-    shards = _deal_into_shards(pages, shard_pages).groupBy("host", "shard")
+    shards = _deal_into_shards(pages, rules, shard_pages).groupBy("host", "shard")
     counted = "host long, shard int, substring long, pages long"
     # A substring has one row for each shard that holds it, not one for each page.
     templates = (
@@ -76,14 +77,16 @@ def extract_main_text(
     return together.applyInArrow(lambda shard, found: _remove_template(rules, shard, found), kept)
 
 
-def _deal_into_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
+def _deal_into_shards(pages: DataFrame, rules: Boilerplate, shard_pages: int) -> DataFrame:
     """Parse each page once, and shuffle only its compressed blocks, which both passes then read."""
     host = F.lower(F.regexp_extract(text_or_empty("url"), r"://([^/?#]*)", 1))
+    section = F.regexp_extract(text_or_empty("url"), r"://[^/?#]*(/[^/?#]*/)?", 1)
     pages = pages.select(
         "page_id",
         F.col("url").cast("string"),
         text_or_empty("html").alias("html"),
         F.xxhash64(host).alias("host"),
+        F.xxhash64(host, section).alias("section"),
     )
     needed = F.greatest(F.sum(F.octet_length("html")) / SHARD_BYTES, F.count("*") / shard_pages)
     large_hosts = materialize(
@@ -91,9 +94,17 @@ def _deal_into_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
         .agg(F.ceil(needed).cast("int").alias("shards"), F.count("*").alias("host_pages"))
         .where(F.col("shards") > 1)
     )
+    sections = materialize(
+        pages.groupBy("host", "section")
+        .agg(F.count("*").alias("section_pages"))
+        .where(F.col("section_pages") >= rules.site_wide_pages)
+        .join(large_hosts, "host", "left_semi")
+        .drop("host")
+    )
     parse = chunked_udf(pages.sparkSession, _pack_blocks, "binary")
-    parsed = pages.select("page_id", "url", "host", parse("html").alias("blocks"))
+    parsed = pages.select("page_id", "url", "host", "section", parse("html").alias("blocks"))
     identity = ["page_id", "url", "blocks"]
+    parsed = join_lookup(parsed, sections, ["section"], "left", ["page_id", "url"])
     return (
         join_lookup(parsed, large_hosts, ["host"], "left", identity)
         .withColumn("shards", F.coalesce("shards", F.lit(1)))
@@ -126,58 +137,90 @@ class _Stream:
         hashes = words.hashes()
         # A sentence in an advert is not the same as that sentence in the article.
         self.tokens = combine(hashes[words.offsets[self.block_of]], hashes)
-
-    def substrings(self, length: int) -> np.ndarray:
-        """Names for the substrings at each position, by which shards compare their findings."""
-        return window_hashes(self.tokens, length).view(np.int64)
+        self.page_of = row_of_each(self.page_offsets)[self.block_of]
+        sections = pages["section"].to_numpy().view(np.uint64)
+        # Under these names, each section's substrings are counted apart from the other sections'.
+        self.section_tokens = combine(sections[self.page_of], self.tokens)
+        _, section_of, counts = np.unique(sections, return_inverse=True, return_counts=True)
+        self.section_pages = self.section_pages_here = counts[section_of]
+        if len(pages) < self.host_pages:
+            self.section_pages = pages["section_pages"].fill_null(0).to_numpy()
 
     def pages(self) -> Iterator[slice]:
         """The blocks of each page."""
         return (slice(first, end) for first, end in pairwise(self.page_offsets.tolist()))
 
 
+def _substrings(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Names for the substrings at each position, by which shards compare their findings."""
+    return window_hashes(tokens, length).view(np.int64)
+
+
 def _count_substrings(rules: Boilerplate, pages: pa.Table) -> pa.Table:
-    """The substrings of one shard that may belong to the template, with their page counts."""
-    stream = _Stream(pages)
-    owners = row_of_each(stream.page_offsets)[stream.block_of]
-    positions, counts = substring_spread(stream.tokens, owners, rules.min_tokens)
+    """The substrings of one shard that may belong to a template, with their page counts."""
+    stream, length = _Stream(pages), rules.min_tokens
+    in_article = offsets_from(stream.zones[stream.block_of] == Zone.ARTICLE)
+
+    at, counts = substring_spread(stream.tokens, stream.page_of, length)
     worth_telling = counts > 1
-    if pages["shards"][0].as_py() > 1:
+    if len(pages) < stream.host_pages:
         # What is single here may be repeated in other shards, but it cannot be site-wide.
-        outside = offsets_from(stream.zones[stream.block_of] != Zone.ARTICLE)
-        worth_telling |= outside[positions + rules.min_tokens] > outside[positions]
+        worth_telling |= in_article[at + length] - in_article[at] < length
         worth_telling |= len(pages) < _TELLING_SHARD_PAGES
-    told = int(worth_telling.sum())
+    of_host = _substrings(stream.tokens, length)[at[worth_telling]], counts[worth_telling]
+
+    at, counts = substring_spread(stream.section_tokens, stream.page_of, length)
+    here, whole = (n[stream.page_of[at]] for n in (stream.section_pages_here, stream.section_pages))
+    worth_telling = (counts > 1) | (here < _TELLING_SHARD_PAGES)
+    worth_telling &= in_article[at + length] > in_article[at]
+    worth_telling &= _is_site_wide(counts + whole - here, whole, rules)
+    names = _substrings(stream.section_tokens, length)
+    of_sections = names[at[worth_telling]], counts[worth_telling]
+
+    substrings, counts = np.hstack([of_host, of_sections])
     return pa.table(
         {
-            "host": pa.repeat(pages["host"][0], told),
-            "shard": pa.repeat(pages["shard"][0], told),
-            "substring": stream.substrings(rules.min_tokens)[positions[worth_telling]],
-            "pages": counts[worth_telling],
+            "host": pa.repeat(pages["host"][0], len(counts)),
+            "shard": pa.repeat(pages["shard"][0], len(counts)),
+            "substring": substrings,
+            "pages": counts,
         }
     )
 
 
-def _remove_template(rules: Boilerplate, pages: pa.Table, templates: pa.Table) -> pa.Table:
+def _is_site_wide(repeats: np.ndarray, pages: np.ndarray | int, rules: Boilerplate) -> np.ndarray:
+    least = max(rules.min_pages, rules.site_wide_pages)
+    return repeats >= np.maximum(least, rules.site_wide_share * pages)
+
+
+def _remove_template(rules: Boilerplate, pages: pa.Table, template: pa.Table) -> pa.Table:
     texts = []
     if len(pages):
-        stream = _Stream(pages)
+        stream, template = _Stream(pages), template.sort_by("substring")
         sizes = np.diff(stream.block_offsets)
-        repeats = _block_repeats(stream, templates.sort_by("substring"), rules)
+        repeats = _block_repeats(stream, stream.tokens, template, rules)
+        wide = _is_site_wide(
+            _block_repeats(stream, stream.section_tokens, template, rules),
+            stream.section_pages[row_of_each(stream.page_offsets)],
+            rules,
+        )
         for page in stream.pages():
-            kept = _kept(stream.zones[page], sizes[page], repeats[page], stream.host_pages, rules)
+            zones = stream.zones[page]
+            kept = _kept(zones, sizes[page], repeats[page], wide[page], stream.host_pages, rules)
             lines = (stream.blocks[block] for block in page.start + np.flatnonzero(kept))
             texts.append(b"\n".join(line.partition(b" ")[2] for line in lines))
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _block_repeats(stream: _Stream, template: pa.Table, rules: Boilerplate) -> np.ndarray:
+def _block_repeats(
+    stream: _Stream, tokens: np.ndarray, template: pa.Table, rules: Boilerplate
+) -> np.ndarray:
     """For each block, the most pages that ``min_cover`` of its tokens stand on; at least 1."""
     sizes = np.diff(stream.block_offsets)
     if not len(template) or not len(sizes):
         return np.ones(len(sizes))
     known, pages = (template[name].to_numpy() for name in ("substring", "pages"))
-    substrings = stream.substrings(rules.min_tokens)
+    substrings = _substrings(tokens, rules.min_tokens)
     nearest = np.searchsorted(known, substrings).clip(max=len(known) - 1)
     starts = np.flatnonzero(known[nearest] == substrings)
     repeats = np.zeros(len(stream.tokens), np.int64)
@@ -191,17 +234,24 @@ def _block_repeats(stream: _Stream, template: pa.Table, rules: Boilerplate) -> n
 
 
 def _kept(
-    zones: np.ndarray, sizes: np.ndarray, repeats: np.ndarray, host_pages: int, rules: Boilerplate
+    zones: np.ndarray,
+    sizes: np.ndarray,
+    repeats: np.ndarray,
+    section_wide: np.ndarray,
+    host_pages: int,
+    rules: Boilerplate,
 ) -> np.ndarray:
     """Which of one page's blocks are its main text."""
     zone = zones.max(initial=Zone.UNMARKED)
     content = zones == zone
-    on_most_pages = repeats >= max(rules.min_pages, rules.site_wide_share * host_pages)
     if zone == Zone.ARTICLE:
-        own = content & ~(on_most_pages & (repeats >= rules.site_wide_pages))
+        not_the_hosts = content & ~_is_site_wide(repeats, host_pages, rules)
         # An article that is mostly site-wide is one of many copies, not a template.
-        return own if 2 * sizes[own].sum() > sizes[content].sum() else content
-    own = content & ~on_most_pages
+        for own in (not_the_hosts & ~section_wide, not_the_hosts):
+            if 2 * sizes[own].sum() > sizes[content].sum():
+                return own
+        return content
+    own = content & (repeats < max(rules.min_pages, rules.site_wide_share * host_pages))
     if not own.any():
         return content
     copies = repeats[own][sizes[own].argmax()]

@@ -110,6 +110,21 @@ def test_an_article_keeps_quoted_passages_but_not_site_wide_ones(spark):
     assert extract(spark, pages) == ["\n".join(body) for body in bodies]
 
 
+@pytest.mark.parametrize("shard_pages", [3, 50, 500])
+def test_a_notice_in_every_article_of_one_section_goes_only_there(spark, shard_pages):
+    notice, short_notice = prose("notice", 20), prose("short notice", 10)
+    cases = [("en", [prose(n)], [notice]) for n in range(150)]
+    cases += [("de", [prose(n), *[notice] * (n % 10 == 0)], []) for n in range(150, 290)]
+    cases += [("fr", [prose(n)], [short_notice]) for n in range(290, 299)]
+    cases += [("copies", [prose("copy")], [])] * 10
+    rows = [
+        (n, f"http://h.test/{section}/{n}", f"<article>{unmarked(*body, *extra, MENU)}</article>")
+        for n, (section, body, extra) in enumerate(cases)
+    ]
+    texts = extract_main_text(local_frame(spark, rows, SCHEMA), shard_pages=shard_pages)
+    assert by_id(texts, "text") == {n: "\n".join(body) for n, (_, body, _) in enumerate(cases)}
+
+
 def test_markup_removes_what_never_repeats(spark):
     page = (
         '<body class="sidebar"><header><h1>Site</h1></header><div class="has-sidebar"><main>'
