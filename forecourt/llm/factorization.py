@@ -1,13 +1,49 @@
 """A second-order factorization machine for two classes (Rendle, "Factorization Machines", 2010)."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 BATCH_ROWS = 128
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as the columns and values of its entries, and the offsets at which rows start."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``array @ rows`` to this class.
+    __array_ufunc__ = None
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __pow__(self, power: int) -> "SparseRows":
+        return replace(self, values=self.values**power)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        product = np.zeros((len(self), *dense.shape[1:]), dense.dtype)
+        filled = np.flatnonzero(np.diff(self.offsets))
+        for sums, vector in zip(*np.atleast_2d(product.T, dense.T), strict=True):
+            sums[filled] = np.add.reduceat(vector[self.columns] * self.values, self.offsets[filled])
+        return product
+
+    def __rmatmul__(self, dense: np.ndarray) -> np.ndarray:
+        product = np.zeros((*dense.shape[:-1], self.width), self.values.dtype)
+        sizes = np.diff(self.offsets)
+        for sums, vector in zip(*np.atleast_2d(product, dense), strict=True):
+            sums[:] = np.bincount(self.columns, vector.repeat(sizes) * self.values, self.width)
+        return product
+
+
+Rows = np.ndarray | SparseRows
+
+
 @dataclass(frozen=True)
 class Training:
     """Settings of a fit. Small samples are passed over until ``min_steps`` batches are done."""
@@ -30,33 +66,33 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probability(self, rows: np.ndarray) -> np.ndarray:
+    def probability(self, rows: Rows) -> np.ndarray:
         """The probability of class 1 for each row, in time linear in the number of features."""
         pairs = np.square(rows @ self.factors).sum(axis=1)
-        pairs -= np.square(rows) @ np.square(self.factors).sum(axis=1)
+        pairs -= rows**2 @ np.square(self.factors).sum(axis=1)
         log_odds = (self.bias + rows @ self.weights + pairs / 2).astype(np.float64)
         return np.exp(-np.logaddexp(0, -log_odds))
 
-    def gradients(self, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, rows: Rows, labels: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean log loss in the bias, the weights and the factors."""
-        errors = ((self.probability(rows) - labels) / len(rows)).astype(rows.dtype)
-        factors = rows.T @ (errors[:, None] * (rows @ self.factors))
-        factors -= (errors @ np.square(rows))[:, None] * self.factors
+        errors = (self.probability(rows) - labels) / len(rows)
+        factors = ((errors * (rows @ self.factors).T) @ rows).T
+        factors -= (errors @ rows**2)[:, None] * self.factors
         return [errors.sum(keepdims=True), errors @ rows, factors]
 
 
 def fit_machine(
-    rows_at: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, width: int, training: Training
+    rows_at: Callable[[np.ndarray], Rows], labels: np.ndarray, width: int, training: Training
 ) -> FactorizationMachine:
     """Minimise penalised log loss with AdaGrad. ``rows_at`` gives the features of some examples."""
     random = np.random.default_rng(training.seed)
     positives = labels.sum()
     # The prior leans to class 0, which is thus the answer of a machine without examples.
     bias = np.log([(positives + 0.5) / (len(labels) - positives + 1)]).astype(np.float32)
-    factors = random.normal(0, 0.01, (width, training.rank)).astype(np.float32)
+    factors = random.normal(0, 0.01, (width, training.rank)).astype(np.float32, order="F")
     machine = FactorizationMachine(bias, np.zeros(width, np.float32), factors)
     if not len(labels):
-        return machine
+        return replace(machine, factors=np.zeros_like(factors))
 
     parameters = [machine.bias, machine.weights, machine.factors]
     rates = [training.learning_rate, training.learning_rate, training.factor_learning_rate]

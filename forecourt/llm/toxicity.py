@@ -4,6 +4,9 @@ A text's terms are its lower-cased words and their beginnings, which stand in fo
 Besides a weight, each term has a short vector, and each pair of terms in a text adds the product
 of their vectors. So an insult can count beside a group's name and not otherwise, which no sum of
 weights can express.
+
+The surest markers and the commonest terms have a column each. All other terms are hashed into
+shared columns, which have weights and vectors too.
 """
 
 from collections.abc import Iterator
@@ -13,11 +16,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import from_binary, row_of_each, to_binary
-from forecourt.llm.factorization import FactorizationMachine, Training, fit_machine
+from forecourt.llm.arrays import row_of_each
+from forecourt.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from forecourt.llm.words import LANE_BYTES, LETTERS_AND_DIGITS, Words, combine
 from forecourt.llm.workers import chunked_udf, chunks, prepare_workers, text_or_empty
 from forecourt.sources.files import join_path
@@ -29,6 +33,7 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
 MARKER_TERMS = 2048
 COMMON_TERMS = 1024
+SHARED_COLUMNS = 1 << 16
 MIN_MARKER_TEXTS = 3
 CONFIDENCE_SIGMAS = 3.0
 BACKGROUND_NORM = 0.5
@@ -38,40 +43,50 @@ _WIDE_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003]"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashed terms that a model uses, and how surely each marks toxic text, from 0 to 1."""
+    """The terms with a column of their own, and how surely each marks toxic text, from 0 to 1."""
 
     terms: np.ndarray
     strengths: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of columns: first those of ``terms``, then the shared ones."""
+        return len(self.terms) + SHARED_COLUMNS
+
     @cached_property
-    def _columns(self) -> np.ndarray:
+    def _own_columns(self) -> np.ndarray:
         columns = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(self.terms)))
         columns[self.terms] = np.arange(1, len(self.terms) + 1)
         return columns
 
     def presence(self, texts: pa.Array) -> np.ndarray:
-        """A matrix that says which of the terms each text holds."""
-        present = np.zeros((len(texts), len(self.terms) + 1), np.uint8)
+        """``text * width + column`` for each column in which a text has a term, ascending."""
+        cells = []
         for rows, terms in hashed_terms(texts):
-            present[rows, self._columns[terms]] = 1
-        return present[:, 1:]
+            own, shared = self._own_columns[terms], len(self.terms) + terms % SHARED_COLUMNS
+            cells.append(rows * self.width + np.where(own, own - 1, shared))
+        cells = np.sort(np.concatenate(cells))
+        return cells[np.diff(cells, prepend=-1) > 0]
 
-    def features(self, present: np.ndarray) -> np.ndarray:
+    def features(self, present: np.ndarray, texts: int) -> SparseRows:
         """Weigh present terms. Markers keep their strength, so a long text cannot dilute them."""
-        background = BACKGROUND_NORM / np.sqrt(present.sum(axis=1, keepdims=True).clip(1))
-        return present * np.maximum(self.strengths, background.astype(np.float32))
+        offsets = np.searchsorted(present, np.arange(texts + 1) * self.width)
+        columns, sizes = present - row_of_each(offsets) * self.width, np.diff(offsets)
+        background = (BACKGROUND_NORM / np.sqrt(sizes.clip(1))).astype(np.float32).repeat(sizes)
+        strengths = np.pad(self.strengths, (0, SHARED_COLUMNS))[columns]
+        return SparseRows(offsets, columns, np.maximum(strengths, background), self.width)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Its size depends on the number of terms kept, not on the corpus."""
+    """A fitted scorer. Its size depends on the number of columns, not on the corpus."""
 
     vocabulary: Vocabulary
     machine: FactorizationMachine
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        features = self.vocabulary.features(self.vocabulary.presence(texts))
+        features = self.vocabulary.features(self.vocabulary.presence(texts), len(texts))
         return pa.array(self.machine.probability(features))
 
 
@@ -101,8 +116,8 @@ def fit_toxicity(
     """Fit a model to ``docs`` (doc_id, text) as ``labels`` (doc_id, toxic) marks them.
 
     The fit uses at most ``max_examples`` labelled documents, drawn by a hash of the id. Spark
-    counts their terms and keeps the surest markers and the commonest terms; only one bit per
-    example and kept term is collected.
+    counts their terms and gives the surest markers and the commonest terms columns of their own;
+    only one bit per example and column is collected, compressed.
 
     Labels other than 0 and 1, and rows without an id, are left out. Copies of a text are one
     example, which is toxic if any label says so. Without examples, every text scores one third.
@@ -121,12 +136,14 @@ def fit_toxicity(
         vocabulary = _choose_vocabulary(counts, marker_terms, common_terms)
         bits, toxic = _collect_examples(examples, vocabulary, max_examples)
 
-    width = len(vocabulary.terms)
+    decompress = zstandard.ZstdDecompressor().decompress
 
-    def rows_at(which: np.ndarray) -> np.ndarray:
-        return vocabulary.features(np.unpackbits(bits[which], axis=1, count=width))
+    def rows_at(which: np.ndarray) -> SparseRows:
+        packed = np.stack([np.frombuffer(decompress(bits[row]), np.uint8) for row in which])
+        present = np.unpackbits(packed, axis=1, count=vocabulary.width).view(bool)
+        return vocabulary.features(np.flatnonzero(present), len(which))
 
-    return ToxicityModel(vocabulary, fit_machine(rows_at, toxic, width, training))
+    return ToxicityModel(vocabulary, fit_machine(rows_at, toxic, vocabulary.width, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -202,15 +219,16 @@ def _choose_vocabulary(counts: DataFrame, marker_terms: int, common_terms: int)
 
 def _collect_examples(
     examples: DataFrame, vocabulary: Vocabulary, max_examples: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Packed presence bits and labels, in an order that partitioning does not change."""
+) -> tuple[list[bytes], np.ndarray]:
+    """Compressed presence bits and labels, in an order that partitioning does not change."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        bits = np.packbits(vocabulary.presence(texts), axis=1)
-        return to_binary(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
+        rows, columns = np.divmod(vocabulary.presence(texts), vocabulary.width)
+        bits = np.zeros((len(texts), -(-vocabulary.width // 8)), np.uint8)
+        np.add.at(bits.ravel(), rows * bits.shape[1] + columns // 8, np.uint8(128 >> columns % 8))
+        return pa.array(map(zstandard.ZstdCompressor(level=1).compress, bits), pa.binary())
 
     packed = chunked_udf(examples.sparkSession, pack, "binary")("text")
     rows = examples.select(packed.alias("bits"), "toxic", F.xxhash64("text").alias("draw"))
     rows = rows.orderBy("draw").limit(max_examples).toArrow()
-    bits, _ = from_binary(rows["bits"].combine_chunks(), np.uint8)
-    return bits.reshape(len(rows), -(-len(vocabulary.terms) // 8)), rows["toxic"].to_numpy()
+    return rows["bits"].to_pylist(), rows["toxic"].to_numpy()
