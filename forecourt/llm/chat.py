@@ -6,7 +6,7 @@ are trained on; everyone else is a user with a name.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import let
@@ -53,7 +53,9 @@ def rotate_perspectives(
     ``end``, counted from zero, of each assistant turn's content and end marker.
 
     A dialogue of more than ``max_turns`` turns is cut into consecutive parts of that many, each
-    rendered for those who speak in it. No turn is lost, and no row or task holds more than a part.
+    rendered for those who speak in it. A later part begins with its context, which is never trained
+    on: the system turns that precede all participants in the first part, and the turn before its
+    own first. No turn is lost, and no row or task holds more than a part and its context.
 
     The speaker ``system`` stays the system. A null speaker is a user without a name. Neither is a
     participant, and a part without participants gives one row whose assistant is null. A null text
@@ -70,15 +72,17 @@ def rotate_perspectives(
     )
     order = ["turn", "speaker", "text"]
     short, long = split_hot_keys(rows, "dialogue", max_turns)
-    parted = short.withColumn("part", F.lit(0).cast("long"))
+    parted = short.withColumns({"part": F.lit(0).cast("long"), "context": F.lit(False)})
     if long is not None:
-        numbered = number_rows(long.distinct(), "dialogue", order, "part")
-        parted = parted.unionByName(numbered.withColumn("part", F.expr(f"part div {max_turns}")))
+        numbered = number_rows(long.distinct(), "dialogue", order, "number")
+        parted = parted.unionByName(_cut_into_parts(numbered, max_turns))
 
-    speakers = F.array_distinct("turns.speaker")
+    speakers = F.array_distinct(F.filter("turns", lambda turn: ~turn["context"])["speaker"])
     return (
         parted.groupBy("dialogue", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order, "context"))).alias("turns"))
+        # A dialogue that fills its last part leaves context for a part that never comes.
+        .where(F.size(speakers) > 0)
         .withColumn("assistant", F.explode_outer(F.filter(speakers, lambda name: name != SYSTEM)))
         .withColumn("messages", F.transform("turns", lambda turn: _message(turn, template)))
         .select(
@@ -92,6 +96,23 @@ def rotate_perspectives(
     )
 
 
+def _cut_into_parts(numbered: DataFrame, max_turns: int) -> DataFrame:
+    """Each turn in its own ``part``, and again in those to which it is ``context``."""
+    number, speaker = F.col("number"), F.col("speaker")
+    own = numbered.withColumn("part", F.expr(f"number div {max_turns}"))
+    preceding = own.where((number + 1) % max_turns == 0).withColumn("part", F.col("part") + 1)
+    so_far = Window.partitionBy("dialogue").orderBy("number")
+    opening = (
+        own.where(number < max_turns)
+        .withColumn("spoken", F.count_if(speaker != SYSTEM).over(so_far))
+        .where((speaker == SYSTEM) & (F.col("spoken") == 0))
+        .drop("spoken", "part")
+        .join(preceding.select("dialogue", "part"), "dialogue")
+    )
+    context = opening.unionByName(preceding).withColumn("context", F.lit(True))
+    return own.withColumn("context", F.lit(False)).unionByName(context).drop("number")
+
+
 def _message(turn: Column, template: ChatTemplate) -> Column:
     speaker = turn["speaker"]
     own = F.coalesce(speaker == F.col("assistant"), F.lit(False))
@@ -101,7 +122,7 @@ def _message(turn: Column, template: ChatTemplate) -> Column:
         role.alias("role"),
         F.when(role == USER, name).alias("name"),
         template.defuse(turn["text"]).alias("content"),
-        own.alias("trained"),
+        (own & ~turn["context"]).alias("trained"),
     )
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from itertools import takewhile
 
 from forecourt.llm.chat import rotate_perspectives
 from forecourt.llm.queries import chat_perspectives
@@ -20,15 +21,18 @@ def plain_rotation(rows, max_turns=1024):
         dialogues[conv_id].add((turn, speaker, text or ""))
     for conv_id, turns in dialogues.items():
         turns = sorted(turns, key=lambda turn: [(value is not None, value) for value in turn])
+        opening = takewhile(lambda turn: turn[1] in (None, "system"), turns[:max_turns])
+        prompt = [turn for turn in opening if turn[1] == "system"]
         for first in range(0, len(turns), max_turns):
             part = turns[first : first + max_turns]
+            context = list(dict.fromkeys([*prompt, turns[first - 1]])) if first else []
             for assistant in {speaker for _, speaker, _ in part} - {None, "system"} or [None]:
                 text, trained = "", []
-                for _, speaker, content in part:
+                for at, (_, speaker, content) in enumerate(context + part):
                     roles = {assistant: "assistant", "system": "system", None: "user"}
                     role = roles.get(speaker, f"user name={speaker}")
                     text += f"<|im_start|>{role}\n{content}<|im_end|>\n"
-                    trained += [content + "<|im_end|>"] * (role == "assistant")
+                    trained += [content + "<|im_end|>"] * (role == "assistant" and at >= len(context))
                 yield conv_id, first // max_turns, assistant, text, trained
 
 
@@ -81,6 +85,24 @@ def test_long_dialogues_are_cut_into_full_parts_even_if_their_turns_tie(spark):
     assert_rows(with_trained_text(rendered), plain_rotation(rows, 16))
 
 
+def test_a_later_part_repeats_the_system_prompt_and_the_turn_before_untrained(spark):
+    # The dialogue is made up for the test.
+    said = [("system", "Be kind."), ("Bo", "Hello"), ("Ann", "Why?")]
+    said += [("Bo", "Because."), ("Ann", "Thanks"), ("Bo", "Bye")]
+    turns = local_frame(spark, [(1, n, *turn) for n, turn in enumerate(said)], SCHEMA)
+    views = {row[1:3]: row for row in rotate_perspectives(turns, max_turns=3).collect()}
+    assert sorted(views) == [(0, "Ann"), (0, "Bo"), (1, "Ann"), (1, "Bo")]
+    later = views[1, "Ann"]
+    assert list(map(tuple, later.messages)) == [
+        ("system", None, "Be kind.", False),
+        ("assistant", None, "Why?", False),
+        ("user", "Bo", "Because.", False),
+        ("assistant", None, "Thanks", True),
+        ("user", "Bo", "Bye", False),
+    ]
+    assert [later.text[start:end] for start, end in later.loss_spans] == ["Thanks<|im_end|>"]
+
+
 def test_stored_conversations_are_rendered_without_python(spark, data_dir):
     rendered = chat_perspectives(spark, data_dir)
     assert not re.search("Python|Pandas|Arrow", physical_plan(rendered))
