@@ -7,13 +7,12 @@ TF-IDF vectors. A file that states no licence inherits that of the nearest licen
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +27,11 @@ MAX_TEMPLATE_CHARS = 32 << 20
 MAX_PARAGRAPHS = 5
 UNKNOWN = "Unknown"
 
-# Every notice holds one of these, so prose without them need not be compared.
-_CUES = (
+_ROUNDING = 1e-9
+# Words that often begin and end a notice amid other text. They add passages and exclude none.
+_NOTICE_EDGE = re.compile(
     r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|gpl|cc.by|cc0"
 )
-_CUE = re.compile(_CUES)
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(md|rst|txt|lesser))?\z"
 _TERM = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SENTENCE_END = re.compile(r"(?<=[^\W\d_]{2}[.;])\s|(?<=\d\.)\s|\n")
@@ -68,6 +67,7 @@ class TemplateIndex:
             term: (np.array(list(weights)), np.array(list(weights.values())))
             for term, weights in postings.items()
         }
+        self._cues: dict[float, set[str]] = {}
 
     def _weigh(self, counts: Counter) -> dict[str, float]:
         rarity, rarest = self._rarity.get, self._rarest
@@ -81,10 +81,47 @@ class TemplateIndex:
             products[templates] += vector[term] * weights
         return products / (math.hypot(*vector.values()) or 1)
 
+    def cues(self, min_similarity: float) -> set[str]:
+        """Words of which a passage needs at least one to reach a positive ``min_similarity``.
+
+        A cosine is at most the length of the part of the template's vector that the passage shares.
+        Each template gives its longest words until its terms without a cue fall short of that.
+        """
+        if min_similarity not in self._cues:
+            cues, squares = set(), defaultdict(list)
+            for term, posting in self._postings.items():
+                for template, weight in zip(*posting, strict=True):
+                    squares[template].append((term.split(), weight**2))
+            for own in sorted(squares.values(), key=len):
+                by_word, rest = Counter(), 0.0
+                for words, square in own:
+                    if cues.isdisjoint(words):
+                        by_word[max((len(word), word) for word in words)] += square
+                for (_, word), square in sorted(by_word.items()):
+                    rest += square
+                    if _may_reach(rest, min_similarity):
+                        cues.add(word)
+            self._cues[min_similarity] = cues
+        return self._cues[min_similarity]
+
+    def _most_shared(self, text: str) -> float:
+        """The largest share of a template's squared weights that falls on the text's terms."""
+        shares = np.zeros(len(self._licences))
+        for term in self._postings.keys() & _count_terms(text).keys():
+            templates, weights = self._postings[term]
+            shares[templates] += weights**2
+        return shares.max()
+
     def identify(self, text: str, min_similarity: float) -> Match | None:
         """The best attested licence in a text. A grant outranks a bare reservation of rights."""
-        matches = []
-        for passage in set(_passages(text)) if self._licences else ():
+        cues, matches = self.cues(min_similarity), []
+
+        def is_cued(passage: str) -> bool:
+            return not cues.isdisjoint(_words(passage))
+
+        if not is_cued(text) or not _may_reach(self._most_shared(text), min_similarity):
+            return None
+        for passage in set(_passages(text, is_cued)):
             cosines = self.cosines(passage)
             best = int(cosines.argmax())
             if (cosine := min(float(cosines[best]), 1.0)) >= min_similarity:
@@ -135,13 +172,13 @@ def scan_licences(
 
 
 def _stated_licences(files: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
+    # Derived once here, the cues travel with the index.
+    index.cues(min_similarity)
     shared = files.sparkSession.sparkContext.broadcast(index)
 
     def identify(texts: pa.Array) -> pa.Array:
-        found = [(None, None)] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _CUES)).to_pylist():
-            if match := shared.value.identify(texts[row].as_py(), min_similarity):
-                found[row] = match.licence, match.similarity
+        matches = (shared.value.identify(text, min_similarity) for text in texts.to_pylist())
+        found = [match[:2] if match else (None, None) for match in matches]
         return pa.array(found, pa.struct([("licence", pa.string()), ("similarity", pa.float64())]))
 
     identified = chunked_udf(files.sparkSession, identify, "licence string, similarity double")
@@ -173,14 +210,21 @@ def _folders_down_to(folder: Column) -> Column:
     return let(F.split(folder, "/"), prefixes)
 
 
+def _may_reach(shared_squares: float, min_similarity: float) -> bool:
+    return math.sqrt(shared_squares) >= min_similarity - _ROUNDING
+
+
+def _words(text: str) -> list[str]:
+    return _TERM.findall(text.lower().replace("licence", "license"))
+
+
 def _count_terms(text: str) -> Counter:
-    words = _TERM.findall(text.lower().replace("licence", "license"))
-    words = [word for word in words if word not in ("a", "the")]
+    words = [word for word in _words(text) if word not in ("a", "the")]
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
-def _passages(text: str) -> Iterator[str]:
-    """What may be a notice: sentences, lines and runs of paragraphs that speak of licensing."""
+def _passages(text: str, is_cued: Callable[[str], bool]) -> Iterator[str]:
+    """What may be a notice: sentences, lines and runs of paragraphs that hold a cue."""
     paragraphs = [[]]
     for line in text.splitlines():
         if _TERM.search(line):
@@ -188,14 +232,16 @@ def _passages(text: str) -> Iterator[str]:
         elif paragraphs[-1]:
             paragraphs.append([])
     paragraphs = ["\n".join(lines) for lines in paragraphs]
-    cued = [number for number, paragraph in enumerate(paragraphs) if _CUE.search(paragraph)]
-    for number in cued:
-        lines = paragraphs[number].split("\n")
-        cued_lines = [at for at, line in enumerate(lines) if _CUE.search(line)]
-        yield from (lines[at] for at in cued_lines)
-        yield "\n".join(lines[cued_lines[0] : cued_lines[-1] + 2])
-        yield from filter(_CUE.search, _SENTENCE_END.split(paragraphs[number]))
-        for count in range(1, MAX_PARAGRAPHS + 1):
-            yield "\n".join(paragraphs[number : number + count])
-    if cued:
-        yield "\n".join(paragraphs[cued[0] : cued[-1] + 1])
+    for holds in (is_cued, _NOTICE_EDGE.search):
+        cued = [number for number, paragraph in enumerate(paragraphs) if holds(paragraph)]
+        for number in cued:
+            lines = paragraphs[number].split("\n")
+            cued_lines = [at for at, line in enumerate(lines) if holds(line)]
+            yield from (lines[at] for at in cued_lines)
+            yield "\n".join(lines[cued_lines[0] : cued_lines[-1] + 2])
+            yield from filter(is_cued, _SENTENCE_END.split(paragraphs[number]))
+            for count in range(1, MAX_PARAGRAPHS + 1):
+                for first in range(max(number + 1 - count, 0), number + 1):
+                    yield "\n".join(paragraphs[first : first + count])
+        if cued:
+            yield "\n".join(paragraphs[cued[0] : cued[-1] + 1])

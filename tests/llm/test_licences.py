@@ -1,6 +1,7 @@
 """Licence matching and inheritance. The repositories and their owners are made up."""
 
 import math
+import random
 import textwrap
 
 import pytest
@@ -9,7 +10,7 @@ from forecourt.llm.licence_templates import RESERVED, TEMPLATES
 from forecourt.llm.licences import MIN_SIMILARITY, UNKNOWN, TemplateIndex, scan_licences
 from forecourt.session import local_frame, session_settings
 from tests.comparing import assert_rows
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import by_id, prose, with_clashes
 
 INDEX = TemplateIndex(TEMPLATES)
 SCHEMA = "doc_id long, repository string, path string, text string"
@@ -46,6 +47,7 @@ def test_a_wrapped_comment_header_is_told_from_its_relatives(licence):
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
         ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Creative Commons Attribution-ShareAlike 4.0 International", "CC-BY-SA-4.0"),
         ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
         ("This code is released under the MIT licence", "MIT"),
         (f"{prose(1)}. {APACHE} {prose(2)}", "Apache-2.0"),
@@ -83,5 +85,23 @@ def test_files_inherit_from_the_nearest_folder(spark, broadcast_limit):
         assert_rows(scanned.drop("doc_id", "similarity"), [c[:2] + c[3:] for c in cases])
 
 
+def test_a_callers_template_needs_no_english_licensing_word(spark):
+    # The wording is made up for the test.
+    wording = "Jeder darf dieses Werk ÄNDERN und unentgeltlich weitergeben"
+    texts = [f"{prose(1)}\n{wording}\n{prose(2)}", wording.replace(" Werk ", "\n\nWerk "), prose(3)]
+    files = local_frame(spark, [(n, "a", f"{n}.c", text) for n, text in enumerate(texts)], SCHEMA)
+    found = by_id(scan_licences(files, [("Frei", wording)]), "licence", "similarity")
+    assert found == {0: ("Frei", pytest.approx(1)), 1: ("Frei", pytest.approx(1)), 2: (None, None)}
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, MIN_SIMILARITY, 0.95])
+def test_no_line_that_is_similar_enough_is_skipped(min_similarity):
+    draw = random.Random(0)
+    for _, text in TEMPLATES * 3:
+        line = " ".join(word for word in text.split() if draw.random() < 0.7)
+        similar = INDEX.cosines(line).max() >= min_similarity
+        assert (INDEX.identify(line, min_similarity) is not None) == similar, line
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licences(local_frame(spark, [], SCHEMA)).collect() == []
