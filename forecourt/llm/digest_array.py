@@ -1,33 +1,36 @@
 """A read-only map of strings that workers memory-map instead of loading.
 
-It is three files: the keys' 64-bit xxhash digests in ascending order, each key followed by its
-value in that order, and where those strings end. All workers of an executor share one copy
-through the page cache, and a probe touches only the pages on its way.
+It lies in segments, one file for each range of the keys' 64-bit xxhash digests. A segment holds its
+bounds, the digests in ascending order, where its strings end, and each key followed by its value.
+All workers of an executor share one copy through the page cache, and a probe touches only the
+pages on its way.
 """
 
-import uuid
+import struct
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forecourt.llm.arrays import from_binary
 from forecourt.llm.workers import prepare_workers
-from forecourt.sources.files import create_file, join_path
+from forecourt.sources.files import join_path, list_names, locate, read_file
 from forecourt.sources.workspace import scratch_folder
 
 MAX_BYTES = 16 << 30
+SEGMENT_BYTES = 32 << 20
 SPARK_HASH_SEED = 42
 
-_FILES = {"digests": "<i8", "ends": "<i8", "strings": "u1"}
+# A segment's lowest digest, its highest, and its number of entries.
+_HEADER = struct.Struct("<3q")
 
 
 def digests_of(keys: Sequence[str]) -> np.ndarray:
@@ -54,69 +57,99 @@ def probe(
     return strings.take(pa.array(2 * entry + 1, mask=~found))
 
 
+class Segment(NamedTuple):
+    """A file, by its path on a shared mount or its name among Spark's files, and its header."""
+
+    file: str
+    mounted: bool
+    lowest: int
+    highest: int
+    entries: int
+
+    def mapped(self) -> tuple[np.ndarray, pa.Array]:
+        """The digests and the strings."""
+        path = self.file if self.mounted else SparkFiles.get(self.file)
+        data = np.memmap(path, np.uint8, "r", _HEADER.size)
+        digests, ends, strings = np.split(data, [8 * self.entries, 8 * (3 * self.entries + 1)])
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(strings)]
+        strings = pa.Array.from_buffers(pa.large_string(), 2 * self.entries, buffers)
+        return digests.view("<i8"), strings
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """A handle on the files, small enough to travel with a task."""
 
-    name: str
+    segments: tuple[Segment, ...]
     entries: int
     longest_key: int
 
     @classmethod
     def build(cls, pairs: DataFrame, max_bytes: int = MAX_BYTES) -> "DigestArray":
-        """Sort distinct non-null ``key`` and ``value`` strings, and send the files to executors.
+        """Sort distinct non-null ``key`` and ``value`` strings into the shared folder.
 
-        Executors sort and pack the entries, and their pieces are appended one partition at a time.
-        ``max_bytes`` is the disk space that each executor can spare for its copy.
+        Each range partition writes its own segments, and only their headers are read back.
+        ``max_bytes`` is the disk space that each executor can spare for a copy.
         """
-        spark, name = pairs.sparkSession, uuid.uuid4().hex
+        spark = pairs.sparkSession
         prepare_workers(spark)
         entry_bytes = 24 + F.octet_length("key") + F.octet_length("value")
         totals = pairs.agg(F.count("*"), F.sum(entry_bytes), F.max(F.length("key")))
         entries, size, longest_key = totals.first()
         if not entries:
-            return cls(name, 0, 0)
+            return cls((), 0, 0)
         if size > max_bytes:
             raise ValueError(f"the digest array needs {size} bytes; max_bytes is {max_bytes}")
 
-        pieces = (
+        folder = join_path(scratch_folder(spark), "segments")
+        # The text writer leaves bytes as they are, and reaches any file system that Spark can.
+        (
             pairs.select(F.xxhash64("key").alias("digest"), F.array("key", "value").alias("texts"))
             .orderBy("digest")
-            .mapInArrow(_pack, "digests binary, ends binary, strings binary")
+            .mapInArrow(_pack, "segment binary")
+            .select(F.col("segment").cast("string"))
+            .write.option("maxRecordsPerFile", 1)
+            .text(folder, compression="none")
         )
-        folder = scratch_folder(spark)
-        paths = [join_path(folder, f"{name}.{kind}") for kind in _FILES]
-        with ExitStack() as files:
-            digests, ends, strings = (files.enter_context(create_file(spark, p)) for p in paths)
-            written = np.zeros(1, "<i8")
-            ends(written.tobytes())
-            for piece in pieces.toLocalIterator():
-                written = written[-1] + np.frombuffer(piece.ends, "<i8")
-                digests(piece.digests)
-                ends(written.tobytes())
-                strings(piece.strings)
-            # A file of no bytes cannot be mapped.
-            strings(b"\n")
-        for path in paths:
-            spark.sparkContext.addFile(path)
-        return cls(name, entries, longest_key)
+        return cls(tuple(_share_segments(spark, folder)), entries, longest_key)
 
     def get(self, keys: Sequence[str]) -> dict[str, str]:
         """Those of the keys that are stored, with their values."""
-        if not self.entries:
-            return {}
-        digests, ends, data = (
-            np.memmap(SparkFiles.get(f"{self.name}.{kind}"), dtype, "r")
-            for kind, dtype in _FILES.items()
-        )
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
-        strings = pa.Array.from_buffers(pa.large_string(), 2 * self.entries, buffers)
-        values = probe(digests, strings, keys, digests_of(keys)).to_pylist()
-        return {key: value for key, value in zip(keys, values, strict=True) if value is not None}
+        wanted, found = digests_of(keys), {}
+        for segment in self.segments:
+            rows = np.flatnonzero((segment.lowest <= wanted) & (wanted <= segment.highest))
+            if own := [keys[row] for row in rows]:
+                values = probe(*segment.mapped(), own, wanted[rows]).to_pylist()
+                found.update(pair for pair in zip(own, values, strict=True) if pair[1] is not None)
+        return found
+
+
+def _share_segments(spark: SparkSession, folder: str) -> Iterator[Segment]:
+    """Files on a mount are mapped where they lie. From any other store, Spark hands out copies."""
+    for name in list_names(spark, folder):
+        path = join_path(folder, name)
+        if name.startswith("part-") and (header := read_file(spark, path, _HEADER.size)):
+            uri = locate(spark, path)[1].toUri()
+            if not (mounted := uri.getScheme() == "file"):
+                spark.sparkContext.addFile(path)
+            yield Segment(uri.getPath() if mounted else name, mounted, *_HEADER.unpack(header))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in filter(len, batches):
-        strings, offsets = from_binary(batch["texts"].flatten(), np.uint8)
-        parts = batch["digest"].to_numpy(), offsets[1:], strings
-        yield pa.record_batch([[part.tobytes()] for part in parts], list(_FILES))
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SEGMENT_BYTES:
+            yield _segment(held)
+            held, size = [], 0
+    if held:
+        yield _segment(held)
+
+
+def _segment(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    entries = pa.concat_batches(batches)
+    digests = entries["digest"].to_numpy()
+    strings, offsets = from_binary(entries["texts"].flatten(), np.uint8)
+    header = _HEADER.pack(digests[0], digests[-1], len(digests))
+    return pa.record_batch({"segment": [b"".join([header, digests, offsets, strings])]})

@@ -1,13 +1,15 @@
 """URL rules and the digest array behind them. All addresses are made up."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm.digest_array import probe
+from forecourt.llm.digest_array import DigestArray, probe
 from forecourt.llm.url_filter import index_rules, judge_urls
-from forecourt.session import local_frame
+from forecourt.session import local_frame, session_settings
 from tests.llm.corpus import by_id, physical_plan, with_clashes
 
 RULES = [
@@ -74,6 +76,16 @@ def test_a_long_list_is_written_in_pieces_and_found_again(spark):
         index_rules(listed, max_bytes=1000)
 
 
+def test_each_partition_writes_its_own_segment_and_no_entry_is_collected(spark, monkeypatch):
+    pairs = spark.range(5000).selectExpr("concat('ké', id) as key", "string(id) as value")
+    monkeypatch.setattr(type(pairs), "toLocalIterator", lambda *_: pytest.fail("entries collected"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = DigestArray.build(pairs)
+    bounds = sorted((segment.lowest, segment.highest) for segment in index.segments)
+    assert len(bounds) > 1 and all(low[1] < high[0] for low, high in pairwise(bounds))
+    assert index.get([f"ké{n}" for n in range(6000)]) == {f"ké{n}": str(n) for n in range(5000)}
+
+
 def test_colliding_digests_neither_fake_nor_hide_a_match():
     strings = pa.array(["a", "1", "b", "2", "c", "3", "d", "4"])
     found = probe(np.array([-5, 7, 7, 7]), strings, list("dbxaz"), np.array([7, 7, 7, -5, 9]))
