@@ -1,4 +1,4 @@
-"""The two fraud classifiers: fitting them with MLlib, explaining them, saving and loading them.
+"""The two fraud classifiers: fitting them, explaining them, saving and loading them.
 
 ``train`` always holds usable rows of the feature table, and ``codes`` the merchant codes that
 they were encoded with.
@@ -28,6 +28,8 @@ from forecourt.fraud.features import (
     usable_payments,
     with_merchant_code,
 )
+from forecourt.fraud.forest import BinnedForest, grow_forest
+from forecourt.fraud.trees import Growth
 from forecourt.operators.encoding import CODES_SCHEMA
 from forecourt.operators.ranks import per_class
 from forecourt.operators.scaling import (
@@ -40,12 +42,16 @@ from forecourt.operators.scaling import (
 )
 from forecourt.session import cached, local_frame
 from forecourt.settings import SEED
-from forecourt.sources.files import join_path
+from forecourt.sources.files import exists, join_path
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 TREES = 100
 
+# MLlib keeps a weight per row and tree, and shuffles every counter of every node from each
+# partition. On more training rows than this, ``grow_forest`` does the same work far more cheaply.
+MAX_MLLIB_FOREST_ROWS = 100_000
+
 _MIN_FOREST_PARTITIONS = 8
 _ROWS_PER_FOREST_PARTITION = 250_000
 
@@ -70,7 +76,7 @@ class ForestShape:
 class FraudModel:
     """A classifier with all that scoring needs. ``scaling`` is empty for a forest."""
 
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
+    classifier: LogisticRegressionModel | RandomForestClassificationModel | BinnedForest
     codes: DataFrame
     scaling: Scaling
 
@@ -87,6 +93,9 @@ class FraudModel:
             weights = zip(FEATURES, self.classifier.coefficients.toArray().tolist(), strict=True)
             margin = self.classifier.intercept + sum(scaled[f] * weight for f, weight in weights)
             return rows.withColumn(name, 1 / (1 + F.exp(-margin)))
+        if isinstance(self.classifier, BinnedForest):
+            fraud = self.classifier.probability(rows.sparkSession)
+            return rows.withColumn(name, F.when(is_complete(), fraud))
         filled = {feature: F.coalesce(feature, F.lit(0)) for feature in FEATURES}
         voted = self.classifier.transform(rows.withColumn("features", _vector(filled)))
         fraud = vector_to_array(F.col("probability"))[1]
@@ -159,6 +168,10 @@ def fit_forest(
     train: DataFrame, codes: DataFrame, shape: ForestShape, trees: int = TREES, seed: int = SEED
 ) -> FraudModel:
     """Fit a random forest on rows that are ``laid_out``, or on any filtered part of them."""
+    rows = train.count()
+    if rows > MAX_MLLIB_FOREST_ROWS:
+        growth = Growth(len(FEATURES), shape.max_depth, shape.max_bins, shape.min_leaf_rows, seed)
+        return FraudModel(grow_forest(train, rows, trees, growth), codes, scaling={})
     examples = train.select(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         _vector({feature: F.col(feature) for feature in FEATURES}).alias("features"),
@@ -176,7 +189,11 @@ def fit_forest(
 
 def feature_importance(model: FraudModel) -> DataFrame:
     """Each feature's share of a forest's decrease in Gini impurity; no rows for other models."""
-    shares = model.classifier.featureImportances.toArray().tolist() if model.name == FOREST else []
+    shares = []
+    if isinstance(model.classifier, BinnedForest):
+        shares = model.classifier.importances()
+    elif model.name == FOREST:
+        shares = model.classifier.featureImportances.toArray().tolist()
     ranked = sorted(zip(FEATURES, shares, strict=False), key=lambda share: (-share[1], share[0]))
     rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
     schema = "feature string, importance double, position int"
@@ -195,14 +212,20 @@ def logistic_coefficients(logistic: FraudModel) -> DataFrame:
 
 def save_model(model: FraudModel, path: str) -> None:
     """Save a classifier with its merchant codes and scaling, in place of the last one."""
-    PipelineModel([model.classifier]).write().overwrite().save(join_path(path, "classifier"))
+    if isinstance(model.classifier, BinnedForest):
+        model.classifier.save(model.codes.sparkSession, join_path(path, "classifier"))
+    else:
+        PipelineModel([model.classifier]).write().overwrite().save(join_path(path, "classifier"))
     model.codes.write.mode("overwrite").parquet(join_path(path, "codes"))
     save_scaling(model.codes.sparkSession, model.scaling, join_path(path, "scaling"))
 
 
 def load_model(spark: SparkSession, path: str) -> FraudModel:
     """Load what ``save_model`` saved."""
-    (classifier,) = PipelineModel.load(join_path(path, "classifier")).stages
+    if exists(spark, join_path(path, "classifier", "metadata")):
+        (classifier,) = PipelineModel.load(join_path(path, "classifier")).stages
+    else:
+        classifier = BinnedForest.load(spark, join_path(path, "classifier"))
     codes = spark.read.schema(CODES_SCHEMA).parquet(join_path(path, "codes"))
     return FraudModel(classifier, codes, load_scaling(spark, join_path(path, "scaling")))
 

@@ -1,31 +1,21 @@
 """Running this package's array code in Spark's Python workers, a bounded chunk at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of
-from forecourt.sources.files import create_file, join_path
-from forecourt.sources.workspace import scratch_folder
+from forecourt.workers import ship_library
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 CHUNK_SIZE = 1 << 19
 CHUNK_ROWS = 1024
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed there.
@@ -35,17 +25,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext in _shipped_to:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = join_path(scratch_folder(spark), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
-    with create_file(spark, path) as write:
-        write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def chunks(values: pa.Array) -> Iterator[slice]:
