@@ -161,3 +161,11 @@ def test_cross_validation_grows_each_large_forest_from_the_other_folds(
     assert_rows(validated.where("fold = 3")["txn_id", "forest_probability"], expected.collect())
     assert validated.dropna().count() == 3000
     assert len(csv_records(tmp_path / "fold_scores")[1]) == 10
+
+
+def test_a_large_forest_is_judged_on_every_test_row(
+    spark, payments_dir, holdout, binned, always_binned
+):
+    correct = binned.predict(holdout.test).where("prediction = is_fraud").count()
+    best = queries.select_best_model(spark, payments_dir, SHAPE).where("is_best")
+    assert_rows(best, [(models.FOREST, 600, correct, correct / 600, True)])
