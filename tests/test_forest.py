@@ -14,6 +14,7 @@ from forecourt.fraud import forest, models, queries, trees
 from forecourt.fraud.features import FEATURES
 from forecourt.fraud.selection import Holdout
 from forecourt.fraud.synthetic import draw_labels, generate_transactions
+from forecourt.plans.fraud_run import fraud_model_run
 from forecourt.sources.tables import table_path
 from tests.building import csv_records
 from tests.comparing import assert_rows
@@ -169,3 +170,14 @@ def test_a_large_forest_is_judged_on_every_test_row(
     correct = binned.predict(holdout.test).where("prediction = is_fraud").count()
     best = queries.select_best_model(spark, payments_dir, SHAPE).where("is_best")
     assert_rows(best, [(models.FOREST, 600, correct, correct / 600, True)])
+
+
+def test_the_whole_job_saves_and_explains_a_large_forest(
+    spark, payments_dir, binned, tmp_path, always_binned
+):
+    summary = fraud_model_run(spark, payments_dir, str(tmp_path), SHAPE).first()
+    assert (summary.model_used, summary.training_samples) == (models.FOREST, 2400)
+    assert len(csv_records(tmp_path / "evaluation" / "feature_importance")[1]) == 7
+    saved = models.load_model(spark, str(tmp_path / "model")).classifier
+    for nodes, others in zip(saved.trees, binned.classifier.trees, strict=True):
+        np.testing.assert_array_equal(nodes, others)
