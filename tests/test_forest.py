@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.fraud import forest, models, queries, trees
 from forecourt.fraud.features import FEATURES
+from forecourt.fraud.scoring import score_new_payments
 from forecourt.fraud.selection import Holdout
 from forecourt.fraud.synthetic import draw_labels, generate_transactions
 from forecourt.plans.fraud_run import fraud_model_run
@@ -181,3 +182,21 @@ def test_the_whole_job_saves_and_explains_a_large_forest(
     saved = models.load_model(spark, str(tmp_path / "model")).classifier
     for nodes, others in zip(saved.trees, binned.classifier.trees, strict=True):
         np.testing.assert_array_equal(nodes, others)
+
+
+def test_a_large_forest_scores_new_payments_as_before_it_was_saved(
+    spark, payments_dir, binned, always_binned
+):
+    raw = spark.read.parquet(table_path(payments_dir, "fraud_transaction"))
+    complete, incomplete = scores = sorted(score_new_payments(binned, raw).collect())
+    assert complete.scored and incomplete[1:] == (models.FOREST, False, None, None, None)
+    assert_rows(queries.score_new_transactions(spark, payments_dir, shape=SHAPE), scores)
+
+
+def test_saved_forests_of_both_kinds_replace_one_another(
+    spark, holdout, binned, by_mllib, tmp_path
+):
+    for model in (binned, by_mllib, binned):
+        models.save_model(model, str(tmp_path))
+        loaded = models.load_model(spark, str(tmp_path))
+        assert_rows(loaded.predict(holdout.test), model.predict(holdout.test).collect())
