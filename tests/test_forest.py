@@ -200,3 +200,13 @@ def test_saved_forests_of_both_kinds_replace_one_another(
         models.save_model(model, str(tmp_path))
         loaded = models.load_model(spark, str(tmp_path))
         assert_rows(loaded.predict(holdout.test), model.predict(holdout.test).collect())
+
+
+def test_the_curve_of_a_large_forest_counts_its_test_rows(
+    spark, payments_dir, holdout, binned, always_binned
+):
+    rows = binned.with_probability(holdout.test).toArrow().to_pandas()
+    percent = (100 * rows.fraud_probability).astype(int)
+    expected = [(t, (percent >= t).sum(), rows.is_fraud[percent >= t].sum()) for t in set(percent)]
+    curve = queries.forest_threshold_curve(spark, payments_dir, SHAPE)
+    assert_rows(curve["threshold_percent", "flagged", "frauds_caught"], expected)
