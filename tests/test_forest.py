@@ -210,3 +210,11 @@ def test_the_curve_of_a_large_forest_counts_its_test_rows(
     expected = [(t, (percent >= t).sum(), rows.is_fraud[percent >= t].sum()) for t in set(percent)]
     curve = queries.forest_threshold_curve(spark, payments_dir, SHAPE)
     assert_rows(curve["threshold_percent", "flagged", "frauds_caught"], expected)
+
+
+def test_importances_are_close_to_those_of_mllib(spark, payments_dir, by_mllib, always_binned):
+    ranked = queries.feature_importance(spark, payments_dir, SHAPE)
+    shares = dict(ranked["feature", "importance"].collect())
+    expected = dict(models.feature_importance(by_mllib)["feature", "importance"].collect())
+    assert shares == pytest.approx(expected, abs=0.08)
+    assert sum(shares.values()) == pytest.approx(1)
