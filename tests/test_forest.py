@@ -218,3 +218,11 @@ def test_importances_are_close_to_those_of_mllib(spark, payments_dir, by_mllib,
     expected = dict(models.feature_importance(by_mllib)["feature", "importance"].collect())
     assert shares == pytest.approx(expected, abs=0.08)
     assert sum(shares.values()) == pytest.approx(1)
+
+
+def test_a_large_forest_learns_from_the_training_rows_and_predicts_all(
+    spark, payments_dir, holdout, binned, always_binned
+):
+    predicted = queries.train_forest(spark, payments_dir, SHAPE)
+    assert_rows(predicted, binned.predict(holdout.rows).select(predicted.columns).collect())
+    assert predicted.dropna().count() == 3000
