@@ -1,14 +1,16 @@
 """A random forest for large training sets, grown from counts that Spark adds up.
 
 Each partition keeps its rows as bin numbers, 16 bytes a payment. For every level it counts them
-per tree, node, feature, bin and class. Only the occupied counters are shuffled, by tree, and each
-tree is split where its sums arrive. Every tree thus learns from the rows of all partitions, and as
-the counts are whole numbers, the forest is the same however the rows are divided.
+per tree, node, feature, bin and class, except where the counts follow from those of the level
+before. Only the occupied counters are shuffled, by tree, and each tree is split where its sums
+arrive. Every tree thus learns from the rows of all partitions, and as the counts are whole numbers,
+the forest is the same however the rows are divided.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from forecourt.fraud.trees import (
     NODE,
     BinnedRows,
     Growth,
+    Sapling,
     finished,
     fraud_share,
     impurity_decrease,
-    seedling,
 )
 from forecourt.functions.draws import hash_draw, hash_uniform
 from forecourt.session import cached, local_frame
@@ -31,12 +33,21 @@ from forecourt.workers import ship_library
 
 _MIN_PARTITION_ROWS = 50_000
 _MAX_PARTITION_ROWS = 3_000_000
-_CHUNK_ROWS = 1 << 15
+_CHUNK_ROWS = 1 << 17
 _MIN_EDGE_SAMPLE = 10_000
 
 _BINNED_SCHEMA = "draws binary, labels binary, bins binary"
 _COUNTS_SCHEMA = "tree int, size long, counts binary"
 _TREES_SCHEMA = "tree int, nodes binary"
+_SAPLINGS_SCHEMA = f"{_TREES_SCHEMA}, parents binary, kept binary"
+
+
+class _State(NamedTuple):
+    """The arrays of a ``Sapling`` as they travel between two passes."""
+
+    nodes: bytes
+    parents: bytes
+    kept: bytes
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,12 +92,12 @@ def grow_forest(train: DataFrame, rows: int, trees: int, growth: Growth) -> Binn
         raise ValueError("a forest needs a tree, two bins, a row per leaf and a depth of 0 to 30")
     ship_library(train.sparkSession)
     edges = _bin_edges(train, rows, growth)
-    forest = {tree: seedling() for tree in range(trees)}
+    forest = {tree: _stored(Sapling.sown(growth, tree)) for tree in range(trees)}
     partitions = _partitions(train.sparkSession, rows)
     with cached(_binned(train, edges, partitions, growth)) as binned:
-        while growing := {tree: nodes for tree, nodes in forest.items() if nodes["open"].any()}:
+        while growing := {tree: state for tree, state in forest.items() if _is_growing(state)}:
             forest |= _grow_level(binned, growing, growth)
-    return BinnedForest([finished(nodes, edges) for nodes in forest.values()])
+    return BinnedForest([finished(_nodes(state), edges) for state in forest.values()])
 
 
 def _partitions(spark: SparkSession, rows: int) -> int:
@@ -142,51 +153,69 @@ def _binned(
     return examples.repartition(partitions, "draw").mapInArrow(pack, _BINNED_SCHEMA)
 
 
-def _grow_level(
-    binned: DataFrame, growing: dict[int, np.ndarray], growth: Growth
-) -> dict[int, np.ndarray]:
+def _grow_level(binned: DataFrame, growing: dict[int, _State], growth: Growth) -> dict[int, _State]:
     """Split the open nodes of all growing trees in one pass over the rows."""
     context = binned.sparkSession.sparkContext
     shared = context.broadcast(growing)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _unpacked(batches, growth)
-        for tree, nodes in shared.value.items():
-            size, counts = _compressed(growth.count(tree, nodes, chunks))
+        for tree, state in shared.value.items():
+            size, counts = _compressed(_restored(growth, tree, state).count(chunks))
             yield pa.record_batch({"tree": np.int32([tree]), "size": [size], "counts": [counts]})
 
     def split(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         tree = key[0].as_py()
-        nodes = shared.value[tree]
-        totals = growth.no_counts(tree, nodes)
+        sapling = _restored(growth, tree, shared.value[tree])
+        totals = sapling.no_counts()
         for batch in batches:
             for part in batch.to_pylist():
                 _add_compressed(totals, part["size"], part["counts"])
-        grown = growth.split(tree, nodes, totals)
-        yield pa.record_batch({"tree": np.int32([tree]), "nodes": [grown.tobytes()]})
+        grown = {name: [part] for name, part in _stored(sapling.grown(totals))._asdict().items()}
+        yield pa.record_batch({"tree": np.int32([tree]), **grown})
 
     # Consecutive numbers spread the few trees evenly, which their hashes would not.
     tasks = min(len(growing), context.defaultParallelism)
     counted = binned.mapInArrow(count, _COUNTS_SCHEMA).repartitionById(tasks, "tree")
     try:
-        rows = counted.groupBy("tree").applyInArrow(split, _TREES_SCHEMA).collect()
+        rows = counted.groupBy("tree").applyInArrow(split, _SAPLINGS_SCHEMA).collect()
     finally:
         shared.destroy()
-    return {row.tree: np.frombuffer(row.nodes, NODE) for row in rows}
+    return {tree: _State(*parts) for tree, *parts in rows}
+
+
+def _stored(sapling: Sapling) -> _State:
+    kept = pa.compress(sapling.kept.tobytes(), "zstd", asbytes=True)
+    return _State(sapling.nodes.tobytes(), sapling.parents.tobytes(), kept)
+
+
+def _restored(growth: Growth, tree: int, state: _State) -> Sapling:
+    parents = np.frombuffer(state.parents, np.int64)
+    shape = (growth.features, 2, len(parents), growth.bins)
+    kept = np.frombuffer(pa.decompress(state.kept, 8 * math.prod(shape), "zstd"), np.int64)
+    return Sapling(growth, tree, _nodes(state), parents, kept.reshape(shape))
+
+
+def _nodes(state: _State) -> np.ndarray:
+    return np.frombuffer(state.nodes, NODE)
+
+
+def _is_growing(state: _State) -> bool:
+    return _nodes(state)["open"].any()
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], growth: Growth) -> list[BinnedRows]:
-    """A partition's rows, in chunks small enough for a processor's cache."""
+    """A partition's rows, in chunks small enough for a processor's cache, column by column."""
     parts = [bytearray() for _ in BinnedRows._fields]
     for batch in batches:
         for part, column in zip(parts, batch.columns, strict=True):
             part.extend(b"".join(column.to_pylist()))
     draws, labels, bins = map(np.frombuffer, parts, (np.uint64, np.int8, _bin_type(growth)))
-    whole = (draws, labels, bins.reshape(-1, growth.features))
-    firsts = range(0, len(draws), _CHUNK_ROWS)
-    return [BinnedRows(*(part[first : first + _CHUNK_ROWS] for part in whole)) for first in firsts]
+    bins = bins.reshape(-1, growth.features)
+    chunks = (np.s_[first : first + _CHUNK_ROWS] for first in range(0, len(draws), _CHUNK_ROWS))
+    return [BinnedRows(draws[rows], labels[rows], np.asfortranarray(bins[rows])) for rows in chunks]
 
 
 def _compressed(counts: np.ndarray) -> tuple[int, bytes]:

@@ -1,12 +1,14 @@
 """One decision tree as an array of nodes: counting rows in it, splitting it and walking it."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from forecourt.fraud.routing import Router, busy_splits, pick
+
 # The root comes first. A node's children are ``left`` and the node after that; a leaf has
 # ``left`` 0. Rows above ``threshold`` go right. ``rows`` and ``frauds`` count the tree's sample.
 NODE = np.dtype(
@@ -23,6 +25,11 @@ NODE = np.dtype(
 
 # The most counters that a task holds for a tree. Open nodes beyond that wait for the next pass.
 MAX_COUNTERS = 1 << 23
+# The most counters that a tree keeps from one pass to the next.
+MAX_KEPT_COUNTERS = 1 << 17
+
+# The working arrays of so many rows fit a processor's cache.
+_ROWS_AT_ONCE = 1 << 14
 
 _DRAW_BITS = 16
 _POISSON_STEPS = np.cumsum([2**_DRAW_BITS / math.e / math.factorial(k) for k in range(8)])
@@ -37,6 +44,13 @@ class BinnedRows(NamedTuple):
     bins: np.ndarray
 
 
+class Request(NamedTuple):
+    """Some leaves of a tree, and for each a line of the features to count its rows by."""
+
+    leaves: np.ndarray
+    features: np.ndarray
+
+
 @dataclass(frozen=True)
 class Growth:
     """How the trees of one forest grow. While they do, a threshold is the number of a bin."""
@@ -50,47 +64,53 @@ class Growth:
 
     def sample(self, tree: int, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which rows a tree's bootstrap sample holds, and how often. Only their keys decide."""
-        mixer = self._random(tree, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        lots = (draws * mixer >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-        drawn = np.flatnonzero(lots >= round(_POISSON_STEPS[0]))
-        return drawn, _pick(_TIMES_DRAWN, _pick(lots, drawn))
+        return _bootstrap(draws, self._mixer(tree))
 
-    def candidates(self, tree: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, tree: int, nodes: np.ndarray) -> Request:
         """The nodes to split in this pass, and the random features that each may be split on."""
         tried = math.ceil(math.sqrt(self.features))
         due = np.flatnonzero(nodes["open"])[: max(1, self.max_counters // (2 * tried * self.bins))]
         order = self._random(tree, 1).random((len(nodes), self.features))[due].argsort(axis=1)
-        return due, np.sort(order[:, :tried], axis=1)
+        return Request(due, np.sort(order[:, :tried], axis=1))
 
     def count(self, tree: int, nodes: np.ndarray, chunks: Iterable[BinnedRows]) -> np.ndarray:
-        """Count a tree's sample of some rows by due node, candidate feature, bin and class."""
-        due, candidates = self.candidates(tree, nodes)
-        inner, feature = nodes["left"] > 0, nodes["feature"].astype(np.int64)
-        # Adding a bin above the threshold carries over into the number of the child.
-        step = np.where(inner, nodes["left"], np.arange(len(nodes))) << 32
-        step += inner * (2**32 - 1 - nodes["threshold"].astype(np.int64))
-        # Rows in any other node are counted in a spare last place.
-        start = np.full(len(nodes), len(due) * self.bins)
-        start[due] = np.arange(len(due)) * self.bins
-        tried = np.zeros((candidates.shape[1], len(nodes)), np.int64)
-        tried[:, due] = candidates.T
-        counts = np.zeros((len(tried), 2, len(due) + 1, self.bins), np.int32)
+        """Count a tree's sample of some rows by candidate feature, class, due node and bin."""
+        return self.tally(tree, nodes, chunks, [self.candidates(tree, nodes)])[0]
+
+    def tally(
+        self,
+        tree: int,
+        nodes: np.ndarray,
+        chunks: Iterable[BinnedRows],
+        requests: Sequence[Request],
+    ) -> list[np.ndarray]:
+        """Count as ``count`` does, but for each of some requests that have no leaf in common."""
+        asked_by, line = np.full(len(nodes), -1, np.int8), np.zeros((len(nodes), 2), np.int64)
+        for number, (leaves, _) in enumerate(requests):
+            asked_by[leaves] = number
+            line[leaves] = np.arange(2 * len(leaves)).reshape(2, -1).T
+        router, mixer = Router(nodes, wanted=asked_by >= 0), self._mixer(tree)
+        tallies = [np.zeros(self.shape(request), np.int32) for request in requests]
         for draws, labels, bins in chunks:
-            drawn, times = self.sample(tree, draws)
-            row, node = drawn * self.features, np.zeros(1, np.int64)
-            for _ in range(nodes["depth"][due[-1]]):
-                node = _plus_bin(_pick(step, node), bins, _pick(feature, node) + row)
-                node >>= 32
-            cell = _pick(start, node) + _pick(labels, drawn).astype(np.int64) * counts[0, 0].size
-            for features, counters in zip(tried, counts, strict=True):
-                cells = _plus_bin(cell, bins, _pick(features, node) + row)
-                np.add.at(counters.ravel(), cells, times)
-        return counts[:, :, :-1]
-
-    def no_counts(self, tree: int, nodes: np.ndarray) -> np.ndarray:
-        """Zeros in the shape of ``count``, wide enough to add up the counts of all partitions."""
-        due, candidates = self.candidates(tree, nodes)
-        return np.zeros((candidates.shape[1], 2, len(due), self.bins), np.int64)
+            columns = np.ascontiguousarray(bins.T)
+            exits = router.exits(columns)
+            useful = router.useful_rows(exits)
+            for first in range(0, len(useful), _ROWS_AT_ONCE):
+                some = useful[first : first + _ROWS_AT_ONCE]
+                drawn, times = _bootstrap(pick(draws, some), mixer)
+                drawn = pick(some, drawn)
+                leaves = router.leaves(columns, exits, drawn)
+                asker = pick(asked_by, leaves)
+                sampled = (drawn, pick(line, leaves + leaves + pick(labels, drawn)), times)
+                for number, (request, counts) in enumerate(zip(requests, tallies, strict=True)):
+                    if len(asked := np.flatnonzero(asker == number)):
+                        own = (pick(part, asked) for part in sampled)
+                        _add_rows(counts, request.features, columns, *own)
+        return tallies
+
+    def shape(self, request: Request) -> tuple[int, int, int, int]:
+        """The shape of the counts that answer a request."""
+        return request.features.shape[1], 2, len(request.leaves), self.bins
 
     def split(self, tree: int, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Split each due node where Gini impurity falls most, given the counts of all rows."""
@@ -130,10 +150,74 @@ class Growth:
     def _may_grow(self, nodes: np.ndarray) -> np.ndarray:
         return nodes["depth"] < self.max_depth
 
+    def _mixer(self, tree: int) -> np.uint64:
+        return self._random(tree, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
+
     def _random(self, tree: int, purpose: int) -> np.random.Generator:
         return np.random.default_rng([self.seed % 2**64, tree, purpose])
 
 
+@dataclass(frozen=True, eq=False)
+class Sapling:
+    """A growing tree that keeps the counts, by all features, of the busy ``parents`` it last split.
+
+    Of their children only the smaller is counted; the counts of the larger are what is left of the
+    parent's. Rare fraud makes for uneven splits, so this spares most of the rows.
+    """
+
+    growth: Growth
+    tree: int
+    nodes: np.ndarray
+    parents: np.ndarray
+    kept: np.ndarray
+
+    @classmethod
+    def sown(cls, growth: Growth, tree: int) -> "Sapling":
+        """A tree that has seen no rows yet."""
+        kept = np.zeros((growth.features, 2, 0, growth.bins), np.int64)
+        return cls(growth, tree, seedling(), np.zeros(0, np.int64), kept)
+
+    def count(self, chunks: Iterable[BinnedRows]) -> np.ndarray:
+        """What the next splits need to know of some rows, as one line of counters."""
+        tallies = self.growth.tally(self.tree, self.nodes, chunks, self._requests())
+        return np.concatenate(tallies, axis=None)
+
+    def no_counts(self) -> np.ndarray:
+        """Zeros in the shape of ``count``, wide enough to add up the counts of all partitions."""
+        return np.zeros(sum(map(math.prod, map(self.growth.shape, self._requests()))), np.int64)
+
+    def grown(self, totals: np.ndarray) -> "Sapling":
+        """Split the due nodes, given the counts of all rows."""
+        growth, (direct, smaller) = self.growth, self._requests()
+        first, second = np.split(totals, [math.prod(growth.shape(direct))])
+        counted = second.reshape(growth.shape(smaller))
+        known = np.concatenate([smaller.leaves, _children_by_size(self.nodes, self.parents)[1]])
+        whole = np.concatenate([counted, self.kept - counted[:, :, : len(self.parents)]], axis=2)
+
+        due, candidates = wanted = growth.candidates(self.tree, self.nodes)
+        counts = np.zeros(growth.shape(wanted), np.int64)
+        counts[:, :, np.searchsorted(due, direct.leaves)] = first.reshape(growth.shape(direct))
+        for place, source in zip(*np.intersect1d(due, known, return_indices=True)[1:], strict=True):
+            counts[:, :, place] = whole[:, :, source][candidates[place]]
+        nodes = growth.split(self.tree, self.nodes, counts)
+
+        keep = np.flatnonzero(np.isin(known, busy_splits(nodes)))
+        keep = keep[nodes["open"][_children_by_size(nodes, known[keep])[1]]]
+        keep = keep[np.argsort(-nodes["rows"][known[keep]], kind="stable")]
+        keep = keep[: MAX_KEPT_COUNTERS // (growth.features * 2 * growth.bins)]
+        return Sapling(growth, self.tree, nodes, known[keep], whole[:, :, keep])
+
+    def _requests(self) -> tuple[Request, Request]:
+        """The due nodes to count by their candidates, and the nodes to count by all features."""
+        due, candidates = self.growth.candidates(self.tree, self.nodes)
+        smaller, larger = _children_by_size(self.nodes, self.parents)
+        if len(self.nodes) == 1:
+            smaller = due
+        direct = ~np.isin(due, np.concatenate([smaller, larger]))
+        every_feature = np.tile(np.arange(self.growth.features), (len(smaller), 1))
+        return Request(due[direct], candidates[direct]), Request(smaller, every_feature)
+
+
 def seedling() -> np.ndarray:
     """A tree of one open node."""
     root = np.zeros(1, NODE)
@@ -166,9 +250,9 @@ def fraud_share(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
     threshold = np.where(inner, nodes["threshold"], np.inf)
     row, node = np.arange(0, values.size, values.shape[1]), np.zeros(len(values), np.int64)
     for _ in range(nodes["depth"].max()):
-        above = _pick(values, _pick(feature, node) + row) > _pick(threshold, node)
-        node = _pick(left, node) + above
-    return _pick(nodes["frauds"] / np.maximum(nodes["rows"], 1), node)
+        above = pick(values, pick(feature, node) + row) > pick(threshold, node)
+        node = pick(left, node) + above
+    return pick(nodes["frauds"] / np.maximum(nodes["rows"], 1), node)
 
 
 def impurity_decrease(nodes: np.ndarray, features: int) -> np.ndarray:
@@ -179,6 +263,40 @@ def impurity_decrease(nodes: np.ndarray, features: int) -> np.ndarray:
     return np.bincount(inner["feature"], decrease, features)
 
 
+def _bootstrap(draws: np.ndarray, mixer: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    lots = (draws * mixer >> np.uint64(64 - _DRAW_BITS)).astype(np.uint16)
+    drawn = np.flatnonzero(lots >= round(_POISSON_STEPS[0]))
+    return drawn, pick(_TIMES_DRAWN, pick(lots, drawn))
+
+
+def _add_rows(
+    counts: np.ndarray,
+    features: np.ndarray,
+    columns: np.ndarray,
+    rows: np.ndarray,
+    lines: np.ndarray,
+    times: np.ndarray,
+) -> None:
+    """Add rows to the counts of a request; ``lines`` numbers each row's class and leaf in them."""
+    first_cell = lines * counts.shape[-1]
+    for by_leaf, counters in zip(features.T, counts, strict=True):
+        if (by_leaf == by_leaf[0]).all():
+            bins = pick(columns[by_leaf[0]], rows)
+        else:
+            starts = np.concatenate([by_leaf, by_leaf]) * columns.shape[1]
+            bins = pick(columns, pick(starts, lines) + rows)
+        cells = bins.astype(np.int64)
+        cells += first_cell
+        np.add.at(counters.ravel(), cells, times)
+
+
+def _children_by_size(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smaller and the larger child of each parent."""
+    left = nodes["left"][parents].astype(np.int64)
+    left_is_larger = nodes["rows"][left] > nodes["rows"][left + 1]
+    return left + left_is_larger, left + ~left_is_larger
+
+
 def _gini_decrease(
     rows: np.ndarray, frauds: np.ndarray, left_rows: np.ndarray, left_frauds: np.ndarray
 ) -> np.ndarray:
@@ -186,14 +304,3 @@ def _gini_decrease(
     rows, left_rows = rows.astype(float), left_rows.astype(float)
     excess = left_frauds * rows - frauds * left_rows
     return 2 * excess**2 / np.maximum(rows * left_rows * (rows - left_rows), 1)
-
-
-def _plus_bin(offsets: np.ndarray, bins: np.ndarray, places: np.ndarray) -> np.ndarray:
-    sums = _pick(bins, places).astype(np.int64)
-    sums += offsets
-    return sums
-
-
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at valid flat places. Wrapping is faster than NumPy's check of the bounds."""
-    return values.take(places, mode="wrap")

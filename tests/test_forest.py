@@ -226,3 +226,52 @@ def test_a_large_forest_learns_from_the_training_rows_and_predicts_all(
     predicted = queries.train_forest(spark, payments_dir, SHAPE)
     assert_rows(predicted, binned.predict(holdout.rows).select(predicted.columns).collect())
     assert predicted.dropna().count() == 3000
+
+
+def rare_fraud(rows, bins):
+    """Binned rows in which fraud is common only in the top tenth of two features."""
+    random = np.random.default_rng(3)
+    values = random.integers(bins, size=(rows, 7), dtype=np.min_scalar_type(bins - 1))
+    risk = 0.02 + 0.4 * (values[:, :2] >= 0.9 * bins).sum(axis=1)
+    labels = (random.random(rows) < risk).astype(np.int8)
+    return trees.BinnedRows(random.integers(2**64, size=rows, dtype=np.uint64), labels, values)
+
+
+def walked(nodes, values):
+    """The leaf of every row, found one node at a time."""
+    at = np.zeros(len(values), int)
+    for number in np.flatnonzero(nodes["left"]):
+        node, here = nodes[number], at == number
+        at[here] = node["left"] + (values[here, node["feature"]] > node["threshold"])
+    return at
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"max_depth": 0},
+        {"max_depth": 13, "bins": 256},
+        {"max_depth": 9, "bins": 3000},
+        {"max_depth": 30, "bins": 20, "min_leaf_rows": 1, "max_counters": 400},
+    ],
+)
+def test_counts_derived_from_parents_grow_the_same_tree(settings):
+    growth = replace(GROWTH, **settings)
+    rows = rare_fraud(40_000, growth.bins)
+    parts = [trees.BinnedRows(*(part[p] for part in rows)) for p in (np.s_[:7], np.s_[7:])]
+    nodes, sapling = trees.seedling(), trees.Sapling.sown(growth, 4)
+    while nodes["open"].any():
+        nodes = growth.split(4, nodes, growth.count(4, nodes, [rows]))
+        sapling = sapling.grown(sum((sapling.count([part]) for part in parts), sapling.no_counts()))
+        np.testing.assert_array_equal(sapling.nodes, nodes)
+        assert sapling.kept.size <= trees.MAX_KEPT_COUNTERS
+    drawn, times = growth.sample(4, rows.draws)
+    arrived = np.bincount(walked(nodes, rows.bins[drawn]), times, len(nodes))
+    np.testing.assert_array_equal(arrived, nodes["rows"] * (nodes["left"] == 0))
+
+
+def test_only_the_smaller_side_of_a_busy_split_is_counted():
+    rows, sapling = rare_fraud(5000, 20), trees.Sapling.sown(replace(GROWTH, bins=20), 0)
+    sapling = sapling.grown(sapling.no_counts() + sapling.count([rows]))
+    assert list(sapling.nodes["open"]) == [False, True, True]
+    assert sapling.count([rows]).sum() == len(FEATURES) * sapling.nodes["rows"].min()
