@@ -150,8 +150,11 @@ def train_forest(
     seed: int = SEED,
 ) -> FraudModel:
     """Fit a random forest on unscaled features."""
-    with laid_out(train) as rows:
-        return fit_forest(rows, codes, shape, trees, seed)
+    rows = train.count()
+    if rows > MAX_MLLIB_FOREST_ROWS:
+        return _large_forest(train, rows, codes, shape, trees, seed)
+    with laid_out(train) as ordered:
+        return fit_forest(ordered, codes, shape, trees, seed)
 
 
 def laid_out(rows: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -170,8 +173,7 @@ def fit_forest(
     """Fit a random forest on rows that are ``laid_out``, or on any filtered part of them."""
     rows = train.count()
     if rows > MAX_MLLIB_FOREST_ROWS:
-        growth = Growth(len(FEATURES), shape.max_depth, shape.max_bins, shape.min_leaf_rows, seed)
-        return FraudModel(grow_forest(train, rows, trees, growth), codes, scaling={})
+        return _large_forest(train, rows, codes, shape, trees, seed)
     examples = train.select(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         _vector({feature: F.col(feature) for feature in FEATURES}).alias("features"),
@@ -230,5 +232,13 @@ def load_model(spark: SparkSession, path: str) -> FraudModel:
     return FraudModel(classifier, codes, load_scaling(spark, join_path(path, "scaling")))
 
 
+def _large_forest(
+    train: DataFrame, rows: int, codes: DataFrame, shape: ForestShape, trees: int, seed: int
+) -> FraudModel:
+    """A forest that is the same for any layout of the rows, so they need not be ``laid_out``."""
+    growth = Growth(len(FEATURES), shape.max_depth, shape.max_bins, shape.min_leaf_rows, seed)
+    return FraudModel(grow_forest(train, rows, trees, growth), codes, scaling={})
+
+
 def _vector(values: dict[str, Column]) -> Column:
     return array_to_vector(F.array(*(values[feature].cast("double") for feature in FEATURES)))

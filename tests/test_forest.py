@@ -275,3 +275,17 @@ def test_only_the_smaller_side_of_a_busy_split_is_counted():
     sapling = sapling.grown(sapling.no_counts() + sapling.count([rows]))
     assert list(sapling.nodes["open"]) == [False, True, True]
     assert sapling.count([rows]).sum() == len(FEATURES) * sapling.nodes["rows"].min()
+
+
+@pytest.fixture
+def never_laid_out(always_binned, monkeypatch):
+    """Also fail if a sorted copy of the training rows is made."""
+    monkeypatch.delattr(models, "laid_out")
+
+
+def test_the_whole_job_keeps_no_sorted_copy_of_many_training_rows(
+    spark, payments_dir, holdout, binned, tmp_path, never_laid_out
+):
+    correct = binned.predict(holdout.test).where("prediction = is_fraud").count()
+    summary = fraud_model_run(spark, payments_dir, str(tmp_path), SHAPE).first()
+    assert (summary.model_used, summary.accuracy) == (models.FOREST, correct / 600)
