@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from forecourt.fraud.features import FEATURES, KEY, LABEL
 from forecourt.fraud.trees import (
     NODE,
+    Ballot,
     BinnedRows,
     Growth,
     Sapling,
     finished,
-    fraud_share,
     impurity_decrease,
 )
 from forecourt.functions.draws import hash_draw, hash_uniform
@@ -61,9 +61,10 @@ class BinnedForest:
         ship_library(spark)
         trees = self.trees
 
-        def vote(*columns: pa.Array) -> pa.Array:
-            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-            return pa.array(sum(fraud_share(nodes, values) for nodes in trees) / len(trees))
+        def vote(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            ballot = Ballot(trees, len(FEATURES))
+            for values in _in_chunks(batches):
+                yield pa.array(ballot.fraud_share(values))
 
         return F.arrow_udf(vote, "double")(*_feature_values())
 
@@ -218,6 +219,16 @@ def _unpacked(batches: Iterator[pa.RecordBatch], growth: Growth) -> list[BinnedR
     return [BinnedRows(draws[rows], labels[rows], np.asfortranarray(bins[rows])) for rows in chunks]
 
 
+def _in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join batches, column by column, until they fill a chunk."""
+    for first in batches:
+        held, rows = [first], len(first[0])
+        while rows < _CHUNK_ROWS and (batch := next(batches, None)):
+            held.append(batch)
+            rows += len(batch[0])
+        yield [pa.chunked_array(column).to_numpy() for column in zip(*held, strict=True)]
+
+
 def _compressed(counts: np.ndarray) -> tuple[int, bytes]:
     """A bitmap of the occupied counters and then their values, low bytes first, with their size."""
     occupied = counts != 0

@@ -218,6 +218,34 @@ class Sapling:
         return Request(due[direct], candidates[direct]), Request(smaller, every_feature)
 
 
+class Ballot:
+    """Finished trees, made ready to vote on many rows. Each value is binned once for all trees."""
+
+    def __init__(self, trees: Sequence[np.ndarray], features: int) -> None:
+        splits = np.concatenate([nodes[nodes["left"] > 0] for nodes in trees])
+        thresholds = (splits["threshold"][splits["feature"] == each] for each in range(features))
+        self._edges = list(map(np.unique, thresholds))
+        self._routers = [Router(self._in_bins(nodes)) for nodes in trees]
+        self._shares = [nodes["frauds"] / np.maximum(nodes["rows"], 1) for nodes in trees]
+
+    def fraud_share(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The mean share of fraud in the leaves that each row ends in, from an array a feature."""
+        # NaN is above no threshold, although it sorts last.
+        bins = list(map(np.searchsorted, self._edges, np.fmax(values, -np.inf)))
+        columns = np.array(bins, np.min_scalar_type(max(map(len, self._edges))))
+        rows, votes = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
+        for router, shares in zip(self._routers, self._shares, strict=True):
+            votes += pick(shares, router.leaves(columns, router.exits(columns), rows))
+        return votes / len(self._routers)
+
+    def _in_bins(self, nodes: np.ndarray) -> np.ndarray:
+        nodes = nodes.copy()
+        for feature, edges in enumerate(self._edges):
+            on_it = nodes["feature"] == feature
+            nodes["threshold"][on_it] = np.searchsorted(edges, nodes["threshold"][on_it])
+        return nodes
+
+
 def seedling() -> np.ndarray:
     """A tree of one open node."""
     root = np.zeros(1, NODE)
@@ -245,14 +273,7 @@ def finished(nodes: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
 
 def fraud_share(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The share of fraud in the leaf of a finished tree that each row of ``values`` ends in."""
-    inner, feature = nodes["left"] > 0, nodes["feature"].astype(np.int64)
-    left = np.where(inner, nodes["left"], np.arange(len(nodes)))
-    threshold = np.where(inner, nodes["threshold"], np.inf)
-    row, node = np.arange(0, values.size, values.shape[1]), np.zeros(len(values), np.int64)
-    for _ in range(nodes["depth"].max()):
-        above = pick(values, pick(feature, node) + row) > pick(threshold, node)
-        node = pick(left, node) + above
-    return pick(nodes["frauds"] / np.maximum(nodes["rows"], 1), node)
+    return Ballot([nodes], values.shape[1]).fraud_share(values.T)
 
 
 def impurity_decrease(nodes: np.ndarray, features: int) -> np.ndarray:

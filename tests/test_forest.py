@@ -289,3 +289,27 @@ def test_the_whole_job_keeps_no_sorted_copy_of_many_training_rows(
     correct = binned.predict(holdout.test).where("prediction = is_fraud").count()
     summary = fraud_model_run(spark, payments_dir, str(tmp_path), SHAPE).first()
     assert (summary.model_used, summary.accuracy) == (models.FOREST, correct / 600)
+
+
+def mean_share(grown, values):
+    leaves = (nodes[walked(nodes, values)] for nodes in grown)
+    return sum(leaf["frauds"] / leaf["rows"] for leaf in leaves) / len(grown)
+
+
+@pytest.mark.parametrize("shrinking", [1, 2], ids=["all splits busy", "even splits"])
+def test_a_ballot_agrees_with_a_walk_through_every_tree(shrinking):
+    random, grown = np.random.default_rng(4), []
+    thresholds = random.normal(size=900)
+    for size in (1, 3, 1023, 4095):
+        nodes, number = np.zeros(size, trees.NODE), np.arange(size)
+        nodes["depth"] = np.log2(number + 1)
+        nodes["left"] = np.where(number < size // 2, 2 * number + 1, 0)
+        nodes["feature"] = random.integers(6, size=size)
+        nodes["threshold"] = random.choice(thresholds, size)
+        nodes["rows"] = 10_000 // shrinking ** nodes["depth"].astype(int)
+        nodes["frauds"] = random.integers(nodes["rows"])
+        grown.append(nodes)
+    unusual = [np.nan, np.inf, -np.inf] * 20
+    values = random.choice([*thresholds, *np.nextafter(thresholds, 9), *unusual], (5000, 7))
+    voted = trees.Ballot(grown, 7).fraud_share(values.T)
+    np.testing.assert_array_equal(voted, mean_share(grown, values))
