@@ -313,3 +313,15 @@ def test_a_ballot_agrees_with_a_walk_through_every_tree(shrinking):
     values = random.choice([*thresholds, *np.nextafter(thresholds, 9), *unusual], (5000, 7))
     voted = trees.Ballot(grown, 7).fraud_share(values.T)
     np.testing.assert_array_equal(voted, mean_share(grown, values))
+
+
+def test_the_curve_needs_no_sorted_rows_and_agrees_with_a_walk(
+    spark, payments_dir, holdout, binned, never_laid_out
+):
+    rows = holdout.test.toArrow().to_pandas()
+    shares = mean_share(binned.classifier.trees, rows[list(FEATURES)].to_numpy(float))
+    percent = (100 * shares).astype(int)
+    cuts = set(percent.tolist())
+    expected = [(t, (percent >= t).sum(), rows.is_fraud[percent >= t].sum()) for t in cuts]
+    curve = queries.forest_threshold_curve(spark, payments_dir, SHAPE)
+    assert_rows(curve["threshold_percent", "flagged", "frauds_caught"], expected)
