@@ -36,7 +36,7 @@ _MAX_PARTITION_ROWS = 3_000_000
 _CHUNK_ROWS = 1 << 17
 _MIN_EDGE_SAMPLE = 10_000
 
-_BINNED_SCHEMA = "draws binary, labels binary, bins binary"
+_BINNED_SCHEMA = "partition int, draws binary, labels binary, bins binary"
 _COUNTS_SCHEMA = "tree int, size long, counts binary"
 _TREES_SCHEMA = "tree int, nodes binary"
 _SAPLINGS_SCHEMA = f"{_TREES_SCHEMA}, parents binary, kept binary"
@@ -140,18 +140,29 @@ def _bin_edges(train: DataFrame, rows: int, growth: Growth) -> list[np.ndarray]:
 def _binned(
     train: DataFrame, edges: list[np.ndarray], partitions: int, growth: Growth
 ) -> DataFrame:
-    """The training rows as ``BinnedRows`` in binary form, many payments to a row."""
+    """The training rows as ``BinnedRows`` in binary form, many payments to a row.
+
+    They are packed before they are shuffled. Only a payment's key decides its partition, so a task
+    that is run again sends it to the same one.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            draws, labels, *values = (column.to_numpy() for column in batch.columns)
+        for draws, labels, *values in _in_chunks(tuple(batch.columns) for batch in batches):
             bins = np.column_stack(list(map(np.searchsorted, edges, values)))
             packed = BinnedRows(draws, labels, bins.astype(_bin_type(growth)))
-            yield pa.record_batch([[part.tobytes()] for part in packed], list(packed._fields))
+            targets = (draws % partitions).astype(np.int32)
+            order = targets.argsort()
+            used, firsts = np.unique(targets[order], return_index=True)
+            pieces = {
+                name: [piece.tobytes() for piece in np.split(part[order], firsts)[1:]]
+                for name, part in packed._asdict().items()
+            }
+            yield pa.record_batch({"partition": used, **pieces})
 
     draw = hash_draw(KEY, "bootstrap", growth.seed).alias("draw")
     examples = train.select(draw, F.col(LABEL).cast("tinyint"), *_feature_values())
-    return examples.repartition(partitions, "draw").mapInArrow(pack, _BINNED_SCHEMA)
+    dealt = examples.mapInArrow(pack, _BINNED_SCHEMA).repartitionById(partitions, "partition")
+    return dealt.drop("partition")
 
 
 def _grow_level(binned: DataFrame, growing: dict[int, _State], growth: Growth) -> dict[int, _State]:

@@ -325,3 +325,13 @@ def test_the_curve_needs_no_sorted_rows_and_agrees_with_a_walk(
     expected = [(t, (percent >= t).sum(), rows.is_fraud[percent >= t].sum()) for t in cuts]
     curve = queries.forest_threshold_curve(spark, payments_dir, SHAPE)
     assert_rows(curve["threshold_percent", "flagged", "frauds_caught"], expected)
+
+
+def test_training_rows_are_shuffled_packed_and_each_arrives_once(holdout):
+    packed = forest._binned(holdout.train, [np.arange(7.0)] * 7, 3, GROWTH)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan.partition("MapInArrow")[0]
+    pieces = packed.select(F.spark_partition_id(), "draws").collect()
+    arrived = [(at, draw) for at, draws in pieces for draw in np.frombuffer(draws, np.int64)]
+    assert len(arrived) == len(set(arrived)) == 2400
+    assert all(at == draw % 3 for at, draw in arrived)
