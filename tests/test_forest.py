@@ -335,3 +335,14 @@ def test_training_rows_are_shuffled_packed_and_each_arrives_once(holdout):
     arrived = [(at, draw) for at, draws in pieces for draw in np.frombuffer(draws, np.int64)]
     assert len(arrived) == len(set(arrived)) == 2400
     assert all(at == draw % 3 for at, draw in arrived)
+
+
+def test_every_row_of_a_long_partition_gets_its_own_probability(spark, holdout, never_laid_out):
+    model = models.train_forest(holdout.train, holdout.codes, SHAPE, trees=5)
+    values = {name: F.pmod(F.xxhash64("id", F.lit(name)), 3000) / 10 for name in FEATURES}
+    rows = spark.range(forest._CHUNK_ROWS + 25_000, numPartitions=1).withColumns(values)
+    scored = model.with_probability(rows).toArrow().to_pandas()
+    expected = mean_share(model.classifier.trees, scored[list(FEATURES)].to_numpy(float))
+    assert len(scored) == rows.count() and len(set(expected)) > 1
+    np.testing.assert_array_equal(scored.fraud_probability, expected)
+    assert model.with_probability(rows.where("id < 0")).collect() == []
