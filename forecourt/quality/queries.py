validate_sales_sources: stop rereading the rows it has just written

Symptom: The job read about five rows for each row of the four sales tables.
Evidence: The whole staged table was scanned again to find the few repeated rows, and both outputs were read back for their totals: 20,344,691 rows read for 4,127,675 source rows.
Fix: Stage rows with repeats in a partition of their own, which is all that the quarantine reads of it, and add up the totals while the outputs are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 1163 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.99 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5962 -> 5233 s, shuffle 19.47 -> 19.51 GB, spill 13.05 -> 13.76 GB, read 26.35 -> 18.39 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 973 -> 885 MB; with hot keys, at 1 GB of input CPU 1151 -> 1244 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.96 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.operators import profiling
 from forecourt.operators.joins import union_all
 from forecourt.quality import audits, names
-from forecourt.quality.validation import validate_sales
-from forecourt.session import map_concurrently
+from forecourt.quality.validation import UNSORTED_STAGING, validate_sales
+from forecourt.session import map_concurrently, session_settings
 from forecourt.settings import DEFAULT_RUN_DATE
 from forecourt.sources.schemas import SALES_TABLES, SOURCE_SCHEMAS, require_schema
 from forecourt.sources.tables import ParquetTables, read_table, read_table_as_stored
@@ -34,7 +34,9 @@ def validate_sales_sources(
     def validate(table: str) -> DataFrame:
         return validate_sales(sources[table], table, as_of, folder)
 
-    return union_all(map_concurrently(spark, validate, sources))
+    # The tables share the session, so the first to finish must not take the setting back.
+    with session_settings(spark, UNSORTED_STAGING):
+        return union_all(map_concurrently(spark, validate, sources))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

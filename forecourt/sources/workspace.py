@@ -89,9 +89,9 @@ def publishing(spark: SparkSession, out_dir: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in place of the last one, and return the written rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -32,6 +32,25 @@ def test_every_row_is_kept_or_quarantined_with_its_first_fault(spark, tmp_path):
     assert_rows(again, [("cash_sale", "ok", 2, 29)])
 
 
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        ([{"site": None}, {"site": ""}, {"site": ""}], [("no_site", 3, 90)]),
+        ([{"product": None}] * 3, [("ok", 1, 30), ("repeated", 2, 60)]),
+        ([{"product": None}, {"product": ""}, {"product": " "}], [("ok", 3, 90)]),
+    ],
+)
+def test_only_verdicts_that_occur_are_listed_and_stored(spark, tmp_path, rows, expected):
+    name = "swipe_transaction"
+    validate_sales(table(spark, name, {}, {}), name, AS_OF, str(tmp_path))
+    swipes = table(spark, name, *rows)
+    assert_rows(validate_sales(swipes, name, AS_OF, str(tmp_path)).drop("source_table"), expected)
+    clean = read_table_as_stored(spark, str(tmp_path / "clean"), name)
+    quarantine = read_table_as_stored(spark, str(tmp_path / "quarantine"), name)
+    assert_rows(clean.union(quarantine.drop("verdict")), swipes.collect())
+
+
 def test_a_source_with_another_layout_stops_validation_before_it_writes(spark, tmp_path):
     for name in SALES_TABLES:
         rows = table(spark, name, {})

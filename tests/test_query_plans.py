@@ -37,6 +37,20 @@ def plan(spark, capsys):
         yield explain
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """A list that gathers every DataFrame that a job writes."""
+    frames, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def write(df):
+        frames.append(df)
+        return writer(df)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return frames
+
+
 @pytest.fixture
 def sources(spark, data_dir):
     return ParquetTables(spark, data_dir)
@@ -96,6 +110,16 @@ def test_an_archived_line_is_split_once(plan, sources):
     assert text.count("regexp_extract_all") == 1
 
 
+def test_validation_reads_back_neither_its_outputs_nor_all_staged_rows_twice(
+    plan, written, spark, data_dir
+):
+    settings = spark.conf.getAll
+    assert "FileScan" not in plan(quality.validate_sales_sources(spark, data_dir))
+    filters = re.findall(r"/staging-.* PartitionFilters: \[(.*?)\]", "".join(map(plan, written)))
+    assert len(filters) == 8 and filters.count("") == 4
+    assert spark.conf.getAll == settings
+
+
 def test_a_card_day_is_trimmed_before_its_only_shuffle(plan, sources):
     postings = sources["card_transaction"].withColumn("sale_date", F.to_date("created_at"))
     _, before_shuffle = plan(velocity_alerts(postings)).split("Exchange")
