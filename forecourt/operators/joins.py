@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from forecourt.operators.filters import project_columns
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import fits_broadcast, join_lookup
+from forecourt.sources.workspace import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,11 +30,18 @@ def join_company_name(df: DataFrame, company: DataFrame, how: str = "left") -> D
 
 
 def join_account_names(card: DataFrame, company: DataFrame, card_holder: DataFrame) -> DataFrame:
-    """Add ``company_name`` and the holder's ``first_name`` to card rows; null without a match."""
+    """Add ``company_name`` and the holder's ``first_name`` to card rows; null without a match.
+
+    A join that is not a broadcast reads the rows twice. They are then staged first, so that the
+    work behind them is done once: pass only the rows and columns that are needed.
+    """
     holders = project_columns(card_holder, {"customer_id": "id", "first_name": "first_name"})
     posting = ["created_at", "pan"]
-    named = join_lookup(card, _company_names(company), ["company_id"], "left", posting)
-    return join_lookup(named, holders, ["customer_id"], "left", posting)
+    for key, names in (("company_id", _company_names(company)), ("customer_id", holders)):
+        if not (card.isStreaming or fits_broadcast(names)):
+            card = materialize(card)
+        card = join_lookup(card, names, [key], "left", posting)
+    return card
 
 
 def join_company_sales(company: DataFrame, card: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import named
 from forecourt.functions.dates import sale_day
 from forecourt.functions.measures import from_hundredths
 from forecourt.functions.text import FUEL_BUCKETS, FuelBucket, in_fuel_bucket
@@ -48,19 +49,21 @@ def discounted_transactions(
     numeric: bool = False,
 ) -> DataFrame:
     """Discounted card postings with company and holder names. Card numbers are not masked."""
-    postings = discounted_postings(card, as_of, days, numeric)
+    details = {
+        "description": F.col("description"),
+        "amount": from_hundredths("amount"),
+        "discount": from_hundredths("discount"),
+        "discount_type": F.col("discount_type"),
+        "litres": F.col("litres").cast("double"),
+        "pan": F.col("pan"),
+        "unit_price": from_hundredths("unit_price"),
+        "discount_litre": from_hundredths("discount_litre"),
+    }
+    postings = discounted_postings(card, as_of, days, numeric).select(
+        "created_at", "company_id", "customer_id", *named(details)
+    )
     return join_account_names(postings, company, card_holder).select(
-        "created_at",
-        F.col("company_name").alias("name"),
-        "first_name",
-        "description",
-        from_hundredths("amount").alias("amount"),
-        from_hundredths("discount").alias("discount"),
-        "discount_type",
-        F.col("litres").cast("double"),
-        "pan",
-        from_hundredths("unit_price").alias("unit_price"),
-        from_hundredths("discount_litre").alias("discount_litre"),
+        "created_at", F.col("company_name").alias("name"), "first_name", *details
     )
 
 

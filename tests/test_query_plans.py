@@ -120,6 +120,21 @@ def test_validation_reads_back_neither_its_outputs_nor_all_staged_rows_twice(
     assert spark.conf.getAll == settings
 
 
+def test_the_discount_report_scans_the_postings_once_for_large_lookups(
+    plan, written, spark, sources
+):
+    with session_settings(spark, NO_BROADCASTS):
+        report = REPORTS["discounted_transactions"].compute(sources, AS_OF)
+        text = "".join(map(plan, [*written, report]))
+    assert text.count("card_transaction.parquet") == 1
+    assert not re.search("service_station|transaction_type", text)
+
+
+def test_the_discount_report_stages_nothing_for_small_lookups(written, sources):
+    REPORTS["discounted_transactions"].compute(sources, AS_OF)
+    assert not written
+
+
 def test_a_card_day_is_trimmed_before_its_only_shuffle(plan, sources):
     postings = sources["card_transaction"].withColumn("sale_date", F.to_date("created_at"))
     _, before_shuffle = plan(velocity_alerts(postings)).split("Exchange")

@@ -115,6 +115,18 @@ def test_discounts_keep_deleted_rows_and_unknown_accounts(spark, accounts):
     assert_rows(report["name", "first_name"], [("Acme", "Sam"), (None, "Sam"), ("Acme", None)])
 
 
+def test_staged_discounts_keep_null_keys_null_texts_and_repeats(spark, accounts):
+    blank = {"company_id": None, "customer_id": None, "pan": None, "amount": None}
+    card = table(spark, "card_transaction", {}, {}, blank, blank, {"customer_id": 9, "pan": ""})
+    expected = [("Acme", "Sam", "CARD-1", 30), (None,) * 4] * 2 + [("Acme", None, "", 30)]
+    broadcast = discounted_transactions(card, *accounts, AS_OF).collect()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = discounted_transactions(card, *accounts, AS_OF)
+        assert_rows(report["name", "first_name", "pan", "amount"], expected)
+        assert_rows(report, broadcast)
+        assert_rows(discounted_transactions(card.limit(0), *accounts, AS_OF), [])
+
+
 def test_coupons_expire_strictly_before_the_cutoff_and_need_an_owner(spark, accounts):
     coupons = table(
         spark,
