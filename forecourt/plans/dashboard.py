@@ -52,20 +52,24 @@ def refresh_pages(
         "daily_litres": figures.daily_litres(lines, *period),
         "sales_detail": sales_detail(sales, *period),
         "company_fuel_in_range": figures.company_fuel_in_range(exports["company_fuel"], *period),
-        "daily_usd_fuel_sales": figures.daily_usd_fuel_sales(exports["company_fuel"], *period),
         **{name: exports[name] for name in UNFILTERED_PAGES},
     }
 
     with publishing(spark, pages_dir) as staged:
 
-        def write(name: str) -> tuple[str, int, date | None, date | None]:
+        def write(name: str, dataset: DataFrame) -> tuple[str, int, date | None, date | None]:
             written = Observation()
-            rows = datasets[name].observe(written, F.count("*").alias("rows"))
+            rows = dataset.observe(written, F.count("*").alias("rows"))
             rows.write.parquet(join_path(staged, name))
             shown = (None, None) if name in UNFILTERED_PAGES else period
             return name, written.get["rows"], *shown
 
-        manifest = map_concurrently(spark, write, datasets)
+        manifest = map_concurrently(spark, lambda name: write(name, datasets[name]), datasets)
+        # Reading three columns of the company page is cheaper than parsing its export again.
+        company_page = join_path(staged, "company_fuel_in_range")
+        bought = spark.read.schema(exports["company_fuel"].schema).parquet(company_page)
+        daily_usd = write("daily_usd_fuel_sales", figures.daily_usd_fuel_sales(bought, *period))
+        manifest.insert(-len(UNFILTERED_PAGES), daily_usd)
     schema = "dataset string, row_count bigint, start_date date, end_date date"
     return local_frame(spark, manifest, schema)
 

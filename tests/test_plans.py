@@ -102,6 +102,23 @@ def test_dashboard_takes_bare_headers_unreadable_dates_and_a_range(spark, tmp_pa
     assert_rows(spark.read.parquet(str(pages / "daily_litres")), [(second, 0)])
 
 
+def test_daily_dollar_sales_count_repeats_and_nameless_companies(spark, tmp_path):
+    # Made-up records: one sent twice, two with empty fields, two undated and one after the run.
+    bought = ["2025-05-01,Acme,1.5,,,,2,,,"] * 2 + ["2025-05-01,,4,,,,,,,", "2025-05-02,,,,,,,,,"]
+    bought += [f"{text},Acme,9,,,,9,,," for text in ("junk", "", "2025-06-01")]
+    for name in DASHBOARD_REPORTS:
+        records = bought if name == "company_fuel" else []
+        header = ",".join(REPORTS[name].schema.names)
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *records, ""]))
+
+    def daily_sales(start):
+        refresh_pages(spark, str(tmp_path), str(tmp_path / "pages"), AS_OF, day(start))
+        return spark.read.parquet(str(tmp_path / "pages" / "daily_usd_fuel_sales"))
+
+    assert_rows(daily_sales("2025-05-01"), [(day("2025-05-01"), 7, 4), (day("2025-05-02"), 0, 0)])
+    assert_rows(daily_sales("2025-05-03"), [])
+
+
 def test_late_till_records_correct_their_day_once(spark, tmp_path):
     path, march = str(tmp_path), {"transacted_at": "2025-03-03", "product": None}
     first = table(spark, "cash_sale", march | {"litres": None}, {"transacted_at": "2025-04-04"})

@@ -11,6 +11,7 @@ from forecourt.cards import behaviour
 from forecourt.cards import queries as cards
 from forecourt.cards.reuse import card_reuse_across_stations
 from forecourt.fraud import queries as fraud
+from forecourt.plans.dashboard import dashboard_refresh
 from forecourt.quality import queries as quality
 from forecourt.reports.catalog import REPORTS, order_report
 from forecourt.reports.customers import discounted_transactions, expired_coupons
@@ -135,6 +136,12 @@ def test_the_discount_report_stages_nothing_for_small_lookups(written, sources):
     assert not written
 
 
+def test_the_dashboard_parses_the_company_export_once(plan, written, spark, data_dir):
+    dashboard_refresh(spark, data_dir)
+    text = "".join(map(plan, written))
+    assert len(re.findall(r"FileScan csv .*/exports/company_fuel\]", text)) == 1
+
+
 def test_a_card_day_is_trimmed_before_its_only_shuffle(plan, sources):
     postings = sources["card_transaction"].withColumn("sale_date", F.to_date("created_at"))
     _, before_shuffle = plan(velocity_alerts(postings)).split("Exchange")
